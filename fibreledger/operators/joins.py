@@ -40,8 +40,8 @@ def timeline_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], how:
     paired. The events must hold only a few distinct values per key and day; the calendar then bounds the array.
     """
     event = F.struct(*(name for name in events.columns if name not in keys))
-    timelines = events.groupBy(*keys).agg(F.collect_set(event).alias("timeline"))
-    return lookup_join(rows, timelines, keys, how)
+    timelines = events.groupBy(F.hash(*keys), *keys).agg(F.collect_set(event).alias("timeline"))
+    return lookup_join(rows, timelines.select(*keys, "timeline"), keys, how)
 
 
 def as_of_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], row_day: str, event_day: str) -> DataFrame:

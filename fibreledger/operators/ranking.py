@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,16 +12,20 @@ from fibreledger.functions.text import quoted
 from fibreledger.operators.joins import lookup_join
 
 
+def by_key(*keys: Column | str) -> WindowSpec:
+    """A window over the keys. The leading hash lets Spark sort on a number instead of on look-alike text."""
+    return Window.partitionBy(F.hash(*keys), *keys)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
     """Each key's first ``count`` rows in the given order, numbered in the column ``rank``.
 
     Spark applies the limit in every input task before it shuffles, so a hot key contributes ``count`` rows per
-    task. The leading hash only makes the sorts cheaper. A null key is a key like any other.
+    task. A null key is a key like any other.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
-    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
+    return rows.withColumn(rank, F.row_number().over(by_key(*keys).orderBy(*order))).where(F.col(rank) <= count)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:

@@ -11,26 +11,13 @@ from pyspark.sql import functions as F
 from fibreledger.config import BrandGroup
 from fibreledger.operators.upsert import require_unique_keys, upsert
 from fibreledger.sources.warehouse import Mark, Table, Warehouse
-from fibreledger.stages.brands import brand_group
 from fibreledger.stages.portfolio import ENRICHMENT_COLUMNS, history_schema
 from fibreledger.stages.snapshots import HISTORY_KEY
+from fibreledger.stages.tables import group_table
 
 UNIFIED_HISTORY = "unified_history"
 
 
-def group_table(warehouse: Warehouse, group: BrandGroup, kind: str) -> Table:
-    """A group's ``routers``, ``set_top_boxes``, ``services``, ``portfolio`` or ``history`` table."""
-    return warehouse.table(f"{group.name}_{kind}")
-
-
-def replace_group_tables(
-    warehouse: Warehouse, groups: Sequence[BrandGroup], kind: str, rows: DataFrame, mark: Mark | None = None
-) -> None:
-    """Replace one table of each group with the rows of that group's brands, in a single pass."""
-    names = [group_table(warehouse, group, kind).name for group in groups]
-    warehouse.replace_tables(rows, F.concat(brand_group(groups), F.lit(f"_{kind}")), names, mark)
-
-
 def ensure_history(warehouse: Warehouse, group: BrandGroup, snapshots: DataFrame) -> Table:
     """The group's history, created empty for snapshots with these columns if it is missing."""
     return group_table(warehouse, group, "history").ensure(history_schema(snapshots))

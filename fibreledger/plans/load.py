@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from fibreledger.config import BRAND_GROUPS, HISTORY_START, BrandGroup, Period, Scope, utc_today
-from fibreledger.plans.history import UNIFIED_HISTORY, group_table, publish_unified, replace_group_tables, upsert_months
+from fibreledger.plans.history import UNIFIED_HISTORY, publish_unified, upsert_months
 from fibreledger.quality.validation import FAULTS_TABLE, blocking_faults, report_faults
 from fibreledger.session import run_together
 from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds, feed_names
@@ -32,6 +32,7 @@ from fibreledger.stages.portfolio import (
     service_candidates,
 )
 from fibreledger.stages.services import matched_services
+from fibreledger.stages.tables import group_table, replace_group_tables
 
 log = logging.getLogger(__name__)
 

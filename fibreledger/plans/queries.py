@@ -17,20 +17,15 @@ from pyspark.sql import functions as F
 
 from fibreledger.config import DEFAULT_SCOPE, Period, Scope
 from fibreledger.operators.layout import stack_labelled
-from fibreledger.plans.history import UNIFIED_HISTORY, ensure_history, group_table, publish_unified, upsert_months
+from fibreledger.plans.history import UNIFIED_HISTORY, ensure_history, publish_unified, upsert_months
 from fibreledger.plans.load import Mode, delete_months, resume_load, run_load
-from fibreledger.plans.rehearsal import (
-    PREVIOUS_LOAD,
-    histories_as_of,
-    loaded_histories,
-    pending_upsert,
-    scratch_warehouse,
-)
+from fibreledger.plans.rehearsal import PREVIOUS_LOAD, histories_as_of, loaded_histories, pending_upsert
 from fibreledger.session import run_together
 from fibreledger.sources.feeds import SNAPSHOTS, Feeds
 from fibreledger.sources.warehouse import Warehouse
 from fibreledger.stages.brands import in_groups
 from fibreledger.stages.portfolio import Enrichment, monthly_portfolio
+from fibreledger.stages.tables import group_table
 
 MONTH_END_RUNS = (date(2024, 11, 29), date(2024, 11, 30), date(2024, 12, 1))
 MONTHS_TO_DELETE = Period(date(2024, 9, 15), date(2024, 11, 1))
@@ -41,7 +36,7 @@ BRAND_CORRECTIONS = MappingProxyType({"DUNAVEL": "DUNAVELL"})
 
 def initial_load(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The unified history after a first load into empty storage."""
-    return _load(Feeds.in_folder(spark, data_dir), scratch_warehouse(spark), scope, mode=Mode.FIRST_LOAD)
+    return _load(Feeds.in_folder(spark, data_dir), Warehouse.at_or_scratch(spark), scope, mode=Mode.FIRST_LOAD)
 
 
 def daily_run(
@@ -76,7 +71,7 @@ def daily_runs_month_end(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, run_dates: Sequence[date] = MONTH_END_RUNS
 ) -> DataFrame:
     """The unified history after a first load and the following daily runs, each seeing only what had arrived."""
-    feeds, warehouse = Feeds.in_folder(spark, data_dir), scratch_warehouse(spark)
+    feeds, warehouse = Feeds.in_folder(spark, data_dir), Warehouse.at_or_scratch(spark)
     for position, day in enumerate(sorted(run_dates)):
         mode = Mode.DAILY if position else Mode.FIRST_LOAD
         _load(feeds.arrived_by(day), warehouse, scope.until(day), mode=mode)
@@ -141,8 +136,8 @@ def merge_current_month(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, previous_load: date = PREVIOUS_LOAD
 ) -> DataFrame:
     """The scope's histories after upserting the current month into an earlier load, without the stage tables."""
-    warehouse, source = pending_upsert(Feeds.in_folder(spark, data_dir), scope, previous_load)
-    month = [scope.period.current_month]
+    feeds, month = Feeds.in_folder(spark, data_dir), [scope.period.current_month]
+    warehouse, source = pending_upsert(feeds, scope, previous_load, scope.period.month_to_date)
     upserts = [
         partial(upsert_months, group_table(warehouse, group, "history"), source.where(in_groups([group])), month)
         for group in scope.groups
@@ -163,7 +158,7 @@ def krtv_history_merge(spark: SparkSession, data_dir: str, scope: Scope = DEFAUL
 
 def history_init(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each history's columns and row counts after creating all, loading the first group's and ensuring all again."""
-    feeds, warehouse = Feeds.in_folder(spark, data_dir), scratch_warehouse(spark)
+    feeds, warehouse = Feeds.in_folder(spark, data_dir), Warehouse.at_or_scratch(spark)
     snapshots = feeds[SNAPSHOTS]
     at_creation = {group.name: ensure_history(warehouse, group, snapshots).read().count() for group in scope.groups}
 

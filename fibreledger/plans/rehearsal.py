@@ -4,27 +4,23 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from fibreledger.config import Scope
-from fibreledger.plans.history import ensure_history, publish_unified, replace_group_tables
-from fibreledger.session import materialize, run_together, scratch_folder
+from fibreledger.config import Period, Scope
+from fibreledger.plans.history import ensure_history, publish_unified
+from fibreledger.session import materialize, run_together
 from fibreledger.sources.feeds import SNAPSHOTS, Feeds
 from fibreledger.sources.warehouse import Warehouse
 from fibreledger.stages.portfolio import Enrichment, monthly_portfolio
+from fibreledger.stages.tables import replace_group_tables
 
 # The day of the load that a rehearsal starts from, unless another is given.
 PREVIOUS_LOAD = date(2024, 12, 7)
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse that lasts until the application ends."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
-
-
 def loaded_histories(feeds: Feeds, scope: Scope) -> Warehouse:
     """A scratch warehouse with the published histories that a first load would store, without the stage tables."""
-    warehouse = scratch_warehouse(feeds.spark)
+    warehouse = Warehouse.at_or_scratch(feeds.spark)
     portfolio = monthly_portfolio(feeds[SNAPSHOTS], Enrichment.from_feeds(feeds, scope), scope)
     for group in scope.groups:
         ensure_history(warehouse, group, feeds[SNAPSHOTS])
@@ -38,12 +34,12 @@ def histories_as_of(feeds: Feeds, scope: Scope, day: date) -> Warehouse:
     return loaded_histories(feeds.arrived_by(day), scope.until(day))
 
 
-def pending_upsert(feeds: Feeds, scope: Scope, previous_load: date) -> tuple[Warehouse, DataFrame]:
-    """Both sides of the next daily upsert: the earlier histories, and the current month's portfolio rows."""
+def pending_upsert(feeds: Feeds, scope: Scope, previous_load: date, days: Period) -> tuple[Warehouse, DataFrame]:
+    """Both sides of an upsert: the histories of an earlier load, and the fresh portfolio of the given days."""
 
-    def current_month() -> DataFrame:
-        month = scope.during(scope.period.month_to_date)
-        return materialize(monthly_portfolio(feeds[SNAPSHOTS], Enrichment.from_feeds(feeds, scope), month))
+    def fresh_rows() -> DataFrame:
+        enrichment = Enrichment.from_feeds(feeds, scope)
+        return materialize(monthly_portfolio(feeds[SNAPSHOTS], enrichment, scope.during(days)))
 
-    warehouse, source = run_together(feeds.spark, [lambda: histories_as_of(feeds, scope, previous_load), current_month])
+    warehouse, source = run_together(feeds.spark, [lambda: histories_as_of(feeds, scope, previous_load), fresh_rows])
     return warehouse, source

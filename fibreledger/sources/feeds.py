@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fibreledger.config import BrandGroup
-from fibreledger.functions.dates import compact_date, end_of_utc_day
+from fibreledger.config import BrandGroup, Period
+from fibreledger.functions.dates import compact_date, compact_date_in, date_in, end_of_utc_day
 from fibreledger.functions.text import quoted
 from fibreledger.session import run_together
 from fibreledger.sources.files import Folder, glob_literal
@@ -95,6 +95,11 @@ def data_day(feed: str) -> Column:
     return compact_date(day_column(feed)) if feed == SNAPSHOTS else F.col(day_column(feed))
 
 
+def dated_in(feed: str, period: Period) -> Column:
+    """Whether a row of the feed describes a day of the period, in a form that reaches the file scan."""
+    return compact_date_in(day_column(feed), period) if feed == SNAPSHOTS else date_in(day_column(feed), period)
+
+
 def in_declared_order(rows: DataFrame, feed: str) -> DataFrame:
     """Declared columns first, then the others, so that the layout does not depend on which shard came first."""
     position = {name: index for index, name in enumerate(FEED_SCHEMAS[feed].names)}

@@ -92,3 +92,6 @@ class Journal:
 
     def add(self, number: int, document: Any) -> None:
         self._root.create_json(f"{self._name}/{number:010d}.json", document)
+
+    def append(self, document: Any) -> None:
+        self.add(self.latest()[0] + 1, document)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fibreledger.session import scratch_folder
 from fibreledger.sources.files import Folder, Journal, glob_literal
 from fibreledger.sources.schemas import require_same_layout
 
@@ -40,6 +41,9 @@ class _Version:
     folders: Folders = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
 
+    def has(self, mark: Mark | None) -> bool:
+        return mark is not None and self.marks.get(mark.writer, -1) >= mark.number
+
 
 class Warehouse:
     """A folder of result tables. Tables with a ``mes`` column are stored by month."""
@@ -49,6 +53,11 @@ class Warehouse:
         self.root = Folder(spark, path)
         self.path = self.root.path
 
+    @classmethod
+    def at_or_scratch(cls, spark: SparkSession, path: str | None = None) -> Warehouse:
+        """The warehouse at ``path`` or, without one, an empty one that lasts until the application ends."""
+        return cls(spark, path or scratch_folder(spark, "warehouse"))
+
     def table(self, name: str) -> Table:
         return Table(self, name)
 
@@ -95,7 +104,7 @@ class Warehouse:
 
 
 class Table:
-    """One result table. Every change takes effect whole or not at all."""
+    """One result table. A change takes effect whole or not at all, and is skipped if its mark is already there."""
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.warehouse = warehouse
@@ -107,7 +116,7 @@ class Table:
 
     def has(self, mark: Mark) -> bool:
         """Whether this run or micro-batch has already been applied."""
-        return self._version().marks.get(mark.writer, -1) >= mark.number
+        return self._version().has(mark)
 
     def folders(self, months: Iterable[date] | None = None) -> list[str]:
         """The Parquet folders that hold the table, or the given months of it."""
@@ -135,17 +144,23 @@ class Table:
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> Table:
         """Replace the schema and all rows."""
         version = self._version()
+        if version.has(mark):
+            return self
         return self._publish(version, rows.schema, self.warehouse._store(rows), mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Table:
         """Add rows, creating the table if it is missing."""
         version = self._version()
+        if version.has(mark):
+            return self
         require_same_layout(self.name, version.schema or rows.schema, rows.schema)
         return self._publish(version, rows.schema, _combined([version.folders, self.warehouse._store(rows)]), mark)
 
     def replace_months(self, rows: DataFrame, months: Sequence[date], mark: Mark | None = None) -> Table:
         """Replace the given months with their share of ``rows``. A month without rows ends up empty."""
         version = self._existing_version()
+        if version.has(mark):
+            return self
         require_same_layout(self.name, version.schema, rows.schema)
         written = self.warehouse._store(rows.where(F.col(MONTH).isin(*months)))
         return self._publish(version, version.schema, _without(version.folders, months) | written, mark)

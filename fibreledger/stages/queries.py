@@ -8,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fibreledger.config import DEFAULT_SCOPE, Scope
-from fibreledger.plans.history import group_table
-from fibreledger.plans.rehearsal import scratch_warehouse
 from fibreledger.quality.validation import FAULTS_TABLE, blocking_faults, report_faults
 from fibreledger.session import run_together
 from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds
@@ -17,6 +15,7 @@ from fibreledger.sources.warehouse import Warehouse
 from fibreledger.stages.devices import box_models, router_months, router_readings
 from fibreledger.stages.portfolio import Enrichment, monthly_portfolio
 from fibreledger.stages.services import matched_services
+from fibreledger.stages.tables import group_table
 
 
 def gmm_routers(
@@ -78,7 +77,7 @@ def krtv_monthly_portfolio(
 class _StageWriter:
     def __init__(self, spark: SparkSession, data_dir: str, scope: Scope, output: str | None) -> None:
         self.feeds = Feeds.in_folder(spark, data_dir)
-        self.warehouse = Warehouse(spark, output) if output else scratch_warehouse(spark)
+        self.warehouse = Warehouse.at_or_scratch(spark, output)
         self.scope = scope
         (self.group,) = scope.groups
 

@@ -55,6 +55,11 @@ def services_in_force(indicators: DataFrame, period: Period) -> DataFrame:
     return fixed_indicators(indicators).where((F.col("kpi") == "eop") & (F.col("period") >= period.start))
 
 
+def line_code() -> Column:
+    """An indicator row's provisioning code, in the form in which router lines carry it."""
+    return F.upper("fix_access.provisioning_code").alias("line_code")
+
+
 def match_keys(code: str, by_access_line: Column | bool) -> dict[str, Column]:
     """The case-folded keys on which a service meets a router. Nothing is trimmed.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fibreledger.config import BrandGroup, Scope
 from fibreledger.functions.dates import compact_date, compact_date_in, month_start, utc_day
-from fibreledger.functions.text import joined_key
+from fibreledger.functions.text import joined_key, quoted
 from fibreledger.operators.layout import append_columns
 from fibreledger.operators.ranking import greatest_per_key
 from fibreledger.stages.brands import brand_group, in_groups
@@ -63,3 +63,14 @@ def snapshot_order(columns: Sequence[str]) -> list[str]:
 def latest_snapshots(qualifying: DataFrame, groups: Sequence[BrandGroup]) -> DataFrame:
     """The greatest qualifying snapshot per group, key and month. A group's null keys count as one key."""
     return greatest_per_key(qualifying, [*HISTORY_KEY, brand_group(groups)], snapshot_order(qualifying.columns))
+
+
+def service_months(snapshots: DataFrame, scope: Scope, columns: Sequence[str]) -> DataFrame:
+    """``pk``, ``mes`` and some snapshot columns of the keyed portfolio rows, without the cost of enrichment.
+
+    Columns that rank after the wanted ones cannot change them, so they are not read.
+    """
+    order = snapshot_order(snapshots.columns)
+    deciding = order[: 1 + max(position for position, name in enumerate(order) if name.lower() in columns)]
+    narrow = keyed_snapshots(snapshots, scope).select(*map(quoted, deciding), *HISTORY_KEY)
+    return latest_snapshots(narrow, scope.groups).select(*HISTORY_KEY, *columns)
