@@ -14,11 +14,9 @@ SECONDS_PER_DAY = 86_400
 
 def compact_date(column: str) -> Column:
     """The day that a ``yyyyMMdd`` number or text names, or null if it names none."""
-    number = F.col(column).try_cast("long")
-    year, month, day = F.floor(number / 10_000), F.floor(number / 100) % 100, number % 100
-    has_month = number.between(10_000_101, 99_991_231) & month.between(1, 12)
-    first = F.when(has_month, F.make_date(year, month, F.lit(1)))
-    return F.when(day.between(1, F.dayofmonth(F.last_day(first))), F.date_add(first, (day - 1).cast("int")))
+    number = f"try_cast({column} as bigint)"
+    midnight = f"try_make_timestamp_ntz({number} div 10000, {number} div 100 % 100, {number} % 100, 0, 0, 0)"
+    return F.expr(f"case when {number} >= 10000101 and {number} <= 99991231 then date({midnight}) end")
 
 
 def compact_number(day: date) -> int:

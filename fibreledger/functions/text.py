@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,3 +41,9 @@ def presence_tag(column: str, label: str) -> Column:
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even if it holds dots or spaces."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def one_of(column: str, values: Iterable[str]) -> Column:
+    """``Column.isin`` for text, passed to Spark as one expression rather than value by value."""
+    literals = ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    return F.expr(f"{column} in ({literals})" if literals else "false")

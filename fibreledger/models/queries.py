@@ -61,7 +61,7 @@ def wifi_type_imputation(
 ) -> DataFrame:
     """The known and the predicted Wi-Fi generation of each current gmm service. The accuracy is stored and logged."""
     warehouse = Warehouse.at_or_scratch(spark, output)
-    current = current_portfolio(Feeds.in_folder(spark, data_dir), scope.only("gmm"))
+    current = current_portfolio(Feeds.in_folder(spark, data_dir), scope.only("gmm"), with_boxes=False)
     predictions = warehouse.table("wifi_type_predictions").replace(wifi.impute_wifi_types(current)).read()
     accuracy = wifi.held_out_accuracy(predictions).first().asDict()
     Journal(warehouse.root, "models/wifi_type_accuracy").append(accuracy)

@@ -18,7 +18,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     breaks the first condition and a grouping by them afterwards the second. Joining on a hash of the keys as
     well restores both, and lets the join sort on a number instead of on text with long common prefixes.
     """
-    route = F.xxhash64(*(F.col(key).cast("string") for key in keys)).alias("_route")
+    route = F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)}) as _route")
     return rows.select("*", route).join(lookup.select("*", route), ["_route", *keys], how).drop("_route")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def select_as(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Select columns or struct fields under new names, given as ``{name: source}``."""
-    return rows.select(*columns.values()).toDF(*columns)
+    return rows.selectExpr(*(f"{source} as {name}" for name, source in columns.items()))
 
 
 def require_free_names(rows: DataFrame, names: Iterable[str]) -> None:
@@ -31,8 +31,8 @@ def append_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 def pad_nulls(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Add, as typed nulls, those of the columns that the rows lack."""
     present = {name.lower() for name in rows.columns}
-    missing = {name: F.lit(None).cast(kind) for name, kind in types.items() if name.lower() not in present}
-    return rows.withColumns(missing)
+    missing = [f"cast(null as {kind}) as {name}" for name, kind in types.items() if name.lower() not in present]
+    return rows.selectExpr("*", *missing) if missing else rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

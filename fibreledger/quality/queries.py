@@ -111,7 +111,8 @@ def router_owner_mismatches(spark: SparkSession, data_dir: str, scope: Scope = D
 def portfolio_router_as_of(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The router model that each portfolio row really had on its snapshot day, and whether the row disagrees."""
     feeds = Feeds.in_folder(spark, data_dir)
-    return matching.router_as_of(keyed_portfolio(feeds, scope), line_readings(feeds, scope), scope.groups)
+    portfolio = keyed_portfolio(feeds, scope, with_boxes=False)
+    return matching.router_as_of(portfolio, line_readings(feeds, scope), scope.groups)
 
 
 def stratified_audit_sample(

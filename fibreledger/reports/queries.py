@@ -19,12 +19,13 @@ def device_coverage_rollup(spark: SparkSession, data_dir: str, scope: Scope = DE
 
 def router_model_share(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each brand's router models by monthly share, with the change since the month before."""
-    return equipment.model_share(keyed_portfolio(Feeds.in_folder(spark, data_dir), scope), scope.period)
+    portfolio = keyed_portfolio(Feeds.in_folder(spark, data_dir), scope, with_boxes=False)
+    return equipment.model_share(portfolio, scope.period)
 
 
 def footprint_wifi_cube(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Monthly services, customers and fees for every combination of territory, network owner and Wi-Fi type."""
-    return equipment.footprint_cube(keyed_portfolio(Feeds.in_folder(spark, data_dir), scope))
+    return equipment.footprint_cube(keyed_portfolio(Feeds.in_folder(spark, data_dir), scope, with_boxes=False))
 
 
 def device_pair_mix(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -49,14 +50,14 @@ def outdated_router_services(spark: SparkSession, data_dir: str, scope: Scope =
     """Current services on the oldest Wi-Fi generation, by their own reading or else by the catalogue."""
     feeds = Feeds.in_folder(spark, data_dir)
     wifi_types = upgrades.model_wifi_types(feeds[GMM.router_feed])
-    return upgrades.outdated_services(current_portfolio(feeds, scope), wifi_types)
+    return upgrades.outdated_services(current_portfolio(feeds, scope, with_boxes=False), wifi_types)
 
 
 def upgrade_priority_buildings(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The twenty buildings per territory where one visit would replace the most outdated routers."""
     feeds = Feeds.in_folder(spark, data_dir)
     wifi_types = upgrades.model_wifi_types(feeds[GMM.router_feed])
-    return upgrades.priority_buildings(current_portfolio(feeds, scope), wifi_types)
+    return upgrades.priority_buildings(current_portfolio(feeds, scope, with_boxes=False), wifi_types)
 
 
 def portfolio_movements(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -99,7 +100,8 @@ def router_swaps(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOP
 def silent_routers(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Services that are still billed although their router has not reported for three weeks."""
     feeds = Feeds.in_folder(spark, data_dir)
-    return fleet.silent_services(current_portfolio(feeds, scope), line_readings(feeds, scope), scope.groups)
+    current = current_portfolio(feeds, scope, with_boxes=False)
+    return fleet.silent_services(current, line_readings(feeds, scope), scope.groups)
 
 
 def unreturned_routers(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

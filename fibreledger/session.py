@@ -24,6 +24,7 @@ SESSION_SETTINGS = {
     # Beyond 2,000 partitions Spark records only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -63,7 +63,8 @@ class Feeds:
 
     def open(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Open and check several feeds at once."""
-        return dict(zip(names, run_together(self.spark, [partial(self.__getitem__, name) for name in names])))
+        run_together(self.spark, [partial(self.__getitem__, name) for name in names if name not in self._opened])
+        return {name: self[name] for name in names}
 
     def replacing(self, **frames: DataFrame) -> Feeds:
         return Feeds(self.spark, lambda name: frames[name] if name in frames else self[name])

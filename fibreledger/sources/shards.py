@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibreledger.sources.files import glob_literal
@@ -17,11 +19,7 @@ def read_shards(spark: SparkSession, folder: str, prefix: str, suffix_column: st
     each row's shard name.
     """
     shards = spark.read.option("mergeSchema", True).parquet(glob_literal(f"{folder}/{prefix}") + "*")
-    if suffix_column is None:
-        return shards
-    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    suffix = F.regexp_extract(file_path, rf".*/\Q{prefix}\E([^/]*?)(?:\.parquet)?(?:/[^/]*)?\z", 1)
-    return shards.select("*", suffix.alias(suffix_column))
+    return shards if suffix_column is None else shards.select("*", _shard_suffix(prefix).alias(suffix_column))
 
 
 def read_table_shards(spark: SparkSession, database: str, prefix: str) -> DataFrame:
@@ -31,3 +29,10 @@ def read_table_shards(spark: SparkSession, database: str, prefix: str) -> DataFr
     if not shards:
         raise LookupError(f"{database} has no table that starts with {prefix}")
     return reduce(lambda older, newer: older.unionByName(newer, allowMissingColumns=True), shards)
+
+
+def _shard_suffix(prefix: str) -> Column:
+    """Spark reports a row's file as a URL, so the prefix is sought in that encoding and the suffix is decoded."""
+    encoded = re.sub(r'[ "#%<>?\[\\\]^`{|}]', lambda match: quote(match[0]), prefix)
+    shard = F.substring_index(F.substring_index("_metadata.file_path", f"/{encoded}", -1), "/", 1)
+    return F.url_decode(F.replace(F.substring_index(shard, ".parquet", 1), F.lit("+"), F.lit("%2B")))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from fibreledger.config import BrandGroup
 from fibreledger.functions.measures import first_label
+from fibreledger.functions.text import one_of
 
 
 def in_groups(groups: Iterable[BrandGroup]) -> Column:
     """Whether the row's brand is, exactly as written, in one of the groups."""
-    return F.col("brand_ds").isin([brand for group in groups for brand in group.brands])
+    return one_of("brand_ds", (brand for group in groups for brand in group.brands))
 
 
 def brand_group(groups: Iterable[BrandGroup]) -> Column:

@@ -20,7 +20,7 @@ from fibreledger.functions.text import integer_id, presence_tag, quoted
 from fibreledger.operators.joins import lookup_join
 from fibreledger.operators.layout import pad_nulls, require_free_names, stack
 from fibreledger.operators.ranking import greatest_per_key
-from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds
+from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds, feed_names
 from fibreledger.stages.brands import in_groups
 from fibreledger.stages.devices import box_models, router_readings
 from fibreledger.stages.services import ROUTER_COLUMNS, SERVICE_COLUMNS, best_matched_services, matched_services
@@ -61,26 +61,29 @@ SUBSCRIPTION = ["brand_ds", "customer_id", "phone_nm", "_service"]
 
 @dataclass(frozen=True)
 class Enrichment:
-    """The winning service per subscription and the winning set-top box per customer."""
+    """The winning service per subscription and, unless left out, the winning set-top box per customer."""
 
     services: DataFrame
-    boxes: DataFrame
+    boxes: DataFrame | None
     groups: Sequence[BrandGroup]
 
     @classmethod
-    def choose(cls, services: DataFrame, boxes: DataFrame, groups: Sequence[BrandGroup]) -> Enrichment:
+    def choose(cls, services: DataFrame, boxes: DataFrame | None, groups: Sequence[BrandGroup]) -> Enrichment:
         """Choose among the rows of ``service_candidates`` and ``box_candidates``."""
         order = [name for name in ("router_model_id", *SERVICE_COLUMNS, *ROUTER_COLUMNS) if name not in SUBSCRIPTION]
         subscribed = with_subscription(services, "service_id_semantic", groups).dropna(subset=SUBSCRIPTION)
-        return cls(
-            greatest_per_key(subscribed, SUBSCRIPTION, order).withColumnRenamed("workorderid", "workorder_id"),
-            boxes.groupBy("customer_id", "brand_ds").agg(F.max("deco_model").alias("deco_model")),
-            groups,
-        )
+        services = greatest_per_key(subscribed, SUBSCRIPTION, order).withColumnRenamed("workorderid", "workorder_id")
+        if boxes is not None:
+            boxes = boxes.groupBy("customer_id", "brand_ds").agg(F.max("deco_model").alias("deco_model"))
+        return cls(services, boxes, groups)
 
     @classmethod
-    def from_feeds(cls, feeds: Feeds, scope: Scope) -> Enrichment:
-        return cls.choose(best_matched_services(feeds, scope), customer_boxes(feeds, scope), scope.groups)
+    def from_feeds(cls, feeds: Feeds, scope: Scope, with_boxes: bool = True) -> Enrichment:
+        """Choose straight from the feeds. Without boxes the TV feeds are not opened and no row has a box."""
+        skipped = [] if with_boxes else [group.tv_feed for group in scope.groups]
+        feeds.open([name for name in feed_names(scope.groups) if name not in (SNAPSHOTS, *skipped)])
+        boxes = customer_boxes(feeds, scope) if with_boxes else None
+        return cls.choose(best_matched_services(feeds, scope), boxes, scope.groups)
 
     def apply(self, snapshots: DataFrame) -> DataFrame:
         """Turn qualifying snapshots into portfolio rows, one for one. Their own columns pass through."""
@@ -88,8 +91,9 @@ class Enrichment:
         details = [name for name in self.services.columns if name in ENRICHMENT_COLUMNS]
         rows = with_subscription(snapshots, "service_id", self.groups)
         rows = lookup_join(rows, self.services.select(*SUBSCRIPTION, *details), SUBSCRIPTION)
-        rows = lookup_join(rows, self.boxes, CUSTOMER)
-        rows = rows.withColumns(
+        if self.boxes is not None:
+            rows = lookup_join(rows, self.boxes, CUSTOMER)
+        rows = pad_nulls(rows, {"deco_model": "string"}).withColumns(
             {
                 "service_id_semantic": integer_id("service_id_semantic"),
                 "account_id_semantic": integer_id("account_id_semantic"),
@@ -151,13 +155,13 @@ def monthly_portfolio(snapshots: DataFrame, enrichment: Enrichment, scope: Scope
     return enrichment.apply(latest_snapshots(qualifying_snapshots(snapshots, scope), scope.groups))
 
 
-def keyed_portfolio(feeds: Feeds, scope: Scope) -> DataFrame:
+def keyed_portfolio(feeds: Feeds, scope: Scope, with_boxes: bool = True) -> DataFrame:
     """The portfolio rows that have a key, straight from the feeds. Reports start here."""
     latest = latest_snapshots(keyed_snapshots(feeds[SNAPSHOTS], scope), scope.groups)
-    return Enrichment.from_feeds(feeds, scope).apply(latest)
+    return Enrichment.from_feeds(feeds, scope, with_boxes).apply(latest)
 
 
-def current_portfolio(feeds: Feeds, scope: Scope) -> DataFrame:
+def current_portfolio(feeds: Feeds, scope: Scope, with_boxes: bool = True) -> DataFrame:
     """The current month of ``keyed_portfolio``. Earlier snapshots are not read; earlier devices still count."""
     snapshots = keyed_snapshots(feeds[SNAPSHOTS], scope.during(scope.period.month_to_date))
-    return Enrichment.from_feeds(feeds, scope).apply(latest_snapshots(snapshots, scope.groups))
+    return Enrichment.from_feeds(feeds, scope, with_boxes).apply(latest_snapshots(snapshots, scope.groups))
