@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -45,5 +46,6 @@ def quoted(name: str) -> str:
 
 def one_of(column: str, values: Iterable[str]) -> Column:
     """``Column.isin`` for text, passed to Spark as one expression rather than value by value."""
-    literals = ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
+    escaped = (re.sub(r"[\\'{]", r"\\\g<0>", value) for value in values)
+    literals = ", ".join(f"'{value}'" for value in escaped)
     return F.expr(f"{column} in ({literals})" if literals else "false")

@@ -71,7 +71,7 @@ def upgrade_effect(cases: DataFrame) -> DataFrame:
         F.count_if(~upgraded).alias("kept"),
         F.count_if(~upgraded & left).alias("kept_lost"),
     )
-    comparable = F.expr("upgraded > 0 and kept > 0")
+    sides, comparable = ("upgraded", "kept"), F.expr("upgraded > 0 and kept > 0")
 
     def per_compared(amount: str) -> Column:
         return F.try_divide(total(F.expr(amount), comparable), total("upgraded", comparable))
@@ -79,8 +79,10 @@ def upgrade_effect(cases: DataFrame) -> DataFrame:
     def rate(side: str) -> Column:
         return F.try_divide(F.sum(f"{side}_lost"), F.sum(side))
 
-    # Strata are too small to estimate their own variances, so all share one pooled, smoothed loss rate.
-    pooled = F.expr("(sum(upgraded_lost + kept_lost) + 1) / (sum(upgraded + kept) + 2)")
+    # Strata are too small to estimate their own variances, so the variance within them is pooled and smoothed.
+    squares = sum(total(F.expr(f"{side}_lost * (1 - try_divide({side}_lost, {side}))")) for side in sides)
+    degrees_of_freedom = sum(total(F.greatest(F.col(side) - 1, F.lit(0))) for side in sides)
+    variance = (squares + 0.25) / (degrees_of_freedom + 1)
     spread = F.try_divide(per_compared("upgraded * (1 + try_divide(upgraded, kept))"), total("upgraded", comparable))
     summary = (
         strata.withColumn("feed", F.explode(F.array("feed", F.lit("all"))))
@@ -92,7 +94,7 @@ def upgrade_effect(cases: DataFrame) -> DataFrame:
             per_compared("upgraded_lost").alias("loss_rate"),
             per_compared("upgraded * try_divide(kept_lost, kept)").alias("expected_loss_rate"),
             (rate("upgraded") - rate("kept")).alias("naive_effect"),
-            F.sqrt(pooled * (1 - pooled) * spread).alias("standard_error"),
+            F.sqrt(variance * spread).alias("standard_error"),
         )
     )
     effect, margin = F.expr("loss_rate - expected_loss_rate"), Z_95 * F.col("standard_error")

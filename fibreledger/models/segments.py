@@ -40,13 +40,19 @@ class Segmentation:
     def fit(cls, customers: DataFrame, segments: int = 5, starts: int = 4, seed: int = 0) -> Segmentation:
         """The best of several k-means runs. Customers with equal features are one weighted point."""
         spread = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(0.0) for name in FEATURES]
-        count, means, deviations = customers.agg(F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(spread)).first()
-        if not any(deviations):
-            return cls(means if count else deviations, deviations, [deviations])
-
-        point = array_to_vector(_standardised(means, deviations)).alias("features")
-        points = materialize(customers.groupBy(FEATURES).count().sortWithinPartitions(FEATURES).select(point, "count"))
-        runs = [KMeans(k=segments, weightCol="count", seed=seed + start, maxIter=100, tol=1e-3) for start in range(starts)]
+        averages = [F.coalesce(F.avg(name), F.lit(0.0)) for name in FEATURES]
+        means, deviations = customers.agg(F.array(averages), F.array(spread)).first()
+
+        weighted = customers.groupBy(_standardised(means, deviations).alias("point")).count()
+        points = materialize(weighted.sortWithinPartitions("point"))
+        few = points.head(segments + 1)
+        if len(few) <= segments:
+            return cls(means, deviations, sorted(row.point for row in few) or [[0.0] * len(FEATURES)])
+
+        points = points.select(array_to_vector(F.col("point")).alias("features"), "count")
+        # One seeding step per segment ensures that enough distinct centres are drawn from few points.
+        search = {"k": segments, "initSteps": segments, "weightCol": "count", "maxIter": 100, "tol": 1e-3}
+        runs = [KMeans(seed=seed + start, **search) for start in range(starts)]
         models = run_together(customers.sparkSession, [partial(run.fit, points) for run in runs])
         best = min(models, key=lambda model: model.summary.trainingCost)
         return cls(means, deviations, sorted(centre.tolist() for centre in best.clusterCenters()))

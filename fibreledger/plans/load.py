@@ -119,6 +119,8 @@ def _runs(warehouse: Warehouse) -> Journal:
 def _months_to_load(period: Period, mode: Mode, months: Period | None) -> list[date]:
     if months and mode not in (Mode.BACKFILL, Mode.REPLACE):
         raise ValueError(f"a {mode.value} run takes no range of months")
+    if months and not set(months.months) <= set(period.months):
+        raise ValueError(f"the range has months outside the run's dates, {period.start} to {period.end}")
     return [period.current_month] if mode is Mode.DAILY else (months or period).months
 
 

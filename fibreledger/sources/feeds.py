@@ -73,10 +73,6 @@ class Feeds:
         """The feeds as the warehouse held them at the end of a UTC day."""
         return Feeds(self.spark, lambda name: self[name].where(F.col("loaded_at") < end_of_utc_day(day)))
 
-    def dated_up_to(self, day: date) -> Feeds:
-        """The rows that describe the day or an earlier one, whenever they arrived."""
-        return Feeds(self.spark, lambda name: self[name].where(data_day(name) <= day))
-
 
 def device_feed_names(groups: Sequence[BrandGroup]) -> list[str]:
     return [*(group.router_feed for group in groups), *(group.tv_feed for group in groups)]
