@@ -143,6 +143,10 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         _emit(job.result(), options)
 
 
+def _expose(spark: SparkSession, options: Namespace) -> None:
+    Warehouse(spark, options.warehouse).register_views(options.database)
+
+
 def _unused(spark: SparkSession, options: Namespace) -> None:
     for folder in Warehouse(spark, options.warehouse).unused_folders():
         print(folder)
@@ -215,5 +219,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--enrich-from", metavar="FEEDS", help="for live_portfolio: store its services and boxes anew")
 
+    command("expose", _expose, "point catalog views at the current tables", warehouse).add_argument("database")
+
     command("unused", _unused, "list the data folders that no table needs any more", warehouse)
     return parser

@@ -45,10 +45,12 @@ def feed_overlap(router_feeds: Iterable[DataFrame], tv_feeds: Iterable[DataFrame
         return stack(feed.where(date_in("data_day_dt", period)).select(CUSTOMER).dropna() for feed in feeds)
 
     def sketch(kind: str) -> Column:
-        return F.theta_sketch_agg(F.when(F.col("kind") == kind, _countable("customer_id")), SKETCH_SIZE_LOG2).alias(kind)
+        customer = F.when(F.col("kind") == kind, _countable("customer_id"))
+        return F.theta_sketch_agg(customer, SKETCH_SIZE_LOG2).alias(kind)
 
     rows = stack_labelled({"router": customers(router_feeds), "tv": customers(tv_feeds)}, "kind")
-    with_router, with_tv, with_both = map(F.theta_sketch_estimate, ["router", "tv", F.theta_intersection("router", "tv")])
+    with_router, with_tv = F.theta_sketch_estimate("router"), F.theta_sketch_estimate("tv")
+    with_both = F.theta_sketch_estimate(F.theta_intersection("router", "tv"))
     return (
         rows.groupBy("brand_ds")
         .agg(sketch("router"), sketch("tv"))
@@ -90,15 +92,16 @@ def heavy_customers(feeds: Mapping[str, DataFrame], share: float = 0.001) -> Dat
         stack_labelled({feed: rows.select(customer) for feed, rows in feeds.items()}, "source_table")
         .withColumn("merge_task", F.spark_partition_id() % MERGE_TASKS)
         .groupBy("source_table", "merge_task")
-        .agg(F.expr(f"approx_top_k_accumulate(customer, {tracked})").alias("sketch"), F.count("*").alias("table_rows"))
+        .agg(F.expr(f"approx_top_k_accumulate(customer, {tracked}) as sketch"), F.count("*").alias("table_rows"))
         .groupBy("source_table")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("table_rows").alias("table_rows"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"), F.sum("table_rows").alias("table_rows"))
     )
+    parts = F.from_json("item", "array<string>")
     return (
         sketches.selectExpr("source_table", "table_rows", f"inline(approx_top_k_estimate(sketch, {reported}))")
         .where(F.col("count") >= F.col("table_rows") * share * 0.75)
-        .withColumn("parts", F.from_json("item", "array<string>"))
-        .selectExpr("source_table", "parts[0] as brand_ds", "parts[1] as customer_id", "count as estimated_rows", "table_rows")
+        .withColumns({name: parts[position] for position, name in enumerate(CUSTOMER)})
+        .selectExpr("source_table", *CUSTOMER, "count as estimated_rows", "table_rows")
     )
 
 

@@ -9,11 +9,11 @@ from fibreledger.config import DEFAULT_SCOPE, Scope
 from fibreledger.operators.joins import fan_out_join
 from fibreledger.operators.ranking import number_rows
 from fibreledger.session import materialize
-from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds
+from fibreledger.sources.feeds import SNAPSHOTS, Feeds
 from fibreledger.stages.brands import brand_group
-from fibreledger.stages.devices import line_readings, router_readings, tv_readings
-from fibreledger.stages.portfolio import SUBSCRIPTION, customer_boxes, subscription_services, with_subscription
-from fibreledger.stages.services import matched_services
+from fibreledger.stages.devices import line_readings, tv_readings
+from fibreledger.stages.portfolio import SUBSCRIPTION, customer_boxes, with_subscription
+from fibreledger.stages.services import MATCH_KEYS, scope_routers, scope_services
 from fibreledger.stages.snapshots import (
     CUSTOMER,
     HISTORY_KEY,
@@ -27,7 +27,7 @@ TIE_SLICES = 256
 
 
 def routers_by_code(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Each service with the gmm router models on its provisioning code, whatever the letter case."""
+    """Each gmm service with the router models on its provisioning code, whatever the letter case."""
     return _router_candidates(Feeds.in_folder(spark, data_dir), scope.only("gmm"))
 
 
@@ -89,15 +89,14 @@ def _snapshot_services(feeds: Feeds, scope: Scope) -> DataFrame:
 
 
 def _router_candidates(feeds: Feeds, scope: Scope) -> DataFrame:
-    (group,) = scope.groups
-    routers = router_readings(feeds[group.router_feed], group, scope.period)
-    matched = matched_services(feeds[INDICATORS], routers, group, scope.period)
-    return matched.select("service_id_semantic", "provisioning_code", "provcode_id_router", "router_model_id").distinct()
+    services = scope_services(feeds, scope).select(*MATCH_KEYS, "service_id_semantic", "provisioning_code")
+    routers = scope_routers(feeds, scope).select(*MATCH_KEYS, "provcode_id_router", "router_model_id")
+    return fan_out_join(services.distinct(), routers.distinct(), MATCH_KEYS).drop(*MATCH_KEYS).distinct()
 
 
 def _service_candidates(feeds: Feeds, scope: Scope) -> DataFrame:
-    details = ["service_id_semantic", "provisioning_code", "router_model_id"]
-    services = with_subscription(subscription_services(feeds, scope), "service_id_semantic", scope.groups)
+    details = ["service_id_semantic", "provisioning_code"]
+    services = with_subscription(scope_services(feeds, scope), "service_id_semantic", scope.groups)
     snapshots = with_subscription(_snapshot_services(feeds, scope), "service_id", scope.groups)
     candidates = fan_out_join(snapshots, services.select(*SUBSCRIPTION, *details).distinct(), SUBSCRIPTION)
     return candidates.select(*KEY_PARTS, *details)

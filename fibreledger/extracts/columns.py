@@ -83,7 +83,8 @@ def integer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folded_provisioning_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each indicator's provisioning code beside the upper-cased, untrimmed form that routers are matched on."""
-    return Feeds.in_folder(spark, data_dir)[INDICATORS].select("service_id", "fix_access.provisioning_code", line_code())
+    indicators = Feeds.in_folder(spark, data_dir)[INDICATORS]
+    return indicators.select("service_id", "fix_access.provisioning_code", line_code())
 
 
 def service_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,8 @@ def complete_tv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Feeds.in_folder(spark, data_dir)[GMM.tv_feed].where(F.isnotnull("customer_id") & F.isnotnull(GMM.box_model))
 
 
-def indicators_between(spark: SparkSession, data_dir: str, first: str = "2024-10-01", last: str = "2024-11-30") -> DataFrame:
+def indicators_between(
+    spark: SparkSession, data_dir: str, first: str = "2024-10-01", last: str = "2024-11-30"
+) -> DataFrame:
     """Indicators between two days given as ISO text, as an operator would type them."""
     return Feeds.in_folder(spark, data_dir)[INDICATORS].where(date_in("period", Period.parse(first, last)))

@@ -1,2 +1,3 @@
-SELECT brand_ds, customer_id, service_id, iua, conexion_data.model AS router_model_id, provcode_id, remoteid AS remote_id
+SELECT brand_ds, customer_id, service_id, iua, conexion_data.model AS router_model_id, provcode_id,
+       remoteid AS remote_id
 FROM routers_krtv

@@ -1,8 +1,8 @@
-"""Aggregates and classifications that several reports share."""
+"""Totals, labels and tests that treat nulls deliberately."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +27,8 @@ def first_label(rules: Mapping[str, Column], otherwise: str | None = None) -> Co
 def fails(test: Column) -> Column:
     """True where a test is false or null, which is where a filter would drop the row."""
     return ~F.coalesce(test, F.lit(False))
+
+
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this test is pushed down to the file scan."""
+    return F.expr(" and ".join(f"{name} is not null" for name in columns))

@@ -34,12 +34,16 @@ def households(traits: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("first_holder"), F.max("node").alias("last_holder"))
         .where("first_holder != last_holder")
     )
-    roots = connected_components(lookup_join(held, first_holders, ["value", "trait"], "inner").select("node", "first_holder"))
+    links = lookup_join(held, first_holders, ["value", "trait"], "inner")
+    roots = connected_components(links.select("node", "first_holder"))
 
     # Roots have no row of their own, so each is added to the counts of its household.
     other_brand = F.when(F.col("node.brand_ds") != F.col("root.brand_ds"), F.col("node.brand_ds"))
-    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("members"), (F.count_distinct(other_brand) + 1).alias("brands"))
-    members = lookup_join(traits.select("node").distinct(), roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    sizes = roots.groupBy("root").agg(
+        (F.count("*") + 1).alias("members"), (F.count_distinct(other_brand) + 1).alias("brands")
+    )
+    customers = traits.select("node").distinct()
+    members = lookup_join(customers, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
     return lookup_join(members, sizes, ["root"]).selectExpr(
         "node.*",
         "root.brand_ds as household_brand",

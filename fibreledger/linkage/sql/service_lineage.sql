@@ -14,7 +14,8 @@ predecessors AS (
 ancestors(service_id, ancestor_id, depth) AS (
     SELECT DISTINCT service_id, service_id, 0 FROM events
     UNION ALL
-    SELECT a.service_id, p.predecessor_id, depth + 1 FROM ancestors a JOIN predecessors p ON p.service_id = a.ancestor_id
+    SELECT a.service_id, p.predecessor_id, depth + 1
+    FROM ancestors a JOIN predecessors p ON p.service_id = a.ancestor_id
 )
 SELECT service_id, max(ancestor_id) FILTER (depth = 1) AS predecessor_id, arg_max(ancestor_id, depth) AS root_id,
        max(depth) AS depth

@@ -49,12 +49,8 @@ def probable_matches(feeds: Feeds, scope: Scope) -> DataFrame:
     offers = _clue_subsets(orphans).where("subset > 0").groupBy(meeting)
     offers = offers.agg(F.min(router).alias("router"), (F.min(router) != F.max(router)).alias("tied"))
     fits = lookup_join(_clue_subsets(unmatched), offers, meeting).where("subset = 0 or router is not null")
-    scored = fits.withColumns(
-        {
-            "score": F.aggregate(_chosen(F.lit(list(CLUE_WEIGHTS.values()))), F.lit(0), lambda score, weight: score + weight),
-            "agrees_on": _chosen(F.lit(list(CLUE_WEIGHTS))),
-        }
-    )
+    score = F.aggregate(_chosen(F.lit(list(CLUE_WEIGHTS.values()))), F.lit(0), lambda so_far, weight: so_far + weight)
+    scored = fits.withColumns({"score": score, "agrees_on": _chosen(F.lit(list(CLUE_WEIGHTS)))})
     confidence = {"none": F.isnull("router"), "low": F.col("tied"), "medium": F.size("agrees_on") == 1}
     return top_per_key(scored, SERVICE, [F.desc("score"), "tied", "router", "subset", "line_code"], 1, "place").select(
         *SERVICE,

@@ -10,6 +10,8 @@ from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fibreledger.session import materialize
+
 HASHED_FEATURES = 2**13
 
 
@@ -30,4 +32,4 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], classes: int, p
         inputCols=list(features), categoricalCols=list(features), numFeatures=HASHED_FEATURES, outputCol="features"
     )
     regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(cells.count())
+    return Pipeline(stages=[hasher, regression]).fit(materialize(cells.count()))

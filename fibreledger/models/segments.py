@@ -65,8 +65,9 @@ class Segmentation:
             squares = F.zip_with(point, centre, lambda value, middle: (value - middle) ** 2)
             return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
 
-        ranked = F.transform(F.lit(self.centres), lambda centre, number: F.struct(distance(centre), number.alias("number")))
-        return customers.withColumn("segment", F.array_min(ranked)["number"])
+        measured = customers.withColumn("_distances", F.transform(F.lit(self.centres), distance))
+        nearest = F.array_position("_distances", F.array_min("_distances")) - 1
+        return measured.withColumn("segment", nearest.cast("int")).drop("_distances")
 
 
 def _standardised(means: list[float], deviations: list[float]) -> Column:

@@ -11,7 +11,7 @@ from fibreledger.config import Period, Scope
 from fibreledger.models.classifier import band
 from fibreledger.operators.joins import as_of_join, lookup_join, timeline_join
 from fibreledger.operators.ranking import by_key, greatest_per_key
-from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds
+from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds, feed_names
 from fibreledger.stages.brands import brand_group
 from fibreledger.stages.devices import LINE, line_readings, tv_readings
 from fibreledger.stages.services import fixed_indicators, line_code
@@ -42,6 +42,7 @@ def service_days(feeds: Feeds, scope: Scope, wanted: Column) -> DataFrame:
     Only ``leaves`` looks ahead; it means something once the outcome window has closed and held a snapshot day.
     Every other column comes from rows dated on or before ``day``.
     """
+    feeds.open(feed_names(scope.groups))
     service, terms = ["brand_ds", "customer_id", "service_id"], ["plan_id", "monthly_fee", "activation_dt"]
     snapshots = keyed_snapshots(feeds[SNAPSHOTS], scope).select("pk", snapshot_day().alias("day"), *service, *terms)
     later = by_key("pk").orderBy(F.unix_date("day")).rangeBetween(*OUTCOME_WINDOW)

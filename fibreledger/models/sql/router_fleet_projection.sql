@@ -5,7 +5,8 @@ WITH RECURSIVE states AS (
     GROUP BY feed, line_code, mes, current_month
 ),
 moves AS (
-    SELECT a.feed, a.model, b.model AS next_model, count(*) / sum(count(*)) OVER (PARTITION BY a.feed, a.model) AS chance
+    SELECT a.feed, a.model, b.model AS next_model,
+           count(*) / sum(count(*)) OVER (PARTITION BY a.feed, a.model) AS chance
     FROM states a
     JOIN states b ON b.feed = a.feed AND b.line_code = a.line_code AND b.mes = a.mes + INTERVAL 1 MONTH
     GROUP BY a.feed, a.model, b.model

@@ -49,5 +49,7 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     types = predictions.where("known_type is not null").groupBy("known_type")
     counts = types.agg(F.count("*").alias("known"), F.expr("count_if(predicted_type = known_type)").alias("correct"))
     return counts.selectExpr(
-        "coalesce(sum(known), 0) as known_rows", "sum(correct) / sum(known) as accuracy", "max(known) / sum(known) as baseline"
+        "coalesce(sum(known), 0) as known_rows",
+        "sum(correct) / sum(known) as accuracy",
+        "max(known) / sum(known) as baseline",
     )

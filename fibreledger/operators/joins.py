@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fibreledger.functions.measures import all_present
+
 PARTNER_SLICES = 1024
 
 
@@ -28,9 +30,11 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
     The partners are salted into slices. A row is copied once for each slice that its key really has, so
     ordinary keys are not replicated while the partners of a hot key meet their rows in many tasks.
     """
-    sliced = partners.withColumn("_slice", F.pmod(F.xxhash64(*partners.columns), F.lit(PARTNER_SLICES)))
-    copies = lookup_join(rows, sliced.select(*keys, "_slice").distinct(), keys, how)
-    return lookup_join(copies, sliced, [*keys, "_slice"], how).drop("_slice")
+    salt = F.pmod(F.xxhash64(*partners.columns), F.lit(PARTNER_SLICES))
+    sliced = partners.where(all_present(keys)).withColumn("_slice", salt)
+    # Spark would fuse a distinct() with the partners' own, and then scan them twice instead of reusing that shuffle.
+    slices = sliced.groupBy(*keys, "_slice").count().where("count > 0").drop("count")
+    return lookup_join(lookup_join(rows, slices, keys, how), sliced, [*keys, "_slice"], how).drop("_slice")
 
 
 def timeline_join(rows: DataFrame, events: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -13,7 +13,9 @@ from fibreledger.operators.ranking import number_rows
 BAND_BITS = 12
 
 
-def stratified_sample(rows: DataFrame, strata: Sequence[str], identity: Sequence[str], share: float, seed: int) -> DataFrame:
+def stratified_sample(
+    rows: DataFrame, strata: Sequence[str], identity: Sequence[str], share: float, seed: int
+) -> DataFrame:
     """Exactly ``share`` of each stratum, rounded up, with the stratum's size in ``stratum_rows``.
 
     The rows with the smallest seeded hashes of their unique ``identity`` are drawn, so the sample depends on

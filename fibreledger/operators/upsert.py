@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fibreledger.functions.measures import all_present
 from fibreledger.functions.text import quoted
 
 
@@ -23,7 +22,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], updated: S
     source rows are inserted whole and other target rows stay. A row with a null key matches nothing; such rows
     bypass the join, where they would all meet in one task. The source must pass ``require_unique_keys``.
     """
-    keyed = _has_key(keys)
+    keyed = all_present(keys)
     stored = target.where(keyed).alias("stored")
     arriving = source.where(keyed).alias("arriving")
     matches = [F.col(f"stored.{key}") == F.col(f"arriving.{key}") for key in keys]
@@ -44,11 +43,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], updated: S
 
 def require_unique_keys(rows: DataFrame, keys: Sequence[str]) -> None:
     """Fail if two rows have the same non-null key. Reads the key columns only."""
-    repeated = rows.where(_has_key(keys)).groupBy(*keys).count().where("count > 1").first()
+    repeated = rows.where(all_present(keys)).groupBy(*keys).count().where("count > 1").first()
     if repeated:
         key = ", ".join(f"{name}={repeated[name]}" for name in keys)
         raise RepeatedKeyError(f"the source has {repeated['count']} rows for {key}")
-
-
-def _has_key(keys: Sequence[str]) -> Column:
-    return reduce(and_, map(F.isnotnull, keys))

@@ -80,14 +80,14 @@ def run_load(
             tables lack those months. The histories come out the same, for a fraction of the work.
         stop_after: End the run after this step: ``stages``, ``portfolios`` or ``<group>_history``.
     """
-    scope = Scope(Period(start, run_date or utc_today()), tuple(groups))
-    request = _Request(scope, Mode(mode), _months_to_load(scope.period, Mode(mode), months), strict, stage_earlier_months)
+    scope, mode = Scope(Period(start, run_date or utc_today()), tuple(groups)), Mode(mode)
+    request = _Request(scope, mode, _months_to_load(scope.period, mode, months), strict, stage_earlier_months)
     warehouse = Warehouse(feeds.spark, output)
     runs = _runs(warehouse)
-    run = _Run(feeds, warehouse, request, runs.latest()[0] + 1)
-    run.check(stop_after)
+    run = _Run(feeds, warehouse, request, runs.latest()[0] + 1, stop_after)
+    run.check()
     runs.add(run.mark.number, request.to_json())
-    run.execute(stop_after)
+    run.execute()
     return warehouse
 
 
@@ -163,24 +163,25 @@ class _Request:
 
 
 class _Run:
-    def __init__(self, feeds: Feeds, warehouse: Warehouse, request: _Request, number: int) -> None:
+    """One attempt at a numbered run. Each step skips the tables that already carry the run's mark."""
+
+    def __init__(
+        self, feeds: Feeds, warehouse: Warehouse, request: _Request, number: int, stop_after: str | None = None
+    ) -> None:
         self.feeds = feeds
         self.warehouse = warehouse
         self.request = request
         self.period = request.scope.period
         self.groups = request.scope.groups
         self.mark = Mark("load", number)
-        self.steps: dict[str, Callable[[], None]] = {
-            "stages": self._stage_lookups,
-            "portfolios": self._stage_portfolios,
-            **{self._table(group, "history").name: partial(self._load_history, group) for group in self.groups},
-            UNIFIED_HISTORY: self._publish,
-        }
+        self.histories = {self._table(group, "history").name: group for group in self.groups}
+        steps = ["stages", "portfolios", *self.histories, UNIFIED_HISTORY]
+        if stop_after not in (None, *steps):
+            raise ValueError(f"cannot stop after {stop_after}; the steps are {', '.join(steps)}")
+        self.steps = steps[: steps.index(stop_after) + 1] if stop_after else steps
 
-    def check(self, stop_after: str | None) -> None:
+    def check(self) -> None:
         """Refuse, before anything is written, a run that could not finish."""
-        if stop_after is not None and stop_after not in self.steps:
-            raise ValueError(f"cannot stop after {stop_after}; the steps are {', '.join(self.steps)}")
         schema = history_schema(self.feeds.open(feed_names(self.groups))[SNAPSHOTS])
         for group in self.groups:
             history = self._table(group, "history")
@@ -189,12 +190,16 @@ class _Run:
             if self.request.mode is Mode.FIRST_LOAD and history.folders():
                 raise ValueError(f"{history.name} already has rows; backfill or rebuild it instead")
 
-    def execute(self, stop_after: str | None = None) -> None:
-        for name, step in self.steps.items():
-            step()
-            log.info("run %d has stored %s", self.mark.number, name)
-            if name == stop_after:
-                return
+    def execute(self) -> None:
+        log.info("%s run %d for %s has started", self.request.mode.value, self.mark.number, self.period.end)
+        self._stage_lookups()
+        if "portfolios" in self.steps:
+            self._stage_portfolios()
+        due = [group for step, group in self.histories.items() if step in self.steps]
+        run_together(self.feeds.spark, [partial(self._load_history, group) for group in due])
+        if UNIFIED_HISTORY in self.steps:
+            publish_unified(self.warehouse, self.mark)
+        log.info("run %d has stored %s", self.mark.number, ", ".join(self.steps))
 
     def _stage_lookups(self) -> None:
         stages = [partial(stage, group) for stage in (self._stage_services, self._stage_boxes) for group in self.groups]
@@ -242,10 +247,6 @@ class _Run:
         else:
             history.replace_months(portfolio, months, self.mark)
 
-    def _publish(self) -> None:
-        if not self.warehouse.table(UNIFIED_HISTORY).has(self.mark):
-            publish_unified(self.warehouse, self.mark)
-
     def _replace_once(self, table: Table, build: Callable[[], DataFrame]) -> Table:
         return table if table.has(self.mark) else table.replace(build(), self.mark)
 

@@ -65,11 +65,12 @@ def volume_anomalies(
     say too little to raise an alarm.
     """
     counted = Period(scope.period.start - timedelta(days=BASELINE_DAYS), scope.period.end)
-    days = {feed: rows.selectExpr("brand_ds", "data_day_dt as data_day", "1 as reading") for feed, rows in feeds.items()}
+    days = {feed: rows.selectExpr("brand_ds", "data_day_dt as data_day") for feed, rows in feeds.items()}
     readings = stack_labelled(days, "source_table").where(in_groups(scope.groups) & date_in("data_day", counted))
     every_day = calendar_grid(readings.sparkSession, counted, source_table=feeds, brand_ds=scope.brands)
     volumes = (
-        readings.unionByName(every_day, allowMissingColumns=True)
+        readings.withColumn("reading", F.lit(1))
+        .unionByName(every_day, allowMissingColumns=True)
         .groupBy("source_table", "brand_ds", "data_day")
         .agg(F.count("reading").alias("row_count"))
     )

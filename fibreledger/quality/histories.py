@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.config import BrandGroup, Scope
+from fibreledger.functions.measures import first_label
 from fibreledger.functions.text import quoted
 from fibreledger.stages.brands import brand_group
 from fibreledger.stages.portfolio import ENRICHMENT_COLUMNS, snapshot_columns
@@ -38,12 +39,13 @@ def upsert_preview(stored: DataFrame, source: DataFrame, groups: Sequence[BrandG
     names = sorted(ENRICHMENT_COLUMNS)
     changed = [f"if(old is not null and old.{name} is distinct from new.{name}, '{name}', null)" for name in names]
     erased = [f"int(old.{name} is not null and new.{name} is null)" for name in names]
-    return pairs.withColumn("changed_columns", F.array_compact(F.array(*map(F.expr, changed)))).selectExpr(
+    action = first_label({"insert": F.isnull("old"), "update": F.size("changed_columns") > 0}, "unchanged")
+    return pairs.withColumn("changed_columns", F.array_compact(F.array(*map(F.expr, changed)))).select(
         "brand_group",
         "pk",
-        "case when old is null then 'insert' when size(changed_columns) > 0 then 'update' else 'unchanged' end as action",
+        action.alias("action"),
         "changed_columns",
-        f"{' + '.join(erased)} as erased_values",
+        F.expr(" + ".join(erased)).alias("erased_values"),
     )
 
 

@@ -80,10 +80,10 @@ def late_only_months(snapshots: DataFrame, scope: Scope) -> DataFrame:
 def reconcile_services(snapshots: DataFrame, indicators: DataFrame, scope: Scope) -> DataFrame:
     """Per brand and month, how many services are in the snapshots, in the indicators or in both."""
     service = ["brand_ds", "mes", "customer_id", "service_id"]
-    in_force = services_in_force(indicators, scope.period).where(in_groups(scope.groups) & date_in("period", scope.period))
+    in_force = services_in_force(indicators, scope.period).where(date_in("period", scope.period))
     sides = {
         "base": qualifying_snapshots(snapshots, scope).select(service),
-        "kpi": in_force.withColumn("mes", month_start("period")).select(service),
+        "kpi": in_force.where(in_groups(scope.groups)).withColumn("mes", month_start("period")).select(service),
     }
     presence = (
         stack_labelled(sides, "side")

@@ -15,28 +15,49 @@ from fibreledger.sources.feeds import INDICATORS, Feeds
 from fibreledger.stages.brands import brand_group, in_groups
 from fibreledger.stages.devices import LINE, daily_models
 from fibreledger.stages.portfolio import SUBSCRIPTION, with_subscription
-from fibreledger.stages.services import line_code, match_keys, services_in_force, uses_access_line
+from fibreledger.stages.services import (
+    MATCH_KEYS,
+    ROUTER_COLUMNS,
+    line_code,
+    match_keys,
+    services_in_force,
+    uses_access_line,
+)
 from fibreledger.stages.snapshots import CUSTOMER, HISTORY_KEY, snapshot_day
 
 # What the readings can show about a service, from the best outcome to the worst.
 FINDINGS = ["matched", "no_model", "inactive", "iua_differs", "padded_code", "unseen"]
 
 
-def ambiguous_rows(
-    service_months: DataFrame, services: DataFrame, boxes: DataFrame, groups: Sequence[BrandGroup]
-) -> DataFrame:
-    """Portfolio rows whose service id, router model or box model was chosen among several candidates."""
-    service_choices = (
-        with_subscription(services, "service_id_semantic", groups)
+def service_choices(services: DataFrame, routers: DataFrame, groups: Sequence[BrandGroup]) -> DataFrame:
+    """Per subscription, the rows, service ids and router models of the services stage, without forming those rows.
+
+    A line's routers are counted in one bundle per model. Only a router that reports on several access lines is a
+    bundle of its own, so that a service which has had several of them counts it once. ``routers`` is read twice.
+    """
+    identity, line = ["feed", "router"], ["feed", *MATCH_KEYS]
+    routers = routers.withColumn("router", F.struct(*ROUTER_COLUMNS))
+    roaming = routers.groupBy(identity).count().where("count > 1").select(*identity, F.lit(True).alias("roams"))
+    bundle = F.expr("struct(if(roams, router, null), if(roams, null, access_line))").alias("bundle")
+    bundles = lookup_join(routers, roaming, identity).groupBy(*line, "router_model_id", bundle).count()
+    matches = fan_out_join(services, bundles, line).drop(*line).distinct()
+    return (
+        with_subscription(matches, "service_id_semantic", groups)
         .groupBy(SUBSCRIPTION)
         .agg(
-            F.count("*").alias("service_rows"),
+            F.sum(F.coalesce("count", F.lit(1))).alias("service_rows"),
             F.count_distinct("service_id_semantic").alias("service_ids"),
             F.count_distinct("router_model_id").alias("router_models"),
         )
     )
+
+
+def ambiguous_rows(
+    service_months: DataFrame, choices: DataFrame, boxes: DataFrame, groups: Sequence[BrandGroup]
+) -> DataFrame:
+    """Portfolio rows whose service id, router model or box model was chosen among several candidates."""
     box_choices = boxes.groupBy(CUSTOMER).agg(F.count("*").alias("box_models"))
-    rows = lookup_join(with_subscription(service_months, "service_id", groups), service_choices, SUBSCRIPTION)
+    rows = lookup_join(with_subscription(service_months, "service_id", groups), choices, SUBSCRIPTION)
     counts = ["service_rows", "service_ids", "router_models", "box_models"]
     return (
         lookup_join(rows, box_choices, CUSTOMER)

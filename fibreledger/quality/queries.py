@@ -12,20 +12,14 @@ from fibreledger.operators.sampling import stratified_sample
 from fibreledger.operators.upsert import upsert
 from fibreledger.plans.history import UNIFIED_HISTORY
 from fibreledger.plans.rehearsal import PREVIOUS_LOAD, pending_upsert
-from fibreledger.quality import deliveries, histories, losses, matching
+from fibreledger.quality import deliveries, histories, losses, matching, suspect_values
 from fibreledger.quality.validation import validate_feeds
 from fibreledger.session import materialize
 from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds, device_feed_names, feed_names
 from fibreledger.sources.warehouse import Warehouse
 from fibreledger.stages.devices import line_readings
-from fibreledger.stages.portfolio import (
-    ENRICHMENT_COLUMNS,
-    Enrichment,
-    customer_boxes,
-    keyed_portfolio,
-    subscription_services,
-)
-from fibreledger.stages.services import services_in_force
+from fibreledger.stages.portfolio import ENRICHMENT_COLUMNS, Enrichment, customer_boxes, keyed_portfolio
+from fibreledger.stages.services import scope_routers, scope_services, services_in_force
 from fibreledger.stages.snapshots import (
     HISTORY_KEY,
     KEY_PARTS,
@@ -84,11 +78,34 @@ def base_kpi_reconciliation(spark: SparkSession, data_dir: str, scope: Scope = D
     return losses.reconcile_services(feeds[SNAPSHOTS], feeds[INDICATORS], scope)
 
 
+def fee_outliers(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Portfolio rows with a negative or wildly inflated fee, which distort every fee total."""
+    rows = service_months(Feeds.in_folder(spark, data_dir)[SNAPSHOTS], scope, ["brand_ds", "plan_id", "monthly_fee"])
+    return suspect_values.implausible_fees(materialize(rows))
+
+
+def ignored_snapshot_corrections(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Portfolio rows that keep a plan or fee which a later delivery of the same snapshot corrected."""
+    return suspect_values.overruled_corrections(Feeds.in_folder(spark, data_dir)[SNAPSHOTS], scope)
+
+
+def brand_spelling_suggestions(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Unlisted brand spellings that cost the portfolio services, and the listed brand that each resembles."""
+    return suspect_values.unlisted_brands(Feeds.in_folder(spark, data_dir)[SNAPSHOTS], scope)
+
+
+def misrouted_routers(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Routers that report only in the other brand group's feed."""
+    return suspect_values.misrouted_lines(line_readings(Feeds.in_folder(spark, data_dir), scope), scope.groups)
+
+
 def enrichment_ambiguity(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Portfolio rows whose service details, router or box were chosen among several candidates."""
     feeds = Feeds.in_folder(spark, data_dir)
     rows = service_months(feeds[SNAPSHOTS], scope, KEY_PARTS)
-    return matching.ambiguous_rows(rows, subscription_services(feeds, scope), customer_boxes(feeds, scope), scope.groups)
+    routers = materialize(scope_routers(feeds, scope))
+    choices = matching.service_choices(scope_services(feeds, scope), routers, scope.groups)
+    return matching.ambiguous_rows(rows, choices, customer_boxes(feeds, scope), scope.groups)
 
 
 def router_match_diagnosis(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -124,8 +141,9 @@ def stratified_audit_sample(
     """
     feeds = Feeds.in_folder(spark, data_dir)
     rows = materialize(service_months(feeds[SNAPSHOTS], scope, KEY_PARTS))
-    sample = Enrichment.from_feeds(feeds, scope).apply(stratified_sample(rows, ["brand_ds", "mes"], HISTORY_KEY, share, seed))
-    return sample.select(*HISTORY_KEY, "brand_ds", "router_model_id", "deco_model", "stratum_rows")
+    sample = stratified_sample(rows, ["brand_ds", "mes"], HISTORY_KEY, share, seed)
+    enriched = Enrichment.from_feeds(feeds, scope).apply(sample)
+    return enriched.select(*HISTORY_KEY, "brand_ds", "router_model_id", "deco_model", "stratum_rows")
 
 
 def load_audit(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

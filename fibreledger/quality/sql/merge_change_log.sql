@@ -17,7 +17,9 @@ compared AS (
     WHERE n.side = 'new'
 )
 SELECT brand_group, pk,
-       CASE WHEN NOT bool_or(is_stored) THEN 'insert' WHEN bool_or(differs) THEN 'update' ELSE 'unchanged' END AS action,
+       CASE WHEN NOT bool_or(is_stored) THEN 'insert'
+            WHEN bool_or(differs) THEN 'update'
+            ELSE 'unchanged' END AS action,
        coalesce(list(name ORDER BY name) FILTER (differs), []) AS changed_columns,
        count(*) FILTER (differs AND value IS NULL)::INTEGER AS erased_values
 FROM compared

@@ -22,6 +22,7 @@ WITH verdicts AS (
           UNION ALL
           SELECT 'tv_krtv', data_day_dt, customer_id, deco_model FROM tv_krtv)
 )
-SELECT source_table, coalesce(fault, 'ok') AS verdict, count(*) AS row_count, starts_with(verdict, 'bad_') AS blocks_load
+SELECT source_table, coalesce(fault, 'ok') AS verdict, count(*) AS row_count,
+       starts_with(verdict, 'bad_') AS blocks_load
 FROM verdicts
 GROUP BY source_table, fault

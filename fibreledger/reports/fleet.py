@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fibreledger.config import BrandGroup, Period
+from fibreledger.config import Period, Scope
 from fibreledger.functions.dates import calendar_days, month_start
-from fibreledger.functions.measures import total
+from fibreledger.functions.measures import all_present, total
 from fibreledger.operators.joins import as_of_join, timeline_join
 from fibreledger.operators.ranking import by_key
 from fibreledger.stages.brands import brand_group
@@ -36,19 +36,25 @@ def model_swaps(readings: DataFrame) -> DataFrame:
     ).where("old_model is not null")
 
 
-def silent_services(
-    current: DataFrame, readings: DataFrame, groups: Sequence[BrandGroup], silent_days: int = 21
-) -> DataFrame:
-    """Billed services whose router had not reported for at least ``silent_days`` on their snapshot day."""
+def silent_services(current: DataFrame, readings: DataFrame, scope: Scope, silent_days: int = 21) -> DataFrame:
+    """Services of the current month whose router had been silent for ``silent_days`` on their snapshot day.
+
+    Of a line's readings before the month, only the last can matter.
+    """
+    days = (
+        readings.where(F.col("day") <= scope.period.end)
+        .groupBy(*LINE, F.greatest("day", F.lit(scope.period.current_month)))
+        .agg(F.max("day").alias("day"))
+    )
     details = ["pk", *CUSTOMER, "router_model_id"]
     services = current.where("provcode_id_router is not null").select(
         *details,
-        brand_group(groups).alias("feed"),
+        brand_group(scope.groups).alias("feed"),
         F.upper("provcode_id_router").alias("line_code"),
         snapshot_day().alias("snapshot_day"),
     )
     return (
-        as_of_join(services, readings.select(*LINE, "day"), LINE, "snapshot_day", "day")
+        as_of_join(services, days.select(*LINE, "day"), LINE, "snapshot_day", "day")
         .selectExpr(*details, "day as last_reading_day", "datediff(snapshot_day, day) as silent_days")
         .where(F.col("silent_days") >= silent_days)
     )
@@ -106,8 +112,8 @@ def rolling_active_lines(readings: DataFrame, period: Period, spans: Sequence[in
 def box_fleet(readings: DataFrame, period: Period) -> DataFrame:
     """Monthly holders of each set-top-box model: in all, new, gone, and holding another model as well."""
     fleet, holder = ["feed", "brand_ds", "deco_model"], ["customer_id", "feed", "brand_ds"]
-    branded = readings.where("brand_ds is not null")
-    holdings = branded.select(*holder, "deco_model", month_start("data_day_dt").alias("mes")).distinct()
+    months = readings.select(*holder, "deco_model", month_start("data_day_dt").alias("mes"))
+    holdings = months.where(all_present(months.columns)).distinct()
     held_before = F.lag("mes").over(by_key(*holder, "deco_model").orderBy("mes")) == F.add_months("mes", -1)
     holders = (
         holdings.withColumn("held_before", held_before)

@@ -101,7 +101,7 @@ def silent_routers(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SC
     """Services that are still billed although their router has not reported for three weeks."""
     feeds = Feeds.in_folder(spark, data_dir)
     current = current_portfolio(feeds, scope, with_boxes=False)
-    return fleet.silent_services(current, line_readings(feeds, scope), scope.groups)
+    return fleet.silent_services(current, line_readings(feeds, scope), scope)
 
 
 def unreturned_routers(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -85,7 +85,8 @@ def loss_by_device(portfolio: DataFrame, period: Period) -> DataFrame:
         .withColumn("loss_rate", F.expr("lost / services"))
     )
     month = Window.partitionBy("mes")
-    return losses.withColumn("lift", F.try_divide("loss_rate", F.sum("lost").over(month) / F.sum("services").over(month)))
+    overall_rate = F.sum("lost").over(month) / F.sum("services").over(month)
+    return losses.withColumn("lift", F.try_divide("loss_rate", overall_rate))
 
 
 def migrations(indicators: DataFrame, within_days: int = 30) -> DataFrame:
@@ -93,7 +94,8 @@ def migrations(indicators: DataFrame, within_days: int = 30) -> DataFrame:
 
     def events(kpi: str) -> DataFrame:
         rows = fixed_indicators(indicators).where(F.col("kpi") == kpi)
-        return rows.select(non_empty("fix_access.gescal37").alias("dwelling"), "period", "brand_ds", "service_id").dropna()
+        dwelling = non_empty("fix_access.gescal37").alias("dwelling")
+        return rows.select(dwelling, "period", "brand_ds", "service_id").dropna()
 
     # An ending rules out only its own service, so two services per dwelling and day always include the successor.
     beginnings = events("adds").groupBy("dwelling", "period", "service_id").agg(F.min("brand_ds").alias("brand_ds"))

@@ -3,7 +3,8 @@ WITH daily AS (
            snapshot_day = max(snapshot_day) OVER () AS is_last
     FROM {{qualifying_snapshots}}
     WHERE pk IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY pk, snapshot_day ORDER BY loaded_at DESC, plan_id DESC, monthly_fee DESC)
+    QUALIFY 1 = row_number() OVER (PARTITION BY pk, snapshot_day
+                                   ORDER BY loaded_at DESC, plan_id DESC, monthly_fee DESC)
 ),
 flagged AS (
     SELECT *, lag(day_number) OVER w IS DISTINCT FROM day_number - 1 OR lag(plan_id) OVER w IS DISTINCT FROM plan_id

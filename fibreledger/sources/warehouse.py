@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fibreledger.functions.text import quoted
 from fibreledger.session import scratch_folder
 from fibreledger.sources.files import Folder, Journal, glob_literal
 from fibreledger.sources.schemas import require_same_layout
@@ -66,10 +67,19 @@ class Warehouse:
         found = (self.table(path.partition("/")[0]) for path in self.root.find(f"{pattern}/versions"))
         return [table for table in found if table.exists()]
 
-    def register_views(self) -> None:
-        """Make the current version of each table available to ``spark.sql`` under its name."""
+    def register_views(self, database: str | None = None) -> None:
+        """Make each table, as it is now, available to SQL under its name.
+
+        The views are temporary, or else kept in the catalog ``database``, where other applications can read them.
+        """
         for table in self.tables():
-            table.read().createOrReplaceTempView(table.name)
+            rows = table.read()
+            if database is None:
+                rows.createOrReplaceTempView(table.name)
+                continue
+            layout = f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{rows.schema.toDDL()}>) AS row) WHERE false"
+            parts = [layout, *(f"SELECT * FROM parquet.{quoted(glob_literal(path))}" for path in table.folders())]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table.name} AS {' UNION ALL '.join(parts)}")
 
     def replace_tables(
         self, rows: DataFrame, table_name: Column, names: Sequence[str], mark: Mark | None = None
@@ -171,10 +181,12 @@ class Table:
 
     def replace_with_union(self, tables: Sequence[Table], mark: Mark | None = None) -> Table:
         """Replace this table with the rows that the others hold now. It shares their files, so none is copied."""
-        parts = [table._existing_version() for table in tables]
+        version, parts = self._version(), [table._existing_version() for table in tables]
+        if version.has(mark):
+            return self
         for table, part in zip(tables, parts):
             require_same_layout(table.name, part.schema, parts[0].schema)
-        return self._publish(self._version(), parts[0].schema, _combined(part.folders for part in parts), mark)
+        return self._publish(version, parts[0].schema, _combined(part.folders for part in parts), mark)
 
     def drop(self) -> None:
         """Withdraw the table, if it exists, so that it can be created again with another schema."""

@@ -20,10 +20,10 @@ from fibreledger.functions.text import integer_id, presence_tag, quoted
 from fibreledger.operators.joins import lookup_join
 from fibreledger.operators.layout import pad_nulls, require_free_names, stack
 from fibreledger.operators.ranking import greatest_per_key
-from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds, feed_names
+from fibreledger.sources.feeds import SNAPSHOTS, Feeds, feed_names
 from fibreledger.stages.brands import in_groups
-from fibreledger.stages.devices import box_models, router_readings
-from fibreledger.stages.services import ROUTER_COLUMNS, SERVICE_COLUMNS, best_matched_services, matched_services
+from fibreledger.stages.devices import box_models
+from fibreledger.stages.services import ROUTER_COLUMNS, SERVICE_COLUMNS, best_matched_services
 from fibreledger.stages.snapshots import (
     CUSTOMER,
     HISTORY_KEY,
@@ -124,15 +124,6 @@ def box_candidates(stages: Mapping[str, DataFrame], groups: Sequence[BrandGroup]
     return stack(stages[group.name].where(in_groups([group])) for group in groups)
 
 
-def subscription_services(feeds: Feeds, scope: Scope) -> DataFrame:
-    """``service_candidates`` straight from the feeds."""
-    stages = {}
-    for group in scope.groups:
-        routers = router_readings(feeds[group.router_feed], group, scope.period)
-        stages[group.name] = matched_services(feeds[INDICATORS], routers, group, scope.period)
-    return service_candidates(stages, scope.groups)
-
-
 def customer_boxes(feeds: Feeds, scope: Scope) -> DataFrame:
     """``box_candidates`` straight from the feeds."""
     stages = {group.name: box_models(feeds[group.tv_feed], group, scope.period) for group in scope.groups}

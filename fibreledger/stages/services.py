@@ -75,40 +75,50 @@ def uses_access_line(groups: Sequence[BrandGroup]) -> Column:
     return in_groups(group for group in groups if group.match_access_line)
 
 
+def keyed_services(indicators: DataFrame, period: Period, by_access_line: Column | bool) -> DataFrame:
+    """The distinct services in force, flattened, with their ``MATCH_KEYS``."""
+    flat = select_as(services_in_force(indicators, period), {**SERVICE_COLUMNS, "iua": "fix_access.iua"})
+    return flat.withColumns(match_keys("provisioning_code", by_access_line)).drop("iua").distinct()
+
+
+def keyed_routers(routers: DataFrame, group: BrandGroup) -> DataFrame:
+    """The distinct routers of a router stage that a service could match, with their ``MATCH_KEYS``."""
+    details = {name: source for name, source in ROUTER_COLUMNS.items() if source in group.router_columns}
+    keyed = routers.withColumns(match_keys("provcode_id", group.match_access_line))
+    matchable = keyed.where("provcode_id is not null and access_line is not null")
+    return select_as(matchable, {**{key: key for key in MATCH_KEYS}, **details}).distinct()
+
+
 def matched_services(indicators: DataFrame, routers: DataFrame, group: BrandGroup, period: Period) -> DataFrame:
     """The services stage: each distinct service with every router, of any month, that matches it."""
-    services = _keyed_services(indicators, period, group.match_access_line)
+    services = keyed_services(indicators, period, group.match_access_line)
     if not group.stage_other_brands:
         services = services.where(in_groups([group]))
-    matched = fan_out_join(services, _keyed_routers(routers, group), MATCH_KEYS).drop(*MATCH_KEYS)
+    matched = fan_out_join(services, keyed_routers(routers, group), MATCH_KEYS).drop(*MATCH_KEYS)
     # The access line is not a column of the stage, so two of them can give the same row.
     return matched.distinct() if group.match_access_line else matched
 
 
-def best_matched_services(feeds: Feeds, scope: Scope) -> DataFrame:
-    """The rows of all groups' services stages that a portfolio could choose.
+def scope_services(feeds: Feeds, scope: Scope) -> DataFrame:
+    """``keyed_services`` of all listed brands from one scan, with the ``feed`` that each is matched in."""
+    services = keyed_services(feeds[INDICATORS], scope.period, uses_access_line(scope.groups))
+    return services.where(in_groups(scope.groups)).withColumn("feed", brand_group(scope.groups))
 
-    Only the greatest router of a line can win, so it is picked before the join and no row is multiplied.
-    """
-    text_columns = dict.fromkeys(ROUTER_COLUMNS, "string")
+
+def scope_routers(feeds: Feeds, scope: Scope) -> DataFrame:
+    """``keyed_routers`` of all groups in one layout, with their ``feed``."""
     routers = {}
     for group in scope.groups:
         readings = router_readings(feeds[group.router_feed], group, scope.period)
-        routers[group.name] = pad_nulls(_keyed_routers(readings, group), text_columns)
-    keys = ["feed", *MATCH_KEYS]
-    best_routers = greatest_per_key(stack_labelled(routers, "feed"), keys, list(ROUTER_COLUMNS))
-    services = _keyed_services(feeds[INDICATORS], scope.period, uses_access_line(scope.groups))
-    services = services.where(in_groups(scope.groups)).withColumn("feed", brand_group(scope.groups))
-    return lookup_join(services, best_routers, keys).select(*SERVICE_COLUMNS, *ROUTER_COLUMNS)
+        routers[group.name] = pad_nulls(keyed_routers(readings, group), dict.fromkeys(ROUTER_COLUMNS, "string"))
+    return stack_labelled(routers, "feed")
 
 
-def _keyed_services(indicators: DataFrame, period: Period, by_access_line: Column | bool) -> DataFrame:
-    flat = select_as(services_in_force(indicators, period), {**SERVICE_COLUMNS, "iua": "fix_access.iua"})
-    return flat.withColumns(match_keys("provisioning_code", by_access_line)).drop("iua").distinct()
-
+def best_matched_services(feeds: Feeds, scope: Scope) -> DataFrame:
+    """The rows of all groups' services stages that a portfolio could choose.
 
-def _keyed_routers(routers: DataFrame, group: BrandGroup) -> DataFrame:
-    details = {name: source for name, source in ROUTER_COLUMNS.items() if source in group.router_columns}
-    keyed = routers.withColumns(match_keys("provcode_id", group.match_access_line))
-    matchable = keyed.where("provcode_id is not null and access_line is not null")
-    return select_as(matchable, {**{key: key for key in MATCH_KEYS}, **details}).distinct()
+    Only the greatest router of a line can win, so it is picked before the join and no row is multiplied.
+    """
+    keys = ["feed", *MATCH_KEYS]
+    best_routers = greatest_per_key(scope_routers(feeds, scope), keys, list(ROUTER_COLUMNS))
+    return lookup_join(scope_services(feeds, scope), best_routers, keys).select(*SERVICE_COLUMNS, *ROUTER_COLUMNS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fibreledger.config import BrandGroup, Scope
 from fibreledger.functions.dates import compact_date, compact_date_in, month_start, utc_day
+from fibreledger.functions.measures import all_present
 from fibreledger.functions.text import joined_key, quoted
 from fibreledger.operators.layout import append_columns
 from fibreledger.operators.ranking import greatest_per_key
@@ -52,7 +53,7 @@ def qualifying_snapshots(snapshots: DataFrame, scope: Scope) -> DataFrame:
 
 def keyed_snapshots(snapshots: DataFrame, scope: Scope) -> DataFrame:
     """The qualifying snapshots that have a key, and so can be followed over time."""
-    return qualifying_snapshots(snapshots.where(reduce(and_, map(F.isnotnull, KEY_PARTS))), scope)
+    return qualifying_snapshots(snapshots.where(all_present(KEY_PARTS)), scope)
 
 
 def snapshot_order(columns: Sequence[str]) -> list[str]:

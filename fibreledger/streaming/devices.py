@@ -119,15 +119,16 @@ class RouterSpells(StreamJob):
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
         def begins_spell(position: Column) -> Column:
-            return (position == 0) | (F.datediff(F.get("days", position), F.get("days", position - 1)) > self.longest_gap)
+            gap = F.datediff(F.get("days", position), F.get("days", position - 1))
+            return (position == 0) | (gap > self.longest_gap)
 
         spells = (
             batch.withColumn("starts", F.filter(F.sequence(F.lit(0), F.size("days") - 1), begins_spell))
             .select("*", F.posexplode("starts").alias("spell", "start"))
             .withColumn("stop", F.expr("coalesce(get(starts, spell + 1), size(days))"))
-            .selectExpr(*LINE, "days[start] as first_day", "days[stop - 1] as last_day", "bigint(stop - start) as days_seen")
         )
-        self.spells.upsert(spells, mark)
+        bounds = ["days[start] as first_day", "days[stop - 1] as last_day", "bigint(stop - start) as days_seen"]
+        self.spells.upsert(spells.selectExpr(*LINE, *bounds), mark)
 
     def result(self) -> DataFrame:
         return self.spells.read()

@@ -37,8 +37,9 @@ class ServiceAccess(StreamJob):
         return [INDICATORS]
 
     def transform(self, streams: Feeds) -> DataFrame:
-        details = F.struct("customer_id", "fix_access.provisioning_code", "fix_access.workorderid", "fix_access.footprint_owner")
-        ranked = F.struct("period", F.array_position(F.lit(LIFECYCLE), F.col("kpi")), "kpi", "loaded_at", details.alias("details"))
+        access = ["fix_access.provisioning_code", "fix_access.workorderid", "fix_access.footprint_owner"]
+        stage = F.array_position(F.lit(LIFECYCLE), F.col("kpi")).alias("stage")
+        ranked = F.struct("period", stage, "kpi", "loaded_at", F.struct("customer_id", *access).alias("details"))
         rows = fixed_indicators(streams[INDICATORS]).where(F.col("kpi").isin(LIFECYCLE)).dropna(subset=self.key)
         return rows.groupBy("service_id", "brand_ds").agg(F.max(ranked).alias("latest"))
 

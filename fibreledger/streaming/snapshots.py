@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from fibreledger.sources.feeds import SNAPSHOTS, Feeds
 from fibreledger.sources.warehouse import Mark, Warehouse
 from fibreledger.stages.portfolio import Enrichment, snapshot_columns
 from fibreledger.stages.snapshots import arrived_after_month_end, latest_snapshots, qualifying_snapshots
-from fibreledger.streaming.job import StreamJob, distinct_days
+from fibreledger.streaming.job import StreamJob, cached, distinct_days
 
 
 class _SnapshotJob(StreamJob):
@@ -42,20 +44,24 @@ class LivePortfolio(_SnapshotJob):
     def fix_enrichment(self, feeds: Feeds) -> None:
         """Store the services and boxes that snapshots are enriched with from now on, also after a restart."""
         chosen = Enrichment.from_feeds(feeds, self.scope)
-        run_together(feeds.spark, [lambda: self.services.replace(chosen.services), lambda: self.boxes.replace(chosen.boxes)])
+        writes = [partial(self.services.replace, chosen.services), partial(self.boxes.replace, chosen.boxes)]
+        run_together(feeds.spark, writes)
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
         keyed, keyless = batch.where("pk is not null"), batch.where("pk is null").select(snapshot_columns(batch))
-        run_together(batch.sparkSession, [lambda: self._upsert(keyed, mark), lambda: self.keyless.append(keyless, mark)])
+        writes = [partial(self._upsert, keyed, mark), partial(self.keyless.append, keyless, mark)]
+        run_together(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
     def _upsert(self, snapshots: DataFrame, mark: Mark) -> None:
-        groups, months = self.scope.groups, distinct_days(snapshots, "mes")
-        arrived = Enrichment(self.services.read(), self.boxes.read(), groups).apply(latest_snapshots(snapshots, groups))
-        stored = self.history.ensure(arrived.schema).read(months)
-        self.history.replace_months(latest_snapshots(arrived.unionByName(stored), groups), months, mark)
+        groups = self.scope.groups
+        with cached(latest_snapshots(snapshots, groups)) as latest:
+            months = distinct_days(latest, "mes")
+            arrived = Enrichment(self.services.read(), self.boxes.read(), groups).apply(latest)
+            stored = self.history.ensure(arrived.schema).read(months)
+            self.history.replace_months(latest_snapshots(arrived.unionByName(stored), groups), months, mark)
 
 
 class ClosedMonthQueue(_SnapshotJob):
@@ -76,7 +82,8 @@ class ClosedMonthQueue(_SnapshotJob):
             .groupBy("brand_ds", "month")
             .agg(F.sum("timely_rows").alias("timely_rows"))
         )
-        run_together(batch.sparkSession, [lambda: self.queue.append(late, mark), lambda: self.timely.replace(totals, mark)])
+        writes = [partial(self.queue.append, late, mark), partial(self.timely.replace, totals, mark)]
+        run_together(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:
         """What needs backfilling, per brand and month."""

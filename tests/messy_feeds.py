@@ -33,7 +33,8 @@ def messy_rows(seed: int) -> dict[str, list[Row]]:
             value = pick(when)
         delay = timedelta(days=rng.choice([0, 0, 0, 0, 1, 3, 4, 25, -1]), seconds=rng.choice([0, 43_230, 86_399]))
         loaded_at = datetime.combine(when, time.min, timezone.utc) + delay
-        return {column: value, "loaded_at": loaded_at, "brand_ds": pick(*BRANDS), "customer_id": pick(*CUSTOMERS)} | columns
+        customer = {"brand_ds": pick(*BRANDS), "customer_id": pick(*CUSTOMERS)}
+        return {column: value, "loaded_at": loaded_at, **customer, **columns}
 
     def snapshot() -> Row:
         return dated(

@@ -7,13 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from fibreledger import Feeds
+from fibreledger import GMM, Feeds
 from fibreledger.cli import available_queries
 from fibreledger.config import DEFAULT_SCOPE
 from fibreledger.operators.joins import fan_out_join, lookup_join, timeline_join
 from fibreledger.operators.sampling import stratified_sample
 from fibreledger.quality.queries import orphan_routers
+from fibreledger.stages.devices import router_readings
 from fibreledger.stages.portfolio import current_portfolio, keyed_portfolio
+from fibreledger.stages.services import matched_services
 from tests.feed_rows import gmm_box, snapshot, values
 
 REPORTS = [query for query in available_queries().values() if query.__module__ == "fibreledger.reports.queries"]
@@ -101,5 +103,12 @@ def test_fan_out_join_splits_the_partners_of_one_row(cluster, hot_rows):
     assert largest_task_share(fan_out_join(one_row, hot_rows, ["key"])) < 0.15
 
 
+def test_fan_out_join_scans_its_partners_once(cluster, sample_dir, plan_of):
+    feeds, period = Feeds.in_folder(cluster, sample_dir), DEFAULT_SCOPE.period
+    stage = matched_services(feeds["service_kpis"], router_readings(feeds["routers_gmm"], GMM, period), GMM, period)
+    stage.collect()
+    assert plan_of(stage, "simple").split("== Initial Plan ==")[0].count("FileScan") == 2
+
+
 def test_sampling_splits_a_large_stratum(hot_rows):
     assert largest_task_share(stratified_sample(hot_rows, ["key"], ["id"], 1, seed=0)) < 0.15

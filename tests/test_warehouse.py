@@ -99,3 +99,12 @@ def test_second_writer_of_a_version_is_refused(warehouse):
 def test_warehouse_path_is_taken_literally(spark, tmp_path, monthly):
     table = Warehouse(spark, f"{tmp_path}/odd [1] {{a}}").table("facts").replace(monthly("kept", OCTOBER))
     assert values(table.read(), "label") == ["kept"]
+
+
+def test_catalog_views_show_the_tables_to_other_sessions(spark, warehouse, table):
+    warehouse.table("nothing").ensure(table.read().schema)
+    spark.sql("CREATE DATABASE exposed")
+    warehouse.register_views("exposed")
+    other = spark.newSession()
+    assert values(other.table("exposed.facts")) == values(table.read())
+    assert other.table("exposed.nothing").dtypes == table.read().dtypes
