@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fibreledger.config import BRAND_GROUPS, HISTORY_START, Period, Scope, utc_today
@@ -17,7 +18,7 @@ from fibreledger.operators.layout import stack
 from fibreledger.plans.load import Mode, delete_months, resume_load, run_load
 from fibreledger.quality.histories import staged_row_counts
 from fibreledger.quality.validation import validate_feeds
-from fibreledger.session import build_session
+from fibreledger.session import build_session, size_shuffles
 from fibreledger.sources.feeds import Feeds
 from fibreledger.sources.files import ConcurrentWriteError
 from fibreledger.sources.warehouse import Warehouse
@@ -62,15 +63,18 @@ Command = Callable[[SparkSession, Namespace], None]
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in available_queries().items():
-            print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(query).splitlines()[0] for name, query in available_queries().items()}
+        sys.stdout.write("".join(f"{name:30} {summary}\n" for name, summary in summaries.items()))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fibreledger").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
-        options.run(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (ValueError, LookupError, ConcurrentWriteError) as refusal:
+        if "feeds" in options:
+            size_shuffles(spark, options.feeds)
+        options.run(spark, options)
+    except (ValueError, LookupError, AnalysisException, ConcurrentWriteError) as refusal:
         print(f"error: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -122,8 +126,9 @@ def _validate(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     query = available_queries()[options.name]
-    scoped = {"scope": _scope(options)} if "scope" in inspect.signature(query).parameters else {}
-    _emit(query(spark, options.feeds, **scoped), options)
+    offered = {"scope": _scope(options), "output": options.warehouse}
+    accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
+    _emit(query(spark, options.feeds, **accepted), options)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -209,6 +214,7 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query, "run a report, check, model or extract", feeds, scope, result)
     query.add_argument("name", choices=available_queries(), metavar="NAME")
+    query.add_argument("--warehouse", help="keep the tables or models that the query stores (default: scratch space)")
 
     command("sql", _sql, "run Spark SQL on the result tables", warehouse, result).add_argument("statement")
 

@@ -11,6 +11,7 @@ from fibreledger.functions.measures import first_label
 from fibreledger.functions.text import integer_id, joined_key, presence_tag
 from fibreledger.operators.layout import pad_nulls, select_as
 from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds
+from fibreledger.stages.devices import router_months
 from fibreledger.stages.portfolio import ADDED_COLUMNS
 from fibreledger.stages.services import SERVICE_COLUMNS, line_code
 from fibreledger.stages.snapshots import CUSTOMER, KEY_PARTS, qualifying_snapshots, snapshot_day
@@ -21,6 +22,13 @@ def renamed_router_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return select_as(Feeds.in_folder(spark, data_dir)[KRTV.router_feed], KRTV.router_columns)
 
 
+def router_stage_in_common_layout(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The krtv router stage under the gmm stage's columns and then its own. No gmm reading is scanned."""
+    feeds = Feeds.in_folder(spark, data_dir)
+    template, rows = (router_months(feeds[group.router_feed], group, scope.period) for group in (GMM, KRTV))
+    return template.where(F.lit(False)).unionByName(rows, allowMissingColumns=True)
+
+
 def flattened_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicators with their fibre access record opened into columns, which are null if it is missing."""
     return select_as(Feeds.in_folder(spark, data_dir)[INDICATORS], SERVICE_COLUMNS)

@@ -13,10 +13,12 @@ SECONDS_PER_DAY = 86_400
 
 
 def compact_date(column: str) -> Column:
-    """The day that a ``yyyyMMdd`` number or text names, or null if it names none."""
+    """The day that a ``yyyyMMdd`` number or text names, or null. Arithmetic is several times faster than parsing."""
     number = f"try_cast({column} as bigint)"
-    midnight = f"try_make_timestamp_ntz({number} div 10000, {number} div 100 % 100, {number} % 100, 0, 0, 0)"
-    return F.expr(f"case when {number} >= 10000101 and {number} <= 99991231 then date({midnight}) end")
+    year, month, day = f"{number} div 10000", f"{number} div 100 % 100", f"{number} % 100"
+    has_month = f"{year} >= 1000 and {year} <= 9999 and {month} >= 1 and {month} <= 12"
+    has_day = f"{day} >= 1 and {day} <= day(last_day(make_date({year}, {month}, 1)))"
+    return F.expr(f"case when {has_month} then case when {has_day} then make_date({year}, {month}, {day}) end end")
 
 
 def compact_number(day: date) -> int:

@@ -33,10 +33,8 @@ def code_stem(code: str) -> Column:
 def probable_matches(feeds: Feeds, scope: Scope) -> DataFrame:
     """One row per service in force whose codes no router of its group reports, with the likeliest orphan router.
 
-    The router that agrees on the heaviest set of clues wins. Instead of comparing pairs, both sides list every
-    subset of their clues and meet on equal subsets, which finds the exact winner even if many share one clue.
-    ``confidence`` is ``high`` for several clues, ``medium`` for one, ``low`` if other routers fit the same clues
-    and ``none`` if nothing fits.
+    ``confidence`` is ``high`` if they agree on several clues and ``medium`` if on one. It is ``low`` if other
+    routers fit the same clues or another service fits the router better, and ``none`` if nothing fits.
     """
     services, routers = run_together(
         feeds.spark, [lambda: materialize(_services(feeds, scope)), lambda: materialize(_routers(feeds, scope))]
@@ -45,14 +43,14 @@ def probable_matches(feeds: Feeds, scope: Scope) -> DataFrame:
     matched = lookup_join(services, routers.select(LINE).distinct(), LINE, "left_semi")
     unmatched = lookup_join(services, matched.select(SERVICE).distinct(), SERVICE, "left_anti")
 
-    router, meeting = F.struct("line_code", "remote_id"), ["feed", "subset", "values"]
-    offers = _clue_subsets(orphans).where("subset > 0").groupBy(meeting)
-    offers = offers.agg(F.min(router).alias("router"), (F.min(router) != F.max(router)).alias("tied"))
-    fits = lookup_join(_clue_subsets(unmatched), offers, meeting).where("subset = 0 or router is not null")
-    score = F.aggregate(_chosen(F.lit(list(CLUE_WEIGHTS.values()))), F.lit(0), lambda so_far, weight: so_far + weight)
-    scored = fits.withColumns({"score": score, "agrees_on": _chosen(F.lit(list(CLUE_WEIGHTS)))})
-    confidence = {"none": F.isnull("router"), "low": F.col("tied"), "medium": F.size("agrees_on") == 1}
-    return top_per_key(scored, SERVICE, [F.desc("score"), "tied", "router", "subset", "line_code"], 1, "place").select(
+    proposals = materialize(_best_fits(unmatched, orphans))
+    claims = proposals.groupBy("feed", "router").agg(F.max("score").alias("best_claim"))
+    confidence = {
+        "none": F.isnull("router"),
+        "low": F.expr("tied or score < best_claim"),
+        "medium": F.size("agrees_on") == 1,
+    }
+    return lookup_join(proposals, claims, ["feed", "router"]).select(
         *SERVICE,
         *LINE,
         F.col("router.line_code").alias("router_line_code"),
@@ -63,6 +61,25 @@ def probable_matches(feeds: Feeds, scope: Scope) -> DataFrame:
     )
 
 
+def _best_fits(services: DataFrame, routers: DataFrame) -> DataFrame:
+    """For each service, the router of its feed that agrees on the heaviest set of clues, if any does.
+
+    Instead of comparing pairs, both sides list every subset of their clues and meet on equal subsets. That finds
+    the exact winner with a fixed amount of work per row, even if most rows share one clue.
+    """
+    router, meeting = F.struct("line_code", "remote_id"), ["feed", "subset", "values"]
+    offers = (
+        _clue_subsets(routers)
+        .where("subset > 0")
+        .groupBy(meeting)
+        .agg(F.min(router).alias("router"), (F.min(router) != F.max(router)).alias("tied"))
+    )
+    fits = lookup_join(_clue_subsets(services), offers, meeting).where("subset = 0 or router is not null")
+    score = F.aggregate(_chosen(F.lit(list(CLUE_WEIGHTS.values()))), F.lit(0), lambda so_far, weight: so_far + weight)
+    scored = fits.withColumns({"score": score, "agrees_on": _chosen(F.lit(list(CLUE_WEIGHTS)))})
+    return top_per_key(scored, SERVICE, [F.desc("score"), "tied", "router", "subset", "line_code"], 1, "place")
+
+
 def _services(feeds: Feeds, scope: Scope) -> DataFrame:
     rows = services_in_force(feeds[INDICATORS], scope.period).where(in_groups(scope.groups) & F.isnotnull("service_id"))
     flat = rows.selectExpr(

@@ -61,7 +61,9 @@ def service_days(feeds: Feeds, scope: Scope, wanted: Column) -> DataFrame:
     rows = lookup_join(rows, boxes, ["feed", *CUSTOMER])
     rows = timeline_join(rows, greatest_per_key(readings, [*LINE, "day"], ["model"]), LINE)
 
-    rows = rows.withColumn("seen", F.expr("filter(timeline, reading -> reading.day <= day)"))
+    # Codes are reused, so readings from before the activation belong to an earlier service.
+    own_readings = "filter(timeline, reading -> reading.day <= day and (reading.day < activation_dt) is not true)"
+    rows = rows.withColumn("seen", F.expr(own_readings))
     named = F.expr("filter(seen, reading -> reading.model is not null)")
     silence = band(F.datediff("day", F.array_max("seen.day")), SILENCE_EDGES)
     return rows.select(

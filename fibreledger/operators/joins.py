@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fibreledger.functions.measures import all_present
 
-PARTNER_SLICES = 1024
+SALT_BITS = 10
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,7 +30,7 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], how:
     The partners are salted into slices. A row is copied once for each slice that its key really has, so
     ordinary keys are not replicated while the partners of a hot key meet their rows in many tasks.
     """
-    salt = F.pmod(F.xxhash64(*partners.columns), F.lit(PARTNER_SLICES))
+    salt = F.shiftright(F.xxhash64(*partners.columns), 64 - SALT_BITS)
     sliced = partners.where(all_present(keys)).withColumn("_slice", salt)
     # Spark would fuse a distinct() with the partners' own, and then scan them twice instead of reusing that shuffle.
     slices = sliced.groupBy(*keys, "_slice").count().where("count > 0").drop("count")

@@ -137,7 +137,7 @@ class _Request:
         period = self.scope.period
         if self.stage_earlier_months or not self.months:
             return self.scope
-        return self.scope.during(Period(min(max(period.start, self.months[0]), period.end), period.end))
+        return self.scope.during(Period(max(period.start, self.months[0]), period.end))
 
     def to_json(self) -> dict[str, Any]:
         return {
@@ -238,14 +238,15 @@ class _Run:
         history, mode, months = self._table(group, "history"), self.request.mode, self.request.months
         if history.has(self.mark):
             return
-        portfolio = self._table(group, "portfolio").read(months)
+        staged = self._table(group, "portfolio")
+        portfolio = staged.read(months)
         if mode is Mode.REBUILD:
             history.drop()
         history.ensure(portfolio.schema)
         if mode in (Mode.DAILY, Mode.BACKFILL):
             upsert_months(history, portfolio, months, self.mark)
         else:
-            history.replace_months(portfolio, months, self.mark)
+            history.take_months(staged, months, self.mark)
 
     def _replace_once(self, table: Table, build: Callable[[], DataFrame]) -> Table:
         return table if table.has(self.mark) else table.replace(build(), self.mark)

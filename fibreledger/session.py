@@ -14,6 +14,9 @@ from fibreledger.sources.files import Folder
 
 T = TypeVar("T")
 
+BYTES_PER_PARTITION = 128 * 2**20
+MOST_PARTITIONS = 200_000
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,8 +27,10 @@ SESSION_SETTINGS = {
     # Beyond 2,000 partitions Spark records only average block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load is many short jobs. These keep generated code between them, and spare the bookkeeping for each plan.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression makes plans several times slower to build.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,6 +41,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Start shuffles with enough partitions for the data in a folder, unless the session says how many.
+
+    Adaptive execution merges partitions that turn out small, but cannot divide an aggregation that has too few.
+    """
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    needed = min(Folder(spark, data_dir).size() // BYTES_PER_PARTITION, MOST_PARTITIONS)
+    if spark.conf.get(setting, None) is None and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(setting, needed)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     context = spark.sparkContext

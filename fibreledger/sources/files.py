@@ -31,6 +31,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._files.getContentSummary(self._at(".")).getLength() if self.has(".") else 0
+
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in order."""
         return [self._relative(match, pattern) for match in self._matches(pattern)]

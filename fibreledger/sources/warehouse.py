@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from fibreledger.functions.text import quoted
 from fibreledger.session import scratch_folder
-from fibreledger.sources.files import Folder, Journal, glob_literal
+from fibreledger.sources.files import ConcurrentWriteError, Folder, Journal, glob_literal
 from fibreledger.sources.schemas import require_same_layout
 
 MONTH = "mes"
@@ -43,7 +43,14 @@ class _Version:
     marks: dict[str, int] = field(default_factory=dict)
 
     def has(self, mark: Mark | None) -> bool:
-        return mark is not None and self.marks.get(mark.writer, -1) >= mark.number
+        if mark is None:
+            return False
+        applied = self.marks.get(mark.writer, -1)
+        if applied > mark.number:
+            raise ConcurrentWriteError(
+                f"{mark.writer} is at number {mark.number} but the table already has {applied}; was a checkpoint lost?"
+            )
+        return applied == mark.number
 
 
 class Warehouse:
@@ -92,11 +99,15 @@ class Warehouse:
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table lists any more, for a retention policy to expire while no job runs."""
-        listed = {folder for table in self.tables() for folder in table.folders()}
-        used = listed | {folder.rsplit("/", depth)[0] for folder in listed for depth in (1, 2)}
-        found = (path for pattern in ("*", "*/*=*", "*/*=*/*=*") for path in self.root.find(f"data/{pattern}"))
-        unused = {f"{self.path}/{path}" for path in found} - used
-        return sorted(path for path in unused if path.rpartition("/")[0] not in unused)
+        listed = [folder.removeprefix(f"{self.path}/") for table in self.tables() for folder in table.folders()]
+        unused, pending = [], self.root.find("data/*")
+        while pending:
+            folder = pending.pop()
+            if any(path.startswith(f"{folder}/") for path in listed):
+                pending += self.root.find(f"{folder}/*=*")
+            elif folder not in listed:
+                unused.append(f"{self.path}/{folder}")
+        return sorted(unused)
 
     def _store(self, rows: DataFrame) -> Folders:
         return self._folders(self._write(rows, {}), rows)
@@ -175,6 +186,15 @@ class Table:
         written = self.warehouse._store(rows.where(F.col(MONTH).isin(*months)))
         return self._publish(version, version.schema, _without(version.folders, months) | written, mark)
 
+    def take_months(self, source: Table, months: Sequence[date], mark: Mark | None = None) -> Table:
+        """``replace_months`` with the rows that another table holds now. It shares their files, so none is copied."""
+        version, offered = self._existing_version(), source._existing_version()
+        if version.has(mark):
+            return self
+        require_same_layout(self.name, version.schema, offered.schema)
+        folders = _without(version.folders, months) | _within(offered.folders, months)
+        return self._publish(version, version.schema, folders, mark)
+
     def delete_months(self, months: Iterable[date]) -> Table:
         version = self._existing_version()
         return self._publish(version, version.schema, _without(version.folders, months))
@@ -207,9 +227,8 @@ class Table:
         return version
 
     def _paths(self, version: _Version, months: Iterable[date] | None) -> list[str]:
-        wanted = version.folders if months is None else {month.isoformat() for month in months}
-        folders = (folder for month in sorted(wanted) for folder in version.folders.get(month, ()))
-        return [f"{self.warehouse.path}/{folder}" for folder in folders]
+        wanted = version.folders if months is None else _within(version.folders, months)
+        return [f"{self.warehouse.path}/{folder}" for month in sorted(wanted) for folder in wanted[month]]
 
     def _publish(self, base: _Version, schema: StructType, folders: Folders, mark: Mark | None = None) -> Table:
         marks = {**base.marks, mark.writer: mark.number} if mark else base.marks
@@ -226,6 +245,11 @@ def _combined(parts: Iterable[Folders]) -> Folders:
     return combined
 
 
+def _within(folders: Folders, months: Iterable[date]) -> Folders:
+    kept = {month.isoformat() for month in months}
+    return {month: paths for month, paths in folders.items() if month in kept}
+
+
 def _without(folders: Folders, months: Iterable[date]) -> Folders:
     gone = {month.isoformat() for month in months}
     return {month: paths for month, paths in folders.items() if month not in gone}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fibreledger.config import BrandGroup, Period, Scope
 from fibreledger.functions.dates import date_in, month_start
 from fibreledger.operators.layout import select_as, stack_labelled
+from fibreledger.operators.ranking import greatest_per_key
 from fibreledger.sources.feeds import Feeds
 
 LINE = ["feed", "line_code"]
@@ -63,4 +64,5 @@ def line_readings(feeds: Feeds, scope: Scope) -> DataFrame:
 
 def daily_models(readings: DataFrame) -> DataFrame:
     """Each line's model on each day that it reported one; the greatest, if it reported several."""
-    return readings.where("model is not null").groupBy("line_code", "feed", "day").agg(F.max("model").alias("model"))
+    named = readings.select(*LINE, "day", "model").where("model is not null")
+    return greatest_per_key(named, [*LINE, "day"], ["model"])

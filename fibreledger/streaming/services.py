@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,7 +108,8 @@ class InstallConfirmations(StreamJob):
         return F.datediff(day, "added_on").between(0, self.within_days)
 
     def _windows(self, days: Iterable[date], direction: int) -> set[date]:
-        return {day + timedelta(days=direction * offset) for day in days for offset in range(self.within_days + 1)}
+        numbers = {day.toordinal() + direction * offset for day in days for offset in range(self.within_days + 1)}
+        return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 def _months_of(days: Iterable[date]) -> list[date]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, time, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from decimal import Decimal
 from typing import Any
 
@@ -16,6 +16,8 @@ PHONES = ["001", "001", "002", ""]
 CODES = ["PV1", "pv1", "PV1 ", "PVñ", "PVÑ", " PV2", "", *(f"PV{number}" for number in range(2, 30))]
 MODELS = ["R1", "r1", "R2", "R3", "", "￮", "\U0001f4f6"]
 SNAPSHOT_DAYS = "08-31 09-01 09-15 09-30 10-06 10-31 11-10 11-29 11-30 12-01 12-07 12-08 12-15 12-16".split()
+ODD_COMPACT_DATES = [20240931, 20241100, 241105, 0, -20240901, 202409011, 15821010, 99991231]
+PLACEHOLDER_DAYS = [date.min, date.max]
 
 
 def messy_rows(seed: int) -> dict[str, list[Row]]:
@@ -27,10 +29,10 @@ def messy_rows(seed: int) -> dict[str, list[Row]]:
     def dated(column: str, **columns: Any) -> Row:
         if column == "fecha_datos":
             when = day(rng.choice(SNAPSHOT_DAYS))
-            value = pick(*[int(f"{when:%Y%m%d}")] * 60, 20240931, 20241100, 241105, 0, -20240901, 202409011)
+            value = pick(*[int(f"{when:%Y%m%d}")] * 80, *ODD_COMPACT_DATES)
         else:
             when = day("08-25") + timedelta(days=rng.choice([rng.randrange(135), rng.randrange(60, 70)]))
-            value = pick(when)
+            value = pick(*[when] * 100, *PLACEHOLDER_DAYS)
         delay = timedelta(days=rng.choice([0, 0, 0, 0, 1, 3, 4, 25, -1]), seconds=rng.choice([0, 43_230, 86_399]))
         loaded_at = datetime.combine(when, time.min, timezone.utc) + delay
         customer = {"brand_ds": pick(*BRANDS), "customer_id": pick(*CUSTOMERS)}

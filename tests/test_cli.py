@@ -30,6 +30,10 @@ def test_load_can_be_stopped_resumed_queried_and_trimmed(run, feeds_dir, warehou
 
     run(f"delete --warehouse {warehouse.path} --months 2024-12-01 2024-12-31")
     assert values(warehouse.table("unified_history").read(), "fecha_datos") == [20241130]
+
+    # The deleted month's files are shared with the portfolio table, and stay in use for as long as it lists them.
+    assert "2024-12-01" not in run(f"unused --warehouse {warehouse.path}")
+    warehouse.table("gmm_portfolio").drop()
     assert "2024-12-01" in run(f"unused --warehouse {warehouse.path}")
 
 

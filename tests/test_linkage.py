@@ -56,6 +56,13 @@ def test_near_equal_codes_are_recognised_within_the_own_feed(spark, feeds_dir):
     ]
 
 
+def test_router_that_fits_another_service_better_is_a_weak_proposal(spark, feeds_dir):
+    services = [indicator(service_id=code, fix_access=access(code)) for code in ("PV1", "PV2")]
+    folder = feeds_dir(service_kpis=services, routers_gmm=[gmm_router(provcode_id="PV1 ")])
+    matches = values(queries.router_probable_matches(spark, folder), "service_id", "agrees_on", "confidence")
+    assert matches == [("PV1", ["code", "customer"], "high"), ("PV2", ["customer"], "low")]
+
+
 def test_probable_matches_equal_a_comparison_of_all_pairs(spark, feeds_dir):
     rng, names = random.Random(5), ["code", "work_order", "port", "customer"]
 

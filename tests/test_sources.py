@@ -5,8 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from fibreledger import Feeds
-from fibreledger.session import materialize
+from fibreledger import Feeds, session
 from fibreledger.sources.schemas import FEED_SCHEMAS, SchemaError
 from fibreledger.sources.shards import read_shards
 from tests.feed_rows import at, day, snapshot, values
@@ -52,7 +51,17 @@ def test_arrival_cutoff_is_the_end_of_the_utc_day(make_feeds):
     assert values(make_feeds(customer_base=rows).arrived_by(day("12-07"))["customer_base"], "plan_id") == [1]
 
 
+def test_shuffles_are_sized_by_the_data_but_never_made_smaller(spark, tmp_path, monkeypatch):
+    own, setting = spark.newSession(), "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    (tmp_path / "rows").write_bytes(bytes(5000))
+    session.size_shuffles(own, str(tmp_path))
+    assert own.conf.get(setting, None) is None
+    monkeypatch.setattr(session, "BYTES_PER_PARTITION", 100)
+    session.size_shuffles(own, str(tmp_path))
+    assert own.conf.get(setting) == "50"
+
+
 def test_intermediate_rows_go_to_the_sessions_checkpoint_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
+    files = session.materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)

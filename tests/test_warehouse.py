@@ -44,6 +44,14 @@ def test_replacing_months_empties_those_without_rows_and_keeps_other_files(table
     assert table.folders([SEPTEMBER]) == september
 
 
+def test_months_taken_from_another_table_outlive_it(warehouse, table, monthly):
+    staged = warehouse.table("staged").replace(monthly("new", SEPTEMBER, NOVEMBER))
+    table.take_months(staged, [OCTOBER, NOVEMBER])
+    staged.drop()
+    assert values(table.read()) == [(SEPTEMBER, "old"), (NOVEMBER, "new")]
+    assert not any(kept.startswith(unused) for kept in table.folders() for unused in warehouse.unused_folders())
+
+
 def test_failed_write_changes_nothing(table):
     before = values(table.read())
     failing = F.when(F.col("mes") == NOVEMBER, F.raise_error("disk full")).otherwise("new")
@@ -65,6 +73,12 @@ def test_marked_change_takes_effect_once(table, monthly):
     assert not table.has(Mark("stream", 1)) and not table.has(Mark("other", 0))
 
 
+def test_writer_that_lost_its_place_is_refused_rather_than_skipped(table, monthly):
+    table.append(monthly("new", OCTOBER), Mark("stream", 5))
+    with pytest.raises(ConcurrentWriteError, match="checkpoint"):
+        table.append(monthly("newer", OCTOBER), Mark("stream", 0))
+
+
 def test_union_keeps_repeats_and_outlives_changes_to_its_parts(warehouse, table, monthly):
     other = warehouse.table("other").replace(monthly("old", OCTOBER))
     union = warehouse.table("union").replace_with_union([table, other])
