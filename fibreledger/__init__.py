@@ -1,7 +1,8 @@
 """A monthly history of broadband services, their routers and their set-top boxes, built with PySpark."""
 
 from fibreledger.config import BRAND_GROUPS, GMM, KRTV, BrandGroup, Period, Scope
-from fibreledger.plans.load import Mode, delete_months, resume_load, run_load
+from fibreledger.plans.load import delete_months, resume_load, run_load
+from fibreledger.plans.request import Mode, Staging
 from fibreledger.session import build_session
 from fibreledger.sources.feeds import Feeds
 from fibreledger.sources.warehouse import Warehouse
@@ -15,6 +16,7 @@ __all__ = [
     "Mode",
     "Period",
     "Scope",
+    "Staging",
     "Warehouse",
     "build_session",
     "delete_months",

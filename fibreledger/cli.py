@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fibreledger.config import BRAND_GROUPS, HISTORY_START, Period, Scope, utc_today
 from fibreledger.operators.layout import stack
-from fibreledger.plans.load import Mode, delete_months, resume_load, run_load
+from fibreledger.plans.load import delete_months, resume_load, run_load
+from fibreledger.plans.request import Mode, Staging
 from fibreledger.quality.histories import staged_row_counts
 from fibreledger.quality.validation import validate_feeds
 from fibreledger.session import build_session, size_shuffles
@@ -96,13 +97,13 @@ def _load(spark: SparkSession, options: Namespace) -> None:
     warehouse = run_load(
         Feeds.in_folder(spark, options.feeds),
         options.warehouse,
-        start=options.start,
-        run_date=options.run_date,
+        start=scope.period.start,
+        run_date=scope.period.end,
         groups=scope.groups,
         mode=options.mode,
         months=Period(*options.months) if options.months else None,
+        staging=options.staging,
         strict=options.strict,
-        stage_earlier_months=not options.skip_earlier_months,
         stop_after=options.stop_after,
     )
     if options.stop_after is None:
@@ -163,7 +164,8 @@ def _scope(options: Namespace) -> Scope:
         if name not in groups or not brands:
             raise ValueError(f"--brands takes GROUP=BRAND,BRAND with one of the groups {', '.join(groups)}")
         groups[name] = groups[name].with_brands(brands.split(","))
-    return Scope(Period(options.start, options.run_date), tuple(groups[name] for name in options.group or groups))
+    last_day = options.run_date or (date.max if options.command == "stream" else utc_today())
+    return Scope(Period(options.start, last_day), tuple(groups[name] for name in options.group or groups))
 
 
 def _emit(rows: DataFrame, options: Namespace) -> None:
@@ -178,7 +180,7 @@ def _parser() -> ArgumentParser:
     feeds.add_argument("--feeds", required=True, help="folder of the raw feeds")
     warehouse.add_argument("--warehouse", required=True, help="folder of the result tables")
     scope.add_argument("--start", type=date.fromisoformat, default=HISTORY_START, help="first day of the history")
-    scope.add_argument("--run-date", type=date.fromisoformat, default=utc_today(), help="last day (default: today)")
+    scope.add_argument("--run-date", type=date.fromisoformat, help="last day (default: today; streams have none)")
     scope.add_argument("--group", action="append", choices=[group.name for group in BRAND_GROUPS], help="default: all")
     scope.add_argument("--brands", action="append", default=[], metavar="GROUP=A,B", help="replace a brand list")
     result.add_argument("--to", help="write the whole result to this new folder instead of showing it")
@@ -199,7 +201,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.DAILY.value)
     load.add_argument("--months", **month_range, help="range of a backfill or replacement")
     load.add_argument("--strict", action="store_true", help="fail on unreadable dates and non-integer ids")
-    load.add_argument("--skip-earlier-months", action="store_true", help="read no snapshots before the loaded months")
+    load.add_argument("--staging", choices=[staging.value for staging in Staging], default=Staging.FULL.value)
     load.add_argument("--stop-after", metavar="STEP", help="stages, portfolios or <group>_history")
 
     command("resume", _resume, "finish the latest load", feeds, warehouse)

@@ -7,52 +7,28 @@ A run first records its parameters. Every table that it then writes carries the
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
 from datetime import date
-from enum import Enum
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from fibreledger.config import BRAND_GROUPS, HISTORY_START, BrandGroup, Period, Scope, utc_today
 from fibreledger.plans.history import UNIFIED_HISTORY, publish_unified, upsert_months
-from fibreledger.quality.validation import FAULTS_TABLE, blocking_faults, report_faults
+from fibreledger.plans.request import Mode, Request, Staging
+from fibreledger.plans.staging import STAGE_TABLES, Stager
 from fibreledger.session import run_together
-from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds, feed_names
+from fibreledger.sources.feeds import SNAPSHOTS, Feeds, feed_names
 from fibreledger.sources.files import Journal
-from fibreledger.sources.warehouse import Mark, Table, Warehouse
-from fibreledger.stages.devices import box_models, router_months
-from fibreledger.stages.portfolio import (
-    Enrichment,
-    box_candidates,
-    history_schema,
-    monthly_portfolio,
-    service_candidates,
-)
-from fibreledger.stages.services import matched_services
-from fibreledger.stages.tables import group_table, replace_group_tables
+from fibreledger.sources.warehouse import Mark, Warehouse
+from fibreledger.stages.portfolio import history_schema
+from fibreledger.stages.tables import group_table
 
 log = logging.getLogger(__name__)
 
-
-class Mode(str, Enum):
-    """How the fresh portfolio reaches the histories.
-
-    Attributes:
-        DAILY: Upsert the run date's month and leave closed months alone.
-        FIRST_LOAD: Fill every month of histories that are still missing or empty.
-        BACKFILL: Upsert a range of months, so that they gain missed services and current enrichment.
-        REPLACE: Replace a range of months whole, which also refreshes snapshot columns and removes rows.
-        REBUILD: Drop the histories and load them anew. This is the only way to change their columns.
-    """
-
-    DAILY = "daily"
-    FIRST_LOAD = "first-load"
-    BACKFILL = "backfill"
-    REPLACE = "replace"
-    REBUILD = "rebuild"
+WRITER = "load"
 
 
 def run_load(
@@ -64,8 +40,8 @@ def run_load(
     groups: Sequence[BrandGroup] = BRAND_GROUPS,
     mode: Mode = Mode.DAILY,
     months: Period | None = None,
+    staging: Staging = Staging.FULL,
     strict: bool = False,
-    stage_earlier_months: bool = True,
     stop_after: str | None = None,
 ) -> Warehouse:
     """Rebuild the stage tables under ``output``, bring the histories up to date and publish them.
@@ -76,28 +52,31 @@ def run_load(
         months: The range of a backfill or replacement, compared with each month's first day. By default
             everything from ``start`` to ``run_date``.
         strict: Fail, before any history is touched, on an unreadable snapshot date or a non-integer id.
-        stage_earlier_months: If false, snapshots before the first loaded month are not read and the portfolio
-            tables lack those months. The histories come out the same, for a fraction of the work.
         stop_after: End the run after this step: ``stages``, ``portfolios`` or ``<group>_history``.
     """
-    scope, mode = Scope(Period(start, run_date or utc_today()), tuple(groups)), Mode(mode)
-    request = _Request(scope, mode, _months_to_load(scope.period, mode, months), strict, stage_earlier_months)
+    scope = Scope(Period(start, run_date or utc_today()), tuple(groups))
+    request = Request.create(scope, Mode(mode), months, Staging(staging), strict)
     warehouse = Warehouse(feeds.spark, output)
+    steps = _steps(warehouse, request, stop_after)
+    schema = history_schema(feeds.open(feed_names(scope.groups))[SNAPSHOTS])
+    _check_histories(warehouse, request, schema)
+
     runs = _runs(warehouse)
-    run = _Run(feeds, warehouse, request, runs.latest()[0] + 1, stop_after)
-    run.check()
-    runs.add(run.mark.number, request.to_json())
-    run.execute()
+    number, previous = runs.latest()
+    staged_until = _staged_until(warehouse, request, schema, number, previous)
+    record = {**request.to_json(), "started_on": str(utc_today()), "staged_until": staged_until and str(staged_until)}
+    runs.add(number + 1, record)
+    _execute(feeds, warehouse, number + 1, record, steps)
     return warehouse
 
 
 def resume_load(feeds: Feeds, output: str) -> Warehouse:
     """Finish the latest run with its recorded parameters. Finished steps are not repeated."""
     warehouse = Warehouse(feeds.spark, output)
-    number, recorded = _runs(warehouse).latest()
-    if recorded is None:
+    number, record = _runs(warehouse).latest()
+    if record is None:
         raise LookupError(f"no load has been started in {output}")
-    _Run(feeds, warehouse, _Request.from_json(recorded), number).execute()
+    _execute(feeds, warehouse, number, record, _steps(warehouse, Request.from_json(record)))
     return warehouse
 
 
@@ -116,143 +95,65 @@ def _runs(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.root, "runs")
 
 
-def _months_to_load(period: Period, mode: Mode, months: Period | None) -> list[date]:
-    if months and mode not in (Mode.BACKFILL, Mode.REPLACE):
-        raise ValueError(f"a {mode.value} run takes no range of months")
-    if months and not set(months.months) <= set(period.months):
-        raise ValueError(f"the range has months outside the run's dates, {period.start} to {period.end}")
-    return [period.current_month] if mode is Mode.DAILY else (months or period).months
-
-
-@dataclass(frozen=True)
-class _Request:
-    scope: Scope
-    mode: Mode
-    months: list[date]
-    strict: bool
-    stage_earlier_months: bool
-
-    @property
-    def snapshot_scope(self) -> Scope:
-        period = self.scope.period
-        if self.stage_earlier_months or not self.months:
-            return self.scope
-        return self.scope.during(Period(max(period.start, self.months[0]), period.end))
-
-    def to_json(self) -> dict[str, Any]:
-        return {
-            "start": self.scope.period.start.isoformat(),
-            "run_date": self.scope.period.end.isoformat(),
-            "groups": [asdict(group) for group in self.scope.groups],
-            "mode": self.mode.value,
-            "months": [month.isoformat() for month in self.months],
-            "strict": self.strict,
-            "stage_earlier_months": self.stage_earlier_months,
-        }
-
-    @classmethod
-    def from_json(cls, recorded: dict[str, Any]) -> _Request:
-        groups = tuple(BrandGroup(**group).with_brands(group["brands"]) for group in recorded["groups"])
-        return cls(
-            Scope(Period.parse(recorded["start"], recorded["run_date"]), groups),
-            Mode(recorded["mode"]),
-            [date.fromisoformat(month) for month in recorded["months"]],
-            recorded["strict"],
-            recorded["stage_earlier_months"],
-        )
-
-
-class _Run:
-    """One attempt at a numbered run. Each step skips the tables that already carry the run's mark."""
-
-    def __init__(
-        self, feeds: Feeds, warehouse: Warehouse, request: _Request, number: int, stop_after: str | None = None
-    ) -> None:
-        self.feeds = feeds
-        self.warehouse = warehouse
-        self.request = request
-        self.period = request.scope.period
-        self.groups = request.scope.groups
-        self.mark = Mark("load", number)
-        self.histories = {self._table(group, "history").name: group for group in self.groups}
-        steps = ["stages", "portfolios", *self.histories, UNIFIED_HISTORY]
-        if stop_after not in (None, *steps):
-            raise ValueError(f"cannot stop after {stop_after}; the steps are {', '.join(steps)}")
-        self.steps = steps[: steps.index(stop_after) + 1] if stop_after else steps
-
-    def check(self) -> None:
-        """Refuse, before anything is written, a run that could not finish."""
-        schema = history_schema(self.feeds.open(feed_names(self.groups))[SNAPSHOTS])
-        for group in self.groups:
-            history = self._table(group, "history")
-            if history.exists() and self.request.mode is not Mode.REBUILD:
-                history.require_layout(schema)
-            if self.request.mode is Mode.FIRST_LOAD and history.folders():
-                raise ValueError(f"{history.name} already has rows; backfill or rebuild it instead")
-
-    def execute(self) -> None:
-        log.info("%s run %d for %s has started", self.request.mode.value, self.mark.number, self.period.end)
-        self._stage_lookups()
-        if "portfolios" in self.steps:
-            self._stage_portfolios()
-        due = [group for step, group in self.histories.items() if step in self.steps]
-        run_together(self.feeds.spark, [partial(self._load_history, group) for group in due])
-        if UNIFIED_HISTORY in self.steps:
-            publish_unified(self.warehouse, self.mark)
-        log.info("run %d has stored %s", self.mark.number, ", ".join(self.steps))
-
-    def _stage_lookups(self) -> None:
-        stages = [partial(stage, group) for stage in (self._stage_services, self._stage_boxes) for group in self.groups]
-        run_together(self.feeds.spark, [*stages, self._report_faults])
-
-    def _stage_services(self, group: BrandGroup) -> None:
-        routers = self._replace_once(
-            self._table(group, "routers"), lambda: router_months(self.feeds[group.router_feed], group, self.period)
-        )
-        self._replace_once(
-            self._table(group, "services"),
-            lambda: matched_services(self.feeds[INDICATORS], routers.read(), group, self.period),
-        )
-
-    def _stage_boxes(self, group: BrandGroup) -> None:
-        self._replace_once(
-            self._table(group, "set_top_boxes"), lambda: box_models(self.feeds[group.tv_feed], group, self.period)
-        )
-
-    def _report_faults(self) -> None:
-        faults = self._replace_once(self.warehouse.table(FAULTS_TABLE), lambda: blocking_faults(self.feeds))
-        report_faults(faults.read(), self.request.strict)
-
-    def _stage_portfolios(self) -> None:
-        if all(self._table(group, "portfolio").has(self.mark) for group in self.groups):
-            return
-        enrichment = Enrichment.choose(
-            service_candidates(self._staged("services"), self.groups),
-            box_candidates(self._staged("set_top_boxes"), self.groups),
-            self.groups,
-        )
-        portfolio = monthly_portfolio(self.feeds[SNAPSHOTS], enrichment, self.request.snapshot_scope)
-        replace_group_tables(self.warehouse, self.groups, "portfolio", portfolio, self.mark)
-
-    def _load_history(self, group: BrandGroup) -> None:
-        history, mode, months = self._table(group, "history"), self.request.mode, self.request.months
-        if history.has(self.mark):
-            return
-        staged = self._table(group, "portfolio")
-        portfolio = staged.read(months)
-        if mode is Mode.REBUILD:
-            history.drop()
-        history.ensure(portfolio.schema)
-        if mode in (Mode.DAILY, Mode.BACKFILL):
-            upsert_months(history, portfolio, months, self.mark)
-        else:
-            history.take_months(staged, months, self.mark)
-
-    def _replace_once(self, table: Table, build: Callable[[], DataFrame]) -> Table:
-        return table if table.has(self.mark) else table.replace(build(), self.mark)
-
-    def _staged(self, kind: str) -> dict[str, DataFrame]:
-        return {group.name: self._table(group, kind).read() for group in self.groups}
-
-    def _table(self, group: BrandGroup, kind: str) -> Table:
-        return group_table(self.warehouse, group, kind)
+def _steps(warehouse: Warehouse, request: Request, stop_after: str | None = None) -> list[str]:
+    histories = [group_table(warehouse, group, "history").name for group in request.scope.groups]
+    steps = ["stages", "portfolios", *histories, UNIFIED_HISTORY]
+    if stop_after not in (None, *steps):
+        raise ValueError(f"cannot stop after {stop_after}; the steps are {', '.join(steps)}")
+    return steps[: steps.index(stop_after) + 1] if stop_after else steps
+
+
+def _check_histories(warehouse: Warehouse, request: Request, schema: StructType) -> None:
+    """Refuse, before anything is written, a run that the stored histories could not take."""
+    for group in request.scope.groups:
+        history = group_table(warehouse, group, "history")
+        if history.exists() and request.mode is not Mode.REBUILD:
+            history.require_layout(schema)
+        if request.mode is Mode.FIRST_LOAD and history.folders():
+            raise ValueError(f"{history.name} already has rows; backfill or rebuild it instead")
+
+
+def _staged_until(
+    warehouse: Warehouse, request: Request, schema: StructType, number: int, previous: dict[str, Any] | None
+) -> date | None:
+    """The day up to which an incremental run can rely on the previous run's stage tables, if it can at all."""
+    if request.staging is not Staging.INCREMENTAL or previous is None:
+        return None
+    earlier, groups = Request.from_json(previous), request.scope.groups
+    tables = [group_table(warehouse, group, kind) for group in groups for kind in STAGE_TABLES]
+    if not (request.extends(earlier) and all(table.has(Mark(WRITER, number)) for table in tables)):
+        return None
+    if group_table(warehouse, groups[0], "portfolio").read().schema.simpleString() != schema.simpleString():
+        return None
+    return min(earlier.scope.period.end, date.fromisoformat(previous["started_on"]))
+
+
+def _execute(feeds: Feeds, warehouse: Warehouse, number: int, record: dict[str, Any], steps: Sequence[str]) -> None:
+    request, mark = Request.from_json(record), Mark(WRITER, number)
+    staged_until = record["staged_until"] and date.fromisoformat(record["staged_until"])
+    reach = f"rows new since {staged_until}" if staged_until else "all rows"
+    log.info("%s run %d for %s is staging %s", request.mode.value, number, request.scope.period.end, reach)
+
+    stager = Stager(feeds, warehouse, request, mark, staged_until)
+    stager.write_lookups()
+    if "portfolios" in steps:
+        stager.write_portfolios()
+    due = [group for group in request.scope.groups if group_table(warehouse, group, "history").name in steps]
+    run_together(feeds.spark, [partial(_load_history, warehouse, group, request, mark) for group in due])
+    if UNIFIED_HISTORY in steps:
+        publish_unified(warehouse, mark)
+    log.info("run %d has stored %s", number, ", ".join(steps))
+
+
+def _load_history(warehouse: Warehouse, group: BrandGroup, request: Request, mark: Mark) -> None:
+    history, staged = group_table(warehouse, group, "history"), group_table(warehouse, group, "portfolio")
+    if history.has(mark):
+        return
+    portfolio = staged.read(request.months)
+    if request.mode is Mode.REBUILD:
+        history.drop()
+    history.ensure(portfolio.schema)
+    if request.mode in (Mode.DAILY, Mode.BACKFILL):
+        upsert_months(history, portfolio, request.months, mark)
+    else:
+        history.take_months(staged, request.months, mark)

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from fibreledger.config import DEFAULT_SCOPE, Period, Scope
 from fibreledger.operators.layout import stack_labelled
 from fibreledger.plans.history import UNIFIED_HISTORY, ensure_history, publish_unified, upsert_months
-from fibreledger.plans.load import Mode, delete_months, resume_load, run_load
+from fibreledger.plans.load import delete_months, resume_load, run_load
 from fibreledger.plans.rehearsal import PREVIOUS_LOAD, histories_as_of, loaded_histories, pending_upsert
+from fibreledger.plans.request import Mode, Staging
 from fibreledger.session import run_together
 from fibreledger.sources.feeds import SNAPSHOTS, Feeds
 from fibreledger.sources.warehouse import Warehouse
@@ -47,6 +48,15 @@ def daily_run(
     return _load(feeds, histories_as_of(feeds, scope, previous_load), scope)
 
 
+def daily_run_incremental(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, previous_load: date = PREVIOUS_LOAD
+) -> DataFrame:
+    """The result of ``daily_run``, reached by reading only the snapshots and readings new since the earlier load."""
+    feeds, warehouse = Feeds.in_folder(spark, data_dir), Warehouse.at_or_scratch(spark)
+    _load(feeds.arrived_by(previous_load), warehouse, scope.until(previous_load), mode=Mode.FIRST_LOAD)
+    return _load(feeds, warehouse, scope, staging=Staging.INCREMENTAL)
+
+
 def daily_run_repeat(
     spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, previous_load: date = PREVIOUS_LOAD
 ) -> DataFrame:
@@ -74,7 +84,7 @@ def daily_runs_month_end(
     feeds, warehouse = Feeds.in_folder(spark, data_dir), Warehouse.at_or_scratch(spark)
     for position, day in enumerate(sorted(run_dates)):
         mode = Mode.DAILY if position else Mode.FIRST_LOAD
-        _load(feeds.arrived_by(day), warehouse, scope.until(day), mode=mode)
+        _load(feeds.arrived_by(day), warehouse, scope.until(day), mode=mode, staging=Staging.INCREMENTAL)
     return warehouse.table(UNIFIED_HISTORY).read()
 
 
@@ -100,7 +110,7 @@ def replace_period(
     """The unified history after replacing a range of months of an earlier load with fresh rows."""
     feeds = Feeds.in_folder(spark, data_dir)
     warehouse = histories_as_of(feeds, scope, previous_load)
-    return _load(feeds, warehouse, scope, mode=Mode.REPLACE, months=months, stage_earlier_months=False)
+    return _load(feeds, warehouse, scope, mode=Mode.REPLACE, months=months, staging=Staging.LOADED_MONTHS)
 
 
 def delete_period(
@@ -123,7 +133,7 @@ def brand_list_reload(
     feeds, listed = Feeds.in_folder(spark, data_dir), scope.group(group)
     warehouse = loaded_histories(feeds, scope.only(group))
     corrected = Scope(scope.period, (listed.with_brands(corrections.get(brand, brand) for brand in listed.brands),))
-    _load(feeds, warehouse, corrected, mode=Mode.REPLACE, months=months, stage_earlier_months=False)
+    _load(feeds, warehouse, corrected, mode=Mode.REPLACE, months=months, staging=Staging.LOADED_MONTHS)
     return group_table(warehouse, listed, "history").read()
 
 

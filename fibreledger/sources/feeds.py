@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibreledger.config import BrandGroup, Period
-from fibreledger.functions.dates import compact_date, compact_date_in, date_in, end_of_utc_day
+from fibreledger.functions.dates import compact_date, compact_date_in, compact_number, date_in, end_of_utc_day
 from fibreledger.functions.text import quoted
 from fibreledger.session import run_together
 from fibreledger.sources.files import Folder, glob_literal
@@ -34,9 +34,9 @@ class Feeds:
         """Feeds stored as ``<folder>/<feed>.parquet``. Snapshots may instead be shards ``customer_base_*``."""
 
         def read(name: str) -> DataFrame:
-            if name == SNAPSHOTS and not Folder(spark, folder).has(f"{name}.parquet"):
+            if _is_sharded(spark, folder, name):
                 return in_declared_order(read_shards(spark, folder, f"{name}_"), name)
-            return spark.read.parquet(glob_literal(f"{folder}/{name}.parquet"))
+            return spark.read.parquet(feed_pattern(spark, folder, name))
 
         return cls(spark, read)
 
@@ -73,6 +73,22 @@ class Feeds:
         """The feeds as the warehouse held them at the end of a UTC day."""
         return Feeds(self.spark, lambda name: self[name].where(F.col("loaded_at") < end_of_utc_day(day)))
 
+    def new_since(self, day: date) -> Feeds:
+        """The rows that a load on that day may have missed: those that arrived on it or later, or are dated later."""
+        arrived = F.col("loaded_at") >= end_of_utc_day(day - timedelta(days=1))
+
+        def read(name: str) -> DataFrame:
+            raw_day = F.col(day_column(name))
+            later = raw_day.try_cast("long") > compact_number(day) if name == SNAPSHOTS else raw_day > day
+            return self[name].where(arrived | later)
+
+        return Feeds(self.spark, read)
+
+
+def feed_pattern(spark: SparkSession, folder: str, feed: str) -> str:
+    """The path pattern that matches a feed's file, folder or shards."""
+    return glob_literal(f"{folder}/{feed}") + ("_*" if _is_sharded(spark, folder, feed) else ".parquet")
+
 
 def device_feed_names(groups: Sequence[BrandGroup]) -> list[str]:
     return [*(group.router_feed for group in groups), *(group.tv_feed for group in groups)]
@@ -102,3 +118,7 @@ def in_declared_order(rows: DataFrame, feed: str) -> DataFrame:
     position = {name: index for index, name in enumerate(FEED_SCHEMAS[feed].names)}
     ordered = sorted(rows.columns, key=lambda name: position.get(name.lower(), len(position)))
     return rows.select(*map(quoted, ordered))
+
+
+def _is_sharded(spark: SparkSession, folder: str, feed: str) -> bool:
+    return feed == SNAPSHOTS and not Folder(spark, folder).has(f"{feed}.parquet")

@@ -23,6 +23,7 @@ from fibreledger.sources.files import ConcurrentWriteError, Folder, Journal, glo
 from fibreledger.sources.schemas import require_same_layout
 
 MONTH = "mes"
+MOST_FOLDERS = 64
 
 # Folders by month, relative to the warehouse. A table without a month column lists its folders under "".
 Folders = dict[str, list[str]]
@@ -141,16 +142,12 @@ class Table:
 
     def folders(self, months: Iterable[date] | None = None) -> list[str]:
         """The Parquet folders that hold the table, or the given months of it."""
-        return self._paths(self._version(), months)
+        return self._paths(_within(self._version().folders, months))
 
     def read(self, months: Iterable[date] | None = None) -> DataFrame:
         """The current rows, or those of the given months. Later changes do not affect the result."""
         version = self._existing_version()
-        paths = self._paths(version, months)
-        spark = self.warehouse.spark
-        if paths:
-            return spark.read.schema(version.schema).parquet(*map(glob_literal, paths))
-        return spark.range(0).select(F.lit(None).cast(version.schema).alias("row")).select("row.*").limit(0)
+        return self._scan(version.schema, _within(version.folders, months))
 
     def require_layout(self, schema: StructType) -> None:
         require_same_layout(self.name, self._existing_version().schema, schema)
@@ -163,19 +160,22 @@ class Table:
         return self
 
     def replace(self, rows: DataFrame, mark: Mark | None = None) -> Table:
-        """Replace the schema and all rows."""
+        """Replace the schema and all rows. Earlier marks go with the rows that they stood for."""
         version = self._version()
         if version.has(mark):
             return self
-        return self._publish(version, rows.schema, self.warehouse._store(rows), mark)
+        return self._publish(_Version(version.number), rows.schema, self.warehouse._store(rows), mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Table:
-        """Add rows, creating the table if it is missing."""
+        """Add rows, creating the table if it is missing. Months that have gathered many folders are rewritten."""
         version = self._version()
         if version.has(mark):
             return self
         require_same_layout(self.name, version.schema or rows.schema, rows.schema)
-        return self._publish(version, rows.schema, _combined([version.folders, self.warehouse._store(rows)]), mark)
+        crowded = {month: paths for month, paths in version.folders.items() if len(paths) >= MOST_FOLDERS}
+        kept = {month: paths for month, paths in version.folders.items() if month not in crowded}
+        added = rows.unionByName(self._scan(version.schema, crowded)) if crowded else rows
+        return self._publish(version, rows.schema, _combined([kept, self.warehouse._store(added)]), mark)
 
     def replace_months(self, rows: DataFrame, months: Sequence[date], mark: Mark | None = None) -> Table:
         """Replace the given months with their share of ``rows``. A month without rows ends up empty."""
@@ -226,9 +226,14 @@ class Table:
             raise LookupError(f"{self.warehouse.path} has no table {self.name}")
         return version
 
-    def _paths(self, version: _Version, months: Iterable[date] | None) -> list[str]:
-        wanted = version.folders if months is None else _within(version.folders, months)
-        return [f"{self.warehouse.path}/{folder}" for month in sorted(wanted) for folder in wanted[month]]
+    def _paths(self, folders: Folders) -> list[str]:
+        return [f"{self.warehouse.path}/{folder}" for month in sorted(folders) for folder in folders[month]]
+
+    def _scan(self, schema: StructType, folders: Folders) -> DataFrame:
+        spark, paths = self.warehouse.spark, self._paths(folders)
+        if paths:
+            return spark.read.schema(schema).parquet(*map(glob_literal, paths))
+        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
     def _publish(self, base: _Version, schema: StructType, folders: Folders, mark: Mark | None = None) -> Table:
         marks = {**base.marks, mark.writer: mark.number} if mark else base.marks
@@ -245,8 +250,8 @@ def _combined(parts: Iterable[Folders]) -> Folders:
     return combined
 
 
-def _within(folders: Folders, months: Iterable[date]) -> Folders:
-    kept = {month.isoformat() for month in months}
+def _within(folders: Folders, months: Iterable[date] | None) -> Folders:
+    kept = folders if months is None else {month.isoformat() for month in months}
     return {month: paths for month, paths in folders.items() if month in kept}
 
 

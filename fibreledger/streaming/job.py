@@ -18,16 +18,16 @@ from fibreledger.sources.schemas import FEED_SCHEMAS
 from fibreledger.sources.warehouse import Mark, Warehouse
 
 
-def landed_feeds(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> Feeds:
-    """The feeds as streams of the Parquet files that arrive in ``<landing>/<feed>``."""
+def feed_stream(spark: SparkSession, feed: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files in the folders that match a path pattern, as a stream with the feed's declared schema."""
+    # By default Spark ignores a new file whose modification time is a week older than the newest it has seen.
+    reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFileAge", "36500d")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(pattern)
 
-    def read(name: str) -> DataFrame:
-        reader = spark.readStream.schema(FEED_SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(glob_literal(f"{landing}/{name}"))
 
-    return Feeds(spark, read)
+def landed_feeds(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> Feeds:
+    """The feeds as streams of the files that arrive in ``<landing>/<feed>``."""
+    return Feeds(spark, lambda feed: feed_stream(spark, feed, glob_literal(f"{landing}/{feed}"), files_per_batch))
 
 
 class StreamJob(ABC):

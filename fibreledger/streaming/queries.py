@@ -1,15 +1,13 @@
-"""Each stream job, fed the feeds in ``data_dir`` in several deliveries with a stop and a restart between them."""
+"""Each stream job, replayed in several batches over the feeds in ``data_dir`` into a scratch warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fibreledger.config import DEFAULT_SCOPE, Scope
-from fibreledger.session import scratch_folder
 from fibreledger.sources.feeds import Feeds
 from fibreledger.sources.warehouse import Warehouse
 from fibreledger.streaming.devices import BoxActivity, CurrentRouters, RouterMonths, RouterSpells
-from fibreledger.streaming.job import StreamJob
 from fibreledger.streaming.replay import replay
 from fibreledger.streaming.services import InstallConfirmations, ServiceAccess
 from fibreledger.streaming.snapshots import ClosedMonthQueue, LivePortfolio
@@ -17,46 +15,41 @@ from fibreledger.streaming.snapshots import ClosedMonthQueue, LivePortfolio
 
 def stream_router_months(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The gmm router stage, built by appending each monthly row once."""
-    return _replayed(RouterMonths, spark, data_dir, scope.only("gmm"))
+    return replay(RouterMonths(Warehouse.at_or_scratch(spark), scope.only("gmm")), data_dir)
 
 
 def stream_history_upsert(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The keyed monthly history of all groups, built by enriching and upserting snapshots as they arrive."""
-    feeds, job = Feeds.in_folder(spark, data_dir), LivePortfolio(Warehouse.at_or_scratch(spark), scope)
-    job.fix_enrichment(feeds)
-    return replay(job, feeds, scratch_folder(spark, "landing"))
+    job = LivePortfolio(Warehouse.at_or_scratch(spark), scope)
+    job.fix_enrichment(Feeds.in_folder(spark, data_dir))
+    return replay(job, data_dir)
 
 
 def stream_service_access(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each fixed service's latest status and fibre access details."""
-    return _replayed(ServiceAccess, spark, data_dir, scope)
+    return replay(ServiceAccess(Warehouse.at_or_scratch(spark), scope), data_dir)
 
 
 def stream_current_router(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each line's current router model and the one before it."""
-    return _replayed(CurrentRouters, spark, data_dir, scope)
+    return replay(CurrentRouters(Warehouse.at_or_scratch(spark), scope), data_dir)
 
 
 def stream_router_spells(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each line's spells of activity, separated by silences of more than two weeks."""
-    return _replayed(RouterSpells, spark, data_dir, scope)
+    return replay(RouterSpells(Warehouse.at_or_scratch(spark), scope), data_dir)
 
 
 def stream_box_daily_activity(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Readings and distinct customers per day, brand and set-top-box model."""
-    return _replayed(BoxActivity, spark, data_dir, scope)
+    return replay(BoxActivity(Warehouse.at_or_scratch(spark), scope), data_dir)
 
 
 def stream_install_confirmation(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every installation, with the day on which it came online if that was within two weeks."""
-    return _replayed(InstallConfirmations, spark, data_dir, scope)
+    return replay(InstallConfirmations(Warehouse.at_or_scratch(spark), scope), data_dir)
 
 
 def stream_closed_month_queue(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Per brand and month, the snapshots that arrived in time and those queued for a backfill."""
-    return _replayed(ClosedMonthQueue, spark, data_dir, scope)
-
-
-def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str, scope: Scope) -> DataFrame:
-    feeds = Feeds.in_folder(spark, data_dir)
-    return replay(job(Warehouse.at_or_scratch(spark), scope), feeds, scratch_folder(spark, "landing"))
+    return replay(ClosedMonthQueue(Warehouse.at_or_scratch(spark), scope), data_dir)

@@ -1,8 +1,9 @@
-"""Feeding stored feeds to a stream job in their order of arrival, to backfill the job or to try it out."""
+"""Running a stream job over stored feeds, to backfill the job or to try it out."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping
 from functools import partial
 from itertools import pairwise
 
@@ -10,25 +11,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.operators.layout import stack
-from fibreledger.session import run_together
-from fibreledger.sources.feeds import Feeds
-from fibreledger.streaming.job import StreamJob, landed_feeds
+from fibreledger.session import run_together, scratch_folder
+from fibreledger.sources.feeds import Feeds, feed_pattern
+from fibreledger.streaming.job import StreamJob, feed_stream, landed_feeds
 
 
-def replay(job: StreamJob, feeds: Feeds, landing: str, deliveries: int = 3) -> DataFrame:
-    """Deliver every row of the job's feeds to ``landing``, oldest first, and return the job's result.
+def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
+    """Pass every row of the job's feeds through it in several batches, and return the job's result.
 
-    The job is stopped after each delivery and resumed from its checkpoint for the next.
+    Feeds of many files are streamed where they lie. A batch cannot be smaller than a file, so feeds of few files
+    are delivered to a scratch folder in parts instead.
     """
-    spark, sources = feeds.spark, feeds.open(job.feed_names())
-    streams = landed_feeds(spark, landing)
-    for arrived in _arrival_ranges(sources.values(), deliveries):
-        writers = {name: rows.where(arrived).write.mode("append") for name, rows in sources.items()}
-        run_together(spark, [partial(writer.parquet, f"{landing}/{name}") for name, writer in writers.items()])
-        job.drain(streams)
+    spark = job.warehouse.spark
+    sources = Feeds.in_folder(spark, data_dir).open(job.feed_names())
+    files = {feed: len(rows.inputFiles()) for feed, rows in sources.items()}
+
+    def in_place(feed: str) -> DataFrame:
+        return feed_stream(spark, feed, feed_pattern(spark, data_dir, feed), math.ceil(files[feed] / batches))
+
+    if min(files.values()) > 1:
+        job.drain(Feeds(spark, in_place))
+    else:
+        _deliver_in_parts(job, sources, batches)
     return job.result()
 
 
+def _deliver_in_parts(job: StreamJob, sources: Mapping[str, DataFrame], parts: int) -> None:
+    """Land the rows in their order of arrival. The job stops after each part and resumes from its checkpoint."""
+    spark = job.warehouse.spark
+    landing = scratch_folder(spark, "landing")
+    for arrived in _arrival_ranges(sources.values(), parts):
+        writers = {feed: rows.where(arrived).write.mode("append") for feed, rows in sources.items()}
+        run_together(spark, [partial(writer.parquet, f"{landing}/{feed}") for feed, writer in writers.items()])
+        job.drain(landed_feeds(spark, landing))
+
+
 def _arrival_ranges(sources: Iterable[DataFrame], count: int) -> list[Column]:
     """Filters on ``loaded_at`` that split all rows into ranges of about equal size."""
     arrivals = stack(rows.select(F.unix_seconds("loaded_at").alias("second")) for rows in sources)

@@ -14,6 +14,7 @@ from tests.compare import assert_matches_sql
 QUERIES = available_queries()
 
 SHARED_DEFINITIONS = {
+    "daily_run_incremental": "daily_run",
     "daily_run_restart": "daily_run",
     "merge_current_month": "daily_run",
     "unified_history": "initial_load",

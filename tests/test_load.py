@@ -7,12 +7,14 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from fibreledger import GMM, Feeds, Mode, Period, Warehouse, delete_months, resume_load, run_load
+from fibreledger import GMM, KRTV, Feeds, Mode, Period, Staging, Warehouse, delete_months, resume_load, run_load
+from fibreledger.definitions import definition
 from fibreledger.operators.upsert import RepeatedKeyError
 from fibreledger.plans import history
 from fibreledger.quality.validation import BlockingFaultError
 from fibreledger.sources.schemas import SchemaError
-from tests.feed_rows import day, gmm_box, gmm_router, indicator, snapshot, values, write_feeds
+from tests.compare import assert_matches_sql
+from tests.feed_rows import at, day, gmm_box, gmm_router, indicator, snapshot, values, write_feeds
 
 NOVEMBER, DECEMBER, RUN_DATE = day("11-01"), day("12-01"), day("12-15")
 KEYLESS = [snapshot(phone_nm=None), snapshot(phone_nm=None, brand_ds="IBAIRA")]
@@ -81,12 +83,38 @@ def test_daily_run_updates_the_enrichment_of_the_current_month_only(loaded, late
 
 
 def test_skipping_earlier_months_changes_only_the_portfolio_table(loaded, later):
-    run_load(later, loaded.path, run_date=RUN_DATE, stage_earlier_months=False)
+    run_load(later, loaded.path, run_date=RUN_DATE, staging=Staging.LOADED_MONTHS)
     assert set(values(loaded.table("gmm_portfolio").read(), "mes")) == {DECEMBER}
     assert main_service(loaded, DECEMBER) == (20241201, 1, "R2", None)
     assert main_service(loaded, NOVEMBER) == (20241130, 1, "R1", "STB")
 
 
+def test_incremental_runs_end_with_the_stage_tables_of_a_full_run(spark, warehouse, messy_dir):
+    feeds = Feeds.in_folder(spark, messy_dir)
+    for arrived, run_date in ((feeds.arrived_by(day("10-31")), day("10-31")), (feeds, DECEMBER), (feeds, RUN_DATE)):
+        run_load(arrived, warehouse.path, run_date=run_date, staging=Staging.INCREMENTAL, stop_after="stages")
+        resume_load(arrived, warehouse.path)
+    for name in ("gmm_routers", "krtv_routers", "gmm_set_top_boxes", "krtv_services", "gmm_portfolio"):
+        statement = definition(name.replace("portfolio", "monthly_portfolio"))
+        assert assert_matches_sql(warehouse.table(name).read(), statement, messy_dir) > 0
+
+
+@pytest.mark.parametrize(
+    ("changes", "reads_old_rows"),
+    [
+        ({}, False),
+        ({"groups": [GMM.with_brands(["ALBORA"]), KRTV]}, True),
+        ({"start": day("08-01")}, True),
+        ({"run_date": day("12-05")}, True),
+    ],
+)
+def test_incremental_run_skips_old_rows_unless_its_scope_has_changed(loaded, make_feeds, changes, reads_old_rows):
+    arrivals = {"old": at("12-06T23:59:59"), "new": at("12-07")}
+    feeds = make_feeds(customer_base=[snapshot(service_id=name, loaded_at=when) for name, when in arrivals.items()])
+    run_load(feeds, loaded.path, **{"run_date": RUN_DATE, "staging": Staging.INCREMENTAL, **changes})
+    assert december_services(loaded) == ["10", "gone", "new"] + ["old"] * reads_old_rows
+
+
 def test_backfill_of_one_group_reaches_closed_months_and_keeps_the_other_published(loaded, later):
     run_load(later, loaded.path, run_date=RUN_DATE, groups=[GMM], mode=Mode.BACKFILL, months=Period(NOVEMBER, NOVEMBER))
     assert main_service(loaded, NOVEMBER) == (20241130, 1, "R2", None)

@@ -16,7 +16,7 @@ from fibreledger.quality.queries import orphan_routers
 from fibreledger.stages.devices import router_readings
 from fibreledger.stages.portfolio import current_portfolio, keyed_portfolio
 from fibreledger.stages.services import matched_services
-from tests.feed_rows import gmm_box, snapshot, values
+from tests.feed_rows import day, gmm_box, snapshot, values
 
 REPORTS = [query for query in available_queries().values() if query.__module__ == "fibreledger.reports.queries"]
 
@@ -69,6 +69,11 @@ def test_current_month_skips_earlier_snapshots(spark, sample_dir, plan_of):
     assert "GreaterThanOrEqual(fecha_datos,20241201)" in plan and "tv_gmm" not in plan
 
 
+def test_incremental_filter_reaches_the_scan(spark, sample_dir, plan_of):
+    plan = plan_of(Feeds.in_folder(spark, sample_dir).new_since(day("12-07"))["customer_base"])
+    assert re.search(r"PushedFilters: \[Or\(GreaterThanOrEqual\(loaded_at.*GreaterThan\(fecha_datos,20241207", plan)
+
+
 def test_only_the_needed_struct_field_is_read(spark, sample_dir, plan_of):
     assert "fix_access:struct<provisioning_code:string>" in plan_of(orphan_routers(spark, sample_dir))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -15,6 +16,7 @@ from fibreledger.stages.devices import router_months
 from fibreledger.streaming.devices import BoxActivity, CurrentRouters, RouterMonths, RouterSpells
 from fibreledger.streaming.job import landed_feeds
 from fibreledger.streaming.keyed_table import KeyedTable
+from fibreledger.streaming.replay import replay
 from fibreledger.streaming.services import InstallConfirmations, ServiceAccess
 from fibreledger.streaming.snapshots import ClosedMonthQueue, LivePortfolio
 from tests.compare import assert_matches_sql
@@ -73,6 +75,24 @@ def test_crash_after_the_first_write_of_a_batch_loses_and_doubles_nothing(
     assert assert_matches_sql(deliver(job_type, **third).result(), definition(DEFINITIONS[job_type]), folder) > 0
 
 
+def test_feeds_of_many_files_are_replayed_where_they_lie(warehouse, feeds_dir, tmp_path):
+    snapshots = messy_rows(seed=11)["customer_base"]
+    for shard in range(6):
+        write_feed(tmp_path / f"customer_base_{shard}" / "rows.parquet", "customer_base", snapshots[shard::6])
+    job = ClosedMonthQueue(warehouse, DEFAULT_SCOPE)
+    statement = definition("stream_closed_month_queue")
+    assert assert_matches_sql(replay(job, str(tmp_path)), statement, feeds_dir(customer_base=snapshots)) > 0
+    assert job.queue.has(Mark(job.name, 2))
+
+
+def test_file_with_an_old_modification_time_is_not_ignored(deliver, tmp_path):
+    deliver(RouterMonths, routers_gmm=[gmm_router("R1")])
+    restored = tmp_path / "routers_gmm" / "restored.parquet"
+    write_feed(restored, "routers_gmm", [gmm_router("R2")])
+    os.utime(restored, (1_000_000_000, 1_000_000_000))
+    assert values(deliver(RouterMonths).result(), "router_model_id") == ["R1", "R2"]
+
+
 def test_late_reading_unites_two_spells(deliver):
     apart = [gmm_router(data_day_dt=day("09-01")), gmm_router(data_day_dt=day("09-29"))]
     assert deliver(RouterSpells, routers_gmm=apart).result().count() == 2

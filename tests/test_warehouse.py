@@ -66,11 +66,21 @@ def test_rows_of_another_layout_are_refused(table, monthly):
             table.append(rows)
 
 
+def test_appends_do_not_pile_up_folders(table, monthly, monkeypatch):
+    monkeypatch.setattr("fibreledger.sources.warehouse.MOST_FOLDERS", 2)
+    september = table.folders([SEPTEMBER])
+    for label in "abc":
+        assert len(table.append(monthly(label, OCTOBER)).folders([OCTOBER])) <= 2
+    assert values(table.read([OCTOBER]), "label") == ["a", "b", "c", "old"]
+    assert table.folders([SEPTEMBER]) == september
+
+
 def test_marked_change_takes_effect_once(table, monthly):
     for _ in range(2):
         table.append(monthly("new", OCTOBER), Mark("stream", 0))
     assert values(table.read([OCTOBER]), "label") == ["new", "old"]
     assert not table.has(Mark("stream", 1)) and not table.has(Mark("other", 0))
+    assert not table.replace(monthly("anew", OCTOBER)).has(Mark("stream", 0))
 
 
 def test_writer_that_lost_its_place_is_refused_rather_than_skipped(table, monthly):
