@@ -1 +1 @@
-"""Answers from sketches of fixed size, for questions whose exact answer would shuffle every key."""
+"""Answers from small summaries, for questions whose exact answer would shuffle every key."""

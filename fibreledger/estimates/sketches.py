@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ MERGE_TASKS = 256
 
 def line_sketches(readings: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the reporting lines per feed, router model and month."""
-    months = readings.where("model is not null").groupBy("feed", "model", month_start("day").alias("mes"))
-    return months.agg(F.hll_sketch_agg(_countable("line_code"), SKETCH_SIZE_LOG2).alias("sketch"))
+    rows = readings.where("model is not null").withColumn("mes", month_start("day"))
+    sketch = F.hll_sketch_agg(_countable("line_code"), SKETCH_SIZE_LOG2)
+    return _summarise(rows, ["feed", "model", "mes"], sketch=(sketch, F.hll_union_agg("sketch")))
 
 
 def model_reach(sketches: DataFrame) -> DataFrame:
@@ -44,39 +45,44 @@ def feed_overlap(router_feeds: Iterable[DataFrame], tv_feeds: Iterable[DataFrame
     def customers(feeds: Iterable[DataFrame]) -> DataFrame:
         return stack(feed.where(date_in("data_day_dt", period)).select(CUSTOMER).dropna() for feed in feeds)
 
-    def sketch(kind: str) -> Column:
+    def sketch(kind: str) -> tuple[Column, Column]:
         customer = F.when(F.col("kind") == kind, _countable("customer_id"))
-        return F.theta_sketch_agg(customer, SKETCH_SIZE_LOG2).alias(kind)
+        return F.theta_sketch_agg(customer, SKETCH_SIZE_LOG2), F.theta_union_agg(kind, SKETCH_SIZE_LOG2)
 
     rows = stack_labelled({"router": customers(router_feeds), "tv": customers(tv_feeds)}, "kind")
     with_router, with_tv = F.theta_sketch_estimate("router"), F.theta_sketch_estimate("tv")
     with_both = F.theta_sketch_estimate(F.theta_intersection("router", "tv"))
-    return (
-        rows.groupBy("brand_ds")
-        .agg(sketch("router"), sketch("tv"))
-        .select(
-            "brand_ds",
-            with_router.alias("router_customers"),
-            with_tv.alias("tv_customers"),
-            F.least(with_both, with_router, with_tv).alias("both_customers"),
-        )
+    return _summarise(rows, ["brand_ds"], router=sketch("router"), tv=sketch("tv")).select(
+        "brand_ds",
+        with_router.alias("router_customers"),
+        with_tv.alias("tv_customers"),
+        F.least(with_both, with_router, with_tv).alias("both_customers"),
     )
 
 
-def delivery_delays(feeds: Mapping[str, DataFrame], rank_error: float = 0.0005) -> DataFrame:
-    """Percentiles of the minutes from the start of a row's day to its arrival, per feed and month."""
+def delivery_delays(feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Percentiles of the minutes from the start of a row's day to its arrival, per feed and month.
+
+    The summary is a histogram by minute. Its size depends on the span of the delays, not on the number of rows,
+    and unlike a percentile sketch it is merged in parallel and has no error.
+    """
     dated = {feed: rows.select(data_day(feed).alias("day"), "loaded_at") for feed, rows in feeds.items()}
-    delay = minutes_since("day", "loaded_at")
-    percentiles = F.percentile_approx(delay, list(PERCENTILES.values()), math.ceil(1 / rank_error))
-    return (
+    histogram = (
         stack_labelled(dated, "source_table")
         .where("day is not null")
-        .groupBy("source_table", month_start("day").alias("mes"))
-        .agg(
-            F.count("*").alias("row_count"),
-            *(percentiles[position].alias(name) for position, name in enumerate(PERCENTILES)),
-            F.max(delay).alias("max_delay"),
-        )
+        .groupBy("source_table", month_start("day").alias("mes"), minutes_since("day", "loaded_at").alias("delay"))
+        .count()
+    )
+    month = Window.partitionBy("source_table", "mes")
+    share_arrived = F.sum("count").over(month.orderBy("delay")) / F.sum("count").over(month)
+    percentiles = [
+        F.min(F.when(F.col("share_arrived") >= share, F.col("delay"))).alias(name)
+        for name, share in PERCENTILES.items()
+    ]
+    return (
+        histogram.withColumn("share_arrived", share_arrived)
+        .groupBy("source_table", "mes")
+        .agg(F.sum("count").alias("row_count"), *percentiles, F.max("delay").alias("max_delay"))
     )
 
 
@@ -84,17 +90,18 @@ def heavy_customers(feeds: Mapping[str, DataFrame], share: float = 0.001) -> Dat
     """Every customer with at least ``share`` of a feed's rows, and none with less than half of that.
 
     A frequent-items sketch that tracks ``12 / share`` customers miscounts by less than a quarter of ``share``, so
-    a threshold of three quarters separates the two. Sketches are merged in two levels to spare any single task.
+    a threshold of three quarters separates the two.
     """
     tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
     customer = F.to_json(F.array(*(F.col(name).cast("string") for name in CUSTOMER))).alias("customer")
-    sketches = (
-        stack_labelled({feed: rows.select(customer) for feed, rows in feeds.items()}, "source_table")
-        .withColumn("merge_task", F.spark_partition_id() % MERGE_TASKS)
-        .groupBy("source_table", "merge_task")
-        .agg(F.expr(f"approx_top_k_accumulate(customer, {tracked}) as sketch"), F.count("*").alias("table_rows"))
-        .groupBy("source_table")
-        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"), F.sum("table_rows").alias("table_rows"))
+    sketches = _summarise(
+        stack_labelled({feed: rows.select(customer) for feed, rows in feeds.items()}, "source_table"),
+        ["source_table"],
+        sketch=(
+            F.expr(f"approx_top_k_accumulate(customer, {tracked})"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked})"),
+        ),
+        table_rows=(F.count("*"), F.sum("table_rows")),
     )
     parts = F.from_json("item", "array<string>")
     return (
@@ -105,6 +112,17 @@ def heavy_customers(feeds: Mapping[str, DataFrame], share: float = 0.001) -> Dat
     )
 
 
+def _summarise(rows: DataFrame, keys: Sequence[str], **summaries: tuple[Column, Column]) -> DataFrame:
+    """Aggregate by few keys in two levels, so that no task has to merge a sketch from every input task.
+
+    Each summary is a pair: the aggregate that builds it from rows, and the one that merges it under its name.
+    """
+    built = [build.alias(name) for name, (build, _) in summaries.items()]
+    merged = [merge.alias(name) for name, (_, merge) in summaries.items()]
+    parts = rows.withColumn("merge_task", F.spark_partition_id() % MERGE_TASKS).groupBy(*keys, "merge_task")
+    return parts.agg(*built).groupBy(*keys).agg(*merged)
+
+
 def _countable(column: str) -> Column:
     """Sketches ignore empty text, so they are given its hash."""
     return F.xxhash64(column)

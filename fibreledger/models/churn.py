@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fibreledger.config import Scope
 from fibreledger.functions.measures import total
 from fibreledger.models.classifier import fit_classifier
-from fibreledger.models.service_days import OUTCOME_WINDOW, service_days
+from fibreledger.models.service_days import OUTCOME_WINDOW, outcome_days, service_days
 from fibreledger.operators.joins import lookup_join
 from fibreledger.reports.upgrades import OUTDATED_WIFI
 from fibreledger.session import materialize
@@ -30,7 +30,7 @@ def risk_scores(feeds: Feeds, scope: Scope, scoring_day: date, model_path: str)
     happened afterwards, as far as the scope reaches, and serves evaluation only.
     """
     settled = _settled_days(feeds[SNAPSHOTS], scope.until(scoring_day))
-    rows = materialize(service_days(feeds, scope, F.col("day").isin(*settled, scoring_day)))
+    rows = materialize(service_days(feeds, scope, [*settled, scoring_day]))
     examples = rows.where(F.col("day") < scoring_day).withColumn("label", F.col("leaves").cast("int"))
     fit_classifier(examples, RISK_FEATURES, classes=2).save(model_path)
 
@@ -50,7 +50,7 @@ def upgrade_cases(feeds: Feeds, scope: Scope, wifi_types: DataFrame, outdated: s
     for day in reversed(_settled_days(feeds[SNAPSHOTS], scope)):
         if not landmarks or (landmarks[-1] - day).days >= OUTCOME_WINDOW[1]:
             landmarks.append(day)
-    rows = service_days(feeds, scope, F.col("day").isin(landmarks))
+    rows = service_days(feeds, scope, landmarks)
     old_models = wifi_types.where(F.col("wifi_type") == outdated).select(F.col("model").alias("first_model"))
     began_outdated = lookup_join(rows, old_models, ["first_model"], "left_semi")
     typed = lookup_join(began_outdated, wifi_types.dropna(), ["model"], "inner")
@@ -110,6 +110,4 @@ def _settled_days(snapshots: DataFrame, scope: Scope) -> list[date]:
     """The snapshot days whose outcome window closes within the scope and holds a snapshot day itself."""
     distinct = keyed_snapshots(snapshots, scope).select("fecha_datos").distinct()
     days = {row[0] for row in distinct.select(snapshot_day()).collect()}
-    offsets = [timedelta(days=offset) for offset in range(OUTCOME_WINDOW[0], OUTCOME_WINDOW[1] + 1)]
-    observed = (day for day in days if any(day + offset in days for offset in offsets))
-    return sorted(day for day in observed if day <= last_settled_day(scope))
+    return sorted(day for day in days if day <= last_settled_day(scope) and days.intersection(outcome_days(day)))

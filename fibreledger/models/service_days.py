@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.config import Period, Scope
+from fibreledger.functions.dates import date_in
 from fibreledger.models.classifier import band
 from fibreledger.operators.joins import as_of_join, lookup_join, timeline_join
 from fibreledger.operators.ranking import by_key, greatest_per_key
@@ -28,6 +30,11 @@ FEE_EDGES = [0, 25, 30, 35, 40, 45, 50, 60, 70, 100]
 SILENCE_EDGES = [4, 8, 14, 21, 28]
 
 
+def outcome_days(day: date) -> list[date]:
+    first, last = OUTCOME_WINDOW
+    return [day + timedelta(days=offset) for offset in range(first, last + 1)]
+
+
 def tenure_band(day: Column) -> Column:
     return band(F.datediff(day, "activation_dt"), TENURE_EDGES).alias("tenure_band")
 
@@ -36,30 +43,23 @@ def fee_band() -> Column:
     return band(F.col("monthly_fee"), FEE_EDGES).alias("fee_band")
 
 
-def service_days(feeds: Feeds, scope: Scope, wanted: Column) -> DataFrame:
-    """One row per ``pk`` and snapshot ``day`` that passes ``wanted``.
+def service_days(feeds: Feeds, scope: Scope, days: Sequence[date]) -> DataFrame:
+    """One row per ``pk`` with a snapshot on one of the days.
 
     Only ``leaves`` looks ahead; it means something once the outcome window has closed and held a snapshot day.
-    Every other column comes from rows dated on or before ``day``.
+    Every other column comes from rows dated on or before the row's ``day``.
     """
     feeds.open(feed_names(scope.groups))
-    service, terms = ["brand_ds", "customer_id", "service_id"], ["plan_id", "monthly_fee", "activation_dt"]
-    snapshots = keyed_snapshots(feeds[SNAPSHOTS], scope).select("pk", snapshot_day().alias("day"), *service, *terms)
-    later = by_key("pk").orderBy(F.unix_date("day")).rangeBetween(*OUTCOME_WINDOW)
-    rows = (
-        greatest_per_key(snapshots, ["pk", "day"], [*service, *terms])
-        .withColumns({"leaves": F.count("*").over(later) == 0, "feed": brand_group(scope.groups)})
-        .where(wanted)
-    )
-
-    devices = scope.during(Period(scope.period.start - LOOK_BACK, scope.period.end))
-    codes = fixed_indicators(feeds[INDICATORS]).select("service_id", "brand_ds", "period", line_code()).dropna()
+    known = scope.during(Period(scope.period.start - LOOK_BACK, max(days, default=scope.period.start)))
+    codes = fixed_indicators(feeds[INDICATORS]).where(F.col("period") <= known.period.end)
+    codes = codes.select("service_id", "brand_ds", "period", line_code()).dropna()
     codes = greatest_per_key(codes, ["service_id", "brand_ds", "period"], ["line_code"])
-    readings = line_readings(feeds, devices).selectExpr(*LINE, "day", "upper(model) as model")
-    boxes = tv_readings(feeds, devices).groupBy("feed", *CUSTOMER).agg(F.min("data_day_dt").alias("first_box_day"))
-    rows = as_of_join(rows, codes, ["service_id", "brand_ds"], "day", "period")
-    rows = lookup_join(rows, boxes, ["feed", *CUSTOMER])
-    rows = timeline_join(rows, greatest_per_key(readings, [*LINE, "day"], ["model"]), LINE)
+    readings = line_readings(feeds, known).where(date_in("day", known.period))
+    readings = greatest_per_key(readings.selectExpr(*LINE, "day", "upper(model) as model"), [*LINE, "day"], ["model"])
+    boxes = tv_readings(feeds, known).groupBy("feed", *CUSTOMER).agg(F.min("data_day_dt").alias("first_box_day"))
+
+    rows = as_of_join(_outcomes(feeds[SNAPSHOTS], scope, days), codes, ["service_id", "brand_ds"], "day", "period")
+    rows = timeline_join(lookup_join(rows, boxes, ["feed", *CUSTOMER]), readings, LINE)
 
     # Codes are reused, so readings from before the activation belong to an earlier service.
     own_readings = "filter(timeline, reading -> reading.day <= day and (reading.day < activation_dt) is not true)"
@@ -79,3 +79,16 @@ def service_days(feeds: Feeds, scope: Scope, wanted: Column) -> DataFrame:
         F.array_max(named)["model"].alias("model"),
         F.expr("(first_box_day <= day) is true").alias("has_box"),
     )
+
+
+def _outcomes(snapshots: DataFrame, scope: Scope, days: Sequence[date]) -> DataFrame:
+    """Each service's snapshot on each of the days, and whether it has none in the outcome window."""
+    details = ["brand_ds", "customer_id", "service_id", "plan_id", "monthly_fee", "activation_dt"]
+    needed = sorted({*days, *(later for day in days for later in outcome_days(day))})
+    rows = keyed_snapshots(snapshots, scope).select("pk", snapshot_day().alias("day"), *details)
+    window = by_key("pk").orderBy(F.unix_date("day")).rangeBetween(*OUTCOME_WINDOW)
+    return (
+        greatest_per_key(rows.where(F.col("day").isin(needed)), ["pk", "day"], details)
+        .withColumns({"leaves": F.count("*").over(window) == 0, "feed": brand_group(scope.groups)})
+        .where(F.col("day").isin(list(days)))
+    )

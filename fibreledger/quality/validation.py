@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.config import BrandGroup
@@ -28,8 +28,8 @@ class BlockingFaultError(ValueError):
     """A strict run met an unreadable snapshot date or an id that is not an integer."""
 
 
-def with_verdict(rows: DataFrame, feed: str, groups: Sequence[BrandGroup] = ()) -> DataFrame:
-    """Add ``verdict``: the first fault that a row of the feed has, or ``ok``."""
+def verdict(feed: str, groups: Sequence[BrandGroup] = ()) -> Column:
+    """The first fault that a row of the feed has, or ``ok``."""
     rules = {"missing_date": F.isnull(day_column(feed))}
     if feed == SNAPSHOTS:
         rules["bad_date"] = data_day(feed).isNull()
@@ -42,21 +42,22 @@ def with_verdict(rows: DataFrame, feed: str, groups: Sequence[BrandGroup] = ())
         if feed == group.tv_feed:
             rules["missing_customer"] = F.isnull("customer_id")
             rules["missing_model"] = F.isnull(group.box_model)
-    return append_columns(rows, {"verdict": first_label(rules, "ok")})
+    return first_label(rules, "ok")
 
 
-def verdict_counts(judged: Mapping[str, DataFrame]) -> DataFrame:
+def verdict_counts(feeds: Mapping[str, DataFrame], groups: Sequence[BrandGroup] = ()) -> DataFrame:
     """Rows per feed and verdict, and whether the verdict stops a strict load."""
-    verdicts = stack_labelled({feed: rows.select("verdict") for feed, rows in judged.items()}, "source_table")
-    return verdicts.groupBy("source_table", "verdict").agg(
-        F.count("*").alias("row_count"), F.col("verdict").isin(*BLOCKING_VERDICTS).alias("blocks_load")
+    verdicts = {feed: rows.select(verdict(feed, groups).alias("verdict")) for feed, rows in feeds.items()}
+    return (
+        stack_labelled(verdicts, "source_table")
+        .groupBy("source_table", "verdict")
+        .agg(F.count("*").alias("row_count"), F.col("verdict").isin(*BLOCKING_VERDICTS).alias("blocks_load"))
     )
 
 
 def blocking_faults(feeds: Feeds) -> DataFrame:
     """The verdict counts of unreadable snapshot dates and non-integer ids only. Reads four columns in all."""
-    judged = {feed: with_verdict(feeds[feed], feed) for feed in (SNAPSHOTS, INDICATORS)}
-    return verdict_counts(judged).where("blocks_load")
+    return verdict_counts(feeds.open([SNAPSHOTS, INDICATORS])).where("blocks_load")
 
 
 def report_faults(counts: DataFrame, strict: bool) -> None:
@@ -74,9 +75,11 @@ def report_faults(counts: DataFrame, strict: bool) -> None:
 
 def validate_feeds(feeds: Feeds, warehouse: Warehouse, groups: Sequence[BrandGroup], strict: bool = False) -> DataFrame:
     """Check every feed's schema, copy each faulty row to ``quarantined_<feed>`` and return the verdict counts."""
-    judged = {feed: with_verdict(rows, feed, groups) for feed, rows in feeds.open(feed_names(groups)).items()}
-    tables = {f"quarantined_{feed}": rows.where("verdict != 'ok'") for feed, rows in judged.items()}
-    tables[VERDICTS_TABLE] = verdict_counts(judged)
+    opened = feeds.open(feed_names(groups))
+    tables = {VERDICTS_TABLE: verdict_counts(opened, groups)}
+    for feed, rows in opened.items():
+        checked = append_columns(rows, {"verdict": verdict(feed, groups)})
+        tables[f"quarantined_{feed}"] = checked.where("verdict != 'ok'")
     run_together(feeds.spark, [partial(warehouse.table(name).replace, rows) for name, rows in tables.items()])
     counts = warehouse.table(VERDICTS_TABLE).read()
     report_faults(counts, strict)

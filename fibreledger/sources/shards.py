@@ -35,4 +35,5 @@ def _shard_suffix(prefix: str) -> Column:
     """Spark reports a row's file as a URL, so the prefix is sought in that encoding and the suffix is decoded."""
     encoded = re.sub(r'[ "#%<>?\[\\\]^`{|}]', lambda match: quote(match[0]), prefix)
     shard = F.substring_index(F.substring_index("_metadata.file_path", f"/{encoded}", -1), "/", 1)
-    return F.url_decode(F.replace(F.substring_index(shard, ".parquet", 1), F.lit("+"), F.lit("%2B")))
+    suffix = F.substring_index(shard, ".parquet", 1)
+    return F.when(suffix.contains("%"), F.url_decode(F.replace(suffix, F.lit("+"), F.lit("%2B")))).otherwise(suffix)
