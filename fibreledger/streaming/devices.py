@@ -14,7 +14,7 @@ from fibreledger.sources.feeds import Feeds
 from fibreledger.sources.warehouse import Mark, Warehouse
 from fibreledger.stages.devices import LINE, line_readings, router_readings, tv_readings
 from fibreledger.stages.tables import group_table
-from fibreledger.streaming.job import StreamJob, cached, distinct_days
+from fibreledger.streaming.job import StreamJob, distinct_days, months_of
 from fibreledger.streaming.keyed_table import KeyedTable
 
 
@@ -137,8 +137,8 @@ class RouterSpells(StreamJob):
 class BoxActivity(StreamJob):
     """Counts readings and exact distinct customers per feed, day, brand and set-top-box model.
 
-    A second table remembers who has been counted. It is written after the counts, so a batch that is replayed
-    between the two writes still finds the same new customers.
+    A second table remembers in which batch each customer was first seen. A batch adds only those to the counts,
+    and finds the same ones if it is replayed.
     """
 
     name = "box_activity"
@@ -147,7 +147,7 @@ class BoxActivity(StreamJob):
     def __init__(self, warehouse: Warehouse, scope: Scope) -> None:
         super().__init__(warehouse, scope)
         self.counts = warehouse.table(self.name)
-        self.counted = warehouse.table("box_activity_customers")
+        self.customers = warehouse.table("box_activity_customers")
 
     def feed_names(self) -> list[str]:
         return [group.tv_feed for group in self.scope.groups]
@@ -157,19 +157,21 @@ class BoxActivity(StreamJob):
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
         days = distinct_days(batch, "data_day_dt")
-        months = sorted({day.replace(day=1) for day in days})
-        known = self.counted.ensure(batch.schema).read(months).where(F.col("data_day_dt").isin(days))
-        with cached(missing_from(batch, known)) as newcomers:
-            increments = batch.selectExpr(*self.key, "1L as readings", "0L as customers").unionByName(
-                newcomers.selectExpr(*self.key, "0L as readings", "1L as customers")
-            )
-            totals = (
-                increments.unionByName(self.counts.ensure(increments.schema).read(months))
-                .groupBy(*self.key)
-                .agg(total("readings").alias("readings"), total("customers").alias("customers"))
-            )
-            self.counts.replace_months(totals, months, mark)
-            self.counted.append(newcomers, mark)
+        months, number = months_of(days), F.lit(mark.number).cast("long")
+        self.customers.ensure(batch.withColumn("first_batch", number).schema)
+        known = self.customers.read(months).where(F.col("data_day_dt").isin(days))
+        self.customers.append(missing_from(batch, known).withColumn("first_batch", number), mark)
+
+        newcomers = self.customers.read(months).where(F.col("first_batch") == number)
+        increments = batch.selectExpr(*self.key, "1L as readings", "0L as customers").unionByName(
+            newcomers.selectExpr(*self.key, "0L as readings", "1L as customers")
+        )
+        totals = (
+            increments.unionByName(self.counts.ensure(increments.schema).read(months))
+            .groupBy(*self.key)
+            .agg(total("readings").alias("readings"), total("customers").alias("customers"))
+        )
+        self.counts.replace_months(totals, months, mark)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("mes")

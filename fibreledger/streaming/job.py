@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fibreledger.config import Scope
@@ -75,15 +74,10 @@ class StreamJob(ABC):
         self.start(streams, availableNow=True).awaitTermination()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is used several times. Blocks lost with an executor are recomputed from its files."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
-def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
+def distinct_days(rows: DataFrame, day: str) -> list[date]:
     """The days or months that a batch touches, to limit which stored rows are read. The calendar bounds them."""
     return sorted(row[0] for row in rows.select(day).distinct().collect())
+
+
+def months_of(days: Iterable[date]) -> list[date]:
+    return sorted({day.replace(day=1) for day in days})

@@ -15,7 +15,7 @@ from fibreledger.sources.feeds import INDICATORS, Feeds
 from fibreledger.sources.warehouse import Mark, Warehouse
 from fibreledger.stages.devices import line_readings
 from fibreledger.stages.services import fixed_indicators, line_code
-from fibreledger.streaming.job import StreamJob
+from fibreledger.streaming.job import StreamJob, months_of
 from fibreledger.streaming.keyed_table import KeyedTable
 
 # Among the indicators of one day, a later one in this list overrides an earlier one.
@@ -86,7 +86,7 @@ class InstallConfirmations(StreamJob):
         touched = batch.select("is_reading", "day").distinct().collect()
         read_on, added_on = ({row.day for row in touched if row.is_reading == kind} for kind in (True, False))
         days = read_on | self._windows(added_on, direction=1)
-        months = _months_of(added_on | self._windows(read_on, direction=-1))
+        months = months_of(added_on | self._windows(read_on, direction=-1))
 
         arrived = batch.where("not is_reading").withColumnRenamed("day", "added_on")
         arrived = arrived.selectExpr(*self.key, "mes", "date(null) as first_reading_day")
@@ -95,7 +95,7 @@ class InstallConfirmations(StreamJob):
             .groupBy(*self.key, "mes")
             .agg(F.min("first_reading_day").alias("first_reading_day"))
         )
-        readings = self.reading_days.read(_months_of(days)).where(F.col("day").isin(sorted(days))).drop("mes")
+        readings = self.reading_days.read(months_of(days)).where(F.col("day").isin(sorted(days))).drop("mes")
         first = F.least("first_reading_day", F.array_min(F.filter("timeline.day", self._in_time)))
         confirmed = timeline_join(known, readings, ["line_code"]).withColumn("first_reading_day", first)
         self.installations.replace_months(confirmed.select(known.columns), months, mark)
@@ -110,7 +110,3 @@ class InstallConfirmations(StreamJob):
     def _windows(self, days: Iterable[date], direction: int) -> set[date]:
         numbers = {day.toordinal() + direction * offset for day in days for offset in range(self.within_days + 1)}
         return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
-
-
-def _months_of(days: Iterable[date]) -> list[date]:
-    return sorted({day.replace(day=1) for day in days})

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
-from fibreledger.cli import main
+from fibreledger.cli import available_queries, main
 from tests.feed_rows import gmm_router, snapshot, values, write_feed
 
 
@@ -44,6 +46,11 @@ def test_query_result_can_be_saved(run, spark, feeds_dir, tmp_path):
     assert values(spark.read.csv(f"{tmp_path}/out", header=True), "model", "readings") == [("R1", "1")]
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parent.parent / "QUERIES.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE)) == sorted(available_queries())
+
+
 def test_strict_validation_fails_with_a_message(run, feeds_dir, warehouse):
     line = f"validate --feeds {feeds_dir(customer_base=[snapshot(0)])} --warehouse {warehouse.path} --strict"
     assert "error: 1 rows of customer_base with bad_date" in run(line, status=1)
