@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta, timezone
 
+# The first day that the histories cover.
 HISTORY_START = date(2024, 9, 1)
 
 
@@ -79,6 +80,7 @@ class BrandGroup:
         return replace(self, brands=tuple(brands))
 
 
+# The operator's two brand groups: their brands, spelt as the snapshots must spell them, and their feeds' columns.
 GMM = BrandGroup(
     name="gmm",
     brands=("ALBORA", "BRUMAR", "CIERZA", "DUNAVEL", "ENLAZOR", "FAROLIA"),

@@ -6,7 +6,6 @@ What a model stores goes to the warehouse ``output``, or to scratch space if the
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict
 from datetime import date
 from uuid import uuid4
 
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fibreledger.config import DEFAULT_SCOPE, GMM, Scope
 from fibreledger.models import churn, lifetimes, wifi
-from fibreledger.models.segments import FEATURES, Segmentation, customer_features
+from fibreledger.models.segments import Segmentation, customer_features
 from fibreledger.reports.upgrades import model_wifi_types
 from fibreledger.session import materialize
 from fibreledger.sources.feeds import Feeds
@@ -76,6 +75,5 @@ def customer_segments(
     current = current_portfolio(Feeds.in_folder(spark, data_dir), scope)
     customers = materialize(customer_features(current, scope.period.end))
     segmentation = Segmentation.fit(customers)
-    models = Journal(Warehouse.at_or_scratch(spark, output).root, "models/customer_segments")
-    models.append({"features": FEATURES, **asdict(segmentation)})
+    segmentation.save(Warehouse.at_or_scratch(spark, output))
     return segmentation.assign(customers)

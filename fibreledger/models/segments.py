@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 
@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.session import materialize, run_together
+from fibreledger.sources.files import Journal
+from fibreledger.sources.warehouse import Warehouse
 from fibreledger.stages.snapshots import CUSTOMER
 
 FEATURES = ["log_services", "tenure_years", "router_share", "box_share"]
+STORED_AT = "models/customer_segments"
 
 
 def customer_features(current: DataFrame, day: date) -> DataFrame:
@@ -57,6 +60,17 @@ class Segmentation:
         best = min(models, key=lambda model: model.summary.trainingCost)
         return cls(means, deviations, sorted(centre.tolist() for centre in best.clusterCenters()))
 
+    @classmethod
+    def load(cls, warehouse: Warehouse) -> Segmentation:
+        """The segmentation saved last, to place later customers in the same segments."""
+        _, stored = Journal(warehouse.root, STORED_AT).latest()
+        if stored is None:
+            raise LookupError(f"{warehouse.path} holds no segmentation")
+        return cls(**stored)
+
+    def save(self, warehouse: Warehouse) -> None:
+        Journal(warehouse.root, STORED_AT).append(asdict(self))
+
     def assign(self, customers: DataFrame) -> DataFrame:
         """Add ``segment``, the number of the nearest centre."""
         point = _standardised(self.means, self.deviations)

@@ -79,7 +79,7 @@ def validate_feeds(feeds: Feeds, warehouse: Warehouse, groups: Sequence[BrandGro
     tables = {VERDICTS_TABLE: verdict_counts(opened, groups)}
     for feed, rows in opened.items():
         checked = append_columns(rows, {"verdict": verdict(feed, groups)})
-        tables[f"quarantined_{feed}"] = checked.where("verdict != 'ok'")
+        tables[f"quarantined_{feed}"] = checked.where("verdict != 'ok'").hint("rebalance", "verdict")
     run_together(feeds.spark, [partial(warehouse.table(name).replace, rows) for name, rows in tables.items()])
     counts = warehouse.table(VERDICTS_TABLE).read()
     report_faults(counts, strict)

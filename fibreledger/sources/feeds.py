@@ -22,7 +22,10 @@ INDICATORS = "service_kpis"
 
 
 class Feeds:
-    """The feeds by name, as in ``feeds["routers_gmm"]``. ``read`` returns the DataFrame for a name."""
+    """The feeds by name, as in ``feeds["routers_gmm"]``. ``read`` returns the DataFrame for a name.
+
+    A feed's files are listed when it is first used, so each run needs a new instance to see what has arrived since.
+    """
 
     def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame]) -> None:
         self.spark = spark

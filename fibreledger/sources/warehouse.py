@@ -116,7 +116,10 @@ class Warehouse:
     def _write(self, rows: DataFrame, levels: Mapping[str, Column]) -> str:
         folder = f"data/{uuid4().hex}"
         levels = {**levels, "_month": F.col(MONTH)} if MONTH in rows.columns else dict(levels)
-        rows.withColumns(levels).write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
+        if levels:
+            # Without this, every task would write a small file into every month.
+            rows = rows.withColumns(levels).hint("rebalance", *levels)
+        rows.write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
         return folder
 
     def _folders(self, written: str, rows: DataFrame) -> Folders:

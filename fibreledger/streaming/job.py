@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from datetime import date
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from fibreledger.sources.files import glob_literal
 from fibreledger.sources.schemas import FEED_SCHEMAS
 from fibreledger.sources.warehouse import Mark, Warehouse
 
+# PySpark prepares its callbacks at the first foreachBatch, which two threads must not do at once.
+_CALLBACK_SETUP = Lock()
+
 
 def feed_stream(spark: SparkSession, feed: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files in the folders that match a path pattern, as a stream with the feed's declared schema."""
@@ -61,12 +65,10 @@ class StreamJob(ABC):
 
     def start(self, streams: Feeds, **trigger: Any) -> StreamingQuery:
         """Start the job, or resume it where it stopped. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = (
-            self.transform(streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.path}/checkpoints/{self.name}")
-            .foreachBatch(lambda batch, number: self.store(batch, Mark(self.name, number)))
-        )
+        writer = self.transform(streams).writeStream.outputMode(self.output_mode)
+        writer = writer.option("checkpointLocation", f"{self.warehouse.path}/checkpoints/{self.name}")
+        with _CALLBACK_SETUP:
+            writer = writer.foreachBatch(lambda batch, number: self.store(batch, Mark(self.name, number)))
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, streams: Feeds) -> None:

@@ -82,11 +82,7 @@ class InstallConfirmations(StreamJob):
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
         self.reading_days.append(batch.where("is_reading").select("line_code", "day", "mes").distinct(), mark)
-
-        touched = batch.select("is_reading", "day").distinct().collect()
-        read_on, added_on = ({row.day for row in touched if row.is_reading == kind} for kind in (True, False))
-        days = read_on | self._windows(added_on, direction=1)
-        months = months_of(added_on | self._windows(read_on, direction=-1))
+        days, months = self._affected(batch)
 
         arrived = batch.where("not is_reading").withColumnRenamed("day", "added_on")
         arrived = arrived.selectExpr(*self.key, "mes", "date(null) as first_reading_day")
@@ -95,7 +91,7 @@ class InstallConfirmations(StreamJob):
             .groupBy(*self.key, "mes")
             .agg(F.min("first_reading_day").alias("first_reading_day"))
         )
-        readings = self.reading_days.read(months_of(days)).where(F.col("day").isin(sorted(days))).drop("mes")
+        readings = self.reading_days.read(months_of(days)).where(F.col("day").isin(days)).drop("mes")
         first = F.least("first_reading_day", F.array_min(F.filter("timeline.day", self._in_time)))
         confirmed = timeline_join(known, readings, ["line_code"]).withColumn("first_reading_day", first)
         self.installations.replace_months(confirmed.select(known.columns), months, mark)
@@ -104,6 +100,14 @@ class InstallConfirmations(StreamJob):
         rows = self.installations.read().drop("mes")
         return rows.withColumn("days_to_online", F.datediff("first_reading_day", "added_on"))
 
+    def _affected(self, batch: DataFrame) -> tuple[list[date], list[date]]:
+        """The reading days that a batch makes relevant, and the months of the installations that it may confirm."""
+        touched = batch.select("is_reading", "day").distinct().collect()
+        read_on = {row.day for row in touched if row.is_reading}
+        added_on = {row.day for row in touched if not row.is_reading}
+        days = read_on | self._windows(added_on, direction=1)
+        return sorted(days), months_of(added_on | self._windows(read_on, direction=-1))
+
     def _in_time(self, day: Column) -> Column:
         return F.datediff(day, "added_on").between(0, self.within_days)
 

@@ -47,9 +47,14 @@ class LivePortfolio(_SnapshotJob):
         writes = [partial(self.services.replace, chosen.services), partial(self.boxes.replace, chosen.boxes)]
         run_together(feeds.spark, writes)
 
+    def transform(self, streams: Feeds) -> DataFrame:
+        if not (self.services.exists() and self.boxes.exists()):
+            raise LookupError(f"{self.name} has no services and boxes to enrich with yet; fix them first")
+        return super().transform(streams)
+
     def store(self, batch: DataFrame, mark: Mark) -> None:
         keyed, keyless = batch.where("pk is not null"), batch.where("pk is null").select(snapshot_columns(batch))
-        writes = [partial(self._upsert, keyed, mark), partial(self.keyless.append, keyless, mark)]
+        writes = [partial(self._upsert, keyed, mark), partial(self.keyless.append, keyless.hint("rebalance"), mark)]
         run_together(batch.sparkSession, writes)
 
     def result(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,6 +210,15 @@ def test_faults_are_reported_and_stop_a_strict_run(loaded, make_feeds, caplog):
     assert "new" in december_services(loaded)
 
 
+def test_another_brand_group_is_only_configuration(loaded, make_feeds):
+    acquired = replace(GMM, name="acquired", brands=("NUEVA",), router_feed="routers_acquired")
+    rows = {"customer_base": [snapshot(brand_ds="NUEVA")], "service_kpis": [indicator(brand_ds="NUEVA")]}
+    own_routers = make_feeds(routers_gmm=[gmm_router("R7")])["routers_gmm"]
+    feeds = make_feeds(**rows).replacing(routers_acquired=own_routers)
+    run_load(feeds, loaded.path, run_date=RUN_DATE, groups=[acquired])
+    assert {("NUEVA", "R7"), ("ALBORA", "R1")} <= set(values(unified(loaded), "brand_ds", "router_model_id"))
+
+
 def test_empty_feeds_give_empty_histories_with_every_column(warehouse, make_feeds):
     run_load(make_feeds(), warehouse.path)
     assert unified(warehouse).isEmpty() and len(unified(warehouse).columns) == 32

@@ -12,7 +12,7 @@ import pytest
 from fibreledger import Feeds
 from fibreledger.config import DEFAULT_SCOPE
 from fibreledger.models import churn, queries
-from fibreledger.models.segments import FEATURES
+from fibreledger.models.segments import FEATURES, Segmentation
 from fibreledger.sources.feeds import data_day
 from fibreledger.sources.files import Journal
 from tests.feed_rows import access, day, gmm_router, indicator, snapshot, values
@@ -95,9 +95,9 @@ def test_segments_are_compact_and_their_scaling_is_stored(spark, large_sample_di
     assert ((points - centres[segments]) ** 2).sum() <= 0.45 * (points**2).sum()
     assert (distances.argmin(axis=1) == segments).mean() >= 0.99
 
-    stored = Journal(warehouse.root, "models/customer_segments").latest()[1]
-    assert stored["deviations"] == pytest.approx(raw.std(axis=0))
-    assert np.allclose(stored["centres"], centres, atol=0.05)
+    stored = Segmentation.load(warehouse)
+    assert stored.deviations == pytest.approx(raw.std(axis=0))
+    assert np.allclose(stored.centres, centres, atol=0.05)
 
 
 @pytest.mark.parametrize("customers", [0, 1, 3])

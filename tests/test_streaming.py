@@ -121,6 +121,11 @@ def test_snapshots_without_a_key_are_set_aside(warehouse, make_feeds, deliver):
     assert job.result().isEmpty() and values(job.keyless.read(), "remarks") == ["whole"]
 
 
+def test_live_portfolio_does_not_start_without_its_enrichment(deliver):
+    with pytest.raises(LookupError, match="no services and boxes"):
+        deliver(LivePortfolio, customer_base=[snapshot()])
+
+
 def test_late_snapshots_are_queued_whole(deliver):
     timely = snapshot(20241130, loaded_at=at("11-30T23:59:59"))
     late = snapshot(20241130, loaded_at=at("12-01"), remarks="whole")

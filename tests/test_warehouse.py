@@ -52,6 +52,11 @@ def test_months_taken_from_another_table_outlive_it(warehouse, table, monthly):
     assert not any(kept.startswith(unused) for kept in table.folders() for unused in warehouse.unused_folders())
 
 
+def test_number_of_files_follows_the_data_and_not_the_tasks(spark, warehouse):
+    rows = spark.range(900, numPartitions=30).select("id", F.add_months(F.lit(SEPTEMBER), F.col("id") % 3).alias("mes"))
+    assert len(warehouse.table("wide").replace(rows).read().inputFiles()) == 3
+
+
 def test_failed_write_changes_nothing(table):
     before = values(table.read())
     failing = F.when(F.col("mes") == NOVEMBER, F.raise_error("disk full")).otherwise("new")
