@@ -28,6 +28,10 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
@@ -51,11 +55,14 @@ class Folder:
             stream.close()
 
     def create_json(self, name: str, document: Any) -> None:
+        self.create_file(name, json.dumps(document, indent=1).encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Write a new file that readers see whole or not at all."""
         draft = self._at(f"{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(json.dumps(document, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._files.rename(draft, self._at(name)):
