@@ -44,8 +44,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """The text as a SQL literal."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+
+
 def one_of(column: str, values: Iterable[str]) -> Column:
     """``Column.isin`` for text, passed to Spark as one expression rather than value by value."""
-    escaped = (re.sub(r"[\\'{]", r"\\\g<0>", value) for value in values)
-    literals = ", ".join(f"'{value}'" for value in escaped)
+    literals = ", ".join(map(sql_text, values))
     return F.expr(f"{column} in ({literals})" if literals else "false")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,3 +29,8 @@ def with_day_sequence(rows: DataFrame, days: DataFrame, day: str) -> DataFrame:
     numbered = ordered.select("days", F.posexplode("days").alias("day_number", day))
     sequence = numbered.select(day, "day_number", F.get("days", F.col("day_number") + 1).alias("next_day"))
     return rows.join(F.broadcast(sequence), day)
+
+
+def distinct_days(rows: DataFrame, day: str) -> list[date]:
+    """The days or months that occur in a column without nulls. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(day).distinct().collect())

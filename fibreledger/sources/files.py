@@ -28,9 +28,12 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
     def uri(self) -> str:
-        """The folder's full address, which means the same on every machine."""
-        return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+        return self._new_path(self.full_path()).toUri().toASCIIString()
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
@@ -75,6 +78,10 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    def remove(self, name: str) -> None:
+        """Remove a subfolder that the caller has made in this run."""
+        self._files.delete(self._at(name), True)
+
     def _at(self, name: str) -> Any:
         return self._new_path(f"{self.path}/{name}")
 
@@ -93,16 +100,27 @@ class Journal:
     def __init__(self, root: Folder, name: str) -> None:
         self._root = root
         self._name = name
+        self._seen = 0
 
     def latest(self) -> tuple[int, Any]:
-        """The latest number and document, or ``(0, None)``."""
-        found = self._root.find_last(f"{self._name}/*.json")
-        if found is None:
-            return 0, None
-        return int(found.rpartition("/")[2].removesuffix(".json")), self._root.read_json(found)
+        """The latest number and document, or ``(0, None)``. The folder is listed only until one has been found."""
+        number = self._seen
+        if not (number and self._root.has(self._file(number))):
+            found = self._root.find_last(f"{self._name}/*.json")
+            if found is None:
+                return 0, None
+            number = int(found.rpartition("/")[2].removesuffix(".json"))
+        else:
+            while self._root.has(self._file(number + 1)):
+                number += 1
+        self._seen = number
+        return number, self._root.read_json(self._file(number))
 
     def add(self, number: int, document: Any) -> None:
-        self._root.create_json(f"{self._name}/{number:010d}.json", document)
+        self._root.create_json(self._file(number), document)
 
     def append(self, document: Any) -> None:
         self.add(self.latest()[0] + 1, document)
+
+    def _file(self, number: int) -> str:
+        return f"{self._name}/{number:010d}.json"

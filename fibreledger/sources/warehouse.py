@@ -2,12 +2,12 @@
 
 Overwriting Parquet in place loses data when a job fails halfway. Here Spark always writes to a new folder, and
 one small version file then lists the folders that make up the table. Readers see the old rows or the new ones,
-months that did not change keep their files, and nothing is ever deleted. A table has one writer at a time.
+months that did not change keep their files, and earlier runs lose none. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fibreledger.functions.text import quoted
 from fibreledger.session import scratch_folder
 from fibreledger.sources.files import ConcurrentWriteError, Folder, Journal, glob_literal
 from fibreledger.sources.schemas import require_same_layout
@@ -36,12 +35,20 @@ class Mark(NamedTuple):
     number: int
 
 
+class Compaction(NamedTuple):
+    """After how many folders a month is rewritten, and what its rows are reduced to then."""
+
+    most_folders: int
+    merge: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     schema: StructType | None = None
     folders: Folders = field(default_factory=dict)
     marks: dict[str, int] = field(default_factory=dict)
+    writer: str | None = None
 
     def has(self, mark: Mark | None) -> bool:
         if mark is None:
@@ -61,6 +68,7 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, path)
         self.path = self.root.path
+        self._own_folders: set[str] = set()
 
     @classmethod
     def at_or_scratch(cls, spark: SparkSession, path: str | None = None) -> Warehouse:
@@ -75,28 +83,23 @@ class Warehouse:
         found = (self.table(path.partition("/")[0]) for path in self.root.find(f"{pattern}/versions"))
         return [table for table in found if table.exists()]
 
-    def register_views(self, database: str | None = None) -> None:
-        """Make each table, as it is now, available to SQL under its name.
-
-        The views are temporary, or else kept in the catalog ``database``, where other applications can read them.
-        """
-        for table in self.tables():
-            rows = table.read()
-            if database is None:
-                rows.createOrReplaceTempView(table.name)
-                continue
-            layout = f"SELECT row.* FROM (SELECT CAST(NULL AS STRUCT<{rows.schema.toDDL()}>) AS row) WHERE false"
-            parts = [layout, *(f"SELECT * FROM parquet.{quoted(glob_literal(path))}" for path in table.folders())]
-            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{table.name} AS {' UNION ALL '.join(parts)}")
-
     def replace_tables(
-        self, rows: DataFrame, table_name: Column, names: Sequence[str], mark: Mark | None = None
+        self,
+        rows: DataFrame,
+        table_name: Column,
+        names: Sequence[str],
+        mark: Mark | None = None,
+        months: Sequence[date] | None = None,
     ) -> None:
-        """Replace several tables in one pass over the rows; ``table_name`` says where each row goes."""
+        """Replace several tables, or only the months that the rows are from, in one pass.
+
+        ``table_name`` says where each row goes.
+        """
         written = self._write(rows, {"_table": table_name})
-        for name in names:
-            table = self.table(name)
-            table._publish(table._version(), rows.schema, self._folders(f"{written}/_table={name}", rows), mark)
+        for table in map(self.table, names):
+            version = table._version()
+            kept = {} if months is None else _without(version.folders, months)
+            table._publish(version, rows.schema, kept | self._folders(f"{written}/_table={table.name}", rows), mark)
 
     def unused_folders(self) -> list[str]:
         """Data folders that no table lists any more, for a retention policy to expire while no job runs."""
@@ -110,16 +113,25 @@ class Warehouse:
                 unused.append(f"{self.path}/{folder}")
         return sorted(unused)
 
-    def _store(self, rows: DataFrame) -> Folders:
-        return self._folders(self._write(rows, {}), rows)
+    def discard_own_unused(self) -> None:
+        """Remove the unused folders that were written through this very object. Those of other runs stay."""
+        for path in self.unused_folders():
+            folder = path.removeprefix(f"{self.path}/")
+            if "/".join(folder.split("/")[:2]) in self._own_folders:
+                self.root.remove(folder)
+
+    def _store(self, rows: DataFrame, rebalance: bool = True) -> Folders:
+        return self._folders(self._write(rows, {}, rebalance), rows)
 
-    def _write(self, rows: DataFrame, levels: Mapping[str, Column]) -> str:
+    def _write(self, rows: DataFrame, levels: Mapping[str, Column], rebalance: bool = True) -> str:
         folder = f"data/{uuid4().hex}"
         levels = {**levels, "_month": F.col(MONTH)} if MONTH in rows.columns else dict(levels)
-        if levels:
+        rows = rows.withColumns(levels)
+        if levels and rebalance:
             # Without this, every task would write a small file into every month.
-            rows = rows.withColumns(levels).hint("rebalance", *levels)
+            rows = rows.hint("rebalance", *levels)
         rows.write.partitionBy(*levels).parquet(f"{self.path}/{folder}")
+        self._own_folders.add(folder)
         return folder
 
     def _folders(self, written: str, rows: DataFrame) -> Folders:
@@ -143,6 +155,18 @@ class Table:
         """Whether this run or micro-batch has already been applied."""
         return self._version().has(mark)
 
+    def changes(self) -> int:
+        """How often the table has been changed."""
+        return self._version().number
+
+    def last_writer(self) -> str | None:
+        """The writer of the latest change, if that carried a mark."""
+        return self._version().writer
+
+    def months(self) -> list[date]:
+        """The months that have rows. A table without a month column has none."""
+        return sorted(date.fromisoformat(month) for month in self._version().folders if month)
+
     def folders(self, months: Iterable[date] | None = None) -> list[str]:
         """The Parquet folders that hold the table, or the given months of it."""
         return self._paths(_within(self._version().folders, months))
@@ -169,24 +193,28 @@ class Table:
             return self
         return self._publish(_Version(version.number), rows.schema, self.warehouse._store(rows), mark)
 
-    def append(self, rows: DataFrame, mark: Mark | None = None) -> Table:
+    def append(self, rows: DataFrame, mark: Mark | None = None, compaction: Compaction | None = None) -> Table:
         """Add rows, creating the table if it is missing. Months that have gathered many folders are rewritten."""
         version = self._version()
         if version.has(mark):
             return self
         require_same_layout(self.name, version.schema or rows.schema, rows.schema)
-        crowded = {month: paths for month, paths in version.folders.items() if len(paths) >= MOST_FOLDERS}
+        most_folders, merge = compaction or Compaction(MOST_FOLDERS, lambda stored: stored)
+        crowded = {month: paths for month, paths in version.folders.items() if len(paths) >= most_folders}
         kept = {month: paths for month, paths in version.folders.items() if month not in crowded}
-        added = rows.unionByName(self._scan(version.schema, crowded)) if crowded else rows
+        added = rows.unionByName(merge(self._scan(version.schema, crowded))) if crowded else rows
         return self._publish(version, rows.schema, _combined([kept, self.warehouse._store(added)]), mark)
 
     def replace_months(self, rows: DataFrame, months: Sequence[date], mark: Mark | None = None) -> Table:
-        """Replace the given months with their share of ``rows``. A month without rows ends up empty."""
+        """Replace the given months with their share of ``rows``. A month without rows ends up empty.
+
+        The rows are written as they are partitioned, so the result of a join is not shuffled a second time.
+        """
         version = self._existing_version()
         if version.has(mark):
             return self
         require_same_layout(self.name, version.schema, rows.schema)
-        written = self.warehouse._store(rows.where(F.col(MONTH).isin(*months)))
+        written = self.warehouse._store(rows.where(F.col(MONTH).isin(*months)), rebalance=False)
         return self._publish(version, version.schema, _without(version.folders, months) | written, mark)
 
     def take_months(self, source: Table, months: Sequence[date], mark: Mark | None = None) -> Table:
@@ -221,7 +249,8 @@ class Table:
         number, stored = self._versions.latest()
         if stored is None:
             return _Version(number)
-        return _Version(number, StructType.fromJson(stored["schema"]), stored["folders"], stored["marks"])
+        schema = StructType.fromJson(stored["schema"])
+        return _Version(number, schema, stored["folders"], stored["marks"], stored.get("writer"))
 
     def _existing_version(self) -> _Version:
         version = self._version()
@@ -241,7 +270,7 @@ class Table:
     def _publish(self, base: _Version, schema: StructType, folders: Folders, mark: Mark | None = None) -> Table:
         marks = {**base.marks, mark.writer: mark.number} if mark else base.marks
         document = {"schema": schema.toNullable().jsonValue(), "folders": folders, "marks": marks}
-        self._versions.add(base.number + 1, document)
+        self._versions.add(base.number + 1, {**document, "writer": mark and mark.writer})
         return self
 
 

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from fibreledger import Warehouse
+from fibreledger.sources.catalog import expose, register_temporary_views
 from fibreledger.sources.files import ConcurrentWriteError, Journal
 from fibreledger.sources.schemas import SchemaError
 from fibreledger.sources.warehouse import Mark
@@ -130,10 +133,37 @@ def test_warehouse_path_is_taken_literally(spark, tmp_path, monthly):
     assert values(table.read(), "label") == ["kept"]
 
 
+def test_only_folders_written_through_the_same_object_are_discarded(spark, warehouse, table, monthly):
+    later_run, earlier_october = Warehouse(spark, warehouse.path), table.folders([OCTOBER])
+    for label in ("draft", "final"):
+        later_run.table("facts").replace_months(monthly(label, OCTOBER), [OCTOBER])
+    later_run.discard_own_unused()
+    assert warehouse.unused_folders() == earlier_october
+    assert values(table.read(), "label") == ["final", "old", "old"]
+
+
+def test_journal_is_not_listed_again_once_an_entry_is_known(warehouse, monkeypatch):
+    reader, writer = Journal(warehouse.root, "entries"), Journal(warehouse.root, "entries")
+    writer.add(1, "first")
+    reader.latest()
+    writer.add(2, "second")
+    monkeypatch.delattr("fibreledger.sources.files.Folder.find_last")
+    assert reader.latest() == (2, "second")
+
+
 def test_catalog_views_show_the_tables_to_other_sessions(spark, warehouse, table):
     warehouse.table("nothing").ensure(table.read().schema)
-    spark.sql("CREATE DATABASE exposed")
-    warehouse.register_views("exposed")
+    expose(warehouse, "exposed")
     other = spark.newSession()
     assert values(other.table("exposed.facts")) == values(table.read())
     assert other.table("exposed.nothing").dtypes == table.read().dtypes
+
+
+def test_month_filter_on_a_name_opens_no_other_month(spark, warehouse, table):
+    expose(warehouse, "pruned")
+    register_temporary_views(warehouse)
+    for file in Path(table.folders([SEPTEMBER])[0]).glob("*.parquet"):
+        # Made-up damage, which any read of September would trip over.
+        file.write_bytes(b"not Parquet")
+    for name in ("pruned.facts", "facts"):
+        assert values(spark.sql(f"select * from {name} where mes = '2024-10-01'")) == [(OCTOBER, "old")]
