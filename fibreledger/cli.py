@@ -14,16 +14,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fibreledger.config import BRAND_GROUPS, HISTORY_START, Period, Scope, utc_today
-from fibreledger.operators.layout import stack
-from fibreledger.plans.load import delete_months, resume_load, run_load
+from fibreledger.plans.erasure import erase_customers
+from fibreledger.plans.history import UNIFIED_HISTORY
+from fibreledger.plans.load import control_log, delete_months, resume_load, run_load
 from fibreledger.plans.request import Mode, Staging
-from fibreledger.quality.histories import staged_row_counts
+from fibreledger.plans.transfer import export_history, import_history
 from fibreledger.quality.validation import validate_feeds
 from fibreledger.session import build_session, size_shuffles
+from fibreledger.sources.catalog import expose, register_temporary_views
 from fibreledger.sources.feeds import Feeds
 from fibreledger.sources.files import ConcurrentWriteError
+from fibreledger.sources.schemas import FEED_SCHEMAS
 from fibreledger.sources.warehouse import Warehouse
-from fibreledger.stages.tables import group_table
 from fibreledger.streaming.devices import BoxActivity, CurrentRouters, RouterMonths, RouterSpells
 from fibreledger.streaming.job import landed_feeds
 from fibreledger.streaming.services import InstallConfirmations, ServiceAccess
@@ -72,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("fibreledger").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     try:
-        if "feeds" in options:
+        if getattr(options, "feeds", None):
             size_shuffles(spark, options.feeds)
         options.run(spark, options)
     except (ValueError, LookupError, AnalysisException, ConcurrentWriteError) as refusal:
@@ -95,7 +97,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 def _load(spark: SparkSession, options: Namespace) -> None:
     scope = _scope(options)
     warehouse = run_load(
-        Feeds.in_folder(spark, options.feeds),
+        _feeds(spark, options),
         options.warehouse,
         start=scope.period.start,
         run_date=scope.period.end,
@@ -105,22 +107,34 @@ def _load(spark: SparkSession, options: Namespace) -> None:
         staging=options.staging,
         strict=options.strict,
         stop_after=options.stop_after,
+        database=options.database,
     )
     if options.stop_after is None:
-        portfolios = stack(group_table(warehouse, group, "portfolio").read() for group in scope.groups)
-        staged_row_counts(portfolios, scope).show()
+        control_log(warehouse).show()
 
 
 def _resume(spark: SparkSession, options: Namespace) -> None:
-    resume_load(Feeds.in_folder(spark, options.feeds), options.warehouse)
+    resume_load(_feeds(spark, options), options.warehouse)
 
 
 def _delete(spark: SparkSession, options: Namespace) -> None:
     delete_months(spark, options.warehouse, Period(*options.months), _scope(options).groups)
 
 
+def _erase(spark: SparkSession, options: Namespace) -> None:
+    _emit(erase_customers(Warehouse(spark, options.warehouse), spark.read.parquet(options.requests)), options)
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    export_history(Warehouse(spark, options.warehouse).table(UNIFIED_HISTORY).read(), options.folder)
+
+
+def _import(spark: SparkSession, options: Namespace) -> None:
+    import_history(options.folder, Warehouse(spark, options.warehouse), _scope(options).groups)
+
+
 def _validate(spark: SparkSession, options: Namespace) -> None:
-    feeds, warehouse = Feeds.in_folder(spark, options.feeds), Warehouse(spark, options.warehouse)
+    feeds, warehouse = _feeds(spark, options), Warehouse(spark, options.warehouse)
     counts = validate_feeds(feeds, warehouse, _scope(options).groups, options.strict)
     _emit(counts.orderBy("source_table", "verdict"), options)
 
@@ -133,7 +147,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    Warehouse(spark, options.warehouse).register_views()
+    register_temporary_views(Warehouse(spark, options.warehouse))
     _emit(spark.sql(options.statement), options)
 
 
@@ -150,7 +164,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def _expose(spark: SparkSession, options: Namespace) -> None:
-    Warehouse(spark, options.warehouse).register_views(options.database)
+    expose(Warehouse(spark, options.warehouse), options.database)
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
@@ -158,6 +172,16 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
         print(folder)
 
 
+def _feeds(spark: SparkSession, options: Namespace) -> Feeds:
+    renamed = dict(listed.partition("=")[::2] for listed in options.feed_table)
+    if renamed and (options.feeds or not set(renamed) <= set(FEED_SCHEMAS)):
+        raise ValueError(f"--feed-table goes with --feed-database and takes one of {', '.join(FEED_SCHEMAS)}")
+    if options.feeds:
+        return Feeds.in_folder(spark, options.feeds)
+    tables = {feed: f"{options.feed_database}.{renamed.get(feed, feed)}" for feed in FEED_SCHEMAS}
+    return Feeds.in_catalog(spark, tables)
+
+
 def _scope(options: Namespace) -> Scope:
     groups = {group.name: group for group in BRAND_GROUPS}
     for name, _, brands in (listed.partition("=") for listed in options.brands):
@@ -177,7 +201,10 @@ def _emit(rows: DataFrame, options: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     feeds, warehouse, scope, result = (ArgumentParser(add_help=False) for _ in range(4))
-    feeds.add_argument("--feeds", required=True, help="folder of the raw feeds")
+    source = feeds.add_mutually_exclusive_group(required=True)
+    source.add_argument("--feeds", help="folder of the raw feeds")
+    source.add_argument("--feed-database", metavar="DATABASE", help="catalog database with one table per feed")
+    feeds.add_argument("--feed-table", action="append", default=[], metavar="FEED=TABLE", help="PREFIX* names shards")
     warehouse.add_argument("--warehouse", required=True, help="folder of the result tables")
     scope.add_argument("--start", type=date.fromisoformat, default=HISTORY_START, help="first day of the history")
     scope.add_argument("--run-date", type=date.fromisoformat, help="last day (default: today; streams have none)")
@@ -203,18 +230,27 @@ def _parser() -> ArgumentParser:
     load.add_argument("--strict", action="store_true", help="fail on unreadable dates and non-integer ids")
     load.add_argument("--staging", choices=[staging.value for staging in Staging], default=Staging.FULL.value)
     load.add_argument("--stop-after", metavar="STEP", help="stages, portfolios or <group>_history")
+    load.add_argument("--database", help="keep the tables current under their names in this catalog database")
 
     command("resume", _resume, "finish the latest load", feeds, warehouse)
 
     delete = command("delete", _delete, "remove months from the histories", warehouse, scope)
     delete.add_argument("--months", **month_range, required=True, help="compared with each month's first day")
 
+    erase = command("erase", _erase, "remove customers from all tables and from later runs", warehouse, result)
+    erase.add_argument("requests", help="Parquet rows with brand_ds and customer_id")
+
+    command("export", _export, "write the unified history as CSV", warehouse).add_argument("folder")
+
+    command("import", _import, "fill empty histories from an export", warehouse, scope).add_argument("folder")
+
     validate = command("validate", _validate, "quarantine faulty rows of the feeds", feeds, warehouse, scope, result)
     validate.add_argument("--strict", action="store_true", help="fail if a fault would stop a strict load")
 
     command("list", None, "list the queries")
 
-    query = command("query", _query, "run a report, check, model or extract", feeds, scope, result)
+    query = command("query", _query, "run a report, check, model or extract", scope, result)
+    query.add_argument("--feeds", required=True, help="folder of the raw feeds")
     query.add_argument("name", choices=available_queries(), metavar="NAME")
     query.add_argument("--warehouse", help="keep the tables or models that the query stores (default: scratch space)")
 
@@ -227,7 +263,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--enrich-from", metavar="FEEDS", help="for live_portfolio: store its services and boxes anew")
 
-    command("expose", _expose, "point catalog views at the current tables", warehouse).add_argument("database")
+    command("expose", _expose, "offer the tables by name, from now on", warehouse).add_argument("database")
 
     command("unused", _unused, "list the data folders that no table needs any more", warehouse)
     return parser

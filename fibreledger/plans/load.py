@@ -16,15 +16,19 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from fibreledger.config import BRAND_GROUPS, HISTORY_START, BrandGroup, Period, Scope, utc_today
+from fibreledger.operators.layout import stack
 from fibreledger.plans.history import UNIFIED_HISTORY, publish_unified, upsert_months
 from fibreledger.plans.request import Mode, Request, Staging
 from fibreledger.plans.staging import STAGE_TABLES, Stager
+from fibreledger.quality.histories import staged_row_counts
 from fibreledger.session import run_together
+from fibreledger.sources.catalog import expose, refresh_names
+from fibreledger.sources.erased import ERASURE_REQUESTS, without_erased
 from fibreledger.sources.feeds import SNAPSHOTS, Feeds, feed_names
 from fibreledger.sources.files import Journal
 from fibreledger.sources.warehouse import Mark, Warehouse
 from fibreledger.stages.portfolio import history_schema
-from fibreledger.stages.tables import group_table
+from fibreledger.stages.tables import PORTFOLIO, group_table
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +47,7 @@ def run_load(
     staging: Staging = Staging.FULL,
     strict: bool = False,
     stop_after: str | None = None,
+    database: str | None = None,
 ) -> Warehouse:
     """Rebuild the stage tables under ``output``, bring the histories up to date and publish them.
 
@@ -53,18 +58,28 @@ def run_load(
             everything from ``start`` to ``run_date``.
         strict: Fail, before any history is touched, on an unreadable snapshot date or a non-integer id.
         stop_after: End the run after this step: ``stages``, ``portfolios`` or ``<group>_history``.
+        database: Offer the tables by name in this catalog database, after this run and after every later change.
     """
     scope = Scope(Period(start, run_date or utc_today()), tuple(groups))
     request = Request.create(scope, Mode(mode), months, Staging(staging), strict)
     warehouse = Warehouse(feeds.spark, output)
     steps = _steps(warehouse, request, stop_after)
     schema = history_schema(feeds.open(feed_names(scope.groups))[SNAPSHOTS])
+    if request.mode is not Mode.REBUILD:
+        require_no_open_rebuild(warehouse)
     _check_histories(warehouse, request, schema)
+    if database:
+        expose(warehouse, database)
 
     runs = _runs(warehouse)
     number, previous = runs.latest()
     staged_until = _staged_until(warehouse, request, schema, number, previous)
-    record = {**request.to_json(), "started_on": str(utc_today()), "staged_until": staged_until and str(staged_until)}
+    record = {
+        **request.to_json(),
+        "started_on": str(utc_today()),
+        "staged_until": staged_until and str(staged_until),
+        "erasures": warehouse.table(ERASURE_REQUESTS).changes(),
+    }
     runs.add(number + 1, record)
     _execute(feeds, warehouse, number + 1, record, steps)
     return warehouse
@@ -73,9 +88,7 @@ def run_load(
 def resume_load(feeds: Feeds, output: str) -> Warehouse:
     """Finish the latest run with its recorded parameters. Finished steps are not repeated."""
     warehouse = Warehouse(feeds.spark, output)
-    number, record = _runs(warehouse).latest()
-    if record is None:
-        raise LookupError(f"no load has been started in {output}")
+    number, record = _latest_run(warehouse)
     _execute(feeds, warehouse, number, record, _steps(warehouse, Request.from_json(record)))
     return warehouse
 
@@ -85,12 +98,35 @@ def delete_months(
 ) -> Warehouse:
     """Remove from the histories every month whose first day lies in the range, and publish them again."""
     warehouse = Warehouse(spark, output)
+    require_no_open_rebuild(warehouse)
     for group in groups:
         group_table(warehouse, group, "history").delete_months(months.months)
     publish_unified(warehouse)
+    refresh_names(warehouse)
     return warehouse
 
 
+def control_log(warehouse: Warehouse) -> DataFrame:
+    """How many portfolio rows the latest run has stored for each group, and the days that they cover."""
+    request = Request.from_json(_latest_run(warehouse)[1])
+    stored = stack(group_table(warehouse, group, request.source_kind).read() for group in request.scope.groups)
+    return staged_row_counts(stored, request.snapshot_scope)
+
+
+def require_no_open_rebuild(warehouse: Warehouse) -> None:
+    """Refuse to build on histories that an unfinished rebuild may have left missing or empty."""
+    number, record = _runs(warehouse).latest()
+    if record and record["mode"] == Mode.REBUILD and not warehouse.table(UNIFIED_HISTORY).has(Mark(WRITER, number)):
+        raise ValueError(f"the rebuild of run {number} is unfinished; resume it or rebuild again")
+
+
+def _latest_run(warehouse: Warehouse) -> tuple[int, dict[str, Any]]:
+    number, record = _runs(warehouse).latest()
+    if record is None:
+        raise LookupError(f"no load has been started in {warehouse.path}")
+    return number, record
+
+
 def _runs(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.root, "runs")
 
@@ -119,11 +155,14 @@ def _staged_until(
     """The day up to which an incremental run can rely on the previous run's stage tables, if it can at all."""
     if request.staging is not Staging.INCREMENTAL or previous is None:
         return None
+    if previous.get("erasures", 0) != warehouse.table(ERASURE_REQUESTS).changes():
+        # An erased row may have stood in the way of one that is not new.
+        return None
     earlier, groups = Request.from_json(previous), request.scope.groups
     tables = [group_table(warehouse, group, kind) for group in groups for kind in STAGE_TABLES]
     if not (request.extends(earlier) and all(table.has(Mark(WRITER, number)) for table in tables)):
         return None
-    if group_table(warehouse, groups[0], "portfolio").read().schema.simpleString() != schema.simpleString():
+    if group_table(warehouse, groups[0], PORTFOLIO).read().schema.simpleString() != schema.simpleString():
         return None
     return min(earlier.scope.period.end, date.fromisoformat(previous["started_on"]))
 
@@ -134,19 +173,17 @@ def _execute(feeds: Feeds, warehouse: Warehouse, number: int, record: dict[str,
     reach = f"rows new since {staged_until}" if staged_until else "all rows"
     log.info("%s run %d for %s is staging %s", request.mode.value, number, request.scope.period.end, reach)
 
-    stager = Stager(feeds, warehouse, request, mark, staged_until)
-    stager.write_lookups()
-    if "portfolios" in steps:
-        stager.write_portfolios()
+    Stager(without_erased(feeds, warehouse), warehouse, request, mark, staged_until).write("portfolios" in steps)
     due = [group for group in request.scope.groups if group_table(warehouse, group, "history").name in steps]
     run_together(feeds.spark, [partial(_load_history, warehouse, group, request, mark) for group in due])
     if UNIFIED_HISTORY in steps:
         publish_unified(warehouse, mark)
+    refresh_names(warehouse)
     log.info("run %d has stored %s", number, ", ".join(steps))
 
 
 def _load_history(warehouse: Warehouse, group: BrandGroup, request: Request, mark: Mark) -> None:
-    history, staged = group_table(warehouse, group, "history"), group_table(warehouse, group, "portfolio")
+    history, staged = group_table(warehouse, group, "history"), group_table(warehouse, group, request.source_kind)
     if history.has(mark):
         return
     portfolio = staged.read(request.months)

@@ -19,9 +19,18 @@ from fibreledger.config import DEFAULT_SCOPE, Period, Scope
 from fibreledger.operators.layout import stack_labelled
 from fibreledger.plans.history import UNIFIED_HISTORY, ensure_history, publish_unified, upsert_months
 from fibreledger.plans.load import delete_months, resume_load, run_load
-from fibreledger.plans.rehearsal import PREVIOUS_LOAD, histories_as_of, loaded_histories, pending_upsert
+from fibreledger.plans.rehearsal import (
+    PREVIOUS_LOAD,
+    feeds_by_name,
+    histories_as_of,
+    loaded_histories,
+    pending_upsert,
+    scratch_database,
+)
 from fibreledger.plans.request import Mode, Staging
-from fibreledger.session import run_together
+from fibreledger.plans.staging import STAGE_TABLES
+from fibreledger.quality.histories import named_table_counts
+from fibreledger.session import materialize, run_together
 from fibreledger.sources.feeds import SNAPSHOTS, Feeds
 from fibreledger.sources.warehouse import Warehouse
 from fibreledger.stages.brands import in_groups
@@ -97,7 +106,8 @@ def merge_backfill(
 ) -> DataFrame:
     """The unified history after upserting a range of months, by default all of them, into an earlier load."""
     feeds = Feeds.in_folder(spark, data_dir)
-    return _load(feeds, histories_as_of(feeds, scope, previous_load), scope, mode=Mode.BACKFILL, months=months)
+    warehouse = histories_as_of(feeds, scope, previous_load)
+    return _load(feeds, warehouse, scope, mode=Mode.BACKFILL, months=months, staging=Staging.NONE)
 
 
 def replace_period(
@@ -110,7 +120,7 @@ def replace_period(
     """The unified history after replacing a range of months of an earlier load with fresh rows."""
     feeds = Feeds.in_folder(spark, data_dir)
     warehouse = histories_as_of(feeds, scope, previous_load)
-    return _load(feeds, warehouse, scope, mode=Mode.REPLACE, months=months, staging=Staging.LOADED_MONTHS)
+    return _load(feeds, warehouse, scope, mode=Mode.REPLACE, months=months, staging=Staging.NONE)
 
 
 def delete_period(
@@ -133,10 +143,33 @@ def brand_list_reload(
     feeds, listed = Feeds.in_folder(spark, data_dir), scope.group(group)
     warehouse = loaded_histories(feeds, scope.only(group))
     corrected = Scope(scope.period, (listed.with_brands(corrections.get(brand, brand) for brand in listed.brands),))
-    _load(feeds, warehouse, corrected, mode=Mode.REPLACE, months=months, staging=Staging.LOADED_MONTHS)
+    _load(feeds, warehouse, corrected, mode=Mode.REPLACE, months=months, staging=Staging.NONE)
     return group_table(warehouse, listed, "history").read()
 
 
+def named_tables_run(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = DEFAULT_SCOPE,
+    previous_load: date = PREVIOUS_LOAD,
+    months: Period = MONTHS_TO_DELETE,
+) -> DataFrame:
+    """What SQL readers find in each named table, by month, after a first load, a daily run and a deletion."""
+    feeds, warehouse = Feeds.in_folder(spark, data_dir), Warehouse.at_or_scratch(spark)
+    tables = [group_table(warehouse, group, kind) for group in scope.groups for kind in (*STAGE_TABLES, "history")]
+    names, counts = [*(table.name for table in tables), UNIFIED_HISTORY], {}
+    with scratch_database(spark) as database:
+        with feeds_by_name(feeds.arrived_by(previous_load), scope) as named:
+            _load(named, warehouse, scope.until(previous_load), mode=Mode.FIRST_LOAD, database=database)
+        counts["first_load"] = materialize(named_table_counts(spark, database, names))
+        with feeds_by_name(feeds, scope) as named:
+            _load(named, warehouse, scope)
+        counts["daily"] = materialize(named_table_counts(spark, database, names))
+        delete_months(spark, warehouse.path, months, scope.groups)
+        counts["delete"] = materialize(named_table_counts(spark, database, names))
+    return stack_labelled(counts, "operation")
+
+
 def unified_history(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """All groups' freshly loaded histories, published as one table."""
     return loaded_histories(Feeds.in_folder(spark, data_dir), scope).table(UNIFIED_HISTORY).read()

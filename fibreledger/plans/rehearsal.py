@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fibreledger.config import Period, Scope
+from fibreledger.functions.text import sql_text
 from fibreledger.plans.history import ensure_history, publish_unified
-from fibreledger.session import materialize, run_together
-from fibreledger.sources.feeds import SNAPSHOTS, Feeds
+from fibreledger.session import materialize, run_together, scratch_folder
+from fibreledger.sources.feeds import SNAPSHOTS, Feeds, feed_names
 from fibreledger.sources.warehouse import Warehouse
 from fibreledger.stages.portfolio import Enrichment, monthly_portfolio
 from fibreledger.stages.tables import replace_group_tables
@@ -43,3 +47,27 @@ def pending_upsert(feeds: Feeds, scope: Scope, previous_load: date, days: Period
 
     warehouse, source = run_together(feeds.spark, [lambda: histories_as_of(feeds, scope, previous_load), fresh_rows])
     return warehouse, source
+
+
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new, empty catalog database, which is dropped afterwards."""
+    database = f"rehearsal_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_text(scratch_folder(spark, 'database'))}")
+    try:
+        yield database
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+@contextmanager
+def feeds_by_name(feeds: Feeds, scope: Scope) -> Iterator[Feeds]:
+    """The same feeds, reached only through names in the session's catalog."""
+    views = {feed: f"{feed}_{uuid4().hex}" for feed in feed_names(scope.groups)}
+    for feed, rows in feeds.open(list(views)).items():
+        rows.createTempView(views[feed])
+    try:
+        yield Feeds.in_catalog(feeds.spark, views)
+    finally:
+        for view in views.values():
+            feeds.spark.catalog.dropTempView(view)

@@ -8,6 +8,7 @@ from enum import Enum
 from typing import Any
 
 from fibreledger.config import BrandGroup, Period, Scope
+from fibreledger.stages.tables import PORTFOLIO
 
 
 class Mode(str, Enum):
@@ -33,15 +34,16 @@ class Staging(str, Enum):
 
     Attributes:
         FULL: Everything since the start date.
-        LOADED_MONTHS: No snapshots before the first month that is loaded. The portfolio tables lack those months.
         INCREMENTAL: Only the snapshots and readings that are new since the previous run's date, merged with that
             run's stage tables. This needs feeds that are only ever appended to, with a truthful ``loaded_at``.
             If the previous run's tables do not fit, everything is read.
+        NONE: The stage tables stay as the last staging run left them. The months to load are built straight from
+            the feeds, which suits a repair.
     """
 
     FULL = "full"
-    LOADED_MONTHS = "loaded-months"
     INCREMENTAL = "incremental"
+    NONE = "none"
 
 
 @dataclass(frozen=True)
@@ -65,15 +67,20 @@ class Request:
 
     @property
     def snapshot_scope(self) -> Scope:
-        """The scope of the portfolio tables."""
+        """The scope of the portfolio rows that the run builds."""
         period = self.scope.period
-        if self.staging is Staging.LOADED_MONTHS and self.months:
+        if self.staging is Staging.NONE and self.months:
             return self.scope.during(Period(max(period.start, self.months[0]), period.end))
         return self.scope
 
+    @property
+    def source_kind(self) -> str:
+        """The table of each group in which those rows wait for the history."""
+        return "repair_rows" if self.staging is Staging.NONE else PORTFOLIO
+
     def extends(self, earlier: Request) -> bool:
         """Whether this run's scope is what the earlier run staged, apart from a run date that may be later."""
-        staged = earlier.snapshot_scope
+        staged = earlier.scope
         return staged.period.end <= self.scope.period.end and staged.until(self.scope.period.end) == self.scope
 
     def to_json(self) -> dict[str, Any]:

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fibreledger.config import BrandGroup, Period
+from fibreledger.operators.calendars import distinct_days
 from fibreledger.operators.joins import missing_from
 from fibreledger.operators.layout import stack
-from fibreledger.plans.request import Request
+from fibreledger.plans.request import Request, Staging
 from fibreledger.quality.validation import FAULTS_TABLE, blocking_faults, report_faults
 from fibreledger.session import run_together
 from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds
 from fibreledger.sources.warehouse import Mark, Table, Warehouse
 from fibreledger.stages.devices import box_models, router_months
-from fibreledger.stages.portfolio import ENRICHMENT_COLUMNS, Enrichment, box_candidates, service_candidates
-from fibreledger.stages.services import matched_services
-from fibreledger.stages.snapshots import latest_snapshots, qualifying_snapshots
-from fibreledger.stages.tables import group_table, replace_group_tables
+from fibreledger.stages.portfolio import ENRICHMENT_COLUMNS, Enrichment, box_candidates
+from fibreledger.stages.services import best_matched_services, matched_services, router_candidates, scope_services
+from fibreledger.stages.snapshots import KEY_PARTS, latest_snapshots, qualifying_snapshots
+from fibreledger.stages.tables import PORTFOLIO, group_table, replace_group_tables
 
-STAGE_TABLES = ("routers", "set_top_boxes", "services", "portfolio")
+STAGE_TABLES = ("routers", "set_top_boxes", "services", PORTFOLIO)
 
 DeviceStage = Callable[[DataFrame, BrandGroup, Period], DataFrame]
 
@@ -31,7 +33,7 @@ class Stager:
     """Builds the stage tables from the feeds or, given ``staged_until``, extends those of the run on that day.
 
     Extending gives the same rows because the device stages are sets and the portfolio keeps a maximum: it does not
-    matter in how many parts, or how often, a row is added. Services are always matched anew, from all indicators.
+    matter in how many parts, or how often, a row is added. Services and faults always come from all rows.
     """
 
     def __init__(
@@ -46,32 +48,63 @@ class Stager:
         self.groups = request.scope.groups
         self.mark = mark
 
-    def write_lookups(self) -> None:
-        """Every group's routers, services and set-top boxes, and the report of faults."""
-        writes = [partial(write, group) for write in (self._write_services, self._write_boxes) for group in self.groups]
-        run_together(self.feeds.spark, [*writes, self._report_faults])
+    def write(self, with_portfolios: bool) -> None:
+        """First the device stages and the report of faults, then the services and the portfolios side by side."""
+        spark, staged = self.feeds.spark, () if self.request.staging is Staging.NONE else self.groups
+        devices = [partial(write, group) for write in (self._write_routers, self._write_boxes) for group in staged]
+        run_together(spark, [*devices, self._report_faults])
+        services = [partial(self._write_services, group) for group in staged]
+        run_together(spark, [self._write_portfolios, *services] if with_portfolios else services)
 
-    def write_portfolios(self) -> None:
+    def _write_portfolios(self) -> None:
         """Every group's portfolio, from one scan of the snapshots."""
-        if all(self._table(group, "portfolio").has(self.mark) for group in self.groups):
+        kind = self.request.source_kind
+        if all(self._table(group, kind).has(self.mark) for group in self.groups):
             return
-        snapshots = [qualifying_snapshots(self.unstaged[SNAPSHOTS], self.request.snapshot_scope)]
+        snapshots = qualifying_snapshots(self.unstaged[SNAPSHOTS], self.request.snapshot_scope)
+        enrichment = self._enrichment()
         if self.extends:
-            snapshots += [earlier.drop(*ENRICHMENT_COLUMNS) for earlier in self._read("portfolio").values()]
-        enrichment = Enrichment.choose(
-            service_candidates(self._read("services"), self.groups),
-            box_candidates(self._read("set_top_boxes"), self.groups),
-            self.groups,
-        )
-        portfolio = enrichment.apply(latest_snapshots(stack(snapshots), self.groups))
-        replace_group_tables(self.warehouse, self.groups, "portfolio", portfolio, self.mark)
+            winners, months = self._changed_months(snapshots, enrichment)
+        else:
+            winners, months = latest_snapshots(snapshots, self.groups), None
+        replace_group_tables(self.warehouse, self.groups, kind, enrichment.apply(winners), self.mark, months)
+
+    def _enrichment(self) -> Enrichment:
+        """Chosen from each line's best router. The services tables, which pair all routers of a code, are not read."""
+        if self.request.staging is Staging.NONE:
+            return Enrichment.from_feeds(self.feeds, self.request.scope)
+        routers = router_candidates(self._read("routers"), self.groups)
+        services = best_matched_services(scope_services(self.feeds, self.request.scope), routers)
+        return Enrichment.choose(services, box_candidates(self._read("set_top_boxes"), self.groups), self.groups)
+
+    def _changed_months(self, arrived: DataFrame, enrichment: Enrichment) -> tuple[DataFrame, list[date]]:
+        """The winning snapshots of the months that must be written again, and those months.
+
+        Only months with new snapshots are ranked again. Of the others, those in which no row's enrichment has
+        changed keep their files.
+        """
+        tables = [self._table(group, PORTFOLIO) for group in self.groups]
+
+        def staged(months: Collection[date]) -> DataFrame:
+            return stack(table.read(months) for table in tables)
+
+        reopened = distinct_days(arrived, "mes")
+        settled = staged({month for table in tables for month in table.months()}.difference(reopened))
+        details = F.struct(*ENRICHMENT_COLUMNS)
+        compared = enrichment.apply(settled.select(*KEY_PARTS, "pk", "mes", details.alias("staged_details")))
+        outdated = distinct_days(compared.where(details != F.col("staged_details")), "mes")
+        contested = arrived.unionByName(staged(reopened).drop(*ENRICHMENT_COLUMNS))
+        winners = latest_snapshots(contested, self.groups).unionByName(staged(outdated).drop(*ENRICHMENT_COLUMNS))
+        return winners, reopened + outdated
 
     def _write_services(self, group: BrandGroup) -> None:
         routers, services = self._table(group, "routers"), self._table(group, "services")
-        self._write_devices(routers, router_months, group.router_feed, group)
         if not services.has(self.mark):
             services.replace(matched_services(self.feeds[INDICATORS], routers.read(), group, self.period), self.mark)
 
+    def _write_routers(self, group: BrandGroup) -> None:
+        self._write_devices(self._table(group, "routers"), router_months, group.router_feed, group)
+
     def _write_boxes(self, group: BrandGroup) -> None:
         self._write_devices(self._table(group, "set_top_boxes"), box_models, group.tv_feed, group)
 
@@ -87,7 +120,7 @@ class Stager:
     def _report_faults(self) -> None:
         faults = self.warehouse.table(FAULTS_TABLE)
         if not faults.has(self.mark):
-            faults.replace(blocking_faults(self.unstaged), self.mark)
+            faults.replace(blocking_faults(self.feeds), self.mark)
         report_faults(faults.read(), self.request.strict)
 
     def _read(self, kind: str) -> dict[str, DataFrame]:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibreledger.config import BrandGroup, Scope
 from fibreledger.functions.measures import first_label
 from fibreledger.functions.text import quoted
+from fibreledger.operators.layout import pad_nulls, stack_labelled
 from fibreledger.stages.brands import brand_group
 from fibreledger.stages.portfolio import ENRICHMENT_COLUMNS, snapshot_columns
 from fibreledger.stages.snapshots import HISTORY_KEY
@@ -33,6 +34,25 @@ def staged_row_counts(portfolio: DataFrame, scope: Scope) -> DataFrame:
     )
 
 
+def named_table_counts(spark: SparkSession, database: str, names: Sequence[str]) -> DataFrame:
+    """The rows, and those with a device model, that plain SQL finds in each table and month.
+
+    A table without rows or without months gives one row with a null month.
+    """
+    counts = {}
+    for name in names:
+        rows = pad_nulls(spark.sql(f"SELECT * FROM {database}.{name}"), {"mes": "date"})
+        model = "router_model_id" if "router_model_id" in rows.columns else "deco_model"
+        counts[name] = rows.select("mes", F.col(model).alias("model"))
+    monthly = (
+        stack_labelled(counts, "table_name")
+        .groupBy("table_name", "mes")
+        .agg(F.count("*").alias("row_count"), F.count("model").alias("model_rows"))
+    )
+    every_table = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("table_name"))
+    return every_table.join(monthly, "table_name", "left").fillna(0)
+
+
 def upsert_preview(stored: DataFrame, source: DataFrame, groups: Sequence[BrandGroup]) -> DataFrame:
     """What an upsert would do with each source row: the action, the changed columns and the values erased."""
     pairs = _side(source, "new", groups).join(_side(stored, "old", groups), PAIRING, "left")

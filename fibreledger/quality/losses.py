@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibreledger.config import Scope
-from fibreledger.functions.dates import date_in, month_start, utc_day
+from fibreledger.functions.dates import compact_date_in, date_in, month_start, utc_day
 from fibreledger.functions.measures import fails, first_label
+from fibreledger.operators.joins import lookup_join, timeline_join
 from fibreledger.operators.layout import stack_labelled
 from fibreledger.operators.ranking import by_key
 from fibreledger.stages.brands import in_groups
-from fibreledger.stages.services import services_in_force
+from fibreledger.stages.services import line_code, services_in_force
 from fibreledger.stages.snapshots import (
     HISTORY_KEY,
     KEY_PARTS,
@@ -98,3 +99,32 @@ def reconcile_services(snapshots: DataFrame, indicators: DataFrame, scope: Scope
         F.count_if(~in_base).alias("kpi_only"),
         (F.count_if(in_base & in_kpi) / F.count("*")).alias("agreement"),
     )
+
+
+def unbilled_months(snapshots: DataFrame, indicators: DataFrame, readings: DataFrame, scope: Scope) -> DataFrame:
+    """Each service and month with days online, by any of its codes, in which no snapshot of any kind has the service.
+
+    Service ids are compared without leading zeros. A code's days in a month are the bits of one number, so a code
+    that many services and routers share multiplies no rows.
+    """
+    period, service_key = scope.period, F.expr("trim(leading '0' from string(service_id)) as service_key")
+    in_force = services_in_force(indicators, period).where(date_in("period", period) & in_groups(scope.groups))
+    codes = in_force.select("brand_ds", service_key, month_start("period").alias("mes"), line_code()).dropna()
+    reading_days = (
+        readings.where(date_in("day", period))
+        .groupBy("line_code", month_start("day").alias("mes"))
+        .agg(F.expr("bit_or(shiftleft(1L, dayofmonth(day))) as days"))
+    )
+    online = (
+        lookup_join(codes, reading_days, ["line_code", "mes"], "inner")
+        .groupBy("brand_ds", "service_key", "mes")
+        .agg(F.bit_count(F.bit_or("days")).cast("long").alias("days_online"))
+    )
+    billed = snapshots.where(compact_date_in("fecha_datos", period) & F.isnotnull("service_id"))
+    billed = billed.select(service_key, month_start(snapshot_day()).alias("month"))
+    last_billed = F.array_max(F.filter("timeline.month", lambda month: month <= F.col("mes")))
+    return (
+        timeline_join(online, billed, ["service_key"])
+        .select(*online.columns, last_billed.alias("last_billed_mes"))
+        .where("last_billed_mes is distinct from mes")
+    )

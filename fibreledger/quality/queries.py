@@ -11,7 +11,9 @@ from fibreledger.config import DEFAULT_SCOPE, Scope
 from fibreledger.operators.sampling import stratified_sample
 from fibreledger.operators.upsert import upsert
 from fibreledger.plans.history import UNIFIED_HISTORY
+from fibreledger.plans.load import control_log, run_load
 from fibreledger.plans.rehearsal import PREVIOUS_LOAD, pending_upsert
+from fibreledger.plans.request import Mode, Staging
 from fibreledger.quality import deliveries, histories, losses, matching, suspect_values
 from fibreledger.quality.validation import validate_feeds
 from fibreledger.session import materialize
@@ -20,13 +22,7 @@ from fibreledger.sources.warehouse import Warehouse
 from fibreledger.stages.devices import line_readings
 from fibreledger.stages.portfolio import ENRICHMENT_COLUMNS, Enrichment, customer_boxes, keyed_portfolio
 from fibreledger.stages.services import scope_routers, scope_services, services_in_force
-from fibreledger.stages.snapshots import (
-    HISTORY_KEY,
-    KEY_PARTS,
-    latest_snapshots,
-    qualifying_snapshots,
-    service_months,
-)
+from fibreledger.stages.snapshots import HISTORY_KEY, KEY_PARTS, service_months
 
 
 def source_validation(
@@ -78,6 +74,12 @@ def base_kpi_reconciliation(spark: SparkSession, data_dir: str, scope: Scope = D
     return losses.reconcile_services(feeds[SNAPSHOTS], feeds[INDICATORS], scope)
 
 
+def unbilled_services(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Lost revenue: months in which a service is in force and its router reports, but no snapshot bills it."""
+    feeds = Feeds.in_folder(spark, data_dir)
+    return losses.unbilled_months(feeds[SNAPSHOTS], feeds[INDICATORS], line_readings(feeds, scope), scope)
+
+
 def fee_outliers(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Portfolio rows with a negative or wildly inflated fee, which distort every fee total."""
     rows = service_months(Feeds.in_folder(spark, data_dir)[SNAPSHOTS], scope, ["brand_ds", "plan_id", "monthly_fee"])
@@ -147,10 +149,11 @@ def stratified_audit_sample(
 
 
 def load_audit(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """How many portfolio rows each group produces. Enrichment cannot change that number, so it is skipped."""
-    qualifying = qualifying_snapshots(Feeds.in_folder(spark, data_dir)[SNAPSHOTS], scope)
-    rows = latest_snapshots(qualifying.select("fecha_datos", "brand_ds", *HISTORY_KEY), scope.groups)
-    return histories.staged_row_counts(rows, scope)
+    """The control log of a load: how many portfolio rows it has stored for each group, and for which period."""
+    feeds, period = Feeds.in_folder(spark, data_dir), scope.period
+    options = {"mode": Mode.FIRST_LOAD, "staging": Staging.NONE, "stop_after": "portfolios"}
+    output = Warehouse.at_or_scratch(spark).path
+    return control_log(run_load(feeds, output, start=period.start, run_date=period.end, groups=scope.groups, **options))
 
 
 def merge_change_log(

@@ -14,6 +14,8 @@ from fibreledger.functions.measures import first_label
 from fibreledger.functions.text import is_integer_id
 from fibreledger.operators.layout import append_columns, stack_labelled
 from fibreledger.session import run_together
+from fibreledger.sources.catalog import refresh_names
+from fibreledger.sources.erased import without_erased
 from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds, data_day, day_column, feed_names
 from fibreledger.sources.warehouse import Warehouse
 
@@ -75,12 +77,13 @@ def report_faults(counts: DataFrame, strict: bool) -> None:
 
 def validate_feeds(feeds: Feeds, warehouse: Warehouse, groups: Sequence[BrandGroup], strict: bool = False) -> DataFrame:
     """Check every feed's schema, copy each faulty row to ``quarantined_<feed>`` and return the verdict counts."""
-    opened = feeds.open(feed_names(groups))
+    opened = without_erased(feeds, warehouse).open(feed_names(groups))
     tables = {VERDICTS_TABLE: verdict_counts(opened, groups)}
     for feed, rows in opened.items():
         checked = append_columns(rows, {"verdict": verdict(feed, groups)})
-        tables[f"quarantined_{feed}"] = checked.where("verdict != 'ok'").hint("rebalance", "verdict")
+        tables[f"quarantined_{feed}"] = checked.where("verdict != 'ok'").hint("rebalance")
     run_together(feeds.spark, [partial(warehouse.table(name).replace, rows) for name, rows in tables.items()])
+    refresh_names(warehouse)
     counts = warehouse.table(VERDICTS_TABLE).read()
     report_faults(counts, strict)
     return counts

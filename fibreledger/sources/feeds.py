@@ -39,7 +39,7 @@ class Feeds:
         def read(name: str) -> DataFrame:
             if _is_sharded(spark, folder, name):
                 return in_declared_order(read_shards(spark, folder, f"{name}_"), name)
-            return spark.read.parquet(feed_pattern(spark, folder, name))
+            return spark.read.parquet(glob_literal(f"{folder}/{name}.parquet"))
 
         return cls(spark, read)
 
@@ -89,8 +89,8 @@ class Feeds:
 
 
 def feed_pattern(spark: SparkSession, folder: str, feed: str) -> str:
-    """The path pattern that matches a feed's file, folder or shards."""
-    return glob_literal(f"{folder}/{feed}") + ("_*" if _is_sharded(spark, folder, feed) else ".parquet")
+    """The path pattern that matches a feed's file, folder or shards. A stream takes a file only through a pattern."""
+    return glob_literal(f"{folder}/{feed}") + ("_*" if _is_sharded(spark, folder, feed) else "[.]parquet")
 
 
 def device_feed_names(groups: Sequence[BrandGroup]) -> list[str]:

@@ -23,7 +23,13 @@ from fibreledger.operators.ranking import greatest_per_key
 from fibreledger.sources.feeds import SNAPSHOTS, Feeds, feed_names
 from fibreledger.stages.brands import in_groups
 from fibreledger.stages.devices import box_models
-from fibreledger.stages.services import ROUTER_COLUMNS, SERVICE_COLUMNS, best_matched_services
+from fibreledger.stages.services import (
+    ROUTER_COLUMNS,
+    SERVICE_COLUMNS,
+    best_matched_services,
+    scope_routers,
+    scope_services,
+)
 from fibreledger.stages.snapshots import (
     CUSTOMER,
     HISTORY_KEY,
@@ -69,7 +75,7 @@ class Enrichment:
 
     @classmethod
     def choose(cls, services: DataFrame, boxes: DataFrame | None, groups: Sequence[BrandGroup]) -> Enrichment:
-        """Choose among the rows of ``service_candidates`` and ``box_candidates``."""
+        """Choose among the rows of ``best_matched_services`` and ``box_candidates``."""
         order = [name for name in ("router_model_id", *SERVICE_COLUMNS, *ROUTER_COLUMNS) if name not in SUBSCRIPTION]
         subscribed = with_subscription(services, "service_id_semantic", groups).dropna(subset=SUBSCRIPTION)
         services = greatest_per_key(subscribed, SUBSCRIPTION, order).withColumnRenamed("workorderid", "workorder_id")
@@ -83,7 +89,8 @@ class Enrichment:
         skipped = [] if with_boxes else [group.tv_feed for group in scope.groups]
         feeds.open([name for name in feed_names(scope.groups) if name not in (SNAPSHOTS, *skipped)])
         boxes = customer_boxes(feeds, scope) if with_boxes else None
-        return cls.choose(best_matched_services(feeds, scope), boxes, scope.groups)
+        services = best_matched_services(scope_services(feeds, scope), scope_routers(feeds, scope))
+        return cls.choose(services, boxes, scope.groups)
 
     def apply(self, snapshots: DataFrame) -> DataFrame:
         """Turn qualifying snapshots into portfolio rows, one for one. Their own columns pass through."""
@@ -113,12 +120,6 @@ def with_subscription(rows: DataFrame, service_id: str, groups: Sequence[BrandGr
     return rows.withColumn("_service", F.when(by_service, F.col(service_id).cast("string")).otherwise(""))
 
 
-def service_candidates(stages: Mapping[str, DataFrame], groups: Sequence[BrandGroup]) -> DataFrame:
-    """The groups' services stages in one layout, each limited to its group's brands."""
-    text_columns = dict.fromkeys(ROUTER_COLUMNS, "string")
-    return stack(pad_nulls(stages[group.name], text_columns).where(in_groups([group])) for group in groups)
-
-
 def box_candidates(stages: Mapping[str, DataFrame], groups: Sequence[BrandGroup]) -> DataFrame:
     """The groups' set-top-box stages, each limited to its group's brands."""
     return stack(stages[group.name].where(in_groups([group])) for group in groups)

@@ -15,7 +15,7 @@ from fibreledger.sources.warehouse import Warehouse
 from fibreledger.stages.devices import box_models, router_months, router_readings
 from fibreledger.stages.portfolio import Enrichment, monthly_portfolio
 from fibreledger.stages.services import matched_services
-from fibreledger.stages.tables import group_table
+from fibreledger.stages.tables import PORTFOLIO, group_table
 
 
 def gmm_routers(
@@ -93,7 +93,7 @@ class _StageWriter:
 
     def portfolio(self) -> DataFrame:
         rows = monthly_portfolio(self.feeds[SNAPSHOTS], Enrichment.from_feeds(self.feeds, self.scope), self.scope)
-        stored, _ = run_together(self.feeds.spark, [lambda: self._store("portfolio", rows), self._report_faults])
+        stored, _ = run_together(self.feeds.spark, [lambda: self._store(PORTFOLIO, rows), self._report_faults])
         return stored
 
     def _report_faults(self) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,20 +105,24 @@ def scope_services(feeds: Feeds, scope: Scope) -> DataFrame:
     return services.where(in_groups(scope.groups)).withColumn("feed", brand_group(scope.groups))
 
 
+def router_candidates(stages: Mapping[str, DataFrame], groups: Sequence[BrandGroup]) -> DataFrame:
+    """``keyed_routers`` of the groups' router stages or readings in one layout, with their ``feed``."""
+    layout = dict.fromkeys(ROUTER_COLUMNS, "string")
+    keyed = {group.name: pad_nulls(keyed_routers(stages[group.name], group), layout) for group in groups}
+    return stack_labelled(keyed, "feed")
+
+
 def scope_routers(feeds: Feeds, scope: Scope) -> DataFrame:
-    """``keyed_routers`` of all groups in one layout, with their ``feed``."""
-    routers = {}
-    for group in scope.groups:
-        readings = router_readings(feeds[group.router_feed], group, scope.period)
-        routers[group.name] = pad_nulls(keyed_routers(readings, group), dict.fromkeys(ROUTER_COLUMNS, "string"))
-    return stack_labelled(routers, "feed")
+    """``router_candidates`` straight from the feeds."""
+    readings = {group.name: router_readings(feeds[group.router_feed], group, scope.period) for group in scope.groups}
+    return router_candidates(readings, scope.groups)
 
 
-def best_matched_services(feeds: Feeds, scope: Scope) -> DataFrame:
-    """The rows of all groups' services stages that a portfolio could choose.
+def best_matched_services(services: DataFrame, routers: DataFrame) -> DataFrame:
+    """The rows of the services stages that a portfolio could choose, from ``scope_services`` and router candidates.
 
     Only the greatest router of a line can win, so it is picked before the join and no row is multiplied.
     """
     keys = ["feed", *MATCH_KEYS]
-    best_routers = greatest_per_key(scope_routers(feeds, scope), keys, list(ROUTER_COLUMNS))
-    return lookup_join(scope_services(feeds, scope), best_routers, keys).select(*SERVICE_COLUMNS, *ROUTER_COLUMNS)
+    best_routers = greatest_per_key(routers, keys, list(ROUTER_COLUMNS))
+    return lookup_join(services, best_routers, keys).select(*SERVICE_COLUMNS, *ROUTER_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +12,22 @@ from fibreledger.config import BrandGroup
 from fibreledger.sources.warehouse import Mark, Table, Warehouse
 from fibreledger.stages.brands import brand_group
 
+PORTFOLIO = "monthly_portfolio"
+
 
 def group_table(warehouse: Warehouse, group: BrandGroup, kind: str) -> Table:
-    """A group's ``routers``, ``set_top_boxes``, ``services``, ``portfolio`` or ``history`` table."""
+    """A group's ``routers``, ``set_top_boxes``, ``services``, ``monthly_portfolio`` or ``history`` table."""
     return warehouse.table(f"{group.name}_{kind}")
 
 
 def replace_group_tables(
-    warehouse: Warehouse, groups: Sequence[BrandGroup], kind: str, rows: DataFrame, mark: Mark | None = None
+    warehouse: Warehouse,
+    groups: Sequence[BrandGroup],
+    kind: str,
+    rows: DataFrame,
+    mark: Mark | None = None,
+    months: Sequence[date] | None = None,
 ) -> None:
-    """Replace one table of each group with the rows of that group's brands, in a single pass."""
+    """Replace one table of each group, or some months of it, with the rows of that group's brands in a single pass."""
     names = [group_table(warehouse, group, kind).name for group in groups]
-    warehouse.replace_tables(rows, F.concat(brand_group(groups), F.lit(f"_{kind}")), names, mark)
+    warehouse.replace_tables(rows, F.concat(brand_group(groups), F.lit(f"_{kind}")), names, mark, months)

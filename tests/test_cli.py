@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from fibreledger.cli import available_queries, main
+from fibreledger.sources.schemas import FEED_SCHEMAS
 from tests.feed_rows import gmm_router, snapshot, values, write_feed
 
 
@@ -35,10 +36,31 @@ def test_load_can_be_stopped_resumed_queried_and_trimmed(run, feeds_dir, warehou
 
     # The deleted month's files are shared with the portfolio table, and stay in use for as long as it lists them.
     assert "2024-12-01" not in run(f"unused --warehouse {warehouse.path}")
-    warehouse.table("gmm_portfolio").drop()
+    warehouse.table("gmm_monthly_portfolio").drop()
     assert "2024-12-01" in run(f"unused --warehouse {warehouse.path}")
 
 
+def test_control_log_states_what_each_kind_of_staging_has_stored(run, feeds_dir, warehouse):
+    folder = feeds_dir(customer_base=[snapshot(20241031), snapshot(20241130), snapshot(20241201)])
+    for staging, rows, start in (("full", 3, "09-01"), ("incremental", 3, "09-01"), ("none", 1, "12-01")):
+        printed = run(f"load --feeds {folder} --warehouse {warehouse.path} --run-date 2024-12-15 --staging {staging}")
+        assert f"|gmm|{rows}|2024-{start}|2024-12-15|" in printed.replace(" ", "")
+        assert warehouse.table("gmm_monthly_portfolio").read().count() == 3
+
+
+def test_feeds_and_results_can_be_catalog_names(run, spark, make_feeds, warehouse):
+    spark.sql("CREATE DATABASE raw")
+    for feed, rows in make_feeds(customer_base=[snapshot(20241130), snapshot()]).open(list(FEED_SCHEMAS)).items():
+        rows.write.saveAsTable("raw.snapshots_2024" if feed == "customer_base" else f"raw.{feed}")
+    places = f"--feed-database raw --feed-table customer_base=snapshots_* --warehouse {warehouse.path}"
+    run(f"load {places} --mode first-load --run-date 2024-12-15 --database results --stop-after stages")
+    run(f"resume {places}")
+    assert values(spark.table("results.unified_history"), "fecha_datos") == [20241130, 20241201]
+    run(f"delete --warehouse {warehouse.path} --months 2024-12-01 2024-12-31")
+    assert values(spark.table("results.gmm_history"), "fecha_datos") == [20241130]
+    assert "|customer_base|ok|2|" in run(f"validate {places}").replace(" ", "")
+
+
 def test_query_result_can_be_saved(run, spark, feeds_dir, tmp_path):
     assert "router_model_catalog" in run("list")
     folder = feeds_dir(routers_gmm=[gmm_router("r1")])

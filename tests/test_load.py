@@ -9,11 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fibreledger import GMM, KRTV, Feeds, Mode, Period, Staging, Warehouse, delete_months, resume_load, run_load
+from fibreledger.config import DEFAULT_SCOPE
 from fibreledger.definitions import definition
 from fibreledger.operators.upsert import RepeatedKeyError
 from fibreledger.plans import history
+from fibreledger.plans.staging import STAGE_TABLES
 from fibreledger.quality.validation import BlockingFaultError
 from fibreledger.sources.schemas import SchemaError
+from fibreledger.sources.warehouse import Table
+from fibreledger.stages.services import best_matched_services, scope_routers, scope_services
 from tests.compare import assert_matches_sql
 from tests.feed_rows import at, day, gmm_box, gmm_router, indicator, snapshot, values, write_feeds
 
@@ -83,20 +87,53 @@ def test_daily_run_updates_the_enrichment_of_the_current_month_only(loaded, late
     assert loaded.table("gmm_set_top_boxes").read().isEmpty()
 
 
-def test_skipping_earlier_months_changes_only_the_portfolio_table(loaded, later):
-    run_load(later, loaded.path, run_date=RUN_DATE, staging=Staging.LOADED_MONTHS)
-    assert set(values(loaded.table("gmm_portfolio").read(), "mes")) == {DECEMBER}
+def test_run_without_staging_leaves_the_stage_tables_whole(loaded, later):
+    before = stored_folders(loaded)
+    run_load(later, loaded.path, run_date=RUN_DATE, staging=Staging.NONE)
+    assert all(stored_folders(loaded)[f"gmm_{kind}"] == before[f"gmm_{kind}"] for kind in STAGE_TABLES)
     assert main_service(loaded, DECEMBER) == (20241201, 1, "R2", None)
     assert main_service(loaded, NOVEMBER) == (20241130, 1, "R1", "STB")
 
 
+def test_repair_forms_no_pairs_on_a_code_that_is_hot_on_both_sides(warehouse, make_feeds):
+    """Pairing these services and routers would give 900 million rows."""
+    numbers = [f"{number:05d}" for number in range(30_000)]
+    feeds = make_feeds(
+        customer_base=[snapshot(phone_nm=number) for number in numbers],
+        service_kpis=[indicator(phone_nm=number) for number in numbers],
+        routers_gmm=[gmm_router(f"R{number}") for number in numbers],
+    )
+    scope = DEFAULT_SCOPE
+    assert best_matched_services(scope_services(feeds, scope), scope_routers(feeds, scope)).count() == len(numbers)
+    run_load(feeds, warehouse.path, run_date=RUN_DATE, mode=Mode.BACKFILL, staging=Staging.NONE)
+    assert values(unified(warehouse).groupBy("router_model_id").count()) == [("R29999", len(numbers))]
+
+
+@pytest.mark.parametrize(("new_model", "november_model"), [("R0", "R1"), ("R2", "R2")])
+def test_incremental_run_keeps_the_files_of_unchanged_months(loaded, make_feeds, new_model, november_model):
+    portfolio, fresh = loaded.table("gmm_monthly_portfolio"), {"loaded_at": at("12-10")}
+    november_files = portfolio.folders([NOVEMBER])
+    arrivals = {"customer_base": [snapshot(20241210, **fresh)], "routers_gmm": [gmm_router(new_model, **fresh)]}
+    feeds = make_feeds(**{feed: rows + arrivals.get(feed, []) for feed, rows in EARLIER.items()})
+    run_load(feeds, loaded.path, run_date=RUN_DATE, staging=Staging.INCREMENTAL)
+    found = values(portfolio.read().where("pk = 'ALBORAC110001'"), "fecha_datos", "router_model_id")
+    assert found == [(20241130, november_model), (20241210, november_model)]
+    assert (portfolio.folders([NOVEMBER]) == november_files) == (november_model == "R1")
+
+
+def test_strict_incremental_run_fails_on_faults_in_old_rows(loaded, make_feeds):
+    feeds = make_feeds(service_kpis=[indicator(account_id="x")])
+    with pytest.raises(BlockingFaultError, match="bad_account_id"):
+        run_load(feeds, loaded.path, run_date=RUN_DATE, staging=Staging.INCREMENTAL, strict=True)
+
+
 def test_incremental_runs_end_with_the_stage_tables_of_a_full_run(spark, warehouse, messy_dir):
     feeds = Feeds.in_folder(spark, messy_dir)
     for arrived, run_date in ((feeds.arrived_by(day("10-31")), day("10-31")), (feeds, DECEMBER), (feeds, RUN_DATE)):
         run_load(arrived, warehouse.path, run_date=run_date, staging=Staging.INCREMENTAL, stop_after="stages")
         resume_load(arrived, warehouse.path)
-    for name in ("gmm_routers", "krtv_routers", "gmm_set_top_boxes", "krtv_services", "gmm_portfolio"):
-        statement = definition(name.replace("portfolio", "monthly_portfolio"))
+    for name in ("gmm_routers", "krtv_routers", "gmm_set_top_boxes", "krtv_services", "gmm_monthly_portfolio"):
+        statement = definition(name)
         assert assert_matches_sql(warehouse.table(name).read(), statement, messy_dir) > 0
 
 
@@ -150,6 +187,24 @@ def test_new_snapshot_column_is_refused_until_a_rebuild(loaded, later):
     assert december_services(loaded) == ["10", "new"]
 
 
+def test_crashed_rebuild_blocks_other_changes_until_it_is_resumed(spark, loaded, later, monkeypatch):
+    def crash(*arguments):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(Table, "take_months", crash)
+        run_load(later, loaded.path, run_date=RUN_DATE, mode=Mode.REBUILD, staging=Staging.NONE)
+    with pytest.raises(ValueError, match="rebuild of run 2 is unfinished"):
+        run_load(later, loaded.path, run_date=RUN_DATE)
+    with pytest.raises(ValueError, match="unfinished"):
+        delete_months(spark, loaded.path, Period(NOVEMBER, NOVEMBER))
+    assert december_services(loaded) == ["10", "gone"]
+
+    resume_load(later, loaded.path)
+    assert main_service(loaded, NOVEMBER) == (20241130, 2, "R2", None)
+    delete_months(spark, loaded.path, Period(NOVEMBER, NOVEMBER))
+
+
 def test_source_with_a_repeated_key_is_refused(loaded):
     table, before = loaded.table("gmm_history"), stored_folders(loaded)
     with pytest.raises(RepeatedKeyError):
