@@ -7,19 +7,24 @@ from pyspark.sql import functions as F
 
 from fibreledger.config import Scope
 from fibreledger.functions.dates import month_start
-from fibreledger.functions.measures import total
+from fibreledger.operators.calendars import distinct_days
 from fibreledger.operators.joins import missing_from
+from fibreledger.operators.layout import stack_labelled
 from fibreledger.operators.ranking import top_per_key
 from fibreledger.sources.feeds import Feeds
 from fibreledger.sources.warehouse import Mark, Warehouse
 from fibreledger.stages.devices import LINE, line_readings, router_readings, tv_readings
 from fibreledger.stages.tables import group_table
-from fibreledger.streaming.job import StreamJob, distinct_days, months_of
-from fibreledger.streaming.keyed_table import KeyedTable
+from fibreledger.streaming.job import StreamJob
+from fibreledger.streaming.keyed_table import KeyedTable, MergedTable, append_batch
 
 
 class RouterMonths(StreamJob):
-    """Keeps the router stage of the scope's first group current by appending the rows that it lacks."""
+    """Keeps the router stage of the scope's first group current by appending the rows that it lacks.
+
+    The stream's state knows the rows that it has appended, so it never reads them back. Only rows that another writer,
+    such as a load, left in the table are looked up.
+    """
 
     name = "router_months"
 
@@ -28,17 +33,21 @@ class RouterMonths(StreamJob):
         self.group = scope.groups[0]
         self.name = f"{self.group.name}_{self.name}"
         self.table = group_table(warehouse, self.group, "routers")
+        self.inherited = group_table(warehouse, self.group, "inherited_routers")
 
     def feed_names(self) -> list[str]:
         return [self.group.router_feed]
 
     def transform(self, streams: Feeds) -> DataFrame:
         readings = router_readings(streams[self.group.router_feed], self.group, self.scope.period)
-        return readings.select(month_start("data_day_dt").alias("mes"), *self.group.router_columns)
+        return readings.select(month_start("data_day_dt").alias("mes"), *self.group.router_columns).dropDuplicates()
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
-        stored = self.table.ensure(batch.schema).read(distinct_days(batch, "mes"))
-        self.table.append(missing_from(batch, stored), mark)
+        if self.table.ensure(batch.schema).last_writer() != self.name:
+            self.inherited.replace_with_union([self.table])
+        if self.inherited.months():
+            batch = missing_from(batch, self.inherited.read(distinct_days(batch, "mes")))
+        append_batch(self.table, batch, mark)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -47,15 +56,15 @@ class RouterMonths(StreamJob):
 class CurrentRouters(StreamJob):
     """Tracks each line's latest router model and the one before it.
 
-    A model that drops to third place can only return with a newer reading, so the stored row is all the state
-    that a line needs, however many models it has seen.
+    A model that drops to third place can only return with a newer reading, so a line's row says all that
+    matters, however many models it has seen. A batch writes such a row for its own lines and reads nothing.
     """
 
     name = "current_routers"
 
     def __init__(self, warehouse: Warehouse, scope: Scope) -> None:
         super().__init__(warehouse, scope)
-        self.lines = KeyedTable(warehouse.table(self.name), LINE)
+        self.lines = MergedTable(warehouse.table(self.name), self._merge)
 
     def feed_names(self) -> list[str]:
         return [group.router_feed for group in self.scope.groups]
@@ -65,16 +74,15 @@ class CurrentRouters(StreamJob):
         return readings.selectExpr(*LINE, "model", "day as last_day", "day as first_day")
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
-        sightings = batch
-        if self.lines.table.exists():
-            both = "stack(2, current_model, last_day, previous_model, previous_last_day) as (model, last_day)"
-            stored = self.lines.read(batch).selectExpr(*LINE, both, "first_day")
-            sightings = batch.unionByName(stored.where("model is not null"))
-        self.lines.upsert(self._two_latest_models(sightings), mark)
+        self.lines.upsert(self._two_latest_models(batch), mark)
 
     def result(self) -> DataFrame:
         return self.lines.read()
 
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        both = "stack(2, current_model, last_day, previous_model, previous_last_day) as (model, last_day)"
+        return self._two_latest_models(rows.selectExpr(*LINE, both, "first_day").where("model is not null"))
+
     @staticmethod
     def _two_latest_models(sightings: DataFrame) -> DataFrame:
         # The row without a model covers the whole line. It is ranked first, ahead of the two latest models.
@@ -137,41 +145,29 @@ class RouterSpells(StreamJob):
 class BoxActivity(StreamJob):
     """Counts readings and exact distinct customers per feed, day, brand and set-top-box model.
 
-    A second table remembers in which batch each customer was first seen. A batch adds only those to the counts,
-    and finds the same ones if it is replayed.
+    The state holds the counts, and the customers who have been counted in each.
     """
 
     name = "box_activity"
-    key = ("feed", "data_day_dt", "brand_ds", "deco_model", "mes")
+    output_mode = "update"
+    key = ("feed", "data_day_dt", "brand_ds", "deco_model")
 
     def __init__(self, warehouse: Warehouse, scope: Scope) -> None:
         super().__init__(warehouse, scope)
-        self.counts = warehouse.table(self.name)
-        self.customers = warehouse.table("box_activity_customers")
+        self.counts = KeyedTable(warehouse.table(self.name), self.key)
 
     def feed_names(self) -> list[str]:
         return [group.tv_feed for group in self.scope.groups]
 
     def transform(self, streams: Feeds) -> DataFrame:
-        return tv_readings(streams, self.scope).withColumn("mes", month_start("data_day_dt"))
+        readings, is_newcomer = tv_readings(streams, self.scope), F.col("kind") == "newcomer"
+        events = stack_labelled({"reading": readings, "newcomer": readings.dropDuplicates()}, "kind")
+        return events.groupBy(*self.key).agg(
+            F.count_if(~is_newcomer).alias("readings"), F.count_if(is_newcomer).alias("customers")
+        )
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
-        days = distinct_days(batch, "data_day_dt")
-        months, number = months_of(days), F.lit(mark.number).cast("long")
-        self.customers.ensure(batch.withColumn("first_batch", number).schema)
-        known = self.customers.read(months).where(F.col("data_day_dt").isin(days))
-        self.customers.append(missing_from(batch, known).withColumn("first_batch", number), mark)
-
-        newcomers = self.customers.read(months).where(F.col("first_batch") == number)
-        increments = batch.selectExpr(*self.key, "1L as readings", "0L as customers").unionByName(
-            newcomers.selectExpr(*self.key, "0L as readings", "1L as customers")
-        )
-        totals = (
-            increments.unionByName(self.counts.ensure(increments.schema).read(months))
-            .groupBy(*self.key)
-            .agg(total("readings").alias("readings"), total("customers").alias("customers"))
-        )
-        self.counts.replace_months(totals, months, mark)
+        self.counts.upsert(batch.withColumn("mes", month_start("data_day_dt")), mark)
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("mes")

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
-from datetime import date
 from threading import Lock
 from typing import Any
 
@@ -12,17 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fibreledger.config import Scope
+from fibreledger.sources.erased import without_erased
 from fibreledger.sources.feeds import Feeds
 from fibreledger.sources.files import glob_literal
 from fibreledger.sources.schemas import FEED_SCHEMAS
 from fibreledger.sources.warehouse import Mark, Warehouse
 
+# No job forgets a key, so state belongs on disk rather than on the heap, and a batch saves only its changes to it.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # PySpark prepares its callbacks at the first foreachBatch, which two threads must not do at once.
 _CALLBACK_SETUP = Lock()
 
 
 def feed_stream(spark: SparkSession, feed: str, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files in the folders that match a path pattern, as a stream with the feed's declared schema."""
+    """The Parquet files, or folders of them, that match a path pattern, as a stream with the feed's declared schema."""
     # By default Spark ignores a new file whose modification time is a week older than the newest it has seen.
     reader = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFileAge", "36500d")
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(pattern)
@@ -64,8 +71,14 @@ class StreamJob(ABC):
         """The job's result as it is stored now."""
 
     def start(self, streams: Feeds, **trigger: Any) -> StreamingQuery:
-        """Start the job, or resume it where it stopped. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.transform(streams).writeStream.outputMode(self.output_mode)
+        """Start the job, or resume it where it stopped. ``trigger`` is as for ``DataStreamWriter.trigger``.
+
+        The session gets those of the ``STATE_SETTINGS`` that it has not chosen itself.
+        """
+        for setting, value in STATE_SETTINGS.items():
+            if streams.spark.conf.get(setting, None) is None:
+                streams.spark.conf.set(setting, value)
+        writer = self.transform(without_erased(streams, self.warehouse)).writeStream.outputMode(self.output_mode)
         writer = writer.option("checkpointLocation", f"{self.warehouse.path}/checkpoints/{self.name}")
         with _CALLBACK_SETUP:
             writer = writer.foreachBatch(lambda batch, number: self.store(batch, Mark(self.name, number)))
@@ -74,12 +87,3 @@ class StreamJob(ABC):
     def drain(self, streams: Feeds) -> None:
         """Process everything that has arrived, then stop."""
         self.start(streams, availableNow=True).awaitTermination()
-
-
-def distinct_days(rows: DataFrame, day: str) -> list[date]:
-    """The days or months that a batch touches, to limit which stored rows are read. The calendar bounds them."""
-    return sorted(row[0] for row in rows.select(day).distinct().collect())
-
-
-def months_of(days: Iterable[date]) -> list[date]:
-    return sorted({day.replace(day=1) for day in days})

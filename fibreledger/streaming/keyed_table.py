@@ -1,44 +1,54 @@
-"""A table of current rows per key, for streams that change few of many keys at a time."""
+"""Tables of current rows per key, for streams that change few of many keys at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.operators.ranking import by_key
-from fibreledger.sources.warehouse import Mark, Table
+from fibreledger.sources.warehouse import Compaction, Mark, Table
 
 
-class KeyedTable:
-    """Writes only the keys that a batch changed; reading takes each key's rows from its latest batch.
+def append_batch(table: Table, rows: DataFrame, mark: Mark, compaction: Compaction | None = None) -> None:
+    """Append a micro-batch once. A replayed one is still read to its end, since only that saves a stream's state."""
+    if table.has(mark):
+        rows.write.format("noop").mode("append").save()
+    else:
+        table.append(rows, mark, compaction)
 
-    Once ``compact_after`` batches have piled up, the next one rewrites the table without the superseded rows.
+
+class MergedTable:
+    """Writes only the keys of a batch; reading merges the rows that several batches wrote for a key.
+
+    ``merge`` must give the same result in any number of steps. Once ``compact_after`` batches have piled up in a month,
+    or in a table without months, the next one stores them merged.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame], compact_after: int = 16) -> None:
         self.table = table
+        self._compaction = Compaction(compact_after, merge)
+
+    def upsert(self, rows: DataFrame, mark: Mark) -> None:
+        append_batch(self.table, rows, mark, self._compaction)
+
+    def read(self) -> DataFrame:
+        return self._compaction.merge(self.table.read())
+
+
+class KeyedTable(MergedTable):
+    """A merged table in which a batch's rows replace all earlier rows of their keys."""
+
+    def __init__(self, table: Table, keys: Sequence[str], compact_after: int = 16) -> None:
+        super().__init__(table, self._latest, compact_after)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, mark: Mark) -> None:
-        """Replace all stored rows of the keys that occur in ``rows``."""
-        changes = rows.withColumn("_batch", F.lit(mark.number).cast("long"))
-        if self.table.has(mark):
-            # A stateful stream saves its state only if the replayed batch is read to its end.
-            changes.write.format("noop").mode("append").save()
-        elif len(self.table.folders()) < self.compact_after:
-            self.table.append(changes, mark)
-        else:
-            self.table.replace(self._latest(self.table.read().unionByName(changes)), mark)
-
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows of all keys, or of those that occur in ``wanted``."""
-        rows = self.table.read()
-        if wanted is not None:
-            rows = rows.join(wanted.select(self.keys).distinct(), self.keys, "left_semi").select(rows.columns)
-        return self._latest(rows).drop("_batch")
+        super().upsert(rows.withColumn("_batch", F.lit(mark.number).cast("long")), mark)
+
+    def read(self) -> DataFrame:
+        return super().read().drop("_batch")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest = F.max("_batch").over(by_key(*self.keys))

@@ -1,4 +1,7 @@
-"""Each stream job, replayed in several batches over the feeds in ``data_dir`` into a scratch warehouse."""
+"""Each stream job, replayed over the files of the feeds in ``data_dir``.
+
+The tables go to the warehouse ``output``, where another call resumes, or else to scratch space.
+"""
 
 from __future__ import annotations
 
@@ -13,43 +16,59 @@ from fibreledger.streaming.services import InstallConfirmations, ServiceAccess
 from fibreledger.streaming.snapshots import ClosedMonthQueue, LivePortfolio
 
 
-def stream_router_months(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def stream_router_months(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+) -> DataFrame:
     """The gmm router stage, built by appending each monthly row once."""
-    return replay(RouterMonths(Warehouse.at_or_scratch(spark), scope.only("gmm")), data_dir)
+    return replay(RouterMonths(Warehouse.at_or_scratch(spark, output), scope.only("gmm")), data_dir)
 
 
-def stream_history_upsert(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def stream_history_upsert(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+) -> DataFrame:
     """The keyed monthly history of all groups, built by enriching and upserting snapshots as they arrive."""
-    job = LivePortfolio(Warehouse.at_or_scratch(spark), scope)
+    job = LivePortfolio(Warehouse.at_or_scratch(spark, output), scope)
     job.fix_enrichment(Feeds.in_folder(spark, data_dir))
     return replay(job, data_dir)
 
 
-def stream_service_access(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def stream_service_access(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+) -> DataFrame:
     """Each fixed service's latest status and fibre access details."""
-    return replay(ServiceAccess(Warehouse.at_or_scratch(spark), scope), data_dir)
+    return replay(ServiceAccess(Warehouse.at_or_scratch(spark, output), scope), data_dir)
 
 
-def stream_current_router(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def stream_current_router(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+) -> DataFrame:
     """Each line's current router model and the one before it."""
-    return replay(CurrentRouters(Warehouse.at_or_scratch(spark), scope), data_dir)
+    return replay(CurrentRouters(Warehouse.at_or_scratch(spark, output), scope), data_dir)
 
 
-def stream_router_spells(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def stream_router_spells(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+) -> DataFrame:
     """Each line's spells of activity, separated by silences of more than two weeks."""
-    return replay(RouterSpells(Warehouse.at_or_scratch(spark), scope), data_dir)
+    return replay(RouterSpells(Warehouse.at_or_scratch(spark, output), scope), data_dir)
 
 
-def stream_box_daily_activity(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def stream_box_daily_activity(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+) -> DataFrame:
     """Readings and distinct customers per day, brand and set-top-box model."""
-    return replay(BoxActivity(Warehouse.at_or_scratch(spark), scope), data_dir)
+    return replay(BoxActivity(Warehouse.at_or_scratch(spark, output), scope), data_dir)
 
 
-def stream_install_confirmation(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def stream_install_confirmation(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+) -> DataFrame:
     """Every installation, with the day on which it came online if that was within two weeks."""
-    return replay(InstallConfirmations(Warehouse.at_or_scratch(spark), scope), data_dir)
+    return replay(InstallConfirmations(Warehouse.at_or_scratch(spark, output), scope), data_dir)
 
 
-def stream_closed_month_queue(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def stream_closed_month_queue(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE, output: str | None = None
+) -> DataFrame:
     """Per brand and month, the snapshots that arrived in time and those queued for a backfill."""
-    return replay(ClosedMonthQueue(Warehouse.at_or_scratch(spark), scope), data_dir)
+    return replay(ClosedMonthQueue(Warehouse.at_or_scratch(spark, output), scope), data_dir)

@@ -3,52 +3,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
-from functools import partial
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from fibreledger.operators.layout import stack
-from fibreledger.session import run_together, scratch_folder
 from fibreledger.sources.feeds import Feeds, feed_pattern
-from fibreledger.streaming.job import StreamJob, feed_stream, landed_feeds
+from fibreledger.streaming.job import StreamJob, feed_stream
 
 
 def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:
-    """Pass every row of the job's feeds through it in several batches, and return the job's result.
+    """Stream the job's feeds where they lie, each batch taking its share of the files, and return the job's result.
 
-    Feeds of many files are streamed where they lie. A batch cannot be smaller than a file, so feeds of few files
-    are delivered to a scratch folder in parts instead.
+    A batch is at least one file. Another call resumes from the job's checkpoint, with the files added since.
     """
     spark = job.warehouse.spark
     sources = Feeds.in_folder(spark, data_dir).open(job.feed_names())
-    files = {feed: len(rows.inputFiles()) for feed, rows in sources.items()}
 
     def in_place(feed: str) -> DataFrame:
-        return feed_stream(spark, feed, feed_pattern(spark, data_dir, feed), math.ceil(files[feed] / batches))
+        files_per_batch = math.ceil(len(sources[feed].inputFiles()) / batches)
+        return feed_stream(spark, feed, feed_pattern(spark, data_dir, feed), files_per_batch)
 
-    if min(files.values()) > 1:
-        job.drain(Feeds(spark, in_place))
-    else:
-        _deliver_in_parts(job, sources, batches)
+    job.drain(Feeds(spark, in_place))
     return job.result()
-
-
-def _deliver_in_parts(job: StreamJob, sources: Mapping[str, DataFrame], parts: int) -> None:
-    """Land the rows in their order of arrival. The job stops after each part and resumes from its checkpoint."""
-    spark = job.warehouse.spark
-    landing = scratch_folder(spark, "landing")
-    for arrived in _arrival_ranges(sources.values(), parts):
-        writers = {feed: rows.where(arrived).write.mode("append") for feed, rows in sources.items()}
-        run_together(spark, [partial(writer.parquet, f"{landing}/{feed}") for feed, writer in writers.items()])
-        job.drain(landed_feeds(spark, landing))
-
-
-def _arrival_ranges(sources: Iterable[DataFrame], count: int) -> list[Column]:
-    """Filters on ``loaded_at`` that split all rows into ranges of about equal size."""
-    arrivals = stack(rows.select(F.unix_seconds("loaded_at").alias("second")) for rows in sources)
-    cuts = arrivals.approxQuantile("second", [step / count for step in range(1, count)], 0.01)
-    before = [F.lit(False), *(F.col("loaded_at") < F.timestamp_seconds(F.lit(int(cut))) for cut in cuts), F.lit(True)]
-    return [~earlier & later for earlier, later in pairwise(before)]

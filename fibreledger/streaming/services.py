@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.config import Scope
 from fibreledger.functions.dates import month_start
-from fibreledger.operators.joins import timeline_join
 from fibreledger.sources.feeds import INDICATORS, Feeds
 from fibreledger.sources.warehouse import Mark, Warehouse
 from fibreledger.stages.devices import line_readings
 from fibreledger.stages.services import fixed_indicators, line_code
-from fibreledger.streaming.job import StreamJob, months_of
-from fibreledger.streaming.keyed_table import KeyedTable
+from fibreledger.streaming.job import StreamJob
+from fibreledger.streaming.keyed_table import KeyedTable, MergedTable
 
 # Among the indicators of one day, a later one in this list overrides an earlier one.
 LIFECYCLE = ["adds", "eop", "churn"]
@@ -54,8 +50,9 @@ class ServiceAccess(StreamJob):
 class InstallConfirmations(StreamJob):
     """Finds the first router reading of each new service within ``within_days`` of its start.
 
-    Either side may arrive first, by any margin, so both are stored. A batch revisits only the months of the
-    installations that it could affect, and reads only the reading days that could matter to them.
+    Either side may arrive first, by any margin, so both stay in the state of a join. They meet on the code and the
+    day, which spreads a placeholder code and gives an installation one partner a day at most. A batch writes only
+    the installations that are new or that it found a reading for.
     """
 
     name = "install_confirmations"
@@ -64,53 +61,27 @@ class InstallConfirmations(StreamJob):
     def __init__(self, warehouse: Warehouse, scope: Scope, within_days: int = 14) -> None:
         super().__init__(warehouse, scope)
         self.within_days = within_days
-        self.installations = warehouse.table(self.name)
-        self.reading_days = warehouse.table("line_reading_days")
+        self.installations = MergedTable(warehouse.table(self.name), self._earliest_readings)
 
     def feed_names(self) -> list[str]:
         return [INDICATORS, *(group.router_feed for group in self.scope.groups)]
 
     def transform(self, streams: Feeds) -> DataFrame:
-        added = (F.col("kpi") == "adds") & (F.col("period") >= self.scope.period.start)
-        installations = fixed_indicators(streams[INDICATORS]).where(added)
-        return (
-            installations.select("brand_ds", "service_id", F.col("period").alias("day"), line_code())
-            .dropna()
-            .unionByName(line_readings(streams, self.scope).select("day", "line_code"), allowMissingColumns=True)
-            .withColumns({"mes": month_start("day"), "is_reading": F.isnull("service_id")})
-        )
+        is_added = (F.col("kpi") == "adds") & (F.col("period") >= self.scope.period.start)
+        added = fixed_indicators(streams[INDICATORS]).where(is_added)
+        installations = added.select("brand_ds", "service_id", F.col("period").alias("added_on"), line_code()).dropna()
+        in_time = F.sequence("added_on", F.date_add("added_on", self.within_days))
+        reading_days = line_readings(streams, self.scope).select("line_code", "day").dropDuplicates()
+        confirmed = installations.withColumn("day", F.explode(in_time)).join(reading_days, ["line_code", "day"])
+        events = installations.unionByName(confirmed, allowMissingColumns=True)
+        return events.select(*self.key, month_start("added_on").alias("mes"), F.col("day").alias("first_reading_day"))
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
-        self.reading_days.append(batch.where("is_reading").select("line_code", "day", "mes").distinct(), mark)
-        days, months = self._affected(batch)
-
-        arrived = batch.where("not is_reading").withColumnRenamed("day", "added_on")
-        arrived = arrived.selectExpr(*self.key, "mes", "date(null) as first_reading_day")
-        known = (
-            arrived.unionByName(self.installations.ensure(arrived.schema).read(months))
-            .groupBy(*self.key, "mes")
-            .agg(F.min("first_reading_day").alias("first_reading_day"))
-        )
-        readings = self.reading_days.read(months_of(days)).where(F.col("day").isin(days)).drop("mes")
-        first = F.least("first_reading_day", F.array_min(F.filter("timeline.day", self._in_time)))
-        confirmed = timeline_join(known, readings, ["line_code"]).withColumn("first_reading_day", first)
-        self.installations.replace_months(confirmed.select(known.columns), months, mark)
+        self.installations.upsert(self._earliest_readings(batch), mark)
 
     def result(self) -> DataFrame:
         rows = self.installations.read().drop("mes")
         return rows.withColumn("days_to_online", F.datediff("first_reading_day", "added_on"))
 
-    def _affected(self, batch: DataFrame) -> tuple[list[date], list[date]]:
-        """The reading days that a batch makes relevant, and the months of the installations that it may confirm."""
-        touched = batch.select("is_reading", "day").distinct().collect()
-        read_on = {row.day for row in touched if row.is_reading}
-        added_on = {row.day for row in touched if not row.is_reading}
-        days = read_on | self._windows(added_on, direction=1)
-        return sorted(days), months_of(added_on | self._windows(read_on, direction=-1))
-
-    def _in_time(self, day: Column) -> Column:
-        return F.datediff(day, "added_on").between(0, self.within_days)
-
-    def _windows(self, days: Iterable[date], direction: int) -> set[date]:
-        numbers = {day.toordinal() + direction * offset for day in days for offset in range(self.within_days + 1)}
-        return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+    def _earliest_readings(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.key, "mes").agg(F.min("first_reading_day").alias("first_reading_day"))

@@ -13,8 +13,9 @@ from fibreledger.session import run_together
 from fibreledger.sources.feeds import SNAPSHOTS, Feeds
 from fibreledger.sources.warehouse import Mark, Warehouse
 from fibreledger.stages.portfolio import Enrichment, snapshot_columns
-from fibreledger.stages.snapshots import arrived_after_month_end, latest_snapshots, qualifying_snapshots
-from fibreledger.streaming.job import StreamJob, distinct_days
+from fibreledger.stages.snapshots import HISTORY_KEY, arrived_after_month_end, qualifying_snapshots, snapshot_order
+from fibreledger.streaming.job import StreamJob
+from fibreledger.streaming.keyed_table import KeyedTable
 
 
 class _SnapshotJob(StreamJob):
@@ -30,13 +31,16 @@ class LivePortfolio(_SnapshotJob):
 
     Unlike the daily upsert, a greater snapshot replaces the stored row whole, and closed months stay open to late
     rows. Snapshots without a key go to a side table. Call ``fix_enrichment`` once before the first start.
+
+    The state of a key and month is its greatest snapshot. A batch enriches and writes only those that it changed.
     """
 
     name = "live_portfolio"
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, scope: Scope) -> None:
         super().__init__(warehouse, scope)
-        self.history = warehouse.table(self.name)
+        self.history = KeyedTable(warehouse.table(self.name), HISTORY_KEY)
         self.keyless = warehouse.table("live_portfolio_keyless")
         self.services = warehouse.table("live_portfolio_services")
         self.boxes = warehouse.table("live_portfolio_boxes")
@@ -50,22 +54,27 @@ class LivePortfolio(_SnapshotJob):
     def transform(self, streams: Feeds) -> DataFrame:
         if not (self.services.exists() and self.boxes.exists()):
             raise LookupError(f"{self.name} has no services and boxes to enrich with yet; fix them first")
-        return super().transform(streams)
+        snapshots = super().transform(streams)
+        # In a stream this is the time of the batch, also when it is replayed. Of equal snapshots the earlier stays.
+        recency = F.unix_micros(F.current_timestamp())
+        ranked = F.struct(*snapshot_order(snapshots.columns), (-F.col("recency")).alias("seniority"))
+        keyed = snapshots.where("pk is not null").withColumn("recency", recency)
+        winners = keyed.groupBy(HISTORY_KEY).agg(F.max(ranked).alias("winner"), F.max("recency").alias("recency"))
+        changed = winners.where("winner.seniority = -recency").select("winner.*", *HISTORY_KEY)
+        return snapshots.where("pk is null").unionByName(changed.drop("seniority"))
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
-        keyed, keyless = batch.where("pk is not null"), batch.where("pk is null").select(snapshot_columns(batch))
-        writes = [partial(self._upsert, keyed, mark), partial(self.keyless.append, keyless.hint("rebalance"), mark)]
-        run_together(batch.sparkSession, writes)
+        enrichment = Enrichment(self.services.read(), self.boxes.read(), self.scope.groups)
+        batch.persist()
+        try:
+            self.history.upsert(enrichment.apply(batch.where("pk is not null")), mark)
+            self.keyless.append(batch.where("pk is null").select(snapshot_columns(batch)).hint("rebalance"), mark)
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self.history.read()
 
-    def _upsert(self, snapshots: DataFrame, mark: Mark) -> None:
-        groups, months = self.scope.groups, distinct_days(snapshots, "mes")
-        arrived = Enrichment(self.services.read(), self.boxes.read(), groups).apply(latest_snapshots(snapshots, groups))
-        stored = self.history.ensure(arrived.schema).read(months)
-        self.history.replace_months(latest_snapshots(arrived.unionByName(stored), groups), months, mark)
-
 
 class ClosedMonthQueue(_SnapshotJob):
     """Queues for repair each snapshot that arrived after its month had closed, and counts the timely ones."""

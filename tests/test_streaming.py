@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,13 +16,12 @@ from fibreledger.definitions import definition
 from fibreledger.sources.warehouse import Mark, Table
 from fibreledger.stages.devices import router_months
 from fibreledger.streaming.devices import BoxActivity, CurrentRouters, RouterMonths, RouterSpells
-from fibreledger.streaming.job import landed_feeds
 from fibreledger.streaming.keyed_table import KeyedTable
 from fibreledger.streaming.replay import replay
 from fibreledger.streaming.services import InstallConfirmations, ServiceAccess
 from fibreledger.streaming.snapshots import ClosedMonthQueue, LivePortfolio
 from tests.compare import assert_matches_sql
-from tests.feed_rows import at, day, gmm_router, indicator, snapshot, values, write_feed
+from tests.feed_rows import access, at, day, gmm_box, gmm_router, indicator, snapshot, values, write_feed
 from tests.messy_feeds import messy_rows
 
 DEFINITIONS = {
@@ -36,16 +37,16 @@ DEFINITIONS = {
 
 
 @pytest.fixture
-def deliver(spark, warehouse, tmp_path):
-    """Lands rows, then runs a new instance of the job on the same warehouse until it has caught up."""
+def deliver(warehouse, tmp_path):
+    """Adds a file to each feed, then streams the feeds in place with a new instance of the job, which resumes."""
     files = Counter()
 
     def land_and_drain(job_type, **rows):
         job = job_type(warehouse, DEFAULT_SCOPE)
         for feed in job.feed_names():
             files[feed] += 1
-            write_feed(tmp_path / feed / f"{files[feed]}.parquet", feed, rows.get(feed, []))
-        job.drain(landed_feeds(spark, str(tmp_path)))
+            write_feed(tmp_path / f"{feed}.parquet" / f"{files[feed]}.parquet", feed, rows.get(feed, []))
+        replay(job, str(tmp_path))
         return job
 
     return land_and_drain
@@ -85,9 +86,44 @@ def test_feeds_of_many_files_are_replayed_where_they_lie(warehouse, feeds_dir, t
     assert job.queue.has(Mark(job.name, 2))
 
 
+@pytest.mark.parametrize("job_type", DEFINITIONS)
+def test_batch_of_one_row_per_feed_writes_a_few_rows_and_reads_none_back(warehouse, make_feeds, deliver, job_type):
+    def rows_of(numbers):
+        late = {"fecha_datos": 20240930, "loaded_at": at("10-02")}
+        added = {"kpi": "adds", "period": day("09-05")}
+        return {
+            "customer_base": [snapshot(service_id=number, **late) for number in numbers],
+            "service_kpis": [indicator(service_id=number, fix_access=access(number), **added) for number in numbers],
+            "routers_gmm": [gmm_router(provcode_id=number) for number in numbers],
+            "tv_gmm": [gmm_box(number) for number in numbers],
+        }
+
+    def files():
+        return set(Path(warehouse.path, "data").rglob("*.parquet"))
+
+    if job_type is LivePortfolio:
+        LivePortfolio(warehouse, DEFAULT_SCOPE).fix_enrichment(make_feeds())
+    assert not deliver(job_type, **rows_of(list(map(str, range(200))))).result().isEmpty()
+    before = files()
+    for file in before:
+        if pq.read_metadata(file).num_rows:
+            # Made-up damage, which any read of the stored rows would trip over.
+            file.write_bytes(b"not Parquet")
+    deliver(job_type, **rows_of(["new"]))
+    assert sum(pq.read_metadata(file).num_rows for file in files() - before) == 1
+
+
+def test_older_snapshot_writes_nothing_and_state_is_in_rocksdb(warehouse, make_feeds, deliver):
+    LivePortfolio(warehouse, DEFAULT_SCOPE).fix_enrichment(make_feeds())
+    deliver(LivePortfolio, customer_base=[snapshot(20241210)])
+    job = deliver(LivePortfolio, customer_base=[snapshot(20241210), snapshot(20241209)])
+    assert values(job.history.table.read(), "fecha_datos") == [20241210]
+    assert any(Path(warehouse.path, "checkpoints").rglob("*.changelog"))
+
+
 def test_file_with_an_old_modification_time_is_not_ignored(deliver, tmp_path):
     deliver(RouterMonths, routers_gmm=[gmm_router("R1")])
-    restored = tmp_path / "routers_gmm" / "restored.parquet"
+    restored = tmp_path / "routers_gmm.parquet" / "restored.parquet"
     write_feed(restored, "routers_gmm", [gmm_router("R2")])
     os.utime(restored, (1_000_000_000, 1_000_000_000))
     assert values(deliver(RouterMonths).result(), "router_model_id") == ["R1", "R2"]
