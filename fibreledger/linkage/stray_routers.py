@@ -19,22 +19,35 @@ from fibreledger.stages.brands import brand_group, in_groups
 from fibreledger.stages.devices import LINE, router_readings
 from fibreledger.stages.services import services_in_force
 
-# Points for agreeing on each clue. Ports are reassigned and a customer may have many lines, so those count least.
-CLUE_WEIGHTS = {"code": 5, "work_order": 4, "access_line": 4, "port": 3, "customer": 2}
+# Points for agreeing on each clue. Neighbouring serial numbers look alike, ports are reassigned and a customer may
+# have many lines, so those count least.
+CLUE_WEIGHTS = {"code": 5, "near_code": 3, "work_order": 4, "access_line": 4, "port": 3, "customer": 2}
+
+# A typing error is recognised in codes of these lengths. Shorter ones all resemble each other; longer ones are no codes.
+NEAR_CODE_LENGTHS = (5, 40)
 
 SERVICE = ["brand_ds", "service_id"]
 
 
-def code_stem(code: str) -> Column:
-    """A provisioning code from its first digit on, without case, padding, punctuation or look-alike letters."""
-    return F.translate(F.regexp_replace(F.upper(code), r"\A[^0-9]+|[^0-9A-Z]", ""), "OIL", "011")
+def folded_code(code: str) -> Column:
+    """A whole code without case, padding, punctuation or look-alike letters; null for a placeholder without digits."""
+    plain = F.regexp_replace(F.upper(code), r"[^\p{L}\p{N}]", "")
+    return F.when(F.col(code).rlike("[0-9]"), F.translate(plain, "OIL", "011"))
+
+
+def code_variants(code: Column) -> Column:
+    """A code and its forms with one character left out. Codes one wrong, missing or swapped character apart share one."""
+    gaps = F.sequence(F.lit(0), F.length(code))
+    variants = F.transform(gaps, lambda gap: F.concat(F.left(code, gap), F.substr(code, gap + 2)))
+    return F.when(F.length(code).between(*NEAR_CODE_LENGTHS), F.array_distinct(variants))
 
 
 def probable_matches(feeds: Feeds, scope: Scope) -> DataFrame:
     """One row per service in force whose codes no router of its group reports, with the likeliest orphan router.
 
     ``confidence`` is ``high`` if they agree on several clues and ``medium`` if on one. It is ``low`` if other
-    routers fit the same clues or another service fits the router better, and ``none`` if nothing fits.
+    routers fit the same clues, another service fits the router better or only a near code speaks for it. It is
+    ``none``, without a router, if nothing fits or if the only clue fits several routers or several services.
     """
     services, routers = run_together(
         feeds.spark, [lambda: materialize(_services(feeds, scope)), lambda: materialize(_routers(feeds, scope))]
@@ -43,11 +56,11 @@ def probable_matches(feeds: Feeds, scope: Scope) -> DataFrame:
     matched = lookup_join(services, routers.select(LINE).distinct(), LINE, "left_semi")
     unmatched = lookup_join(services, matched.select(SERVICE).distinct(), SERVICE, "left_anti")
 
-    proposals = materialize(_best_fits(unmatched, orphans))
+    proposals = materialize(_without_guesses(materialize(_best_fits(unmatched, orphans))))
     claims = proposals.groupBy("feed", "router").agg(F.max("score").alias("best_claim"))
     confidence = {
         "none": F.isnull("router"),
-        "low": F.expr("tied or score < best_claim"),
+        "low": F.expr("tied or score < best_claim or agrees_on = array('near_code')"),
         "medium": F.size("agrees_on") == 1,
     }
     return lookup_join(proposals, claims, ["feed", "router"]).select(
@@ -77,7 +90,18 @@ def _best_fits(services: DataFrame, routers: DataFrame) -> DataFrame:
     fits = lookup_join(_clue_subsets(services), offers, meeting).where("subset = 0 or router is not null")
     score = F.aggregate(_chosen(F.lit(list(CLUE_WEIGHTS.values()))), F.lit(0), lambda so_far, weight: so_far + weight)
     scored = fits.withColumns({"score": score, "agrees_on": _chosen(F.lit(list(CLUE_WEIGHTS)))})
-    return top_per_key(scored, SERVICE, [F.desc("score"), "tied", "router", "subset", "line_code"], 1, "place")
+    order = [F.desc("score"), F.desc(F.size("agrees_on")), "tied", "router", "subset", "line_code"]
+    return top_per_key(scored, SERVICE, order, 1, "place")
+
+
+def _without_guesses(fits: DataFrame) -> DataFrame:
+    """Withdraw the fits that rest on one clue which other routers, or other services, share."""
+    claim = ["feed", "router", "subset"]
+    claimants = fits.where("router is not null").groupBy(claim).agg(F.count("*").alias("claimants"))
+    is_guess = F.expr("size(agrees_on) = 1 and (tied or claimants > 1)")
+    nothing = {"router": F.lit(None), "score": F.lit(0), "agrees_on": F.array()}
+    withdrawn = {name: F.when(is_guess, empty).otherwise(F.col(name)) for name, empty in nothing.items()}
+    return lookup_join(fits, claimants, claim).withColumns(withdrawn)
 
 
 def _services(feeds: Feeds, scope: Scope) -> DataFrame:
@@ -106,7 +130,8 @@ def _routers(feeds: Feeds, scope: Scope) -> DataFrame:
 def _clues() -> Column:
     """A row's clues in the order of ``CLUE_WEIGHTS``, null where unknown. Routers append ``:n`` to their port."""
     clues: Mapping[str, Column] = {
-        "code": code_stem("line_code"),
+        "code": folded_code("line_code"),
+        "near_code": F.lit(""),
         "work_order": cleaned("workorder_id"),
         "access_line": cleaned("iua"),
         "port": cleaned(F.substring_index("remote_id", ":", 1)),
@@ -116,9 +141,21 @@ def _clues() -> Column:
 
 
 def _clue_subsets(rows: DataFrame) -> DataFrame:
-    """One row for each subset of a row's known clues, the empty one included: a bit mask and the values."""
-    subsets = rows.withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CLUE_WEIGHTS) - 1))))
-    return subsets.withColumn("values", _chosen(F.col("clues"))).where(F.forall("values", F.isnotnull)).drop("clues")
+    """One row for each subset of a row's known clues, the empty one included: a bit mask and the values.
+
+    Each variant of the code also takes the code's place, as the clue ``near_code``.
+    """
+    variants = F.coalesce(code_variants(F.col("clues")[0]), F.array())
+    with_variant = F.concat(F.array(F.lit(None), "variant"), F.slice("clues", 3, len(CLUE_WEIGHTS)))
+    return (
+        rows.withColumn("variant", F.explode(F.array_append(variants, F.lit(None).cast("string"))))
+        .withColumn("clues", F.when(F.isnull("variant"), F.col("clues")).otherwise(with_variant))
+        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(CLUE_WEIGHTS) - 1))))
+        .where("variant is null or getbit(subset, 1) = 1")
+        .withColumn("values", _chosen(F.col("clues")))
+        .where(F.forall("values", F.isnotnull))
+        .drop("clues", "variant")
+    )
 
 
 def _chosen(per_clue: Column) -> Column:

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 from datetime import timedelta
 
+import pytest
+
 from fibreledger.linkage import queries
 from fibreledger.linkage.stray_routers import CLUE_WEIGHTS
 from tests.feed_rows import access, day, gmm_router, indicator, krtv_router, values
@@ -36,24 +38,38 @@ def test_lineage_needs_an_older_service_that_ended_within_thirty_days(spark, fee
 
 
 def test_near_equal_codes_are_recognised_within_the_own_feed(spark, feeds_dir):
-    codes = {"padded": "PV0010", "prefixed": "PV0020", "misread": "PV0030", "other feed": "PV0040", "matched": "PV0050"}
-    reported = ["pv0010 ", "LABPV0020", "PV-0O3O", "PV0050", "UNKNOWN"]
+    cases = {
+        "padded": ("PV5510", "pv5510 ", "medium"),
+        "misread": ("PV0123", "PVO123", "medium"),
+        "punctuated": ("PV0440", "PV-0-44O", "medium"),
+        "wrong digit": ("PV666666", "PV666766", "low"),
+        "missing digit": ("PV789789", "PV78989", "low"),
+        "swapped digits": ("PV224422", "PV242422", "low"),
+        "other prefix": ("PV3838", "AB3838", "none"),
+        "placeholder": ("PENDING", "PENDING ", "none"),
+    }
+    codes = {service: case[0] for service, case in cases.items()} | {"other feed": "PV9191", "matched": "PV7070"}
     folder = feeds_dir(
         service_kpis=[
             *(indicator(service_id=service, fix_access=access(code, iua=None)) for service, code in codes.items()),
-            indicator(service_id="placeholder", fix_access=access("PENDING")),
             indicator(service_id="matched", fix_access=None),
         ],
-        routers_gmm=[gmm_router(provcode_id=code, customer_id=None) for code in reported],
-        routers_krtv=[krtv_router(provcode_id="PV0040 ")],
+        routers_gmm=[gmm_router(provcode_id=case[1], customer_id=None) for case in [*cases.values(), (None, "PV7070")]],
+        routers_krtv=[krtv_router(provcode_id="PV9191 ")],
     )
-    assert values(queries.router_probable_matches(spark, folder), "service_id", "router_line_code", "confidence") == [
-        ("misread", "PV-0O3O", "medium"),
-        ("other feed", None, "none"),
-        ("padded", "PV0010 ", "medium"),
-        ("placeholder", None, "none"),
-        ("prefixed", "LABPV0020", "medium"),
-    ]
+    expected = [(service, None if sure == "none" else code.upper(), sure) for service, (_, code, sure) in cases.items()]
+    found = values(queries.router_probable_matches(spark, folder), "service_id", "router_line_code", "confidence")
+    assert found == sorted([*expected, ("other feed", None, "none")])
+
+
+@pytest.mark.parametrize(("services", "routers"), [(1, 2), (2, 1), (3, 3)])
+def test_wholesale_customer_alone_yields_no_proposal(spark, feeds_dir, services, routers):
+    folder = feeds_dir(
+        service_kpis=[indicator(service_id=str(number), fix_access=access(f"S{number}")) for number in range(services)],
+        routers_gmm=[gmm_router(provcode_id=" " * number) for number in range(routers)],
+    )
+    matches = values(queries.router_probable_matches(spark, folder), "router_line_code", "score", "confidence")
+    assert matches == [(None, 0, "none")] * services
 
 
 def test_router_that_fits_another_service_better_is_a_weak_proposal(spark, feeds_dir):
@@ -69,11 +85,14 @@ def test_probable_matches_equal_a_comparison_of_all_pairs(spark, feeds_dir):
     def random_clues(count):
         return [[rng.choice([None, *"2345678"]) for _ in names] for _ in range(count)]
 
+    def agreed(service, router):
+        return [name for name, ours, theirs in zip(names, service, router) if ours and ours == theirs]
+
     def score(service, router):
-        return sum(CLUE_WEIGHTS[name] for name, ours, theirs in zip(names, service, router) if ours and ours == theirs)
+        return sum(map(CLUE_WEIGHTS.get, agreed(service, router)))
 
     services = {str(number): clues for number, clues in enumerate(random_clues(60))}
-    routers = {"X" * number + (clues[0] or ""): clues for number, clues in enumerate(random_clues(25), 1)}
+    routers = {"-" * number + (clues[0] or ""): clues for number, clues in enumerate(random_clues(25), 1)}
     indicators = [
         indicator(service_id=service, customer_id=customer, fix_access=access(code, workorderid=order, remote_id=port))
         for service, (code, order, port, customer) in services.items()
@@ -87,5 +106,9 @@ def test_probable_matches_equal_a_comparison_of_all_pairs(spark, feeds_dir):
     assert sorted(match.service_id for match in matches) == sorted(services)
     for match in matches:
         service = services[match.service_id]
-        assert match.score == max(score(service, router) for router in routers.values())
-        assert match.score == (score(service, routers[match.router_line_code]) if match.router_line_code else 0)
+        best = max(routers.values(), key=lambda router: (score(service, router), len(agreed(service, router))))
+        if match.router_line_code:
+            assert match.score == score(service, best) == score(service, routers[match.router_line_code])
+        else:
+            assert match.score == 0 and len(agreed(service, best)) <= 1
+    assert sum(match.score > 0 for match in matches) > 30
