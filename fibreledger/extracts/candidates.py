@@ -14,16 +14,7 @@ from fibreledger.stages.brands import brand_group
 from fibreledger.stages.devices import line_readings, tv_readings
 from fibreledger.stages.portfolio import SUBSCRIPTION, customer_boxes, with_subscription
 from fibreledger.stages.services import MATCH_KEYS, scope_routers, scope_services
-from fibreledger.stages.snapshots import (
-    CUSTOMER,
-    HISTORY_KEY,
-    KEY_PARTS,
-    latest_snapshots,
-    qualifying_snapshots,
-    snapshot_day,
-)
-
-TIE_SLICES = 256
+from fibreledger.stages.snapshots import CUSTOMER, HISTORY_KEY, KEY_PARTS, latest_snapshots, qualifying_snapshots
 
 
 def routers_by_code(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -64,14 +55,16 @@ def stacked_tv_readings(spark: SparkSession, data_dir: str, scope: Scope = DEFAU
 
 
 def numbered_snapshots(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """The services and days that compete for each group's ``pk`` and ``mes``, numbered newest first.
+    """The services and days that compete for each group's ``pk`` and ``mes``, numbered in the portfolio's order.
 
-    All services without a key compete for one row, so ties on a day are sliced by hash to be numbered in parallel.
+    All services without a key compete for one row, so the rows are cut into ranges that are numbered in parallel.
     """
+    keys, ranked = ["brand_group", *HISTORY_KEY], ["fecha_datos", *KEY_PARTS]
+    order = [F.desc_nulls_last(name) for name in ranked]
     qualifying = qualifying_snapshots(Feeds.in_folder(spark, data_dir)[SNAPSHOTS], scope)
-    rows = qualifying.select(brand_group(scope.groups).alias("brand_group"), *HISTORY_KEY, "fecha_datos", *KEY_PARTS)
-    bands = [-F.unix_date(snapshot_day()), F.pmod(F.xxhash64(*KEY_PARTS), F.lit(TIE_SLICES))]
-    return number_rows(materialize(rows.distinct()), ["brand_group", *HISTORY_KEY], bands, KEY_PARTS).drop(*KEY_PARTS)
+    rows = qualifying.withColumn("brand_group", brand_group(scope.groups)).select(*keys, *ranked).distinct()
+    ranges = materialize(rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id()))
+    return number_rows(ranges, keys, [F.col("range")], order).drop("range")
 
 
 def winning_snapshots(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fibreledger.config import DEFAULT_SCOPE, Scope
+from fibreledger.config import DEFAULT_SCOPE, Period, Scope
 from fibreledger.operators.joins import missing_from
 from fibreledger.operators.upsert import upsert
 from fibreledger.session import materialize
@@ -36,7 +38,9 @@ def register_lines(
 def roll_terms_forward(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Last month's services with this month's plan and fee upserted, which also adds this month's new services."""
     terms, month = ["plan_id", "monthly_fee"], F.lit(scope.period.current_month)
-    qualifying = qualifying_snapshots(Feeds.in_folder(spark, data_dir)[SNAPSHOTS], scope)
-    recent = latest_snapshots(qualifying.where(F.col("mes") >= F.add_months(month, -1)), scope.groups)
+    last_month = (scope.period.current_month - timedelta(days=1)).replace(day=1)
+    two_months = scope.during(Period(max(scope.period.start, last_month), scope.period.end))
+    qualifying = qualifying_snapshots(Feeds.in_folder(spark, data_dir)[SNAPSHOTS], two_months)
+    recent = latest_snapshots(qualifying, scope.groups)
     rows = materialize(recent.select("pk", "mes", "fecha_datos", *terms))
     return upsert(rows.where(F.col("mes") < month), rows.where(F.col("mes") == month), ["pk"], terms)

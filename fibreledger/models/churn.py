@@ -50,7 +50,7 @@ def upgrade_cases(feeds: Feeds, scope: Scope, wifi_types: DataFrame, outdated: s
     for day in reversed(_settled_days(feeds[SNAPSHOTS], scope)):
         if not landmarks or (landmarks[-1] - day).days >= OUTCOME_WINDOW[1]:
             landmarks.append(day)
-    rows = service_days(feeds, scope, landmarks)
+    rows = service_days(feeds, scope, landmarks, with_boxes=False)
     old_models = wifi_types.where(F.col("wifi_type") == outdated).select(F.col("model").alias("first_model"))
     began_outdated = lookup_join(rows, old_models, ["first_model"], "left_semi")
     typed = lookup_join(began_outdated, wifi_types.dropna(), ["model"], "inner")
@@ -60,12 +60,12 @@ def upgrade_cases(feeds: Feeds, scope: Scope, wifi_types: DataFrame, outdated: s
 def upgrade_effect(cases: DataFrame) -> DataFrame:
     """The change in the chance of leaving among upgraded services, per feed and for ``all``.
 
-    Each upgraded service is compared with those that kept their router and share its landmark day, feed, tenure,
-    silence and box. ``effect`` is the observed minus the expected loss rate, so negative means that upgrades help.
+    Each upgraded service is compared with those that kept their router and share its landmark day, feed, tenure
+    and silence. ``effect`` is the observed minus the expected loss rate, so negative means that upgrades help.
     ``naive_effect`` makes no such adjustment. Causes that the feeds do not record remain unaccounted for.
     """
     upgraded, left = F.col("upgraded"), F.col("leaves")
-    strata = cases.groupBy("feed", "day", "tenure_band", "silence_band", "has_box").agg(
+    strata = cases.groupBy("feed", "day", "tenure_band", "silence_band").agg(
         F.count_if(upgraded).alias("upgraded"),
         F.count_if(upgraded & left).alias("upgraded_lost"),
         F.count_if(~upgraded).alias("kept"),

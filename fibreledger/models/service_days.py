@@ -13,7 +13,7 @@ from fibreledger.functions.dates import date_in
 from fibreledger.models.classifier import band
 from fibreledger.operators.joins import as_of_join, lookup_join, timeline_join
 from fibreledger.operators.ranking import by_key, greatest_per_key
-from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds, feed_names
+from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds
 from fibreledger.stages.brands import brand_group
 from fibreledger.stages.devices import LINE, line_readings, tv_readings
 from fibreledger.stages.services import fixed_indicators, line_code
@@ -43,23 +43,27 @@ def fee_band() -> Column:
     return band(F.col("monthly_fee"), FEE_EDGES).alias("fee_band")
 
 
-def service_days(feeds: Feeds, scope: Scope, days: Sequence[date]) -> DataFrame:
-    """One row per ``pk`` with a snapshot on one of the days.
+def service_days(feeds: Feeds, scope: Scope, days: Sequence[date], with_boxes: bool = True) -> DataFrame:
+    """One row per ``pk`` with a snapshot on one of the days. Without boxes, no TV feed is opened.
 
     Only ``leaves`` looks ahead; it means something once the outcome window has closed and held a snapshot day.
     Every other column comes from rows dated on or before the row's ``day``.
     """
-    feeds.open(feed_names(scope.groups))
+    feeds.open([SNAPSHOTS, INDICATORS, *(group.router_feed for group in scope.groups)])
     known = scope.during(Period(scope.period.start - LOOK_BACK, max(days, default=scope.period.start)))
     codes = fixed_indicators(feeds[INDICATORS]).where(F.col("period") <= known.period.end)
     codes = codes.select("service_id", "brand_ds", "period", line_code()).dropna()
     codes = greatest_per_key(codes, ["service_id", "brand_ds", "period"], ["line_code"])
     readings = line_readings(feeds, known).where(date_in("day", known.period))
     readings = greatest_per_key(readings.selectExpr(*LINE, "day", "upper(model) as model"), [*LINE, "day"], ["model"])
-    boxes = tv_readings(feeds, known).groupBy("feed", *CUSTOMER).agg(F.min("data_day_dt").alias("first_box_day"))
 
     rows = as_of_join(_outcomes(feeds[SNAPSHOTS], scope, days), codes, ["service_id", "brand_ds"], "day", "period")
-    rows = timeline_join(lookup_join(rows, boxes, ["feed", *CUSTOMER]), readings, LINE)
+    box_features = []
+    if with_boxes:
+        boxes = tv_readings(feeds, known).groupBy("feed", *CUSTOMER).agg(F.min("data_day_dt").alias("first_box_day"))
+        rows = lookup_join(rows, boxes, ["feed", *CUSTOMER])
+        box_features = [F.expr("(first_box_day <= day) is true").alias("has_box")]
+    rows = timeline_join(rows, readings, LINE)
 
     # Codes are reused, so readings from before the activation belong to an earlier service.
     own_readings = "filter(timeline, reading -> reading.day <= day and (reading.day < activation_dt) is not true)"
@@ -77,7 +81,7 @@ def service_days(feeds: Feeds, scope: Scope, days: Sequence[date]) -> DataFrame:
         F.coalesce(silence, F.lit(-1)).alias("silence_band"),
         F.array_min(named)["model"].alias("first_model"),
         F.array_max(named)["model"].alias("model"),
-        F.expr("(first_box_day <= day) is true").alias("has_box"),
+        *box_features,
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -59,6 +60,8 @@ def test_upgrade_effect_recovers_a_planted_effect_despite_confounding(spark, fee
             for when, wifi in (("09-05", "WIFI4"), ("11-09", "WIFI6" if upgraded else "WIFI4"), ("11-20", "WIFI6")):
                 routers.append(gmm_router(wifi, provcode_id=code, data_day_dt=day(when), router_model_wifi_type=wifi))
     folder = feeds_dir(customer_base=snapshots, service_kpis=indicators, routers_gmm=routers)
+    for feed in ("tv_gmm", "tv_krtv"):
+        Path(folder, f"{feed}.parquet").write_bytes(b"not read")
     overall = queries.router_upgrade_effect(spark, folder).where("feed = 'all'").first()
     assert (overall.upgraded, overall.compared, overall.controls) == (100, 100, 100)
     assert overall.effect == pytest.approx(-0.2) and overall.naive_effect == pytest.approx(0.1)

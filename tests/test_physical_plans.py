@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fibreledger import GMM, Feeds
 from fibreledger.cli import available_queries
 from fibreledger.config import DEFAULT_SCOPE
+from fibreledger.extracts import tables
 from fibreledger.operators.joins import fan_out_join, lookup_join, timeline_join
 from fibreledger.operators.sampling import stratified_sample
 from fibreledger.quality.queries import orphan_routers
@@ -69,6 +70,11 @@ def test_current_month_skips_earlier_snapshots(spark, sample_dir, plan_of):
     assert "GreaterThanOrEqual(fecha_datos,20241201)" in plan and "tv_gmm" not in plan
 
 
+def test_rolling_terms_forward_scans_two_months(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(tables, "materialize", lambda rows: rows)
+    assert "GreaterThanOrEqual(fecha_datos,20241101)" in plan_of(tables.roll_terms_forward(spark, sample_dir))
+
+
 def test_incremental_filter_reaches_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(Feeds.in_folder(spark, sample_dir).new_since(day("12-07"))["customer_base"])
     assert re.search(r"PushedFilters: \[Or\(GreaterThanOrEqual\(loaded_at.*GreaterThan\(fecha_datos,20241207", plan)
