@@ -60,6 +60,13 @@ def upgrade_priority_buildings(spark: SparkSession, data_dir: str, scope: Scope
     return upgrades.priority_buildings(current_portfolio(feeds, scope, with_boxes=False), wifi_types)
 
 
+def new_customer_gap(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Established services that pay more or have an older router than newcomers to their plan, for retention offers."""
+    feeds = Feeds.in_folder(spark, data_dir)
+    wifi_types = upgrades.model_wifi_types(feeds[GMM.router_feed])
+    return upgrades.gaps_to_newcomers(current_portfolio(feeds, scope, with_boxes=False), wifi_types, scope.period.start)
+
+
 def portfolio_movements(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Each brand's monthly bridge of services and fees: opening, new, returned, lost, repriced and closing."""
     rows = service_months(Feeds.in_folder(spark, data_dir)[SNAPSHOTS], scope, ["brand_ds", "monthly_fee"])

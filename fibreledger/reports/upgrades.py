@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fibreledger.functions.measures import money_total
+from fibreledger.functions.measures import all_present, money_total
 from fibreledger.operators.joins import lookup_join
 from fibreledger.operators.ranking import top_per_key
+from fibreledger.session import materialize
 
 OUTDATED_WIFI = "WIFI4"
+WIFI_GENERATIONS = {"WIFI4": 4, "WIFI5": 5, "WIFI6": 6, "WIFI7": 7}
 BUILDING_CODE_LENGTH = 17
 
 
@@ -91,6 +95,36 @@ def priority_buildings(
     return ranked.select("territoryowner", "priority", "building", "services", "outdated", "outdated_fee")
 
 
+def gaps_to_newcomers(current: DataFrame, wifi_types: DataFrame, new_since: date) -> DataFrame:
+    """Services activated before ``new_since`` that pay more, or have an older router, than those activated since.
+
+    Newcomers to the same brand and plan set the standard: the lower medians of their positive fees and of their
+    routers' Wi-Fi generations. A median holds only the counts of distinct values, however many share a plan.
+    """
+    tariff, is_new = ["brand_ds", "plan_id"], F.col("activation_dt") >= new_since
+    generation = F.coalesce(*(F.when(F.col("wifi_type") == name, number) for name, number in WIFI_GENERATIONS.items()))
+    dated = current.where(all_present(["plan_id", "activation_dt"])).withColumn("model", F.upper("router_model_id"))
+    own = ["pk", "brand_ds", "customer_id", "plan_id", "activation_dt", "monthly_fee"]
+    typed = lookup_join(dated, wifi_types, ["model"])
+    services = materialize(typed.select(*own, "router_model_id", generation.alias("generation")))
+
+    def lower_median(values: str, like: str) -> Column:
+        return F.expr(f"percentile_disc(0.5) within group (order by {values})").cast(services.schema[like].dataType)
+
+    newcomers = services.where(is_new).groupBy(tariff)
+    standards = newcomers.agg(
+        lower_median("if(monthly_fee > 0, monthly_fee, null)", "monthly_fee").alias("newcomer_fee"),
+        lower_median("generation", "generation").alias("newcomer_generation"),
+    )
+    compared = lookup_join(services.where(~is_new), standards, tariff, "inner").selectExpr(
+        *own,
+        *("newcomer_fee", "router_model_id", "generation", "newcomer_generation"),
+        "(monthly_fee > newcomer_fee) is true as pays_more",
+        "(generation < newcomer_generation) is true as older_router",
+    )
+    return compared.where("pays_more or older_router")
+
+
 def _described_models(feed: DataFrame) -> DataFrame:
     return feed.where("router_model_id is not null").selectExpr(
         "upper(router_model_id) as model",

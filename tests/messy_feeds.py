@@ -48,7 +48,7 @@ def messy_rows(seed: int) -> dict[str, list[Row]]:
             service_type=pick(*["BROADBAND"] * 10, "MOBILE"),
             plan_id=pick(1, 1, 1, 2),
             monthly_fee=pick(*[Decimal("30.50")] * 5, Decimal("-4.25"), Decimal("9999999.99")),
-            activation_dt=pick(day("01-01"), day("08-15")),
+            activation_dt=pick(day("01-01"), day("09-01")),
             remarks=pick(None, "", 'two\nlines, "quoted"'),
         )
 
