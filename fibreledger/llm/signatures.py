@@ -67,8 +67,9 @@ class PrefixScheme:
         """Tokens combine only within their group, which keeps the signatures in proportion to the size of a set.
 
         A group lengthens the prefix by one token less than its arity, and the smallest set of the tier must be long
-        enough for that. Tiers that can afford no group index all tokens alone.
+        enough for that. Tiers that can afford far too few groups index all tokens alone.
         """
         lengthening = max(1, sum(range(len(self.class_limits) + 1)))
         affordable = (math.ceil(2**tier * self.threshold**2) - 1) // lengthening
-        return min(math.floor(2**tier * (1 - self.threshold) / 2), affordable)
+        wanted = math.floor(2**tier * (1 - self.threshold) / 2)
+        return min(wanted, affordable) if 4 * affordable >= wanted else 0
