@@ -120,7 +120,7 @@ class TemplateMatcher:
             if not wanted.isdisjoint(pairwise(segment.words + next_word)):
                 found += self._matches_from(segments, first, candidates)
         claimed, chosen = np.zeros(len(text), bool), []
-        for _, match in sorted(found, key=lambda entry: (-entry[0], -entry[1].score)):
+        for _, match in sorted(found, key=lambda entry: (-entry[0], -entry[1].score, -entry[1].end)):
             if not claimed[match.start : match.end].any():
                 claimed[match.start : match.end] = True
                 chosen.append(match)
