@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Thai, kana and Chinese characters. They are written without spaces, so each counts as a word.
-UNSPACED = r"฀-๿぀-ヿ㐀-鿿"
+UNSPACED = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF"
 WORD = rf"[^\s{UNSPACED}]+|[{UNSPACED}]"
 
 _HASH_MASK = 2**32 - 1
