@@ -50,9 +50,9 @@ def build_index(embeddings: DataFrame, sample_size: int = 16_384) -> VectorIndex
     """
     prepare_workers(embeddings.sparkSession)
     usable = _usable(embeddings)
-    dimensions = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
-    vectors = stored(_one_per_id(usable, dimensions))
-    count = vectors.count()
+    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
+    dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    vectors = _one_per_id(usable, dimensions)
     sample = np.unique(_matrix(_sample(vectors, count, sample_size)["embedding"], dimensions), axis=0)
     router = learn_router(sample, max(1, min(math.isqrt(count), len(sample) // MIN_SAMPLE_PER_PART)))
 
@@ -97,9 +97,7 @@ def nearest_neighbours(
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")
-    )
+    rows = embeddings.selectExpr("bigint(vec_id) as vec_id", "embedding as embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     return rows.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
 
@@ -115,7 +113,7 @@ def _sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().reshape(-1, dimensions)
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(-1, dimensions)
 
 
 def _rows_per_part(rows: DataFrame, router: Router) -> np.ndarray:
