@@ -40,6 +40,8 @@ LICENCES = {
     "Unlicense": ("public-domain", ["the Unlicense"]),
 }
 
+NOTICE_OPENINGS = ("Licensed", "This work is licensed")
+
 # The standard wording of short licences, and the standard headers of long ones.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -115,7 +117,7 @@ def standard_templates() -> list[Template]:
     """For each licence its wording, its SPDX tag and notices under each of its names; and the reservation of rights."""
     templates = [Template("All-Rights-Reserved", "restricted", "All rights reserved.")]
     for licence, (category, names) in LICENCES.items():
-        notices = [f"{lead} under {name}." for name in (licence, *names) for lead in ("Licensed", "This work is licensed")]
+        notices = [f"{lead} under {name}." for name in (licence, *names) for lead in NOTICE_OPENINGS]
         texts = [WORDINGS.get(licence), f"SPDX-License-Identifier: {licence}", *notices]
         templates += [Template(licence, category, text) for text in texts if text]
     return templates

@@ -59,7 +59,7 @@ def mix_sources(
     def outcome(plan: Column) -> Column:
         drawn = F.coalesce(_rank(draw, appeal * plan["chance_per_appeal"]) <= plan["cut"], F.lit(False))
         copies = F.when(size > 0, plan["whole_copies"] + drawn.cast("int")).otherwise(0)
-        return F.struct(plan["source_size"].alias("source_size"), plan["target"].alias("target"), copies.alias("copies"))
+        return F.struct(*(plan[name].alias(name) for name in ("source_size", "target")), copies.alias("copies"))
 
     return with_looked_up(docs, source, plans, outcome)
 

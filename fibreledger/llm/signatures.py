@@ -39,7 +39,8 @@ class PrefixScheme:
         Each comes with its *reach*, the largest possible overlap with a set that shares no earlier signature.
         """
         order = np.lexsort((tokens, frequencies))
-        ranked = list(zip(tokens[order].tolist(), (1 + np.searchsorted(self.class_limits, frequencies[order])).tolist()))
+        arities = 1 + np.searchsorted(self.class_limits, frequencies[order])
+        ranked = list(zip(tokens[order].tolist(), arities.tolist()))
         # Two similar sets meet in the tier of the larger one.
         tiers = range(size.bit_length() - 1, math.floor(size / self.threshold).bit_length())
         needed = math.ceil(size * self.threshold)

@@ -46,7 +46,8 @@ def fingerprint(text: Column | str, k: int = 8, s: int = 2) -> Column:
         return F.array_compact(F.transform(inner, anchor))
 
     def of_words(words: Column) -> Column:
-        found = _let(F.transform(words, lambda _, start: run_hash(words, start, s)), lambda inner: anchors(words, inner))
+        inner_runs = F.transform(words, lambda _, start: run_hash(words, start, s))
+        found = _let(inner_runs, lambda inner: anchors(words, inner))
         whole = F.array(F.xxhash64(words).bitwiseAND(_HASH_MASK))
         return _let(found, lambda chosen: F.when(F.size(chosen) > 0, chosen).otherwise(whole))
 
@@ -81,7 +82,8 @@ def matched_positions(anchors: Column | str, other: Column | str) -> Column:
 
             position, following = anchor.bitwiseAND(_HASH_MASK), F.get(ordered, at + 1).bitwiseAND(_HASH_MASK)
             one_each = same_hash(1) & (position < _SIDE_BIT) & (following >= _SIDE_BIT) & ~same_hash(-1) & ~same_hash(2)
-            return F.when(one_each, F.struct(position.alias("position"), (following - _SIDE_BIT).alias("other_position")))
+            positions = F.struct(position.alias("position"), (following - _SIDE_BIT).alias("other_position"))
+            return F.when(one_each, positions)
 
         return F.sort_array(F.array_compact(F.transform(ordered, pair)))
 

@@ -99,7 +99,8 @@ def test_links_connect_what_all_pairs_would_when_groups_span_many_tiles(spark):
 def test_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     rng = random.Random(5)
     base = [rng.getrandbits(63) for _ in range(100)]
-    sets = {0: base} | {node: [*rng.sample(base, 92), *(rng.getrandbits(63) for _ in range(8))] for node in range(1, 1500)}
+    copies = [[*rng.sample(base, 92), *(rng.getrandbits(63) for _ in range(8))] for _ in range(1500)]
+    sets = dict(enumerate([base, *copies]))
     real_tiles, tiled = set_links._tiles, []
     monkeypatch.setattr(set_links, "_tiles", lambda *arguments: tiled.append(real_tiles(*arguments)) or tiled[0])
     links = values(set_links.connecting_links(as_table(spark, sets), PrefixScheme(Fraction(4, 5))))

@@ -64,5 +64,5 @@ def test_ties_go_to_the_first_language_and_an_empty_model_knows_none(spark):
     tied = fit_languages(documents(spark, [(1, "same", "b"), (2, "same", "a")]))
     assert tied.predict("same", min_closeness=0.5)[0] == "a"
     empty = fit_languages(documents(spark, []))
-    assert values(identify_languages(documents(spark, [(1, "text")]), empty), "lang_pred", "rejected") == [("und", True)]
+    assert values(identify_languages(documents(spark, [(1, "abc")]), empty), "lang_pred", "rejected") == [("und", True)]
     assert identify_languages(documents(spark, []), tied).isEmpty()

@@ -38,8 +38,8 @@ def test_sample_documents_equal_the_definition(spark, sample_dir):
 def test_boundaries_of_length_case_and_number_of_documents(spark):
     short, accented = "é" * 19, "É" * 20
     rows = [
-        (1, f"{FOOTER}\n{short}\n{FOOTER}\n{accented}\nfound in two documents only"),
-        (2, f"\t {FOOTER.upper()}\x0b\r\n{short}\n{accented}\nfound in two documents only\nfound in two documents only\n"),
+        (1, f"{FOOTER}\n{short}\n{FOOTER}\n{accented}\nonly in two documents"),
+        (2, f"\t {FOOTER.upper()}\x0b\r\n{short}\n{accented}\nonly in two documents\nonly in two documents\n"),
         (3, f"{short}\n{accented.lower()}\n{FOOTER}\n\xa0{FOOTER}"),
         (4, FOOTER),
     ]

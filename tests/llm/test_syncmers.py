@@ -13,7 +13,7 @@ K, S = 8, 2
 
 
 def run_hash(words):
-    """The hash that Spark gives a run of words: each word's hash is the input of a step, and its result the next seed."""
+    """The hash that Spark gives a run of words: each step hashes a word's hash, and seeds the next."""
     seed = 42
     for word in words:
         seed = xxhash.xxh64_intdigest(xxhash.xxh64_intdigest(word.encode(), 42).to_bytes(8, "little"), seed)

@@ -6,7 +6,6 @@ import math
 import random
 from itertools import combinations, pairwise
 
-import pytest
 from pyspark.sql import functions as F
 
 from fibreledger.llm import queries
