@@ -23,7 +23,7 @@ from fibreledger.stages.services import services_in_force
 # have many lines, so those count least.
 CLUE_WEIGHTS = {"code": 5, "near_code": 3, "work_order": 4, "access_line": 4, "port": 3, "customer": 2}
 
-# A typing error is recognised in codes of these lengths. Shorter ones all resemble each other; longer ones are no codes.
+# A typing error is recognised in codes of these lengths. Shorter ones all look alike; longer ones are no codes.
 NEAR_CODE_LENGTHS = (5, 40)
 
 SERVICE = ["brand_ds", "service_id"]
@@ -36,7 +36,10 @@ def folded_code(code: str) -> Column:
 
 
 def code_variants(code: Column) -> Column:
-    """A code and its forms with one character left out. Codes one wrong, missing or swapped character apart share one."""
+    """A code and its forms with one character left out.
+
+    Two codes share one of these if they differ by one wrong, missing or swapped character.
+    """
     gaps = F.sequence(F.lit(0), F.length(code))
     variants = F.transform(gaps, lambda gap: F.concat(F.left(code, gap), F.substr(code, gap + 2)))
     return F.when(F.length(code).between(*NEAR_CODE_LENGTHS), F.array_distinct(variants))

@@ -73,4 +73,5 @@ def _erase_from(table: Table, requests: DataFrame) -> int:
 def _as_log(warehouse: Warehouse, lost: dict[str, int]) -> DataFrame:
     counts = F.create_map(*(F.lit(value) for entry in lost.items() for value in entry)).cast("map<string, long>")
     erased_at = F.lit(datetime.now(timezone.utc)).alias("erased_at")
-    return warehouse.spark.range(1, numPartitions=1).select(erased_at, F.explode(counts).alias("table_name", "rows_lost"))
+    entries = F.explode(counts).alias("table_name", "rows_lost")
+    return warehouse.spark.range(1, numPartitions=1).select(erased_at, entries)

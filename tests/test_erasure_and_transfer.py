@@ -57,7 +57,8 @@ def exported_rows(spark, tmp_path_factory):
     rows = [snapshot(service_id=str(number), remarks=text, **precise) for number, text in enumerate(REMARKS)]
     folder = write_feeds(tmp_path_factory.mktemp("other"), customer_base=[*rows, snapshot(brand_ds="J", phone_nm=None)])
     feeds = Feeds.in_folder(spark, folder)
-    rows = materialize(monthly_portfolio(feeds["customer_base"], Enrichment.from_feeds(feeds, DEFAULT_SCOPE), DEFAULT_SCOPE))
+    enrichment = Enrichment.from_feeds(feeds, DEFAULT_SCOPE)
+    rows = materialize(monthly_portfolio(feeds["customer_base"], enrichment, DEFAULT_SCOPE))
     keyless = rows.where("pk is null")
     return rows.union(keyless).union(keyless.withColumn("brand_ds", F.lit("j")))
 

@@ -253,7 +253,7 @@ def unbilled_services():
     codes = [("09-30", "PV1"), ("10-31", "PV1"), ("10-31", "pv2"), ("11-30", "PV1")]
     feeds = {
         "customer_base": [snapshot(20240915, service_id="010", brand_ds="OTHER", daily=False), snapshot(20241032)],
-        "service_kpis": [indicator(service_id="0010", period=day(when), fix_access=access(code)) for when, code in codes],
+        "service_kpis": [indicator(service_id="0010", period=day(end), fix_access=access(code)) for end, code in codes],
         "routers_gmm": [gmm_router(data_day_dt=day(when)) for when in ("09-10", "10-01", "10-31", "10-31")],
         "routers_krtv": [krtv_router(provcode_id="PV2", data_day_dt=day(when)) for when in ("10-01", "10-02")],
     }
