@@ -44,7 +44,9 @@ class PrefixScheme:
         # Two similar sets meet in the tier of the larger one.
         tiers = range(size.bit_length() - 1, math.floor(size / self.threshold).bit_length())
         needed = math.ceil(size * self.threshold)
-        return {signature: reach for tier in tiers for signature, reach in self._prefix(ranked, needed, tier)}
+        entries = (entry for tier in tiers for entry in self._prefix(ranked, needed, tier))
+        # Should two combinations have the same signature, the longer reach must hold.
+        return dict(sorted(entries, key=lambda entry: entry[1]))
 
     def _prefix(self, ranked: list[tuple[int, int]], needed: int, tier: int) -> Iterator[tuple[int, int]]:
         """Walk the tokens until a set that shares no signature so far can no longer overlap in ``needed`` tokens."""
