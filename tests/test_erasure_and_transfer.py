@@ -36,8 +36,9 @@ def test_erasure_reaches_every_file_and_every_later_run(spark, warehouse, make_f
     requests = spark.createDataFrame([(" albora", "C2"), ("ALBORA", None)], "brand_ds string, customer_id string")
 
     lost = dict(values(erase_customers(loaded, requests).where("rows_lost > 0"), "table_name", "rows_lost"))
-    once = ["gmm_routers", "gmm_services", "gmm_set_top_boxes", "quarantined_customer_base"]
-    assert lost == dict.fromkeys(once, 1) | dict.fromkeys(["gmm_monthly_portfolio", "gmm_history", history.name], 2)
+    once = dict.fromkeys(["gmm_routers", "gmm_set_top_boxes", "quarantined_customer_base"], 1)
+    twice = dict.fromkeys(["gmm_monthly_portfolio", "gmm_history", "unified_history"], 2)
+    assert lost == once | twice | {"gmm_services": 3}
     assert history.folders([day("10-01")]) == october_files
     for file in Path(loaded.path).rglob("*.parquet"):
         assert "c2 " not in pq.ParquetFile(file).read().to_pydict().get("customer_id", [])
