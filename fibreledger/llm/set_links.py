@@ -128,7 +128,7 @@ def _tiles(members: DataFrame, sets: DataFrame, tokens_per_block: int) -> DataFr
 
 def _links_in_tile(tile: pa.Table, scheme: PrefixScheme) -> pa.Table:
     """Verify the sets of two blocks that share a signature within reach, unless they are connected already."""
-    nodes, labels, blocks = (np.array(tile[name]) for name in ("node", "label", "block"))
+    nodes, labels, blocks = (tile[name].to_numpy().copy() for name in ("node", "label", "block"))
     tokens, token_offsets = from_lists(tile["tokens"].combine_chunks())
     signatures, entry_offsets = from_lists(tile["signature"].combine_chunks())
     reaches, _ = from_lists(tile["reach"].combine_chunks())
