@@ -1,4 +1,4 @@
-"""A pair of Bloom filters that tells which hashes may have been seen more than once."""
+"""Bloom filters over all rows of a table, which tell what may have been seen, or seen more than once."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 PROBES = 3
 BITS_PER_HASH = 12
 SEGMENT_BYTES = 2**16
+MAX_FILTER_BYTES = 64 * 2**20
 
 _SEGMENT_SCHEMA = "segment long, once binary, twice binary"
 
@@ -44,6 +45,28 @@ def seen_twice(
     The same rule merges the tasks' filters, segment by segment and in parallel. Only the merged twice-seen filter,
     of one segment at least and otherwise at most ``max_bytes``, is collected.
     """
+    return _merged_filter("twice", rows, hashes_in, expected, max_bytes)
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, column: str, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+    """The rows whose 64-bit hash in ``column`` may be among those of ``others``, found without shuffling them."""
+
+    def hashes_in(batch: pa.RecordBatch) -> np.ndarray:
+        return batch[column].to_numpy().view(np.uint64)
+
+    seen = _merged_filter("once", others.select(column), hashes_in, others.count(), max_bytes)
+    shared = rows.sparkSession.sparkContext.broadcast(seen)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(shared.value.contains(hashes_in(batch)))
+
+    return rows.mapInArrow(keep, rows.schema)
+
+
+def _merged_filter(
+    which: str, rows: DataFrame, hashes_in: Callable[[pa.RecordBatch], np.ndarray], expected: int, max_bytes: int
+) -> BloomFilter:
     n_segments = max(1, min(expected * BITS_PER_HASH // 8 + SEGMENT_BYTES, max_bytes) // SEGMENT_BYTES)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,10 +80,10 @@ def seen_twice(
 
     partial = rows.mapInArrow(fill, _SEGMENT_SCHEMA)
     merged = partial.groupBy("segment").applyInArrow(_merge_segment, _SEGMENT_SCHEMA)
-    repeats = BloomFilter(n_segments)
-    for segment, twice in merged.select("segment", "twice").collect():
-        repeats.segments[segment] = _expanded(twice)
-    return repeats
+    whole = BloomFilter(n_segments)
+    for segment, bits in merged.select("segment", which).collect():
+        whole.segments[segment] = _expanded(bits)
+    return whole
 
 
 def _merge_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

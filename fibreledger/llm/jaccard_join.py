@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from fibreledger.functions.text import quoted
 from fibreledger.llm.arrays import offsets_of, to_lists
+from fibreledger.llm.bloom import possible_matches
 from fibreledger.llm.columns import spare_name, with_fields
 from fibreledger.llm.runtime import prepare_workers, stored
 from fibreledger.llm.set_links import connecting_links
@@ -37,7 +38,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     linked with nothing. Ids only name rows: repeated rows all come back, rows that merely share an id are not linked,
     and a component's id is null only if all its ids are.
     """
-    return _memberships(docs, width, threshold).selectExpr("doc_id", "size as n_shingles", "first.doc_id as component_id")
+    members = _memberships(docs, width, threshold)
+    return members.selectExpr("doc_id", "size as n_shingles", "first.doc_id as component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -103,6 +105,7 @@ def _whole_sets(docs: DataFrame, contenders: DataFrame, width: int) -> DataFrame
     def tokens(texts: pa.Array) -> pa.Array:
         return to_lists(*shingle_sets(texts, width))
 
-    chosen = lookup_join(docs.select(*_text_key(), "text"), contenders, TEXT_KEY, "inner").dropDuplicates(TEXT_KEY)
+    texts = possible_matches(docs.select(*_text_key(), "text"), contenders, "high")
+    chosen = lookup_join(texts, contenders, TEXT_KEY, "inner").dropDuplicates(TEXT_KEY)
     sets = chosen.select("doc_id", *TEXT_KEY, "size", tokens("text").alias("tokens"))
     return sets.withColumn("node", F.monotonically_increasing_id())

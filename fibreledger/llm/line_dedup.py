@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.llm.arrays import hashes_of, offsets_of, rows_of, to_lists
-from fibreledger.llm.bloom import seen_twice
+from fibreledger.llm.bloom import MAX_FILTER_BYTES, seen_twice
 from fibreledger.llm.columns import with_fields, with_looked_up
 from fibreledger.llm.runtime import prepare_workers, stored
 from fibreledger.operators.joins import lookup_join
@@ -29,7 +29,7 @@ def drop_repeated_lines(
     min_documents: int = 3,
     keep: Literal["first", "last"] = "first",
     expected_lines: int | None = None,
-    max_filter_bytes: int = 64 * 2**20,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """Replace ``text`` by the lines that stay, and add ``n_lines`` (before dropping) and ``n_dropped``.
 
