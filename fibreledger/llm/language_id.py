@@ -116,7 +116,7 @@ def identify_languages(docs: DataFrame, model: LanguageCentroids, min_closeness:
     def predict(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.predict(text, min_closeness) for text in texts.to_pylist()], _PREDICTION)
 
-    return with_fields(docs, predict("text"))
+    return with_fields(docs, predict(F.make_valid_utf8("text")))
 
 
 def count_ngrams(text: str) -> np.ndarray:
@@ -144,7 +144,7 @@ def _letter_table() -> np.ndarray:
 def _sample(labelled: DataFrame, sample_size: int) -> list[tuple[str, np.ndarray]]:
     """The language and n-grams of each language's texts with the lowest hashes, ordered by language."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.select("lang", "text", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
+    usable = usable.selectExpr("lang", "make_valid_utf8(text) as text", "xxhash64(text) / pow(2, 64) + 0.5 as draw")
     most = min(MAX_LANGUAGES, sample_size)
     counts = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).head(most + 1)
     if len(counts) > most:

@@ -58,7 +58,7 @@ def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None,
         return pa.array([matcher.matches(text or "") for text in texts.to_pylist()], pa.list_(_MATCH))
 
     best = F.get("matches", 0)
-    return docs.withColumn("matches", matches("text")).withColumns(
+    return docs.withColumn("matches", matches(F.make_valid_utf8("text"))).withColumns(
         {"licence": best["licence"], "category": best["category"], "score": F.coalesce(best["score"], F.lit(0.0))}
     )
 
