@@ -20,7 +20,7 @@ from fibreledger.stages.devices import LINE, router_readings
 from fibreledger.stages.services import services_in_force
 
 # Points for agreeing on each clue. Neighbouring serial numbers look alike, ports are reassigned and a customer may
-# have many lines, so those count least.
+# have many lines, so those count least. The two clues on the code must come first.
 CLUE_WEIGHTS = {"code": 5, "near_code": 3, "work_order": 4, "access_line": 4, "port": 3, "customer": 2}
 
 # A typing error is recognised in codes of these lengths. Shorter ones all look alike; longer ones are no codes.
@@ -134,7 +134,7 @@ def _clues() -> Column:
     """A row's clues in the order of ``CLUE_WEIGHTS``, null where unknown. Routers append ``:n`` to their port."""
     clues: Mapping[str, Column] = {
         "code": folded_code("line_code"),
-        "near_code": F.lit(""),
+        "near_code": F.lit(None).cast("string"),
         "work_order": cleaned("workorder_id"),
         "access_line": cleaned("iua"),
         "port": cleaned(F.substring_index("remote_id", ":", 1)),

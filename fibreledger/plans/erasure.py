@@ -56,7 +56,7 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
 
 
 def _names_customers(table: Table) -> bool:
-    return set(REQUEST_COLUMNS.values()) <= {name.lower() for name in table.read(months=[]).columns}
+    return set(REQUEST_COLUMNS.values()) <= {name.lower() for name in table.schema().names}
 
 
 def _erase_from(table: Table, requests: DataFrame) -> int:

@@ -45,22 +45,31 @@ def _point_view(table: Table, database: str) -> None:
 
     Readers see the old rows or the new ones. Dropping an external table, as happens to the older ones, keeps its files.
     """
-    spark, rows, version = table.warehouse.spark, table.read(months=[]), table.changes()
-    files = f"files_of_{table.name}_{version}"
-    partitions = [
-        f"PARTITION ({MONTH} = {sql_text(str(month or '0001-01-01'))}, _folder = {number}) LOCATION {sql_text(folder)}"
-        for month in table.months() or [None]
-        for number, folder in enumerate(table.folders(month and [month]))
-    ]
+    spark, prefix = table.warehouse.spark, f"files_of_{table.name}_"
+    current = f"{prefix}{table.changes()}"
+    _declare_files(table, f"{database}.{current}")
+    columns = ", ".join(map(quoted, table.schema().names))
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{table.name} AS SELECT {columns} FROM {database}.{current}")
+    for listed in spark.sql(f"SHOW TABLES IN {database} LIKE '{prefix}*'").collect():
+        if listed.tableName != current and listed.tableName.removeprefix(prefix).isdigit():
+            spark.sql(f"DROP TABLE {database}.{listed.tableName}")
+
+
+def _declare_files(table: Table, name: str) -> None:
+    spark, schema = table.warehouse.spark, table.schema()
+    if MONTH in schema.names:
+        levels = f"{MONTH}, _folder"
+        folders = {f"{MONTH} = '{month}', _folder": table.folders([month]) for month in table.months()}
+    else:
+        levels, folders = "_folder", {"_folder": table.folders()}
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {database}.{files} ({rows.drop(MONTH).schema.toDDL()}, {MONTH} DATE, _folder INT) "
-        f"USING parquet PARTITIONED BY ({MONTH}, _folder) "
+        f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, _folder INT) USING parquet PARTITIONED BY ({levels}) "
         f"LOCATION {sql_text(f'{table.warehouse.path}/{table.name}/partitions')}"
     )
+    partitions = [
+        f"PARTITION ({place} = {number}) LOCATION {sql_text(path)}"
+        for place, paths in folders.items()
+        for number, path in enumerate(paths)
+    ]
     if partitions:
-        spark.sql(f"ALTER TABLE {database}.{files} ADD IF NOT EXISTS {' '.join(partitions)}")
-    columns = ", ".join(map(quoted, rows.columns))
-    spark.sql(f"CREATE OR REPLACE VIEW {database}.{table.name} AS SELECT {columns} FROM {database}.{files}")
-    for older in spark.sql(f"SHOW TABLES IN {database} LIKE 'files_of_{table.name}_*'").collect():
-        if older.tableName != files and older.tableName.removeprefix(f"files_of_{table.name}_").isdigit():
-            spark.sql(f"DROP TABLE {database}.{older.tableName}")
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")

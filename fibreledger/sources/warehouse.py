@@ -176,8 +176,11 @@ class Table:
         version = self._existing_version()
         return self._scan(version.schema, _within(version.folders, months))
 
+    def schema(self) -> StructType:
+        return self._existing_version().schema
+
     def require_layout(self, schema: StructType) -> None:
-        require_same_layout(self.name, self._existing_version().schema, schema)
+        require_same_layout(self.name, self.schema(), schema)
 
     def ensure(self, schema: StructType) -> Table:
         """Create the table empty if it is missing. An existing table keeps its rows and its schema."""
