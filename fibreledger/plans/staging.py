@@ -64,6 +64,7 @@ class Stager:
         snapshots = qualifying_snapshots(self.unstaged[SNAPSHOTS], self.request.snapshot_scope)
         enrichment = self._enrichment()
         if self.extends:
+            enrichment = enrichment.materialized()
             winners, months = self._changed_months(snapshots, enrichment)
         else:
             winners, months = latest_snapshots(snapshots, self.groups), None

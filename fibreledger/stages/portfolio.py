@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from fibreledger.functions.text import integer_id, presence_tag, quoted
 from fibreledger.operators.joins import lookup_join
 from fibreledger.operators.layout import pad_nulls, require_free_names, stack
 from fibreledger.operators.ranking import greatest_per_key
+from fibreledger.session import materialize, run_together
 from fibreledger.sources.feeds import SNAPSHOTS, Feeds, feed_names
 from fibreledger.stages.brands import in_groups
 from fibreledger.stages.devices import box_models
@@ -92,6 +94,11 @@ class Enrichment:
         services = best_matched_services(scope_services(feeds, scope), scope_routers(feeds, scope))
         return cls.choose(services, boxes, scope.groups)
 
+    def materialized(self) -> Enrichment:
+        """The same choices, computed once, for a caller that applies them several times."""
+        lookups = [partial(materialize, self.services), lambda: None if self.boxes is None else materialize(self.boxes)]
+        return Enrichment(*run_together(self.services.sparkSession, lookups), self.groups)
+
     def apply(self, snapshots: DataFrame) -> DataFrame:
         """Turn qualifying snapshots into portfolio rows, one for one. Their own columns pass through."""
         require_free_names(snapshots, ENRICHMENT_COLUMNS)
