@@ -27,7 +27,7 @@ def connecting_links(sets: DataFrame, scheme: PrefixScheme, tokens_per_block: in
 
     ``sets`` has a unique ``node``, its sorted ``tokens`` and their number, ``size``. It is read several times.
     """
-    seats = stored(_seats(stored(_postings(sets, scheme))))
+    seats = stored(_seats(stored(_postings(sets, scheme)), scheme))
     to_leaders = stored(_links_to_leaders(seats, sets, scheme))
     tiles = _tiles(stored(_neighbourhoods(seats, to_leaders)), sets, tokens_per_block)
     remaining = tiles.groupBy("hub", "left_block", "right_block").applyInArrow(
@@ -61,12 +61,18 @@ def _postings(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
     return shared.select(member.alias("member"), F.inline(signatures("size", "shared.token", "shared.frequency")))
 
 
-def _seats(postings: DataFrame) -> DataFrame:
-    """One row per set and each other set that leads some of its signatures."""
-    buckets = postings.groupBy("signature").agg(F.max("member").alias("leader"), F.count("*").alias("members"))
+def _seats(postings: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """One row per set and each other set that leads some of its signatures.
+
+    A signature is of no use to a set whose reach falls short even for the smallest set that has it.
+    """
+    buckets = postings.groupBy("signature").agg(
+        F.max("member").alias("leader"), F.min("member.size").alias("smallest"), F.count("*").alias("members")
+    )
     return (
         lookup_join(postings, buckets.where("members > 1"), ["signature"], "inner")
         .where("member.node != leader.node")
+        .where(scheme.is_enough(F.col("reach"), F.col("member.size"), F.col("smallest")))
         .groupBy("member.node", "member.size", "leader")
         .agg(F.collect_list(F.struct("signature", "reach")).alias("entries"), F.max("reach").alias("reach"))
     )
