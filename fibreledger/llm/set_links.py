@@ -7,6 +7,7 @@ bounded size, so that no link is lost and no task holds a whole group.
 
 from __future__ import annotations
 
+import math
 from itertools import pairwise
 
 import numpy as np
@@ -15,22 +16,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.llm.arrays import from_lists, offsets_of, ranges, rows_of, to_lists
-from fibreledger.llm.runtime import stored
+from fibreledger.llm.runtime import shuffle_partitions, stored
 from fibreledger.llm.signatures import PrefixScheme
 from fibreledger.operators.joins import lookup_join
 
-TOKENS_PER_BLOCK = 2**16
+# The least and the most tokens in a block. In between, a group gets about as many tiles as there are partitions.
+BLOCK_TOKENS = (2**14, 2**18)
 
 
-def connecting_links(sets: DataFrame, scheme: PrefixScheme, tokens_per_block: int = TOKENS_PER_BLOCK) -> DataFrame:
+def connecting_links(sets: DataFrame, scheme: PrefixScheme, block_tokens: tuple[int, int] = BLOCK_TOKENS) -> DataFrame:
     """Pairs of similar sets, ``node`` and ``other``, with the same connected components as all such pairs.
 
     ``sets`` has a unique ``node``, its sorted ``tokens`` and their number, ``size``. It is read several times.
     """
     seats = stored(_seats(stored(_postings(sets, scheme)), scheme))
     to_leaders = stored(_links_to_leaders(seats, sets, scheme))
-    tiles = _tiles(stored(_neighbourhoods(seats, to_leaders)), sets, tokens_per_block)
-    remaining = tiles.groupBy("hub", "left_block", "right_block").applyInArrow(
+    tiles = _tiles(stored(_neighbourhoods(seats, to_leaders)), sets, block_tokens)
+    remaining = tiles.groupBy("slot", "hub", "left_block", "right_block").applyInArrow(
         lambda tile: _links_in_tile(tile, scheme), "node long, other long"
     )
     return to_leaders.select("node", F.col("leader.node").alias("other")).union(remaining)
@@ -103,11 +105,14 @@ def _neighbourhoods(seats: DataFrame, to_leaders: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, sets: DataFrame, tokens_per_block: int) -> DataFrame:
+def _tiles(members: DataFrame, sets: DataFrame, block_tokens: tuple[int, int]) -> DataFrame:
     """Deal the sets of each hub with several labels into blocks, and copy them to the pairs of blocks to compare.
 
-    The hub's largest label gets the last blocks, and these need not be compared with each other.
+    The hub's largest label gets the last blocks, and these need not be compared with each other. A hub's tiles go
+    to consecutive partitions, their ``slot``.
     """
+    n_slots, (least, most) = shuffle_partitions(sets.sparkSession), map(F.lit, block_tokens)
+    tokens_per_block = F.least(F.greatest(F.col("volume") / math.sqrt(n_slots), least), most)
     volumes = members.groupBy("hub", "label").agg(F.sum("size").alias("volume"))
     hubs = (
         volumes.groupBy("hub")
@@ -124,12 +129,13 @@ def _tiles(members: DataFrame, sets: DataFrame, tokens_per_block: int) -> DataFr
     is_main, strays, draw = F.col("label") == F.col("main_label"), F.col("stray_blocks"), F.xxhash64("node")
     block = F.when(is_main, strays + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, strays))
     opposite = F.sequence(F.lit(0), strays + F.when(is_main, 0).otherwise(F.col("main_blocks")) - 1)
-    return unsettled.select("*", block.alias("block"), F.explode(opposite).alias("opposite")).select(
-        "hub",
-        F.least("block", "opposite").alias("left_block"),
-        F.greatest("block", "opposite").alias("right_block"),
+    left, right = F.least("block", "opposite"), F.greatest("block", "opposite")
+    tiles = unsettled.select("*", block.alias("block"), F.explode(opposite).alias("opposite")).select(
+        F.pmod(F.hash("hub") + right * strays + left, F.lit(n_slots)).cast("int").alias("slot"),
+        *("hub", left.alias("left_block"), right.alias("right_block")),
         *("block", "node", "label", "tokens", "entries.signature", "entries.reach"),
     )
+    return tiles.repartitionById(n_slots, "slot")
 
 
 def _links_in_tile(tile: pa.Table, scheme: PrefixScheme) -> pa.Table:

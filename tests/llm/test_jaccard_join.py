@@ -90,7 +90,7 @@ def test_links_connect_what_all_pairs_would_when_groups_span_many_tiles(spark):
         base = rng.choice(bases)
         sets[node] = {*rng.sample(base, round(len(base) * rng.uniform(0.8, 0.91))), *rng.sample(universe, node % 3)}
     pairs = similar_pairs(sets, threshold)
-    links = values(set_links.connecting_links(as_table(spark, sets), PrefixScheme(threshold, (4, 90)), 3000))
+    links = values(set_links.connecting_links(as_table(spark, sets), PrefixScheme(threshold, (4, 90)), (99, 3000)))
     assert {tuple(sorted(link)) for link in links} <= pairs
     assert components(sets, links) == components(sets, pairs)
     assert 20 < len(set(components(sets, pairs).values())) < 380
