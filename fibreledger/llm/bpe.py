@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
 from fibreledger.llm.arrays import from_lists, from_strings, join_lists, rows_of, run_starts, to_binaries, to_lists
-from fibreledger.llm.pieces import ID_LISTS, PieceMemo, can_cut
+from fibreledger.llm.pieces import ID_LISTS, PieceMemo, can_cut, token_lengths
 from fibreledger.llm.runtime import prepare_workers
 
 NEVER = np.iinfo(np.int32).max
@@ -47,7 +47,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return encoder.value.encode(texts)
 
-    return docs.withColumn("ids", encode("text"))
+    return docs.withColumn("ids", encode(F.make_valid_utf8("text")))
 
 
 def decode_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -175,7 +175,7 @@ class SpeculativeEncoder:
         self._trie = TokenTrie(possible | {content.encode(): token for content, token in added.items()})
         self._added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self._word = _word_pattern()
-        self._memo = PieceMemo(self._encode_pieces)
+        self._memo = PieceMemo(self._encode_strings, token_lengths(definition))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._memo.encode(texts)
@@ -183,12 +183,12 @@ class SpeculativeEncoder:
     def merge(self, word: bytes) -> list[int]:
         return self.merges.merge([self._byte_ids[byte] for byte in word])
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.ListArray:
-        words = pa.array([self._split(piece) for piece in pieces], pa.list_(pa.string()))
+    def _encode_strings(self, strings: list[str]) -> pa.ListArray:
+        words = pa.array([self._split(string) for string in strings], pa.list_(pa.string()))
         return join_lists(self._encode_words(words.flatten().cast(pa.binary())), words.offsets.to_numpy())
 
-    def _split(self, piece: str) -> list[str]:
-        first, *rest = self._added.split(piece)
+    def _split(self, string: str) -> list[str]:
+        first, *rest = self._added.split(string)
         words = self._word.findall(first)
         for added, plain in zip(rest[::2], rest[1::2]):
             words += [added, *self._word.findall(plain)]
@@ -209,8 +209,7 @@ class SpeculativeEncoder:
 def _read_definition(tokenizer_file: str) -> dict[str, Any]:
     definition = json.loads(Path(tokenizer_file).read_bytes())
     model = definition["model"]
-    variants = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if model["type"] != "BPE" or any(map(model.get, variants)) or not can_cut(definition):
+    if model["type"] != "BPE" or model.get("ignore_merges") or not can_cut(definition):
         raise ValueError(f"{tokenizer_file} is not a plain byte-level BPE tokenizer")
     return definition
 

@@ -12,11 +12,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers.pre_tokenizers import ByteLevel
 
-from fibreledger.llm.arrays import from_strings, join_lists, to_binaries
+from fibreledger.llm.arrays import from_lists, from_strings, join_lists, offsets_of, to_binaries, to_lists
 
 ID_LISTS = pa.list_(pa.int32())
 MEMO_BYTES = 32 * 2**20
+PIECES_PER_STRING = 64
 
 
 def can_cut(definition: Mapping[str, Any]) -> bool:
@@ -31,45 +33,62 @@ def can_cut(definition: Mapping[str, Any]) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not any(map(definition["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(symbol in definition["model"]["vocab"] for symbol in ByteLevel.alphabet())
         and plain_additions
     )
 
 
-def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts, and the offsets of each text's pieces among them."""
-    data, offsets = from_strings(texts)
+def token_lengths(definition: Mapping[str, Any]) -> np.ndarray:
+    """The number of bytes that each id of a byte-level tokenizer stands for."""
+    lengths = {token: len(symbols) for symbols, token in definition["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in definition.get("added_tokens", [])}
+    return np.array([lengths.get(token, 0) for token in range(max(lengths) + 1)])
+
+
+def cut_points(data: np.ndarray) -> np.ndarray:
+    """For each position in UTF-8 bytes, the end included, whether a blank surely follows a visible character there."""
     blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
     last, second_last, third_last = (data[np.maximum(blanks - back, 0)] for back in (1, 2, 3))
     # White space beyond ASCII is two bytes that begin with C2, or three that begin with E1 to E3.
     after_wide_space = (last >= 0x80) & ((second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3)))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks[(last > ord(" ")) & ~after_wide_space]] = True
-    is_cut[offsets] = True
-    bounds = np.flatnonzero(is_cut)
-    return to_binaries(data, bounds), np.searchsorted(bounds, offsets)
+    return is_cut
 
 
 class PieceMemo:
     """Encodes texts piece by piece, and remembers pieces until they fill ``capacity`` bytes."""
 
-    def __init__(self, encode_pieces: Callable[[list[str]], pa.ListArray], capacity: int = MEMO_BYTES) -> None:
-        self._encode_pieces = encode_pieces
+    def __init__(
+        self, encode_strings: Callable[[list[str]], pa.ListArray], lengths: np.ndarray, capacity: int = MEMO_BYTES
+    ) -> None:
+        self._encode_strings = encode_strings
+        self._lengths = lengths
         self._capacity = capacity
         self._pieces = pa.array([], pa.binary())
         self._ids = pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces, offsets = cut(texts)
-        coded = pieces.dictionary_encode()
+        data, offsets = from_strings(texts)
+        is_cut = cut_points(data)
+        is_cut[offsets] = True
+        bounds = np.flatnonzero(is_cut)
+        coded = to_binaries(data, bounds).dictionary_encode()
         found = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
         slots = np.full(len(coded.dictionary), -1)
         slots[found[found >= 0]] = np.flatnonzero(found >= 0)
 
         new = coded.dictionary.filter(slots < 0)
         slots[slots < 0] = len(self._pieces) + np.arange(len(new))
-        new_ids = self._encode_pieces([piece.decode(errors="replace") for piece in new.to_pylist()])
-        ids = pa.concat_arrays([self._ids, new_ids])
+        ids = pa.concat_arrays([self._ids, self._encode_pieces(new)])
         if self._pieces.nbytes + new.nbytes + ids.nbytes <= self._capacity:
             self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
-        return join_lists(ids.take(slots[coded.indices.to_numpy()]), offsets)
+        return join_lists(ids.take(slots[coded.indices.to_numpy()]), np.searchsorted(bounds, offsets))
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Encode the pieces run together, where they can be cut apart again, and deal out the ids by their bytes."""
+        data, offsets = from_strings(pieces)
+        is_break = ~cut_points(data)[offsets] | (np.arange(len(offsets)) % PIECES_PER_STRING == 0)
+        ids, _ = from_lists(self._encode_strings(to_binaries(data, offsets[is_break]).cast(pa.string()).to_pylist()))
+        return to_lists(ids, np.searchsorted(offsets_of(self._lengths[ids]), offsets))

@@ -7,6 +7,7 @@ files of the attempts that Spark accepted, so a lost or repeated task cannot dam
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import accumulate, chain
 from pathlib import Path
@@ -22,12 +23,12 @@ from tokenizers import Tokenizer
 
 from fibreledger.llm.arrays import from_lists, offsets_of, run_starts, to_binaries, to_lists
 from fibreledger.llm.packed_file import PackedFile, id_bits, write_packed
-from fibreledger.llm.pieces import ID_LISTS, PieceMemo, can_cut
+from fibreledger.llm.pieces import ID_LISTS, PieceMemo, can_cut, token_lengths
 from fibreledger.llm.runtime import BATCH_BYTES, prepare_workers
 from fibreledger.sources.files import Folder
 
 MANIFEST = "manifest.json"
-STRINGS_PER_CALL = 1024
+STRINGS_PER_CALL = 32
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
@@ -49,6 +50,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         first = next(batches, None)
         if first is None:
             return
+        # Spark already runs one task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         name = f"tokens-{TaskContext.get().partitionId():08d}-{uuid4().hex}.bin"
         files, path = FileSystem.from_uri(address)
         files.create_dir(path)
@@ -58,7 +61,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         yield pa.record_batch({"name": [name], "n_documents": [n_documents], "n_tokens": [n_tokens]})
 
     order = [F.asc_nulls_last("doc_id"), "tiebreak"]
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tiebreak"))
+    rows = docs.selectExpr("bigint(doc_id) as doc_id", "make_valid_utf8(text) as text", "xxhash64(text) as tiebreak")
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     written = sorted(ordered.mapInArrow(write_range, "name string, n_documents long, n_tokens long").collect())
     starts = accumulate((file.n_tokens for file in written), initial=0)
@@ -105,7 +108,8 @@ class LibraryEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = PieceMemo(self._encode_strings) if can_cut(json.loads(definition)) else None
+        parsed = json.loads(definition)
+        self._memo = PieceMemo(self._encode_strings, token_lengths(parsed)) if can_cut(parsed) else None
         self._end_id = end_id
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
