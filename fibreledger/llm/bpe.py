@@ -2,7 +2,7 @@
 
 A sequence of tokens is a word's encoding exactly if each two neighbours, encoded on their own, stay those two tokens.
 So the longest matching tokens are proposed for all words of a batch at once, every adjacent pair is tested, and only
-the words with a failing pair are merged step by step. Both operators map rows and shuffle nothing.
+the words with a failing pair are merged step by step. The operators map rows and shuffle nothing.
 """
 
 from __future__ import annotations
@@ -18,15 +18,27 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from fibreledger.llm.arrays import from_lists, from_strings, join_lists, rows_of, run_starts, to_binaries, to_lists
+from fibreledger.llm.arrays import (
+    from_lists,
+    from_strings,
+    join_lists,
+    offsets_of,
+    rows_of,
+    run_starts,
+    to_binaries,
+    to_lists,
+)
+from fibreledger.llm.columns import with_fields
 from fibreledger.llm.pieces import ID_LISTS, PieceMemo, can_cut, token_lengths
 from fibreledger.llm.runtime import prepare_workers
 
 NEVER = np.iinfo(np.int32).max
+LONG_WORD_BYTES = 64
 
 # The words of a byte-level tokenizer; L, N and S stand for the letters, numbers and white space of Unicode.
 WORD_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -56,33 +68,42 @@ def decode_ids(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     A null list gives an empty text, null and unknown ids are skipped, and bytes that are no UTF-8 become U+FFFD.
     """
     prepare_workers(docs.sparkSession)
-    tokens = docs.sparkSession.sparkContext.broadcast(pa.array([*_tokens(_read_definition(tokenizer_file)), b""]))
+    decoder = docs.sparkSession.sparkContext.broadcast(Decoder(_read_definition(tokenizer_file)))
 
     @F.arrow_udf("string")
     def decode(id_lists: pa.Array) -> pa.Array:
-        ids, offsets = from_lists(id_lists)
-        unknown = len(tokens.value) - 1
-        known_ids = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-        data, token_offsets = from_strings(tokens.value.take(known_ids))
-        texts = to_binaries(data, token_offsets[offsets]).to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+        return decoder.value.decode(id_lists)
 
     return docs.withColumn("decoded", decode("ids"))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids`` in one step. Given the two, Spark would encode every text twice."""
+    prepare_workers(docs.sparkSession)
+    definition = _read_definition(tokenizer_file)
+    coders = docs.sparkSession.sparkContext.broadcast((SpeculativeEncoder(definition), Decoder(definition)))
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        encoder, decoder = coders.value
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return with_fields(docs, round_trip(F.make_valid_utf8("text")))
+
+
 class MergeTable:
     """The merges of a vocabulary, as rows of left, right and merged id, earliest first."""
 
     def __init__(self, merges: np.ndarray, size: int) -> None:
         self._size = size
-        self._lefts, self._rights, merged = merges.T
-        self._merged = merged.tolist()
+        self._lefts, self._rights, self._merged = merges.T
         self._pairs = pd.Index(self._lefts * size + self._rights)
         self._ranks = {pair: rank for rank, pair in enumerate(self._pairs)}
         self._births = np.full(size, -1)
-        self._births[merged] = ranks = np.arange(len(merges))
+        self._births[self._merged] = ranks = np.arange(len(merges))
         parts_ready = np.maximum(self._births[self._lefts], self._births[self._rights]) < ranks
-        if not (parts_ready & (self._births[merged] == ranks)).all():
+        if not (parts_ready & (self._births[self._merged] == ranks)).all():
             raise ValueError("every token must come from one merge of earlier tokens")
 
     def compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
@@ -95,8 +116,7 @@ class MergeTable:
         pairs = np.arange(len(lefts))
         lefts, rights, deadlines = lefts.astype(np.int64), rights.astype(np.int64), np.full(len(lefts), NEVER)
         while len(pairs):
-            ranks = self._pairs.get_indexer(lefts * self._size + rights)
-            crossed = (ranks >= 0) & (ranks < deadlines)
+            crossed = self._ranks_of(lefts, rights) < deadlines
             fits[pairs[crossed]] = False
             undecided = ~crossed & (np.maximum(self._births[lefts], self._births[rights]) >= 0)
             pairs, lefts, rights = pairs[undecided], lefts[undecided], rights[undecided]
@@ -107,9 +127,33 @@ class MergeTable:
             rights = np.where(undo_left, rights, self._lefts[right_births])
         return fits
 
-    def merge(self, ids: list[int]) -> list[int]:
-        """Apply the merges to the ids of one word's bytes. A heap keeps this fast for words of any length."""
-        size, rank_of, merged, end = self._size, self._ranks.get, self._merged, len(ids)
+    def merge(self, words: pa.ListArray) -> pa.ListArray:
+        """Apply the merges, earliest first, to each word's ids of single bytes."""
+        is_long = pc.list_value_length(words).to_numpy() > LONG_WORD_BYTES
+        one_by_one = pa.array([self._merge_alone(word) for word in words.filter(is_long).to_pylist()], ID_LISTS)
+        return _interleaved(is_long, one_by_one, self._merge_together(words.filter(~is_long)))
+
+    def _ranks_of(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        ranks = self._pairs.get_indexer(lefts * self._size + rights)
+        return np.where(ranks < 0, NEVER, ranks)
+
+    def _merge_together(self, words: pa.ListArray) -> pa.ListArray:
+        """Each pass makes one merge in every word that has one left."""
+        ids, offsets = from_lists(words)
+        ids, owners, live = ids.astype(np.int64), rows_of(offsets), np.arange(len(ids))
+        while len(live):
+            starts = run_starts(owners[live])
+            ranks = np.append(self._ranks_of(ids[live[:-1]], ids[live[1:]]), NEVER)
+            ranks[starts - 1] = NEVER
+            earliest, at = np.divmod(np.minimum.reduceat(ranks * len(live) + np.arange(len(live)), starts), len(live))
+            merging = earliest < NEVER
+            ids[live[at[merging]]], ids[live[at[merging] + 1]] = self._merged[earliest[merging]], -1
+            live = live[np.repeat(merging, np.diff(starts, append=len(live))) & (ids[live] >= 0)]
+        return to_lists(ids[ids >= 0].astype(np.int32), offsets_of(ids >= 0)[offsets])
+
+    def _merge_alone(self, ids: list[int]) -> list[int]:
+        """A long word would need too many passes, so its merges wait in a heap."""
+        size, rank_of, end = self._size, self._ranks.get, len(ids)
         before, after = list(range(-1, end)), list(range(1, end + 1))
         due = [*(rank_of(left * size + right) for left, right in zip(ids, ids[1:])), None]
         queue = sorted((rank, at) for at, rank in enumerate(due) if rank is not None)
@@ -118,7 +162,7 @@ class MergeTable:
             if due[at] != rank:
                 continue
             gone = after[at]
-            ids[at], ids[gone], due[at], due[gone] = merged[rank], -1, None, None
+            ids[at], ids[gone], due[at], due[gone] = self._merged.item(rank), -1, None, None
             after[at] = after[gone]
             before[after[at]] = at
             for left in (before[at], at):
@@ -168,10 +212,11 @@ class SpeculativeEncoder:
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
         merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
         self.merges = MergeTable(np.array(merges, np.int64).reshape(-1, 3), len(tokens))
-        self._byte_ids = [vocabulary[symbol] for symbol in _byte_symbols()]
+        self._byte_ids = np.array([vocabulary[symbol] for symbol in _byte_symbols()], np.int32)
         added = {token["content"]: token["id"] for token in definition.get("added_tokens", [])}
         # A token that its own bytes do not merge into occurs in no encoding, so it is never proposed.
-        possible = {tokens[token]: token for token in vocabulary.values() if self.merge(tokens[token]) == [token]}
+        own_encodings = self.merge(pa.array(tokens)).to_pylist()
+        possible = {tokens[token]: token for token in vocabulary.values() if own_encodings[token] == [token]}
         self._trie = TokenTrie(possible | {content.encode(): token for content, token in added.items()})
         self._added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self._word = _word_pattern()
@@ -180,8 +225,9 @@ class SpeculativeEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         return self._memo.encode(texts)
 
-    def merge(self, word: bytes) -> list[int]:
-        return self.merges.merge([self._byte_ids[byte] for byte in word])
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = from_strings(words)
+        return self.merges.merge(to_lists(self._byte_ids[data], offsets))
 
     def _encode_strings(self, strings: list[str]) -> pa.ListArray:
         words = pa.array([self._split(string) for string in strings], pa.list_(pa.string()))
@@ -198,12 +244,30 @@ class SpeculativeEncoder:
         ids, offsets = self._trie.greedy(words)
         owners = rows_of(offsets)
         seams = np.flatnonzero(owners[:-1] == owners[1:])
-        failing = owners[seams[~self.merges.compatible(ids[seams], ids[seams + 1])]]
-        failing = failing[run_starts(failing)]
-        merged = pa.array([self.merge(word) for word in words.take(failing).to_pylist()], ID_LISTS)
-        chosen = np.arange(len(words))
-        chosen[failing] = len(words) + np.arange(len(failing))
-        return pa.concat_arrays([to_lists(ids, offsets), merged]).take(chosen)
+        fails = np.zeros(len(words), bool)
+        fails[owners[seams[~self.merges.compatible(ids[seams], ids[seams + 1])]]] = True
+        return _interleaved(fails, self.merge(words.filter(fails)), to_lists(ids, offsets).filter(~fails))
+
+
+class Decoder:
+    """Decodes batches of id lists."""
+
+    def __init__(self, definition: Mapping[str, Any]) -> None:
+        self._tokens = pa.array([*_tokens(definition), b""])
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        ids, offsets = from_lists(id_lists)
+        unknown = len(self._tokens) - 1
+        known_ids = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
+        data, token_offsets = from_strings(self._tokens.take(known_ids))
+        texts = to_binaries(data, token_offsets[offsets]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+
+def _interleaved(condition: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """Undo the split of an array by a condition."""
+    places = np.where(condition, np.cumsum(condition), len(where_true) + np.cumsum(~condition)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)
 
 
 def _read_definition(tokenizer_file: str) -> dict[str, Any]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fibreledger.llm.bpe import decode_ids, encode_texts
+from fibreledger.llm.bpe import encode_and_decode
 from fibreledger.llm.jaccard_join import near_duplicate_groups
 from fibreledger.llm.language_id import fit_languages, identify_languages
 from fibreledger.llm.licences import scan_licences
@@ -79,8 +79,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's BPE ids and of the text that they decode to."""
-    docs = read_table(spark, data_dir, "documents")
-    return decode_ids(encode_texts(docs, default_tokenizer()), default_tokenizer()).select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), default_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -35,7 +35,7 @@ def test_any_text_is_encoded_as_by_the_library(encoder, library, texts):
 def test_pairs_are_compatible_exactly_if_their_bytes_encode_to_them(encoder, library):
     rng = np.random.default_rng(3)
     repeats = [token for spelling, token in library.get_vocab().items() if len(set(spelling)) == 1]
-    pairs = np.vstack([rng.integers(50_256, size=(5000, 2)), rng.integers(900, size=(5000, 2)), np.c_[repeats, repeats]])
+    pairs = np.vstack([*(rng.integers(limit, size=(5000, 2)) for limit in (900, 50_256)), np.c_[repeats, repeats]])
     expected = [
         [token.id for token in library.model.tokenize("".join(map(library.id_to_token, pair)))] == pair
         for pair in pairs.tolist()
@@ -46,7 +46,7 @@ def test_pairs_are_compatible_exactly_if_their_bytes_encode_to_them(encoder, lib
 
 def test_only_words_whose_proposal_fails_are_merged(encoder, library, monkeypatch):
     merged, real_merge = [], encoder.merge
-    monkeypatch.setattr(encoder, "merge", lambda word: merged.append(word) or real_merge(word))
+    monkeypatch.setattr(encoder, "merge", lambda words: merged.extend(words.to_pylist()) or real_merge(words))
     text = "Ordinary words and tokenization, then thhahean"
     assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text).ids]
     assert merged == [b" thhahean"]
