@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fibreledger.llm.bpe import decode_ids, encode_texts
+from fibreledger.llm.bpe import encode_and_decode
 from fibreledger.llm.columns import keeping_columns
 from fibreledger.llm.jaccard_join import drop_near_duplicates
 from fibreledger.llm.language_id import fit_languages, identify_languages
@@ -56,7 +56,7 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty and has no ids.
     """
-    coded = decode_ids(encode_texts(docs, default_tokenizer()), default_tokenizer())
+    coded = encode_and_decode(docs, default_tokenizer())
     round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.withColumns({"n_tokens": F.size("ids").cast("long"), "round_trip": round_trip}).drop("text", "decoded")
 
