@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fibreledger.session import materialize, scratch_folder
 from fibreledger.sources.files import Folder
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
