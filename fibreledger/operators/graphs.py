@@ -1,6 +1,7 @@
 """Graph algorithms as repeated joins. The number of passes grows with the logarithm of the longest path.
 
 Each pass is written to shared scratch space, so the plan stays short and a lost executor costs one pass at most.
+It takes the place of the pass before it, so the space needed does not grow with the number of passes.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.operators.joins import lookup_join
-from fibreledger.session import materialize
+from fibreledger.session import Passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,10 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node's neighbours are only ever aggregated, so a hub needs no task of its own.
     """
     links = edges.select(F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
-    links = materialize(links.where("node != root").distinct())
+    passes = Passes(edges.sparkSession)
+    links = passes.store(links.where("node != root").distinct())
     while True:
         moved = _small_star(_large_star(links)).groupBy("node", "root").agg(F.bool_or("moved").alias("moved"))
-        moved = materialize(moved)
+        moved = passes.store(moved)
         links = moved.drop("moved")
         if moved.where("moved").isEmpty():
             return links
@@ -34,7 +36,8 @@ def chain_roots(parents: DataFrame) -> DataFrame:
 
     In every pass a node jumps to its ancestor's ancestor. Nodes that have reached their root stop looking.
     """
-    reach = materialize(parents.selectExpr("node", "parent", "parent as root", "1 as depth", "false as arrived"))
+    passes = Passes(parents.sparkSession)
+    reach = passes.store(parents.selectExpr("node", "parent", "parent as root", "1 as depth", "false as arrived"))
     while not reach.where("not arrived").isEmpty():
         ahead = reach.select(F.col("node").alias("root"), F.struct("root", "depth", "arrived").alias("ahead"))
         jumped = lookup_join(reach.where("not arrived"), ahead, ["root"]).selectExpr(
@@ -44,7 +47,7 @@ def chain_roots(parents: DataFrame) -> DataFrame:
             "depth + coalesce(ahead.depth, 0) as depth",
             "coalesce(ahead.arrived, true) as arrived",
         )
-        reach = materialize(jumped.unionByName(reach.where("arrived")))
+        reach = passes.store(jumped.unionByName(reach.where("arrived")))
     return reach.drop("arrived")
 
 

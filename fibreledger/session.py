@@ -64,17 +64,33 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, root).make_temporary(label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and read them back.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new folder, by default in shared scratch space, and read them back.
 
     The copy outlives any executor, cuts the lineage and gives the optimizer its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
+    path = path or f"{scratch_folder(spark, 'rows')}/data"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Passes:
+    """Scratch space for an iteration, which holds two of its passes at most."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = Folder(spark, scratch_folder(spark, "passes"))
+        self._finished = 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize a pass and then remove the one before it, which can no longer be read."""
+        stored = materialize(rows, f"{self._folder.path}/{self._finished + 1}")
+        if self._finished:
+            self._folder.remove(str(self._finished))
+        self._finished += 1
+        return stored
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, wait for all of them and return their results in order."""
     with ThreadPoolExecutor() as pool:
