@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
-from functools import cache
+from collections.abc import Callable
 from pathlib import Path
+from threading import Lock
+from uuid import uuid4
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,9 @@ BATCH_BYTES = 2 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied_applications: set[str] = set()
+_ARCHIVE = "fibreledger-workers.zip"
+# Spark refuses a second file of the same name, so only one thread may send the archive.
+_SENDING = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -24,11 +28,11 @@ def prepare_workers(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
-    if context.applicationId not in _supplied_applications:
-        folder = Folder(spark, scratch_folder(spark, "code"))
-        folder.create_file("fibreledger-workers.zip", _package_archive())
-        context.addPyFile(f"{folder.uri()}/fibreledger-workers.zip")
-        _supplied_applications.add(context.applicationId)
+    with _SENDING:
+        if not any(sent.endswith(f"/{_ARCHIVE}") for sent in context.listFiles):
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            folder.create_file(_ARCHIVE, _package_archive())
+            context.addPyFile(f"{folder.uri()}/{_ARCHIVE}")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,18 +41,35 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared checkpoint folder, and let Spark free the shuffles that led to them at once."""
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write rows to ``path`` or the shared checkpoint folder, and let Spark free the shuffles behind them at once."""
     settings = rows.sparkSession.conf
     before = settings.get(_CLEANUP_SETTING)
     settings.set(_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, path)
     finally:
         settings.set(_CLEANUP_SETTING, before)
 
 
-@cache
+def stored_once(folder: Folder, name: str, origin: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result that ``folder`` holds under a name, computed and stored first unless an earlier call finished it.
+
+    Every attempt writes a subfolder of its own, and ``<name>.json`` then points to the one that was completed.
+    ``origin`` says what the result is made from; a result of another origin is an error.
+    """
+    receipt = f"{name}.json"
+    if folder.has(receipt):
+        finished = folder.read_json(receipt)
+        if finished["origin"] != origin:
+            raise FileExistsError(f"{folder.path} holds {name} of {finished['origin']}, not of {origin}")
+        return folder.spark.read.parquet(f"{folder.path}/{finished['folder']}")
+    attempt = f"{name}-{uuid4().hex}"
+    rows = stored(compute(), f"{folder.path}/{attempt}")
+    folder.create_json(receipt, {"origin": origin, "folder": attempt})
+    return rows
+
+
 def _package_archive() -> bytes:
     package = Path(__file__).resolve().parent.parent
     content = io.BytesIO()
