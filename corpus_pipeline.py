@@ -1,12 +1,14 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the
-last return the columns that they were given.
+last return the columns that they were given. As a script, this file runs them all and keeps the results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,9 @@ from fibreledger.llm.language_id import fit_languages, identify_languages
 from fibreledger.llm.line_dedup import drop_repeated_lines
 from fibreledger.llm.mixing import mix_sources, repeat_rows, rotating_weights
 from fibreledger.llm.queries import MIX_BUDGET, SOURCE_WEIGHTS, default_tokenizer, read_table
-from fibreledger.llm.runtime import stored
+from fibreledger.llm.runtime import stored_once
+from fibreledger.session import build_session, scratch_folder, size_shuffles
+from fibreledger.sources.files import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,9 +74,33 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result as Parquet to the shared checkpoint folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result as Parquet and reading it back for the next.
+
+    The results stay in ``output``, and another run into it goes on after the last finished stage. It is refused if the
+    documents have another path or size by then. Without ``output`` they go to the shared checkpoint folder, until the
+    application ends.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    source = Folder(spark, f"{sf_dir}/documents.parquet")
+    origin = f"{source.full_path()} ({source.size()} bytes)"
+    results = Folder(spark, output or scratch_folder(spark, "pipeline"))
+    for name, stage in STAGES:
+        docs = stored_once(results, name, origin, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a tokenised training mix.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' results; give it again to resume a run")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    size_shuffles(spark, f"{options.tables}/documents.parquet")
+    n_documents, n_tokens = run(spark, options.tables, options.output).agg(F.count("*"), F.sum("n_tokens")).first()
+    last = Folder(spark, options.output).read_json(f"{STAGES[-1][0]}.json")["folder"]
+    print(f"{n_documents} documents with {n_tokens or 0} tokens are in {options.output}/{last}")
+
+
+if __name__ == "__main__":
+    main()
