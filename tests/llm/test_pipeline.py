@@ -64,3 +64,21 @@ def test_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and {"doc_id", "ids", "n_tokens"} <= set(result.columns)
+
+
+def test_stopped_run_goes_on_after_its_last_finished_stage_unless_the_documents_changed(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise RuntimeError("stopped")
+
+    def run(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/results")
+
+    documents(spark, [(1, "a"), (2, "b"), (3, "c")]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(RuntimeError, match="stopped"):
+        run(lambda _, docs, __: docs.where("doc_id > 1"), crash)
+    assert ids(run(crash, lambda _, docs, __: docs.where("doc_id < 3")).collect()) == {2: 1}
+
+    documents(spark, [(4, "d")]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(FileExistsError, match="holds first of"):
+        run(crash, crash)
