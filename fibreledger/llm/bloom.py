@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 PROBES = 3
 BITS_PER_HASH = 12
@@ -50,20 +52,35 @@ def seen_twice(
 
 def possible_matches(rows: DataFrame, others: DataFrame, column: str, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """The rows whose 64-bit hash in ``column`` may be among those of ``others``, found without shuffling them."""
-
-    def hashes_in(batch: pa.RecordBatch) -> np.ndarray:
-        return batch[column].to_numpy().view(np.uint64)
-
-    seen = _merged_filter("once", others.select(column), hashes_in, others.count(), max_bytes)
-    shared = rows.sparkSession.sparkContext.broadcast(seen)
+    seen = _shared_filter(others.select(column), max_bytes)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(shared.value.contains(hashes_in(batch)))
+            yield batch.filter(seen.value.contains(_unsigned(batch[column])))
 
     return rows.mapInArrow(keep, rows.schema)
 
 
+def may_be_among(value: Column, others: DataFrame, column: str, max_bytes: int = MAX_FILTER_BYTES) -> Column:
+    """A condition that holds wherever ``value`` occurs in the ``column`` of ``others``, and seldom elsewhere."""
+    seen = _shared_filter(others.select(F.xxhash64(column)), max_bytes)
+
+    @F.arrow_udf("boolean")
+    def contains(hashes: pa.Array) -> pa.Array:
+        return pa.array(seen.value.contains(_unsigned(hashes)))
+
+    return contains(F.xxhash64(value))
+
+
+def _unsigned(hashes: pa.Array) -> np.ndarray:
+    return hashes.to_numpy().view(np.uint64)
+
+
+def _shared_filter(hashes: DataFrame, max_bytes: int) -> Broadcast[BloomFilter]:
+    seen = _merged_filter("once", hashes, lambda batch: _unsigned(batch[0]), hashes.count(), max_bytes)
+    return hashes.sparkSession.sparkContext.broadcast(seen)
+
+
 def _merged_filter(
     which: str, rows: DataFrame, hashes_in: Callable[[pa.RecordBatch], np.ndarray], expected: int, max_bytes: int
 ) -> BloomFilter:

@@ -1,7 +1,8 @@
 """Removing lines that recur across documents, such as menus, footers and notices.
 
 Two Bloom filters find the lines that may occur twice. Only these suspects are shuffled, as SHA-256 digests, to count
-their documents exactly and to choose the one that keeps them. Documents without a suspect are never shuffled.
+their documents exactly and to choose the one that keeps them. A filter of the documents that do lose a line then lets
+the others pass without a shuffle, however many of their lines were suspected.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fibreledger.llm.arrays import hashes_of, offsets_of, rows_of, to_lists
-from fibreledger.llm.bloom import MAX_FILTER_BYTES, seen_twice
+from fibreledger.llm.arrays import from_lists, hashes_of, offsets_of, rows_of, to_lists
+from fibreledger.llm.bloom import MAX_FILTER_BYTES, may_be_among, seen_twice
 from fibreledger.llm.columns import with_fields, with_looked_up
 from fibreledger.llm.runtime import prepare_workers, stored
 from fibreledger.operators.joins import lookup_join
@@ -37,7 +38,7 @@ def drop_repeated_lines(
     code points that ``min_documents`` documents hold stays only in the one with the smallest or, for
     ``keep="last"``, the largest ``doc_id``, as often as it occurs there.
 
-    The filters are sized for ``expected_lines``, which are counted if not given. ``max_filter_bytes`` bounds the
+    The filters are sized for ``expected_lines``, which are counted if not given. ``max_filter_bytes`` bounds each
     broadcast; a filter that is too small suspects more lines, but the result is the same.
 
     A null text becomes empty and, like an empty one, has one line. Rows that share an id count as one document and
@@ -57,26 +58,29 @@ def drop_repeated_lines(
 
     repeats = spark.sparkContext.broadcast(seen_twice(docs.select(text), line_hashes, expected_lines, max_filter_bytes))
 
-    @F.arrow_udf("array<binary>")
+    @F.arrow_udf("array<struct<line: int, digest: binary>>")
     def suspects_in(texts: pa.Array) -> pa.Array:
         lines = Lines(texts, min_chars)
-        return lines.digests(repeats.value.contains(hashes_of(lines.keys)))
+        return lines.numbered_digests(repeats.value.contains(hashes_of(lines.keys)))
 
-    @F.arrow_udf("struct<text: string, n_lines: long, n_dropped: long>")
-    def without(texts: pa.Array, digests: pa.Array) -> pa.Array:
-        return Lines(texts, min_chars).without(digests)
+    def outcome(kept: Column, n_dropped: Column) -> Column:
+        return F.struct(kept.alias("text"), n_lines.alias("n_lines"), n_dropped.cast("long").alias("n_dropped"))
+
+    def shortened(lost: Column) -> Column:
+        kept = F.arrow_udf(_without_lines, "string")(text, lost["lines"])
+        return outcome(kept, F.coalesce(F.array_size(lost["lines"]), F.lit(0)))
 
     row_key = F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
-    suspects = stored(docs.select(row_key.alias("key"), F.explode_outer(suspects_in(text)).alias("digest")))
-    losses = _confirmed_losses(suspects.where("digest is not null"), min_documents, keep)
-    has_suspects = F.size(suspects_in(text)) > 0
-    changed = with_looked_up(docs.where(has_suspects), row_key, losses, lambda lost: without(text, lost["digests"]))
-    unchanged = F.struct(text.alias("text"), n_lines.alias("n_lines"), F.lit(0).cast("long").alias("n_dropped"))
-    return changed.union(with_fields(docs.where(~has_suspects), unchanged))
+    suspects = stored(docs.select(row_key.alias("key"), F.inline_outer(suspects_in(text))))
+    losses = stored(_confirmed_losses(suspects.where("digest is not null"), min_documents, keep))
+    may_lose = may_be_among(row_key, losses, "key", max_filter_bytes)
+    # Line numbers compress so well that their stored size is no bound for a broadcast.
+    changed = with_looked_up(docs.where(may_lose), row_key, losses.hint("merge"), shortened)
+    return changed.union(with_fields(docs.where(~may_lose), outcome(text, F.lit(0))))
 
 
 def _confirmed_losses(suspects: DataFrame, min_documents: int, keep: str) -> DataFrame:
-    """For each row's ``key``, the ``digests`` of the lines that it loses."""
+    """For each row's ``key``, the numbers of the ``lines`` that it loses."""
     keeper = F.min("key.doc_id") if keep == "first" else F.max("key.doc_id")
     repeated = (
         suspects.groupBy("digest")
@@ -84,31 +88,35 @@ def _confirmed_losses(suspects: DataFrame, min_documents: int, keep: str) -> Dat
         .where(F.col("documents") >= min_documents)
     )
     lost = lookup_join(suspects, repeated, ["digest"], "inner").where("not key.doc_id <=> keeper")
-    return lost.groupBy("key").agg(F.collect_set("digest").alias("digests"))
+    return lost.groupBy("key").agg(F.collect_set("line").alias("lines"))
+
+
+def _split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    split = pc.split_pattern(texts.cast(pa.string()), "\n")
+    return split.flatten(), split.offsets.to_numpy().astype(np.int64)
+
+
+def _without_lines(texts: pa.Array, line_numbers: pa.Array) -> pa.Array:
+    """Each text less the lines listed for it, counted from 0. A null list drops none."""
+    (lines, offsets), (numbers, number_offsets) = _split_lines(texts), from_lists(line_numbers)
+    stays = np.ones(len(lines), bool)
+    stays[offsets[rows_of(number_offsets)] + numbers] = False
+    return pc.binary_join(to_lists(lines.filter(stays), offsets_of(stays)[offsets]), "\n")
 
 
 class Lines:
     """The lines of a batch of texts. ``keys`` holds, as they are compared, those that are long enough."""
 
     def __init__(self, texts: pa.Array, min_chars: int) -> None:
-        split = pc.split_pattern(texts.cast(pa.string()), "\n")
-        self._lines, self._offsets = split.flatten(), split.offsets.to_numpy().astype(np.int64)
-        keys = pc.ascii_lower(pc.ascii_trim_whitespace(self._lines))
+        lines, self._offsets = _split_lines(texts)
+        keys = pc.ascii_lower(pc.ascii_trim_whitespace(lines))
         self._key_lines = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
         self.keys = keys.take(self._key_lines).cast(pa.binary()).to_pylist()
 
-    def digests(self, chosen: np.ndarray) -> pa.ListArray:
-        """Text by text, the digests of the chosen keys."""
+    def numbered_digests(self, chosen: np.ndarray) -> pa.ListArray:
+        """Text by text, the ``line`` number and ``digest`` of the chosen keys."""
+        lines = self._key_lines[chosen]
+        offsets = np.searchsorted(lines, self._offsets)
+        numbers = (lines - self._offsets[rows_of(offsets)]).astype(np.int32)
         digests = pa.array([sha256(key).digest() for key in compress(self.keys, chosen)], pa.binary())
-        return to_lists(digests, np.searchsorted(self._key_lines[chosen], self._offsets))
-
-    def without(self, digests: pa.ListArray) -> pa.StructArray:
-        """Each text less the lines with the digests listed for it, and its numbers of lines and of lines dropped."""
-        lost = [set(listed or ()) for listed in digests.to_pylist()]
-        owners = rows_of(self._offsets)[self._key_lines].tolist()
-        stays = np.ones(len(self._lines), bool)
-        stays[self._key_lines] = [sha256(key).digest() not in lost[text] for key, text in zip(self.keys, owners)]
-        kept_offsets = offsets_of(stays)[self._offsets]
-        texts = pc.binary_join(to_lists(self._lines.filter(stays), kept_offsets), "\n")
-        counts = [np.diff(self._offsets), np.diff(self._offsets - kept_offsets)]
-        return pa.StructArray.from_arrays([texts, *counts], ["text", "n_lines", "n_dropped"])
+        return to_lists(pa.StructArray.from_arrays([numbers, digests], ["line", "digest"]), offsets)

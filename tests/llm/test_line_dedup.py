@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fibreledger.llm import queries
-from fibreledger.llm.bloom import SEGMENT_BYTES, seen_twice
+from fibreledger.llm import line_dedup, queries
+from fibreledger.llm.bloom import SEGMENT_BYTES, may_be_among, seen_twice
 from fibreledger.llm.line_dedup import drop_repeated_lines
 from fibreledger.llm.runtime import prepare_workers
 from tests.feed_rows import values
@@ -29,6 +29,20 @@ def test_filter_holds_all_repeats_across_tasks_and_few_other_hashes(spark):
     assert repeats.contains(hashes[:10_000]).all() and repeats.contains(hashes[10_000:100_000]).mean() < 0.02
 
 
+def test_membership_holds_for_every_known_key_and_few_others(spark):
+    prepare_workers(spark)
+    rows = spark.range(0, 60_000, numPartitions=4).selectExpr("struct(nullif(id, 0)) as key", "id % 3 = 0 as known")
+    passed = dict(rows.where(may_be_among(F.col("key"), rows.where("known"), "key")).groupBy("known").count().collect())
+    assert passed[True] == 20_000 and passed.get(False, 0) < 400
+
+
+def test_documents_that_are_mistaken_for_losers_come_back_whole(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "may_be_among", lambda *_: F.lit(True))
+    rows = [(1, FOOTER), (2, f"a\n{FOOTER}\nb"), (3, FOOTER), (4, "\nits own\n"), (5, None)]
+    expected = [(1, FOOTER, 1, 0), (2, "a\nb", 3, 1), (3, "", 1, 1), (4, "\nits own\n", 3, 0), (5, "", 1, 0)]
+    assert cleaned(documents(spark, rows)) == expected
+
+
 def test_sample_documents_equal_the_definition(spark, sample_dir):
     expected = by_definition("deduplicated_lines", sample_dir)
     assert values(queries.deduplicated_lines(spark, sample_dir)) == expected
