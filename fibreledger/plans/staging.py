@@ -16,11 +16,18 @@ from fibreledger.operators.layout import stack
 from fibreledger.plans.request import Request, Staging
 from fibreledger.quality.validation import FAULTS_TABLE, blocking_faults, report_faults
 from fibreledger.session import run_together
-from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds
+from fibreledger.sources.feeds import SNAPSHOTS, Feeds
 from fibreledger.sources.warehouse import Mark, Table, Warehouse
 from fibreledger.stages.devices import box_models, router_months
 from fibreledger.stages.portfolio import ENRICHMENT_COLUMNS, Enrichment, box_candidates
-from fibreledger.stages.services import best_matched_services, matched_services, router_candidates, scope_services
+from fibreledger.stages.services import (
+    best_matched_services,
+    router_candidates,
+    services_by_feed,
+    services_for_group,
+    shared_services,
+    with_every_router,
+)
 from fibreledger.stages.snapshots import KEY_PARTS, latest_snapshots, qualifying_snapshots
 from fibreledger.stages.tables import PORTFOLIO, group_table, replace_group_tables
 
@@ -53,16 +60,20 @@ class Stager:
         spark, staged = self.feeds.spark, () if self.request.staging is Staging.NONE else self.groups
         devices = [partial(write, group) for write in (self._write_routers, self._write_boxes) for group in staged]
         run_together(spark, [*devices, self._report_faults])
-        services = [partial(self._write_services, group) for group in staged]
-        run_together(spark, [self._write_portfolios, *services] if with_portfolios else services)
+        writes = [partial(self._write_services, group) for group in staged if self._is_due(group, "services")]
+        if with_portfolios and any(self._is_due(group, self.request.source_kind) for group in self.groups):
+            writes.insert(0, self._write_portfolios)
+        if staged and writes:
+            with self.warehouse.interim(shared_services(self.feeds, self.request.scope)) as shared:
+                run_together(spark, [partial(write, shared) for write in writes])
+        else:
+            run_together(spark, writes)
 
-    def _write_portfolios(self) -> None:
-        """Every group's portfolio, from one scan of the snapshots."""
+    def _write_portfolios(self, shared: DataFrame | None = None) -> None:
+        """Every group's portfolio, from one scan of the snapshots. A run without stages has no ``shared`` services."""
         kind = self.request.source_kind
-        if all(self._table(group, kind).has(self.mark) for group in self.groups):
-            return
         snapshots = qualifying_snapshots(self.unstaged[SNAPSHOTS], self.request.snapshot_scope)
-        enrichment = self._enrichment()
+        enrichment = self._enrichment(shared)
         if self.extends:
             enrichment = enrichment.materialized()
             winners, months = self._changed_months(snapshots, enrichment)
@@ -70,12 +81,12 @@ class Stager:
             winners, months = latest_snapshots(snapshots, self.groups), None
         replace_group_tables(self.warehouse, self.groups, kind, enrichment.apply(winners), self.mark, months)
 
-    def _enrichment(self) -> Enrichment:
+    def _enrichment(self, shared: DataFrame | None) -> Enrichment:
         """Chosen from each line's best router. The services tables, which pair all routers of a code, are not read."""
-        if self.request.staging is Staging.NONE:
+        if shared is None:
             return Enrichment.from_feeds(self.feeds, self.request.scope)
         routers = router_candidates(self._read("routers"), self.groups)
-        services = best_matched_services(scope_services(self.feeds, self.request.scope), routers)
+        services = best_matched_services(services_by_feed(shared, self.groups), routers)
         return Enrichment.choose(services, box_candidates(self._read("set_top_boxes"), self.groups), self.groups)
 
     def _changed_months(self, arrived: DataFrame, enrichment: Enrichment) -> tuple[DataFrame, list[date]]:
@@ -98,10 +109,9 @@ class Stager:
         winners = latest_snapshots(contested, self.groups).unionByName(staged(outdated).drop(*ENRICHMENT_COLUMNS))
         return winners, reopened + outdated
 
-    def _write_services(self, group: BrandGroup) -> None:
+    def _write_services(self, group: BrandGroup, shared: DataFrame) -> None:
         routers, services = self._table(group, "routers"), self._table(group, "services")
-        if not services.has(self.mark):
-            services.replace(matched_services(self.feeds[INDICATORS], routers.read(), group, self.period), self.mark)
+        services.replace(with_every_router(services_for_group(shared, group), routers.read(), group), self.mark)
 
     def _write_routers(self, group: BrandGroup) -> None:
         self._write_devices(self._table(group, "routers"), router_months, group.router_feed, group)
@@ -116,7 +126,7 @@ class Stager:
         if self.extends:
             table.append(missing_from(rows, table.read()), self.mark)
         else:
-            table.replace(rows, self.mark)
+            table.replace(rows, self.mark, rebalance=False)
 
     def _report_faults(self) -> None:
         faults = self.warehouse.table(FAULTS_TABLE)
@@ -124,6 +134,9 @@ class Stager:
             faults.replace(blocking_faults(self.feeds), self.mark)
         report_faults(faults.read(), self.request.strict)
 
+    def _is_due(self, group: BrandGroup, kind: str) -> bool:
+        return not self._table(group, kind).has(self.mark)
+
     def _read(self, kind: str) -> dict[str, DataFrame]:
         return {group.name: self._table(group, kind).read() for group in self.groups}
 

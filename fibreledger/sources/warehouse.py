@@ -7,7 +7,8 @@ months that did not change keep their files, and earlier runs lose none. A table
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -90,17 +91,28 @@ class Warehouse:
         names: Sequence[str],
         mark: Mark | None = None,
         months: Sequence[date] | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Replace several tables, or only the months that the rows are from, in one pass.
 
-        ``table_name`` says where each row goes.
+        ``table_name`` says where each row goes. ``rebalance`` is as in ``Table.replace``.
         """
-        written = self._write(rows, {"_table": table_name})
+        written = self._write(rows, {"_table": table_name}, rebalance)
         for table in map(self.table, names):
             version = table._version()
             kept = {} if months is None else _without(version.folders, months)
             table._publish(version, rows.schema, kept | self._folders(f"{written}/_table={table.name}", rows), mark)
 
+    @contextmanager
+    def interim(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute rows once for several readers, into a new folder that no table lists and that goes afterwards."""
+        folder = f"data/{uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        try:
+            yield self.spark.read.schema(rows.schema).parquet(glob_literal(f"{self.path}/{folder}"))
+        finally:
+            self.root.remove(folder)
+
     def unused_folders(self) -> list[str]:
         """Data folders that no table lists any more, for a retention policy to expire while no job runs."""
         listed = [folder.removeprefix(f"{self.path}/") for table in self.tables() for folder in table.folders()]
@@ -189,12 +201,16 @@ class Table:
             self._publish(version, schema, {})
         return self
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> Table:
-        """Replace the schema and all rows. Earlier marks go with the rows that they stood for."""
+    def replace(self, rows: DataFrame, mark: Mark | None = None, rebalance: bool = True) -> Table:
+        """Replace the schema and all rows. Earlier marks go with the rows that they stood for.
+
+        ``rebalance`` gathers the rows by month first. The result of a join or grouping can do without that shuffle,
+        since the number of its tasks, each of which writes one file per month, already follows its size.
+        """
         version = self._version()
         if version.has(mark):
             return self
-        return self._publish(_Version(version.number), rows.schema, self.warehouse._store(rows), mark)
+        return self._publish(_Version(version.number), rows.schema, self.warehouse._store(rows, rebalance), mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None, compaction: Compaction | None = None) -> Table:
         """Add rows, creating the table if it is missing. Months that have gathered many folders are rewritten."""

@@ -91,7 +91,11 @@ def keyed_routers(routers: DataFrame, group: BrandGroup) -> DataFrame:
 
 def matched_services(indicators: DataFrame, routers: DataFrame, group: BrandGroup, period: Period) -> DataFrame:
     """The services stage: each distinct service with every router, of any month, that matches it."""
-    services = keyed_services(indicators, period, group.match_access_line)
+    return with_every_router(keyed_services(indicators, period, group.match_access_line), routers, group)
+
+
+def with_every_router(services: DataFrame, routers: DataFrame, group: BrandGroup) -> DataFrame:
+    """``matched_services`` from services that are already distinct and keyed by the group's rule."""
     if not group.stage_other_brands:
         services = services.where(in_groups([group]))
     matched = fan_out_join(services, keyed_routers(routers, group), MATCH_KEYS).drop(*MATCH_KEYS)
@@ -101,8 +105,26 @@ def matched_services(indicators: DataFrame, routers: DataFrame, group: BrandGrou
 
 def scope_services(feeds: Feeds, scope: Scope) -> DataFrame:
     """``keyed_services`` of all listed brands from one scan, with the ``feed`` that each is matched in."""
-    services = keyed_services(feeds[INDICATORS], scope.period, uses_access_line(scope.groups))
-    return services.where(in_groups(scope.groups)).withColumn("feed", brand_group(scope.groups))
+    return _with_feed(keyed_services(feeds[INDICATORS], scope.period, uses_access_line(scope.groups)), scope.groups)
+
+
+def shared_services(feeds: Feeds, scope: Scope) -> DataFrame:
+    """``keyed_services`` with every brand and access line that any group needs, to reduce the feed once for all."""
+    services = keyed_services(feeds[INDICATORS], scope.period, any(group.match_access_line for group in scope.groups))
+    if any(group.stage_other_brands for group in scope.groups):
+        return services
+    return services.where(in_groups(scope.groups))
+
+
+def services_for_group(shared: DataFrame, group: BrandGroup) -> DataFrame:
+    """The distinct ``shared_services``, keyed by one group's rule."""
+    return shared if group.match_access_line else shared.withColumn("access_line", F.lit("")).distinct()
+
+
+def services_by_feed(shared: DataFrame, groups: Sequence[BrandGroup]) -> DataFrame:
+    """``scope_services`` from ``shared_services``. A row may repeat, which changes no choice among them."""
+    access_line = F.when(uses_access_line(groups), F.col("access_line")).otherwise("")
+    return _with_feed(shared.withColumn("access_line", access_line), groups)
 
 
 def router_candidates(stages: Mapping[str, DataFrame], groups: Sequence[BrandGroup]) -> DataFrame:
@@ -126,3 +148,7 @@ def best_matched_services(services: DataFrame, routers: DataFrame) -> DataFrame:
     keys = ["feed", *MATCH_KEYS]
     best_routers = greatest_per_key(routers, keys, list(ROUTER_COLUMNS))
     return lookup_join(services, best_routers, keys).select(*SERVICE_COLUMNS, *ROUTER_COLUMNS)
+
+
+def _with_feed(services: DataFrame, groups: Sequence[BrandGroup]) -> DataFrame:
+    return services.where(in_groups(groups)).withColumn("feed", brand_group(groups))

@@ -28,6 +28,9 @@ def replace_group_tables(
     mark: Mark | None = None,
     months: Sequence[date] | None = None,
 ) -> None:
-    """Replace one table of each group, or some months of it, with the rows of that group's brands in a single pass."""
+    """Replace one table of each group, or some months of it, with the rows of that group's brands in a single pass.
+
+    The rows are written as they are partitioned, so enriched rows are not shuffled again after their last join.
+    """
     names = [group_table(warehouse, group, kind).name for group in groups]
-    warehouse.replace_tables(rows, F.concat(brand_group(groups), F.lit(f"_{kind}")), names, mark, months)
+    warehouse.replace_tables(rows, F.concat(brand_group(groups), F.lit(f"_{kind}")), names, mark, months, rebalance=False)

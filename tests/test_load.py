@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import shutil
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from fibreledger.sources.schemas import SchemaError
 from fibreledger.sources.warehouse import Table
 from fibreledger.stages.services import best_matched_services, scope_routers, scope_services
 from tests.compare import assert_matches_sql
-from tests.feed_rows import at, day, gmm_box, gmm_router, indicator, snapshot, values, write_feeds
+from tests.feed_rows import access, at, day, gmm_box, gmm_router, indicator, snapshot, values, write_feeds
 
 NOVEMBER, DECEMBER, RUN_DATE = day("11-01"), day("12-01"), day("12-15")
 KEYLESS = [snapshot(phone_nm=None), snapshot(phone_nm=None, brand_ds="IBAIRA")]
@@ -87,6 +89,19 @@ def test_daily_run_updates_the_enrichment_of_the_current_month_only(loaded, late
     assert loaded.table("gmm_set_top_boxes").read().isEmpty()
 
 
+def test_run_flattens_the_indicators_once_and_leaves_no_copy(spark, warehouse, make_feeds):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda kpi: reads.add(1) or kpi, "string").asNondeterministic()
+    lines = [indicator(fix_access=access(iua=line)) for line in ("IUA1", "IUA2", None)]
+    feeds = make_feeds(customer_base=[snapshot()], service_kpis=lines, routers_gmm=[gmm_router()])
+    feeds = feeds.replacing(service_kpis=feeds["service_kpis"].withColumn("kpi", counted("kpi")))
+    run_load(feeds, warehouse.path, run_date=RUN_DATE, mode=Mode.FIRST_LOAD)
+    assert reads.value == len(lines)
+    assert values(warehouse.table("gmm_services").read(), "router_model_id") == ["R1"]
+    assert main_service(warehouse, DECEMBER) == (20241201, 1, "R1", None)
+    assert not any(list(Path(urlparse(folder).path).rglob("*.parquet")) for folder in warehouse.unused_folders())
+
+
 def test_run_without_staging_leaves_the_stage_tables_whole(loaded, later):
     before = stored_folders(loaded)
     run_load(later, loaded.path, run_date=RUN_DATE, staging=Staging.NONE)
