@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fibreledger.config import BrandGroup, Period
+from fibreledger.functions.text import row_digest
 from fibreledger.operators.calendars import distinct_days
 from fibreledger.operators.joins import missing_from
 from fibreledger.operators.layout import stack
@@ -93,7 +94,7 @@ class Stager:
         """The winning snapshots of the months that must be written again, and those months.
 
         Only months with new snapshots are ranked again. Of the others, those in which no row's enrichment has
-        changed keep their files.
+        changed keep their files. For that comparison only a digest of the stored details goes through the joins.
         """
         tables = [self._table(group, PORTFOLIO) for group in self.groups]
 
@@ -102,7 +103,7 @@ class Stager:
 
         reopened = distinct_days(arrived, "mes")
         settled = staged({month for table in tables for month in table.months()}.difference(reopened))
-        details = F.struct(*ENRICHMENT_COLUMNS)
+        details = row_digest(*ENRICHMENT_COLUMNS)
         compared = enrichment.apply(settled.select(*KEY_PARTS, "pk", "mes", details.alias("staged_details")))
         outdated = distinct_days(compared.where(details != F.col("staged_details")), "mes")
         contested = arrived.unionByName(staged(reopened).drop(*ENRICHMENT_COLUMNS))

@@ -19,6 +19,7 @@ from fibreledger.plans.staging import STAGE_TABLES
 from fibreledger.quality.validation import BlockingFaultError
 from fibreledger.sources.schemas import SchemaError
 from fibreledger.sources.warehouse import Table
+from fibreledger.stages.portfolio import Enrichment
 from fibreledger.stages.services import best_matched_services, scope_routers, scope_services
 from tests.compare import assert_matches_sql
 from tests.feed_rows import access, at, day, gmm_box, gmm_router, indicator, snapshot, values, write_feeds
@@ -136,6 +137,21 @@ def test_incremental_run_keeps_the_files_of_unchanged_months(loaded, make_feeds,
     assert (portfolio.folders([NOVEMBER]) == november_files) == (november_model == "R1")
 
 
+def test_incremental_run_finds_a_moved_detail_without_joining_the_stored_ones(warehouse, make_feeds, monkeypatch):
+    text, widths, real_apply = "x" * 5000, [], Enrichment.apply
+
+    def measured_apply(enrichment, rows):
+        widths.extend(len(str(row)) for row in rows.collect())
+        return real_apply(enrichment, rows)
+
+    monkeypatch.setattr(Enrichment, "apply", measured_apply)
+    for details in (access(remote_id=text), access(territoryowner=text)):
+        feeds = make_feeds(customer_base=[snapshot(20241130)], service_kpis=[indicator(fix_access=details)])
+        run_load(feeds, warehouse.path, run_date=RUN_DATE, staging=Staging.INCREMENTAL, stop_after="portfolios")
+    assert values(warehouse.table("gmm_monthly_portfolio").read(), "remote_id", "territoryowner") == [(None, text)]
+    assert max(widths) < len(text)
+
+
 def test_strict_incremental_run_fails_on_faults_in_old_rows(loaded, make_feeds):
     feeds = make_feeds(service_kpis=[indicator(account_id="x")])
     with pytest.raises(BlockingFaultError, match="bad_account_id"):
