@@ -8,6 +8,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fibreledger.config import BrandGroup, Scope
 from fibreledger.functions.dates import compact_date, compact_date_in, month_start, utc_day
@@ -63,7 +64,8 @@ def snapshot_order(columns: Sequence[str]) -> list[str]:
 
 def latest_snapshots(qualifying: DataFrame, groups: Sequence[BrandGroup]) -> DataFrame:
     """The greatest qualifying snapshot per group, key and month. A group's null keys count as one key."""
-    return greatest_per_key(qualifying, [*HISTORY_KEY, brand_group(groups)], snapshot_order(qualifying.columns))
+    contenders = _last_of_each_state(qualifying)
+    return greatest_per_key(contenders, [*HISTORY_KEY, brand_group(groups)], snapshot_order(qualifying.columns))
 
 
 def service_months(snapshots: DataFrame, scope: Scope, columns: Sequence[str]) -> DataFrame:
@@ -75,3 +77,34 @@ def service_months(snapshots: DataFrame, scope: Scope, columns: Sequence[str]) -
     deciding = order[: 1 + max(position for position, name in enumerate(order) if name.lower() in columns)]
     narrow = keyed_snapshots(snapshots, scope).select(*map(quoted, deciding), *HISTORY_KEY)
     return latest_snapshots(narrow, scope.groups).select(*HISTORY_KEY, *columns)
+
+
+def _last_of_each_state(qualifying: DataFrame) -> DataFrame:
+    """Of a month's snapshots that differ only in day and arrival, the last one. No other can be the greatest.
+
+    Ranking sorts every row that a task reads, and daily snapshots unpack to many times the size of their files.
+    A hash aggregate holds one narrow entry per state instead. Layouts that it could alter are left to the ranking.
+    """
+    types = {field.name.lower(): field.dataType for field in qualifying.schema}
+    if not isinstance(types["fecha_datos"], T.IntegralType) or not all(map(_survives_grouping, types.values())):
+        return qualifying
+    last = {"fecha_datos": F.max("fecha_datos")}
+    if types.get("loaded_at") == T.TimestampType():
+        # Day and arrival as one number, a null arrival lowest. With a struct, Spark would sort after all.
+        stamp = F.expr("fecha_datos * 1e20BD + coalesce(unix_micros(loaded_at), -1e19BD)")
+        last["loaded_at"] = F.max_by("loaded_at", stamp)
+    if types.keys() >= set(KEY_PARTS):
+        last["pk"] = joined_key(*KEY_PARTS)
+    state = [quoted(name) for name in qualifying.columns if name.lower() not in last]
+    reduced = [last[name.lower()].alias(name) for name in qualifying.columns if name.lower() in last]
+    return qualifying.groupBy(*state).agg(*reduced).select(*map(quoted, qualifying.columns))
+
+
+def _survives_grouping(kind: T.DataType) -> bool:
+    """Whether values that group together are identical, unlike 0.0 and -0.0 or text under a collation."""
+    if isinstance(kind, T.StructType):
+        return all(_survives_grouping(field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        return _survives_grouping(kind.elementType)
+    times = (T.DateType, T.TimestampType, T.TimestampNTZType)
+    return kind in (T.StringType(), T.BooleanType()) or isinstance(kind, (T.IntegralType, T.DecimalType, *times))
