stream_history_upsert: read each batch of snapshots once

Symptom: The live portfolio read every arriving snapshot file twice.
Evidence: Keyed and keyless snapshots were two branches of a union, each with its own full-width scan. On 0.12 GB of feeds the query read 16,606,657 rows in 29 Parquet scans.
Fix: One aggregation now ranks the keyed snapshots and counts the copies of keyless ones, without carrying the three columns that the filter fixes. History and side table hold the same rows. The state has a new layout and also keeps each distinct keyless snapshot, so an existing stream must be replayed into a new warehouse.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2021 -> 1693 s, shuffle 3.17 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 3.24 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 7136 -> 5137 s, shuffle 20.93 -> 19.29 GB, spill 0.95 -> 0.00 GB, read 28.07 -> 19.44 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 2114 -> 2102 s, shuffle 4.64 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.83 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -22,6 +22,9 @@ CUSTOMER = ["brand_ds", "customer_id"]
 KEY_PARTS = ["brand_ds", "customer_id", "service_id", "phone_nm"]
 HISTORY_KEY = ["pk", "mes"]
 
+# The columns in which ``portfolio_filters`` lets only one value pass.
+PORTFOLIO_KIND = {"daily": True, "billing_type": "POSTPAID", "service_type": "BROADBAND"}
+
 
 def portfolio_filters(scope: Scope) -> dict[str, Column]:
     """The tests that a snapshot must pass, each under the name of its failure."""

@@ -13,7 +13,13 @@ from fibreledger.session import run_together
 from fibreledger.sources.feeds import SNAPSHOTS, Feeds
 from fibreledger.sources.warehouse import Mark, Warehouse
 from fibreledger.stages.portfolio import Enrichment, snapshot_columns
-from fibreledger.stages.snapshots import HISTORY_KEY, arrived_after_month_end, qualifying_snapshots, snapshot_order
+from fibreledger.stages.snapshots import (
+    HISTORY_KEY,
+    PORTFOLIO_KIND,
+    arrived_after_month_end,
+    qualifying_snapshots,
+    snapshot_order,
+)
 from fibreledger.streaming.job import StreamJob
 from fibreledger.streaming.keyed_table import KeyedTable
 
@@ -33,6 +39,7 @@ class LivePortfolio(_SnapshotJob):
     rows. Snapshots without a key go to a side table. Call ``fix_enrichment`` once before the first start.
 
     The state of a key and month is its greatest snapshot. A batch enriches and writes only those that it changed.
+    Keyless snapshots are counted by the same aggregation, because a second branch would read every file again.
     """
 
     name = "live_portfolio"
@@ -56,19 +63,26 @@ class LivePortfolio(_SnapshotJob):
             raise LookupError(f"{self.name} has no services and boxes to enrich with yet; fix them first")
         snapshots = super().transform(streams)
         # In a stream this is the time of the batch, also when it is replayed. Of equal snapshots the earlier stays.
-        recency = F.unix_micros(F.current_timestamp())
-        ranked = F.struct(*snapshot_order(snapshots.columns), (-F.col("recency")).alias("seniority"))
-        keyed = snapshots.where("pk is not null").withColumn("recency", recency)
-        winners = keyed.groupBy(HISTORY_KEY).agg(F.max(ranked).alias("winner"), F.max("recency").alias("recency"))
-        changed = winners.where("winner.seniority = -recency").select("winner.*", *HISTORY_KEY)
-        return snapshots.where("pk is null").unionByName(changed.drop("seniority"))
+        timed = snapshots.withColumn("recency", F.unix_micros(F.current_timestamp()))
+        varying = [name for name in snapshot_order(snapshots.columns) if name not in PORTFOLIO_KIND]
+        ranked = F.struct(*varying, (-F.col("recency")).alias("seniority"))
+        # A keyless snapshot shares its group only with its exact copies in the same batch.
+        groups = timed.groupBy(*HISTORY_KEY, F.when(F.isnull("pk"), ranked).alias("keyless")).agg(
+            F.max(F.when(F.isnotnull("pk"), ranked)).alias("winner"),
+            F.max("recency").alias("recency"),
+            F.count_if(F.isnull("pk")).alias("copies"),
+        )
+        changed = groups.withColumn("winner", F.coalesce("winner", "keyless")).where("winner.seniority = -recency")
+        kind = [F.lit(value).alias(name) for name, value in PORTFOLIO_KIND.items()]
+        return changed.select("winner.*", *kind, *HISTORY_KEY, "copies").select(*snapshots.columns, "copies")
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
         enrichment = Enrichment(self.services.read(), self.boxes.read(), self.scope.groups)
         batch.persist()
         try:
-            self.history.upsert(enrichment.apply(batch.where("pk is not null")), mark)
-            self.keyless.append(batch.where("pk is null").select(snapshot_columns(batch)).hint("rebalance"), mark)
+            self.history.upsert(enrichment.apply(batch.where("pk is not null").drop("copies")), mark)
+            keyless = batch.where("pk is null").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+            self.keyless.append(keyless.select(snapshot_columns(batch)).drop("copies").hint("rebalance"), mark)
         finally:
             batch.unpersist()
 

@@ -16,6 +16,7 @@ from fibreledger.definitions import definition
 from fibreledger.sources.warehouse import Mark, Table
 from fibreledger.stages.devices import router_months
 from fibreledger.streaming.devices import BoxActivity, CurrentRouters, RouterMonths, RouterSpells
+from fibreledger.streaming.job import landed_feeds
 from fibreledger.streaming.keyed_table import KeyedTable
 from fibreledger.streaming.replay import replay
 from fibreledger.streaming.services import InstallConfirmations, ServiceAccess
@@ -52,6 +53,20 @@ def deliver(warehouse, tmp_path):
     return land_and_drain
 
 
+@pytest.fixture
+def progress_of(spark, tmp_path):
+    """Runs a job over one batch of the given rows and returns Spark's report on that batch."""
+
+    def run_one_batch(job, **rows):
+        for feed in job.feed_names():
+            write_feed(tmp_path / feed / "rows.parquet", feed, rows.get(feed, []))
+        query = job.start(landed_feeds(spark, str(tmp_path)), availableNow=True)
+        query.awaitTermination()
+        return query.recentProgress[0]
+
+    return run_one_batch
+
+
 @pytest.mark.parametrize("job_type", DEFINITIONS)
 def test_crash_after_the_first_write_of_a_batch_loses_and_doubles_nothing(
     spark, warehouse, feeds_dir, deliver, monkeypatch, job_type
@@ -157,6 +172,26 @@ def test_snapshots_without_a_key_are_set_aside(warehouse, make_feeds, deliver):
     assert job.result().isEmpty() and values(job.keyless.read(), "remarks") == ["whole"]
 
 
+def test_live_portfolio_reads_each_snapshot_once(warehouse, make_feeds, progress_of):
+    job = LivePortfolio(warehouse, DEFAULT_SCOPE)
+    job.fix_enrichment(make_feeds())
+    snapshots = [snapshot(20241201), snapshot(20241202), snapshot(phone_nm=None)]
+    assert progress_of(job, customer_base=snapshots).numInputRows == len(snapshots)
+
+
+def test_every_copy_of_a_keyless_snapshot_is_set_aside_once(warehouse, make_feeds, deliver):
+    no_phone, no_customer = snapshot(phone_nm=None), snapshot(customer_id=None, plan_id=None)
+    first = [no_phone, no_phone, no_customer, snapshot(phone_nm=None, remarks="")]
+    second = [no_phone, snapshot(20241130, phone_nm=None)]
+    feeds = make_feeds(customer_base=first + second)
+    LivePortfolio(warehouse, DEFAULT_SCOPE).fix_enrichment(feeds)
+    deliver(LivePortfolio, customer_base=first)
+    job = deliver(LivePortfolio, customer_base=[*second, snapshot(), snapshot()])
+    assert job.keyless.read().dtypes == feeds["customer_base"].dtypes
+    assert values(job.keyless.read()) == values(feeds["customer_base"])
+    assert values(job.result(), "pk") == ["ALBORAC110001"]
+
+
 def test_live_portfolio_does_not_start_without_its_enrichment(deliver):
     with pytest.raises(LookupError, match="no services and boxes"):
         deliver(LivePortfolio, customer_base=[snapshot()])
