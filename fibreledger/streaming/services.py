@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fibreledger.config import Scope
@@ -50,12 +50,15 @@ class ServiceAccess(StreamJob):
 class InstallConfirmations(StreamJob):
     """Finds the first router reading of each new service within ``within_days`` of its start.
 
-    Either side may arrive first, by any margin, so both stay in the state of a join. They meet on the code and the
-    day, which spreads a placeholder code and gives an installation one partner a day at most. A batch writes only
-    the installations that are new or that it found a reading for.
+    Either side may arrive first, by any margin. The state of a code and quarter is the days on which services began
+    and the days with a reading that could confirm one, so the calendar bounds it, also for a placeholder code.
+
+    A confirmation holds for all installations of its code and day. Unless one of them is in the same batch, it is
+    stored without a service, and merging the batches hands it on to them.
     """
 
     name = "install_confirmations"
+    output_mode = "update"
     key = ("brand_ds", "service_id", "added_on", "line_code")
 
     def __init__(self, warehouse: Warehouse, scope: Scope, within_days: int = 14) -> None:
@@ -70,18 +73,45 @@ class InstallConfirmations(StreamJob):
         is_added = (F.col("kpi") == "adds") & (F.col("period") >= self.scope.period.start)
         added = fixed_indicators(streams[INDICATORS]).where(is_added)
         installations = added.select("brand_ds", "service_id", F.col("period").alias("added_on"), line_code()).dropna()
-        in_time = F.sequence("added_on", F.date_add("added_on", self.within_days))
-        reading_days = line_readings(streams, self.scope).select("line_code", "day").dropDuplicates()
-        confirmed = installations.withColumn("day", F.explode(in_time)).join(reading_days, ["line_code", "day"])
+        confirmed = self._confirmations(installations, line_readings(streams, self.scope))
         events = installations.unionByName(confirmed, allowMissingColumns=True)
-        return events.select(*self.key, month_start("added_on").alias("mes"), F.col("day").alias("first_reading_day"))
+        return events.select(*self.key, month_start("added_on").alias("mes"), "first_reading_day")
 
     def store(self, batch: DataFrame, mark: Mark) -> None:
         self.installations.upsert(self._earliest_readings(batch), mark)
 
     def result(self) -> DataFrame:
-        rows = self.installations.read().drop("mes")
+        rows = self.installations.read().where("service_id is not null").drop("mes")
         return rows.withColumn("days_to_online", F.datediff("first_reading_day", "added_on"))
 
-    def _earliest_readings(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.key, "mes").agg(F.min("first_reading_day").alias("first_reading_day"))
+    def _confirmations(self, installations: DataFrame, readings: DataFrame) -> DataFrame:
+        """The first timely reading per code and ``added_on``, for the codes and quarters that a batch touches."""
+        reach = F.sequence(_quarter(F.date_sub("day", self.within_days)), _quarter("day"))
+        starts = installations.select("line_code", "added_on", _quarter("added_on").alias("quarter"))
+        days = readings.select("line_code", "day", F.explode(reach).alias("quarter"))
+        calendars = (
+            starts.unionByName(days, allowMissingColumns=True)
+            .groupBy("line_code", "quarter")
+            .agg(F.collect_set("added_on").alias("starts"), F.collect_set("day").alias("days"))
+        )
+        timely = F.filter("days", lambda day: F.datediff(day, "added_on").between(0, self.within_days))
+        return (
+            calendars.withColumn("added_on", F.explode("starts"))
+            .select("line_code", "added_on", F.array_min(timely).alias("first_reading_day"))
+            .where("first_reading_day is not null")
+        )
+
+    @staticmethod
+    def _earliest_readings(rows: DataFrame) -> DataFrame:
+        """Each installation once, with the earliest reading of its code and day; without any, one confirmation."""
+        start = Window.partitionBy("line_code", "added_on").orderBy(F.asc_nulls_last("service_id"), "brand_ds")
+        whole = start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        place = F.row_number().over(start)
+        is_first_copy = F.isnotnull("service_id") & (place == F.rank().over(start))
+        merged = {"first_reading_day": F.min("first_reading_day").over(whole), "kept": is_first_copy | (place == 1)}
+        return rows.withColumns(merged).where("kept").drop("kept")
+
+
+def _quarter(day: Column | str) -> Column:
+    """Consecutive numbers for consecutive quarters, also across a year's end."""
+    return F.year(day) * 4 + F.quarter(day)

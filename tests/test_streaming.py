@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -22,7 +23,7 @@ from fibreledger.streaming.replay import replay
 from fibreledger.streaming.services import InstallConfirmations, ServiceAccess
 from fibreledger.streaming.snapshots import ClosedMonthQueue, LivePortfolio
 from tests.compare import assert_matches_sql
-from tests.feed_rows import access, at, day, gmm_box, gmm_router, indicator, snapshot, values, write_feed
+from tests.feed_rows import access, at, day, gmm_box, gmm_router, indicator, krtv_router, snapshot, values, write_feed
 from tests.messy_feeds import messy_rows
 
 DEFINITIONS = {
@@ -158,6 +159,31 @@ def test_reading_confirms_an_installation_that_arrives_later(deliver):
     assert dict(values(job.result(), "added_on", "days_to_online")) == expected
 
 
+def test_state_of_a_placeholder_code_is_one_row_a_quarter(warehouse, progress_of):
+    added = [indicator(kpi="adds", period=day("11-03"), service_id=str(number)) for number in range(50)]
+    readings = [gmm_router(data_day_dt=day(f"11-{number:02d}")) for number in range(1, 31)]
+    job = InstallConfirmations(warehouse, DEFAULT_SCOPE)
+    progress = progress_of(job, service_kpis=added, routers_gmm=readings * 10)
+    assert [state.numRowsTotal for state in progress.stateOperators] == [1]
+    assert values(job.result(), "days_to_online") == [0] * 50
+
+
+def test_confirmations_survive_repeats_nulls_the_new_year_and_compaction(warehouse, deliver):
+    def added(**changes):
+        return indicator(**{"kpi": "adds", "period": day("12-25"), **changes})
+
+    incomplete = [added(service_id=None), added(brand_ds=None), added(period=None), added(fix_access=None)]
+    unusable = [gmm_router(data_day_dt=None), gmm_router(provcode_id=None, data_day_dt=day("12-25"))]
+    first = [added(), added(), added(brand_ds="J"), added(service_id="", fix_access=access("")), *incomplete]
+    deliver(InstallConfirmations, service_kpis=first, routers_gmm=[gmm_router(data_day_dt=date(2025, 1, 8)), *unusable])
+    deliver(InstallConfirmations, service_kpis=[added(), added(service_id="11")])
+    job = deliver(InstallConfirmations, routers_krtv=[krtv_router(provcode_id="pv1", data_day_dt=date(2025, 1, 2))])
+    expected = [("ALBORA", "", None), ("ALBORA", "10", 8), ("ALBORA", "11", 8), ("J", "10", 8)]
+    assert values(job.result(), "brand_ds", "service_id", "days_to_online") == expected
+    job.installations.table.replace(job.installations.read())
+    assert values(job.result(), "brand_ds", "service_id", "days_to_online") == expected
+
+
 def test_stream_continues_a_stage_table_that_a_load_wrote(warehouse, make_feeds, deliver):
     loaded = make_feeds(routers_gmm=[gmm_router("R1")])["routers_gmm"]
     warehouse.table("gmm_routers").replace(router_months(loaded, GMM, DEFAULT_SCOPE.period))
