@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 
@@ -15,7 +16,7 @@ from fibreledger.operators.calendars import distinct_days
 from fibreledger.operators.joins import missing_from
 from fibreledger.operators.layout import stack
 from fibreledger.plans.request import Request, Staging
-from fibreledger.quality.validation import FAULTS_TABLE, blocking_faults, report_faults
+from fibreledger.quality.validation import FAULTS_TABLE, blocking_faults, report_faults, with_bad_dates
 from fibreledger.session import run_together
 from fibreledger.sources.feeds import SNAPSHOTS, Feeds
 from fibreledger.sources.warehouse import Mark, Table, Warehouse
@@ -29,7 +30,15 @@ from fibreledger.stages.services import (
     shared_services,
     with_every_router,
 )
-from fibreledger.stages.snapshots import KEY_PARTS, latest_snapshots, qualifying_snapshots
+from fibreledger.stages.snapshots import (
+    BAD_DATES,
+    KEY_PARTS,
+    can_condense,
+    condensed_snapshots,
+    latest_snapshots,
+    qualifying_snapshots,
+    split_at_start,
+)
 from fibreledger.stages.tables import PORTFOLIO, group_table, replace_group_tables
 
 STAGE_TABLES = ("routers", "set_top_boxes", "services", PORTFOLIO)
@@ -60,17 +69,30 @@ class Stager:
         """First the device stages and the report of faults, then the services and the portfolios side by side."""
         spark, staged = self.feeds.spark, () if self.request.staging is Staging.NONE else self.groups
         devices = [partial(write, group) for write in (self._write_routers, self._write_boxes) for group in staged]
-        run_together(spark, [*devices, self._report_faults])
-        writes = [partial(self._write_services, group) for group in staged if self._is_due(group, "services")]
-        if with_portfolios and any(self._is_due(group, self.request.source_kind) for group in self.groups):
-            writes.insert(0, self._write_portfolios)
-        if staged and writes:
-            with self.warehouse.interim(shared_services(self.feeds, self.request.scope)) as shared:
-                run_together(spark, [partial(write, shared) for write in writes])
+        portfolios_due = with_portfolios and any(self._is_due(group, self.request.source_kind) for group in self.groups)
+        with self._condensed(portfolios_due) as condensed:
+            run_together(spark, [*devices, partial(self._report_faults, condensed)])
+            writes = [partial(self._write_services, group) for group in staged if self._is_due(group, "services")]
+            if portfolios_due:
+                writes.insert(0, partial(self._write_portfolios, condensed))
+            if staged and writes:
+                with self.warehouse.interim(shared_services(self.feeds, self.request.scope)) as shared:
+                    run_together(spark, [partial(write, shared) for write in writes])
+            else:
+                run_together(spark, writes)
+
+    @contextmanager
+    def _condensed(self, portfolios_due: bool) -> Iterator[DataFrame | None]:
+        """One pass over the period's snapshots for both portfolios and faults. None, unless the run ranks them all."""
+        ranks_all = portfolios_due and not self.extends and self.request.staging is not Staging.NONE
+        if ranks_all and can_condense(self.feeds[SNAPSHOTS]):
+            _, since_start = split_at_start(self.feeds[SNAPSHOTS], self.request.scope)
+            with self.warehouse.interim(condensed_snapshots(since_start, self.request.scope)) as condensed:
+                yield condensed
         else:
-            run_together(spark, writes)
+            yield None
 
-    def _write_portfolios(self, shared: DataFrame | None = None) -> None:
+    def _write_portfolios(self, condensed: DataFrame | None, shared: DataFrame | None = None) -> None:
         """Every group's portfolio, from one scan of the snapshots. A run without stages has no ``shared`` services."""
         kind = self.request.source_kind
         snapshots = qualifying_snapshots(self.unstaged[SNAPSHOTS], self.request.snapshot_scope)
@@ -78,8 +100,10 @@ class Stager:
         if self.extends:
             enrichment = enrichment.materialized()
             winners, months = self._changed_months(snapshots, enrichment)
-        else:
+        elif condensed is None:
             winners, months = latest_snapshots(snapshots, self.groups), None
+        else:
+            winners, months = qualifying_snapshots(condensed.drop(BAD_DATES), self.request.scope), None
         replace_group_tables(self.warehouse, self.groups, kind, enrichment.apply(winners), self.mark, months)
 
     def _enrichment(self, shared: DataFrame | None) -> Enrichment:
@@ -129,12 +153,18 @@ class Stager:
         else:
             table.replace(rows, self.mark, rebalance=False)
 
-    def _report_faults(self) -> None:
+    def _report_faults(self, condensed: DataFrame | None) -> None:
         faults = self.warehouse.table(FAULTS_TABLE)
         if not faults.has(self.mark):
-            faults.replace(blocking_faults(self.feeds), self.mark)
+            faults.replace(self._faults(condensed), self.mark)
         report_faults(faults.read(), self.request.strict)
 
+    def _faults(self, condensed: DataFrame | None) -> DataFrame:
+        if condensed is None:
+            return blocking_faults(self.feeds)
+        earlier, _ = split_at_start(self.feeds[SNAPSHOTS], self.request.scope)
+        return with_bad_dates(blocking_faults(self.feeds.replacing(**{SNAPSHOTS: earlier})), condensed)
+
     def _is_due(self, group: BrandGroup, kind: str) -> bool:
         return not self._table(group, kind).has(self.mark)
 

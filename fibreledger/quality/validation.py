@@ -18,6 +18,7 @@ from fibreledger.sources.catalog import refresh_names
 from fibreledger.sources.erased import without_erased
 from fibreledger.sources.feeds import INDICATORS, SNAPSHOTS, Feeds, data_day, day_column, feed_names
 from fibreledger.sources.warehouse import Warehouse
+from fibreledger.stages.snapshots import BAD_DATES
 
 log = logging.getLogger(__name__)
 
@@ -62,6 +63,14 @@ def blocking_faults(feeds: Feeds) -> DataFrame:
     return verdict_counts(feeds.open([SNAPSHOTS, INDICATORS])).where("blocks_load")
 
 
+def with_bad_dates(faults: DataFrame, condensed: DataFrame) -> DataFrame:
+    """Add to ``blocking_faults`` the unreadable dates that ``condensed_snapshots`` has counted in other snapshots."""
+    fault = {"source_table": F.lit(SNAPSHOTS), "verdict": F.lit("bad_date"), "blocks_load": F.lit(True)}
+    counted = condensed.select(F.col(BAD_DATES).alias("row_count")).where("row_count > 0").withColumns(fault)
+    totals = faults.unionByName(counted).groupBy(*fault).agg(F.sum("row_count").alias("row_count"))
+    return totals.select(faults.columns)
+
+
 def report_faults(counts: DataFrame, strict: bool) -> None:
     """Log the blocking verdicts among the counts or, if ``strict``, fail on them.
 

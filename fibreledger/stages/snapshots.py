@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 from functools import reduce
 from operator import and_
 
@@ -11,7 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fibreledger.config import BrandGroup, Scope
-from fibreledger.functions.dates import compact_date, compact_date_in, month_start, utc_day
+from fibreledger.functions.dates import (
+    compact_date,
+    compact_date_in,
+    compact_number,
+    end_of_utc_day,
+    month_start,
+    utc_day,
+)
 from fibreledger.functions.measures import all_present
 from fibreledger.functions.text import joined_key, quoted
 from fibreledger.operators.layout import append_columns
@@ -21,6 +29,7 @@ from fibreledger.stages.brands import brand_group, in_groups
 CUSTOMER = ["brand_ds", "customer_id"]
 KEY_PARTS = ["brand_ds", "customer_id", "service_id", "phone_nm"]
 HISTORY_KEY = ["pk", "mes"]
+BAD_DATES = "_bad_dates"
 
 # The columns in which ``portfolio_filters`` lets only one value pass.
 PORTFOLIO_KIND = {"daily": True, "billing_type": "POSTPAID", "service_type": "BROADBAND"}
@@ -51,8 +60,7 @@ def qualifying_snapshots(snapshots: DataFrame, scope: Scope) -> DataFrame:
 
     The key has no separators, so different services can share it, and it is null if any part is.
     """
-    qualifying = snapshots.where(reduce(and_, portfolio_filters(scope).values()))
-    return append_columns(qualifying, {"mes": month_start(snapshot_day()), "pk": joined_key(*KEY_PARTS)})
+    return _with_history_key(snapshots.where(reduce(and_, portfolio_filters(scope).values())))
 
 
 def keyed_snapshots(snapshots: DataFrame, scope: Scope) -> DataFrame:
@@ -71,6 +79,41 @@ def latest_snapshots(qualifying: DataFrame, groups: Sequence[BrandGroup]) -> Dat
     return greatest_per_key(contenders, [*HISTORY_KEY, brand_group(groups)], snapshot_order(qualifying.columns))
 
 
+def condensed_snapshots(snapshots: DataFrame, scope: Scope) -> DataFrame:
+    """The snapshots that win a month and, from the same scan, the number of those with an unreadable day.
+
+    The latter are blanked, so they add up to one row with only ``BAD_DATES``. The layout must pass ``can_condense``.
+    """
+    in_range = F.col("fecha_datos").between(compact_number(scope.period.start), compact_number(scope.period.end))
+    may_qualify = reduce(and_, (portfolio_filters(scope) | {"outside_period": in_range}).values())
+    rows = _with_history_key(snapshots.where(F.isnotnull("fecha_datos") & (may_qualify | snapshot_day().isNull())))
+    is_dated = F.isnotnull("mes")
+    blanked = [
+        F.when(is_dated, F.col(quoted(field.name))).alias(field.name, metadata=field.metadata) for field in rows.schema
+    ]
+    counted = append_columns(rows.select(blanked), {BAD_DATES: (~is_dated).cast("long")})
+    return latest_snapshots(counted, scope.groups).drop(*HISTORY_KEY)
+
+
+def can_condense(snapshots: DataFrame) -> bool:
+    """Whether the day is a number and a grouping leaves all values as they are."""
+    types = {field.name.lower(): field.dataType for field in snapshots.schema}
+    return isinstance(types["fecha_datos"], T.IntegralType) and all(map(_survives_grouping, types.values()))
+
+
+def split_at_start(snapshots: DataFrame, scope: Scope) -> tuple[DataFrame, DataFrame]:
+    """The snapshots that were both dated and loaded before the period, and all others.
+
+    Files are written as rows arrive, so each part skips the other's files even if these hold a few stray days.
+    """
+    start = scope.period.start
+    limits = {"fecha_datos": compact_number(start)}
+    if ("loaded_at", "timestamp") in snapshots.dtypes:
+        limits["loaded_at"] = end_of_utc_day(start - timedelta(days=1))
+    is_earlier = reduce(and_, (F.col(name).isNotNull() & (F.col(name) < limit) for name, limit in limits.items()))
+    return snapshots.where(is_earlier), snapshots.where(~is_earlier)
+
+
 def service_months(snapshots: DataFrame, scope: Scope, columns: Sequence[str]) -> DataFrame:
     """``pk``, ``mes`` and some snapshot columns of the keyed portfolio rows, without the cost of enrichment.
 
@@ -82,15 +125,19 @@ def service_months(snapshots: DataFrame, scope: Scope, columns: Sequence[str]) -
     return latest_snapshots(narrow, scope.groups).select(*HISTORY_KEY, *columns)
 
 
+def _with_history_key(snapshots: DataFrame) -> DataFrame:
+    return append_columns(snapshots, {"mes": month_start(snapshot_day()), "pk": joined_key(*KEY_PARTS)})
+
+
 def _last_of_each_state(qualifying: DataFrame) -> DataFrame:
     """Of a month's snapshots that differ only in day and arrival, the last one. No other can be the greatest.
 
     Ranking sorts every row that a task reads, and daily snapshots unpack to many times the size of their files.
     A hash aggregate holds one narrow entry per state instead. Layouts that it could alter are left to the ranking.
     """
-    types = {field.name.lower(): field.dataType for field in qualifying.schema}
-    if not isinstance(types["fecha_datos"], T.IntegralType) or not all(map(_survives_grouping, types.values())):
+    if not can_condense(qualifying):
         return qualifying
+    types = {field.name.lower(): field.dataType for field in qualifying.schema}
     last = {"fecha_datos": F.max("fecha_datos")}
     if types.get("loaded_at") == T.TimestampType():
         # Day and arrival as one number, a null arrival lowest. With a struct, Spark would sort after all.
@@ -98,6 +145,8 @@ def _last_of_each_state(qualifying: DataFrame) -> DataFrame:
         last["loaded_at"] = F.max_by("loaded_at", stamp)
     if types.keys() >= set(KEY_PARTS):
         last["pk"] = joined_key(*KEY_PARTS)
+    if BAD_DATES in types:
+        last[BAD_DATES] = F.sum(BAD_DATES)
     state = [quoted(name) for name in qualifying.columns if name.lower() not in last]
     reduced = [last[name.lower()].alias(name) for name in qualifying.columns if name.lower() in last]
     return qualifying.groupBy(*state).agg(*reduced).select(*map(quoted, qualifying.columns))

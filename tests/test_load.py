@@ -16,10 +16,10 @@ from fibreledger.definitions import definition
 from fibreledger.operators.upsert import RepeatedKeyError
 from fibreledger.plans import history
 from fibreledger.plans.staging import STAGE_TABLES
-from fibreledger.quality.validation import BlockingFaultError
+from fibreledger.quality.validation import BlockingFaultError, blocking_faults
 from fibreledger.sources.schemas import SchemaError
 from fibreledger.sources.warehouse import Table
-from fibreledger.stages.portfolio import Enrichment
+from fibreledger.stages.portfolio import Enrichment, monthly_portfolio
 from fibreledger.stages.services import best_matched_services, scope_routers, scope_services
 from tests.compare import assert_matches_sql
 from tests.feed_rows import access, at, day, gmm_box, gmm_router, indicator, snapshot, values, write_feeds
@@ -103,6 +103,43 @@ def test_run_flattens_the_indicators_once_and_leaves_no_copy(spark, warehouse, m
     assert not any(list(Path(urlparse(folder).path).rglob("*.parquet")) for folder in warehouse.unused_folders())
 
 
+def test_faults_are_counted_without_reading_the_snapshots_of_the_period_again(warehouse, make_feeds, monkeypatch):
+    checked = []
+
+    def recording(feeds):
+        checked.extend(values(feeds["customer_base"], "fecha_datos"))
+        return blocking_faults(feeds)
+
+    monkeypatch.setattr("fibreledger.plans.staging.blocking_faults", recording)
+    feeds = make_feeds(customer_base=[snapshot(), snapshot(20240931), snapshot(20240800, loaded_at=at("08-31"))])
+    run_load(feeds, warehouse.path, run_date=RUN_DATE, stop_after="portfolios")
+    assert checked == [20240800]
+    assert values(warehouse.table("load_faults").read()) == [("customer_base", "bad_date", 2, True)]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        lambda rows: rows.withColumn("odd.name", F.struct("plan_id")),
+        lambda rows: rows.drop("loaded_at"),
+        lambda rows: rows.withColumn("score", F.lit(0.5)),
+    ],
+)
+def test_every_unreadable_day_is_counted_and_none_reaches_a_portfolio(warehouse, make_feeds, layout):
+    days = [None, 0, -1, 241105, 20240831, 20240931, 20241201, 20241202, 20241216, 20241301]
+    arrivals = [None, at("08-31T23:59:59"), at("09-01")]
+    oddities = [{}, {"phone_nm": None}, {"brand_ds": None}, {"daily": False}, {"service_id": ""}]
+    rows = [snapshot(number, loaded_at=when, **odd) for number in days for when in arrivals for odd in oddities]
+    feeds = make_feeds(customer_base=rows * 2, service_kpis=[indicator(account_id="x")])
+    feeds = feeds.replacing(customer_base=layout(feeds["customer_base"]))
+    run_load(feeds, warehouse.path, run_date=RUN_DATE, stop_after="portfolios")
+    faults = values(warehouse.table("load_faults").read(), "verdict", "row_count")
+    assert faults == [("bad_account_id", 1), ("bad_date", 150)]
+    expected = monthly_portfolio(feeds["customer_base"], Enrichment.from_feeds(feeds, DEFAULT_SCOPE), DEFAULT_SCOPE)
+    stored = warehouse.table("gmm_monthly_portfolio").read()
+    assert stored.dtypes == expected.dtypes and values(stored) == values(expected) and stored.count() == 3
+
+
 def test_run_without_staging_leaves_the_stage_tables_whole(loaded, later):
     before = stored_folders(loaded)
     run_load(later, loaded.path, run_date=RUN_DATE, staging=Staging.NONE)

@@ -17,6 +17,7 @@ from fibreledger.quality.queries import orphan_routers
 from fibreledger.stages.devices import router_readings
 from fibreledger.stages.portfolio import current_portfolio, keyed_portfolio
 from fibreledger.stages.services import matched_services
+from fibreledger.stages.snapshots import condensed_snapshots, split_at_start
 from tests.feed_rows import day, gmm_box, snapshot, values
 
 REPORTS = [query for query in available_queries().values() if query.__module__ == "fibreledger.reports.queries"]
@@ -80,6 +81,14 @@ def test_incremental_filter_reaches_the_scan(spark, sample_dir, plan_of):
     assert re.search(r"PushedFilters: \[Or\(GreaterThanOrEqual\(loaded_at.*GreaterThan\(fecha_datos,20241207", plan)
 
 
+def test_split_at_the_start_reaches_both_scans(cluster, sample_dir, plan_of):
+    earlier, since_start = split_at_start(Feeds.in_folder(cluster, sample_dir)["customer_base"], DEFAULT_SCOPE)
+    assert re.search(r"PushedFilters: .*LessThan\(fecha_datos,20240901\).*LessThan\(loaded_at", plan_of(earlier))
+    plan = plan_of(condensed_snapshots(since_start, DEFAULT_SCOPE))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(fecha_datos,20240901.*GreaterThanOrEqual\(loaded_at", plan)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+
+
 def test_only_the_needed_struct_field_is_read(spark, sample_dir, plan_of):
     assert "fix_access:struct<provisioning_code:string>" in plan_of(orphan_routers(spark, sample_dir))
 
